@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.models import curves, forecast
 from tallybrook.operators import case_audits, cases, hierarchy
-from tallybrook.plans.regional import RECENT, RUN_DATE, all_reports, filter_trailing_days
+from tallybrook.plans.regional import RECENT, RUN_DATE, filter_trailing_days
 from tallybrook.plans.shared_sql import REPORTS
 from tallybrook.session import materialize
 from tallybrook.sources.dataset import read_table
@@ -18,6 +18,11 @@ log = logging.getLogger(__name__)
 # The forecast is made a week before the run date, so that it can be held against what followed.
 FORECAST_AS_OF = RUN_DATE - timedelta(forecast.WEEK)
 
+
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "daily_cases")
+
+
 TRAILING_MEANS_SQL = f"""
     SELECT DISTINCT location_key, report_date, count(*) OVER span AS n,
            avg(confirmed) OVER span AS mean
@@ -29,7 +34,7 @@ TRAILING_MEANS_SQL = f"""
 
 def regional_mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's trailing 30-day mean on each day on which it reported."""
-    return cases.trailing_means(all_reports(spark, data_dir), DEFAULT_DAYS)
+    return cases.trailing_means(_reports(spark, data_dir), DEFAULT_DAYS)
 
 
 MEAN_CHANGE_SQL = f"""
@@ -44,7 +49,7 @@ MEAN_CHANGE_SQL = f"""
 
 def regional_mean_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's last 30 days against the 30 days before."""
-    return cases.mean_change(all_reports(spark, data_dir), RUN_DATE, DEFAULT_DAYS)
+    return cases.mean_change(_reports(spark, data_dir), RUN_DATE, DEFAULT_DAYS)
 
 
 TOP_INCIDENCE_SQL = f"""
@@ -76,7 +81,7 @@ WEEKLY_TOTALS_SQL = f"""
 
 def weekly_country_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, reports and reporting locations per country and week."""
-    return cases.weekly_totals(all_reports(spark, data_dir))
+    return cases.weekly_totals(_reports(spark, data_dir))
 
 
 TRENDS_SQL = f"""
@@ -91,7 +96,7 @@ TRENDS_SQL = f"""
 
 def regional_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each location's last 30 days, to tell rising from falling."""
-    return cases.fit_trends(all_reports(spark, data_dir), RUN_DATE, DEFAULT_DAYS)
+    return cases.fit_trends(_reports(spark, data_dir), RUN_DATE, DEFAULT_DAYS)
 
 
 SUBTREE_TOTALS_SQL = f"""
@@ -134,7 +139,7 @@ NAME_CONFLICTS_SQL = f"""
 
 def region_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations with several region names, each of which gives them a line in the report."""
-    return case_audits.name_conflicts(all_reports(spark, data_dir))
+    return case_audits.name_conflicts(_reports(spark, data_dir))
 
 
 REPORTING_GAPS_SQL = """
@@ -155,12 +160,12 @@ REPORTING_GAPS_SQL = """
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a location sent nothing, which its mean leaves out."""
-    return case_audits.missing_days(all_reports(spark, data_dir), RUN_DATE)
+    return case_audits.missing_days(_reports(spark, data_dir), RUN_DATE)
 
 
 def regional_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's forecast for the last week. Its held-out error is logged."""
-    reports = all_reports(spark, data_dir)
+    reports = _reports(spark, data_dir)
     forecasts = materialize(forecast.forecast_week(reports, FORECAST_AS_OF))
     held_out = cases.in_days_until(reports, RUN_DATE, forecast.WEEK)
     log.info("held-out errors: %s", forecast.held_out_errors(forecasts, held_out).first().asDict())
@@ -169,4 +174,4 @@ def regional_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations in four clusters, by the shape of their last 13 weeks."""
-    return curves.cluster_profiles(curves.weekly_profiles(all_reports(spark, data_dir), RUN_DATE))
+    return curves.cluster_profiles(curves.weekly_profiles(_reports(spark, data_dir), RUN_DATE))

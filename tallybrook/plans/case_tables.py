@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybrook.jobs.case_store import CaseStore
 from tallybrook.jobs.loads import load_records
 from tallybrook.operators.groups import cogroup
-from tallybrook.plans.regional import CUTOFF, all_reports
+from tallybrook.plans.regional import CUTOFF
 from tallybrook.plans.shared_sql import integer_sql
 from tallybrook.plans.workspace import Workspace
 from tallybrook.sources.dataset import as_topic, read_table
@@ -19,6 +19,11 @@ RECORD_DECLARATION = """{"fields": [
     {"name": "subregion1_name", "type": "STRING", "mode": "NULLABLE"}
 ]}"""
 
+
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "daily_cases")
+
+
 COMPLETE_RECORDS_SQL = """
     SELECT report_date, new_confirmed, location_key, subregion1_name FROM daily_cases
     WHERE report_date IS NOT NULL AND location_key IS NOT NULL
@@ -29,7 +34,7 @@ def table_create_if_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table with a declared schema after two loads: the older reports, then all the others."""
     work = Workspace(spark, "table_create_if_needed")
     table, quarantine = work.table("records"), work.table("quarantine")
-    reports = all_reports(spark, data_dir)
+    reports = _reports(spark, data_dir)
     is_older = F.col("report_date") <= CUTOFF
     for load in (is_older, ~is_older | F.col("report_date").isNull()):
         load_records(reports.where(load), RECORD_DECLARATION, table, quarantine)
@@ -49,7 +54,7 @@ REPORTED_AND_REVISED_SQL = """
 def cogroup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's reported counts beside its revised counts, as two lists."""
     sides = {
-        "reported": (all_reports(spark, data_dir), "new_confirmed"),
+        "reported": (_reports(spark, data_dir), "new_confirmed"),
         "revised": (read_table(spark, data_dir, "case_revisions"), "new_confirmed"),
     }
     return cogroup("location_key", sides)
@@ -70,7 +75,7 @@ REVISED_REPORTS_SQL = """
 def case_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after corrected, new and withdrawn ones have been merged in."""
     store = CaseStore(spark, Workspace(spark, "case_revisions_merge").path("reports"))
-    store.fill_if_new(all_reports(spark, data_dir))
+    store.fill_if_new(_reports(spark, data_dir))
     store.merge(read_table(spark, data_dir, "case_revisions"))
     return store.read()
 
@@ -84,7 +89,7 @@ REVISED_MEANS_SQL = f"""
 def stream_regional_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's 30-day mean once the stream of revisions has been applied."""
     work = Workspace(spark, "stream_regional_mean")
-    reports, table = all_reports(spark, data_dir), work.versioned_table("means")
+    reports, table = _reports(spark, data_dir), work.versioned_table("means")
     revisions = as_topic(spark, data_dir, "case_revisions").stream()
     revised_mean_job(reports, revisions, table, work.checkpoint, CUTOFF).drain()
     return table.read()

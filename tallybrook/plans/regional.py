@@ -24,7 +24,7 @@ RECENT = f"(SELECT * FROM {REPORTS} WHERE report_date > DATE '2024-01-01')"
 _SELECTED = f"(SELECT * FROM {RECENT} WHERE country_code = 'UA')"
 
 
-def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_cases")
 
 
@@ -32,7 +32,7 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _named_reports(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """Give the reports a name in the catalog, for jobs that take a table by its name."""
     name = f"daily_cases_{uuid.uuid4().hex}"
-    all_reports(spark, data_dir).createTempView(name)
+    _reports(spark, data_dir).createTempView(name)
     try:
         yield name
     finally:
@@ -44,7 +44,7 @@ ONE_COUNTRY_SQL = "SELECT * FROM daily_cases WHERE country_code = 'UA'"
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One country's reports, of any date."""
-    return cases.of_country(all_reports(spark, data_dir), DEFAULT_COUNTRY)
+    return cases.of_country(_reports(spark, data_dir), DEFAULT_COUNTRY)
 
 
 RECENT_REPORTS_SQL = "SELECT * FROM daily_cases WHERE report_date > DATE '2024-01-01'"
@@ -52,7 +52,7 @@ RECENT_REPORTS_SQL = "SELECT * FROM daily_cases WHERE report_date > DATE '2024-0
 
 def filter_trailing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """All countries' reports that are dated after the cutoff."""
-    return cases.dated_after(all_reports(spark, data_dir), CUTOFF)
+    return cases.dated_after(_reports(spark, data_dir), CUTOFF)
 
 
 CUTOFF_EFFECT_SQL = """
@@ -65,7 +65,7 @@ CUTOFF_EFFECT_SQL = """
 def cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cutoff of the run, and how many of each country's reports it lets through."""
     return (
-        all_reports(spark, data_dir)
+        _reports(spark, data_dir)
         .groupBy("country_code", formats.date_text(F.lit(CUTOFF)).alias("cutoff"))
         .agg(
             F.count("*").alias("n_reports"),
@@ -101,7 +101,7 @@ CLEANED_COUNTS_SQL = f"SELECT location_key, report_date, new_confirmed, confirme
 
 def int_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported count beside the integer that it is taken for."""
-    cleaned = cases.clean_reports(all_reports(spark, data_dir))
+    cleaned = cases.clean_reports(_reports(spark, data_dir))
     return cleaned.select("location_key", "report_date", "new_confirmed", "confirmed")
 
 
@@ -110,7 +110,7 @@ CLEANED_NAMES_SQL = f"SELECT location_key, report_date, subregion1_name, region_
 
 def null_to_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported region name beside the label that it is shown as."""
-    cleaned = cases.clean_reports(all_reports(spark, data_dir))
+    cleaned = cases.clean_reports(_reports(spark, data_dir))
     return cleaned.select("location_key", "report_date", "subregion1_name", "region_name")
 
 
@@ -208,7 +208,7 @@ COUNTRY_REPORTS_SQL = f"""
 def regional_mean_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled means of every country, written as one folder each and read back."""
     output = Workspace(spark, "regional_mean_all_countries").path("reports")
-    regional_reports.write_country_reports(all_reports(spark, data_dir), output, run_date=RUN_DATE)
+    regional_reports.write_country_reports(_reports(spark, data_dir), output, run_date=RUN_DATE)
     return regional_reports.read_country_reports(spark, output)
 
 
@@ -231,4 +231,4 @@ def map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     schema = "location_key STRING, date_text STRING, key_label STRING, confirmed INT"
-    return rows.map_rows(all_reports(spark, data_dir), to_record, schema)
+    return rows.map_rows(_reports(spark, data_dir), to_record, schema)

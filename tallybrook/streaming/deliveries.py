@@ -7,50 +7,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybrook.functions.times import MINUTE, micros, period_number
-from tallybrook.operators.messages import valid_numbers
+from tallybrook.functions.times import MINUTE, micros, period_number, truncate
+from tallybrook.operators.messages import valid_numbers, with_number, with_processing_time
+from tallybrook.operators.windows import time_window, with_bounds
 from tallybrook.sources.storage import StoragePath
 from tallybrook.sources.tables import Table
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable, utc_days
 from tallybrook.streaming.clocks import DrainClock
-from tallybrook.streaming.means import window_mean_job
-from tallybrook.streaming.runner import BatchId, Stage, State, StreamJob, appending
+from tallybrook.streaming.means import closed_window_job
+from tallybrook.streaming.runner import BatchId, Stage, State, StreamJob
 
 DELIVERY_LIMIT = timedelta(minutes=10)
 OVERDUE_SCHEMA = "receipt_id BIGINT, publisher_id BIGINT, message_id STRING, deadline TIMESTAMP"
+_SUBTOTAL_SCHEMA = "minute TIMESTAMP, n BIGINT, total BIGINT"
 # A time in microseconds that is earlier than any timestamp.
 _BEFORE_ALL = -(2**63)
 
 
-def first_delivery_job(source: Topic, target: Topic, checkpoint: str) -> StreamJob:
-    """Copy each message's earliest delivery to another topic, and no later one, however late.
+def deduplicated_mean_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob:
+    """Append per-minute means in which each message counts once, at its first delivery.
+
+    One stage recognises redeliveries however late they come, and so keeps an entry on disk for
+    every message it has seen. It passes on only a count and a total per batch and minute, which
+    a second stage adds up until the minute closes.
+    """
+    subtotals = Topic(topic.spark, f"{checkpoint}/subtotals", _SUBTOTAL_SCHEMA).create()
+
+    def pass_on(firsts: DataFrame, batch_id: BatchId) -> None:
+        minutes = firsts.groupBy(truncate("received_at", MINUTE).alias("minute"))
+        sums = minutes.agg(F.count("*").alias("n"), F.sum("number").alias("total"))
+        subtotals.append(sums, str(batch_id))
+
+    def add_up(sums: DataFrame) -> DataFrame:
+        means = sums.groupBy(time_window("minute")).agg(
+            F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean")
+        )
+        return with_bounds(means).drop("window_end")
+
+    firsts = _first_deliveries(with_number(topic.stream())).where(F.col("number").isNotNull())
+    recognise = Stage("first_deliveries", firsts, pass_on, State.PER_KEY, "update")
+    job = closed_window_job(subtotals, table, checkpoint, add_up, prepare=None, time="minute")
+    return replace(job, upstream=StreamJob(checkpoint, [recognise]))
+
+
+def _first_deliveries(numbers: DataFrame) -> DataFrame:
+    """In update mode, each message's earliest delivery, in the batch in which it first appears.
 
     ``dropDuplicates`` would keep an arbitrary delivery of those in one batch. An aggregate
-    keeps the earliest, and also folds a flood of copies before the shuffle. The state has one
-    entry per message ever seen, and lives on disk.
+    keeps the earliest, and also folds a flood of copies before the shuffle.
     """
-    messages = source.stream().withColumn("batch_time", F.current_timestamp())
-    delivery = F.struct("received_at", "publisher_id", "payload", "published_at", "origin_id")
-    firsts = (
-        messages.groupBy("message_id")
+    return (
+        with_processing_time(numbers)
+        .groupBy("message_id")
         .agg(
-            F.min(delivery).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("new_in_batch"),
+            F.min("received_at").alias("received_at"),
+            F.min_by("number", "received_at").alias("number"),
+            (F.min("processed_at") == F.max("processed_at")).alias("is_new"),
         )
-        .where("new_in_batch")
-        .select("message_id", "first.*")
+        .where("is_new")
+        .select("received_at", "number")
     )
-    stage = Stage("first_deliveries", firsts, appending(target.create()), State.PER_KEY, "update")
-    return StreamJob(checkpoint, [stage])
-
-
-def deduplicated_mean_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob:
-    """Append per-minute means in which each message counts once, at its first delivery."""
-    firsts = Topic(topic.spark, f"{checkpoint}/deduplicated")
-    upstream = first_delivery_job(topic, firsts, checkpoint)
-    means = window_mean_job(firsts, table, checkpoint, columns=["window_start", "n", "mean"])
-    return replace(means, upstream=upstream)
 
 
 def late_row_job(topic: Topic, table: Table, checkpoint: str, run_no: int) -> StreamJob:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybrook.functions.times import MINUTE
+from tallybrook.functions.times import EPOCH, MINUTE
 from tallybrook.jobs.minute_means import open_minute_table
 from tallybrook.operators.messages import PROTO, valid_numbers
 from tallybrook.operators.windows import window_means, with_bounds
@@ -73,7 +73,7 @@ def stop_after_open_window(queries: Sequence[StreamingQuery], length: timedelta
             # The first batch that starts from now on takes in whatever is still waiting.
             started_at = datetime.fromisoformat(progress.timestamp)
             if closes_at is None and started_at >= asked_at:
-                closes_at = started_at + length - (started_at - datetime.fromtimestamp(0, UTC)) % length
+                closes_at = started_at + length - (started_at - EPOCH) % length
             if closes_at and datetime.fromisoformat(progress.eventTime["watermark"]) >= closes_at:
                 break
         quarantine.processAllAvailable()
@@ -87,7 +87,7 @@ def closed_window_job(
     checkpoint: str,
     summarize: Callable[[DataFrame], DataFrame],
     *,
-    prepare: Callable[[DataFrame], DataFrame] = valid_numbers,
+    prepare: Callable[[DataFrame], DataFrame] | None = valid_numbers,
     time: str = "received_at",
     horizon: timedelta = MINUTE,
     lateness: timedelta = NO_LATENESS,
@@ -99,7 +99,8 @@ def closed_window_job(
     dropped, and its state is discarded. ``horizon`` is the length of the longest window.
     """
     clock = DrainClock(checkpoint, [(topic, time)], horizon, lateness)
-    summary = summarize(clock.watermark(prepare(topic.stream()), time))
+    rows = prepare(topic.stream()) if prepare else topic.stream()
+    summary = summarize(clock.watermark(rows, time))
     stage = Stage("windows", summary, appending(table.appender(summary.schema)), state)
     return StreamJob(checkpoint, [stage], clock)
 

@@ -88,7 +88,7 @@ def distinct_estimate_job(topic: Topic, table: Table, checkpoint: str) -> Stream
         )
         return with_bounds(estimates).drop("window_end")
 
-    return closed_window_job(topic, table, checkpoint, summarize, prepare=lambda rows: rows)
+    return closed_window_job(topic, table, checkpoint, summarize, prepare=None)
 
 
 def comparison_job(
