@@ -10,10 +10,18 @@ from tallybrook.functions.formats import word_count_line
 from tallybrook.operators.lines import line_aggregates, measure_lines
 from tallybrook.operators.vocabulary import index_words
 from tallybrook.operators.words import FREQUENT_ABOVE, count_words, keep_frequent
+from tallybrook.session import overridden
 from tallybrook.sources.text_files import read_lines, write_lines
 
 log = logging.getLogger(__name__)
 
+# Spark otherwise drops a stage that found no words from the plan, and its metrics with it.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
+
 
 @dataclass(frozen=True)
 class LineMetrics:
@@ -41,7 +49,8 @@ def write_frequent_words(
     observation = Observation()
     lines = measure_lines(read_lines(spark, input_path)).observe(observation, *line_aggregates())
     frequent = keep_frequent(count_words(lines), above)
-    write_lines(with_count_line(frequent), output_path)
+    with overridden(spark, _KEEP_EMPTY_STAGES):
+        write_lines(with_count_line(frequent), output_path)
     metrics = LineMetrics(**observation.get)
     log.info("counted %s: %s", input_path, metrics)
     return metrics

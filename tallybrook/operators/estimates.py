@@ -44,6 +44,8 @@ def heavy_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("n"),
             F.expr(f"approx_top_k_accumulate(word, {slots})").alias("sketch"),
         )
+        # With a key, a text without words gives no row instead of a sketch of unknown type.
+        .groupBy(F.lit("all words"))
         .agg(
             F.sum("n").alias("total_words"),
             F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),

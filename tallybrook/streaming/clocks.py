@@ -5,9 +5,9 @@ open for ever. Both remedies here mix ticks into the stream: rows that carry onl
 the watermark, and are dropped before anything counts them.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,26 +40,42 @@ class DrainClock:
         self._inputs, self._horizon, self._lateness = inputs, horizon, lateness
         spark = inputs[0][0].spark
         self._folder = (StoragePath(spark, checkpoint) / "ticks").make_folder()
-        tick_at = F.timestamp_micros(F.col("value").cast("long"))
-        self.ticks = spark.readStream.text(self._folder.path).select(tick_at.alias("tick_at"))
+        self._ticks = spark.readStream.schema("input INT, time BIGINT").csv(self._folder.path)
 
     @property
     def can_overtake(self) -> bool:
         """Whether a tick could be read before rows that are already waiting."""
         return any(topic.files_per_batch for topic, _ in self._inputs)
 
-    def watermark(self, rows: DataFrame, time: str) -> DataFrame:
-        """Put a watermark on ``time`` that follows both the rows and this clock."""
-        return _with_ticks(rows, time, self.ticks, self._lateness)
-
-    def advance(self) -> None:
-        """Add a tick. Without newer rows than last time, this changes nothing."""
-        times = [topic.read().select(F.col(time).alias("time")) for topic, time in self._inputs]
-        newest = reduce(DataFrame.union, times).agg(F.unix_micros(F.max("time"))).first()[0]
-        if newest is not None:
-            tick = str(newest + micros(self._horizon + self._lateness + WATERMARK_PRECISION))
-            if not (self._folder / tick).exists():
-                self._folder.add_text(tick, tick)
+    def ticks(self, input_no: int = 0) -> DataFrame:
+        """The stream of ``tick_at`` times for one of the inputs."""
+        own = self._ticks.where(F.col("input") == input_no)
+        return own.select(F.timestamp_micros("time").alias("tick_at"))
+
+    def watermark(self, rows: DataFrame, input_no: int = 0) -> DataFrame:
+        """Put a watermark on rows of one of the inputs that follows both them and this clock."""
+        _, time = self._inputs[input_no]
+        return _with_ticks(rows, time, self.ticks(input_no), self._lateness)
+
+    def close_windows(self) -> None:
+        """Move every input past all windows that the rows so far have opened."""
+        if newest := self._newest_times():
+            reach = micros(self._horizon + self._lateness + WATERMARK_PRECISION)
+            self._add_ticks(dict.fromkeys(range(len(self._inputs)), max(newest.values()) + reach))
+
+    def restore(self) -> None:
+        """Tell a restarted job how far each input has come; Spark saves only the slowest."""
+        if len(self._inputs) > 1 and not self.can_overtake:
+            self._add_ticks(self._newest_times())
+
+    def _newest_times(self) -> dict[int, int]:
+        newest = (topic.read().agg(F.unix_micros(F.max(time))) for topic, time in self._inputs)
+        found = enumerate(maximum.first()[0] for maximum in newest)
+        return {input_no: time for input_no, time in found if time is not None}
+
+    def _add_ticks(self, times: dict[int, int]) -> None:
+        lines = "".join(f"{input_no},{time}\n" for input_no, time in times.items())
+        self._folder.add_text(f"{uuid.uuid4().hex}.csv", lines)
 
 
 def on_wall_clock(rows: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def overdue_job(
     batch looks up the messages it mentions. Unmet receipts wait in a table beside the checkpoint
     until deliveries have moved past their deadline, or the job is drained.
     """
-    clock = DrainClock(checkpoint, [(receipts, "sent_at"), (deliveries, "received_at")], limit)
+    clock = DrainClock(checkpoint, [(deliveries, "received_at"), (receipts, "sent_at")], limit)
     overdue = table.appender(StructType.fromDDL(OVERDUE_SCHEMA))
     waiting = VersionedTable(table.spark, f"{checkpoint}/waiting")
     waiting.create_if_missing(OVERDUE_SCHEMA, utc_days("deadline"))
@@ -126,7 +126,7 @@ def overdue_job(
         waiting.replace(unmet.where(~has_passed), marks={"batch": batch_id.number, "now": now})
 
     events = _receipts_and_lookups(receipts.stream(), deliveries.stream(), limit)
-    events = events.unionByName(clock.ticks, allowMissingColumns=True)
+    events = events.unionByName(clock.ticks(), allowMissingColumns=True)
     return StreamJob(checkpoint, [Stage("overdue", events, write, State.PER_KEY, "update")], clock)
 
 

@@ -36,7 +36,7 @@ def minute_mean_job(
     the job is drained. Messages with invalid payloads go to ``quarantine``.
     """
     clock = DrainClock(checkpoint, [(topic, "received_at")], MINUTE, lateness)
-    numbers = clock.watermark(valid_numbers(topic.stream()), "received_at")
+    numbers = clock.watermark(valid_numbers(topic.stream()))
     stages = _mean_stages(topic, window_means(numbers, "received_at"), table, quarantine)
     return StreamJob(checkpoint, stages, clock)
 
@@ -100,7 +100,7 @@ def closed_window_job(
     """
     clock = DrainClock(checkpoint, [(topic, time)], horizon, lateness)
     rows = prepare(topic.stream()) if prepare else topic.stream()
-    summary = summarize(clock.watermark(rows, time))
+    summary = summarize(clock.watermark(rows))
     stage = Stage("windows", summary, appending(table.appender(summary.schema)), state)
     return StreamJob(checkpoint, [stage], clock)
 

@@ -99,17 +99,16 @@ def comparison_job(
     Each topic has its own watermark, and Spark follows the slower. One aggregation over their
     union does the work of a full outer join with a single row of state per minute.
     """
-    topics = {PROTO: proto_topic, TEXT: text_topic}
-    clock = DrainClock(checkpoint, [(topic, "received_at") for topic in topics.values()], MINUTE)
+    inputs = [(proto_topic, "received_at"), (text_topic, "received_at")]
+    clock = DrainClock(checkpoint, inputs, MINUTE)
 
-    def side(encoding: str) -> DataFrame:
-        numbers = valid_numbers(topics[encoding].stream(), encoding)
-        named = numbers.select("received_at", F.col("number").alias(encoding))
-        return clock.watermark(named, "received_at")
+    def numbers(topic: Topic, encoding: str) -> DataFrame:
+        valid = valid_numbers(topic.stream(), encoding)
+        return valid.select("received_at", F.col("number").alias(encoding))
 
     statistics = (
-        side(PROTO)
-        .unionByName(side(TEXT), allowMissingColumns=True)
+        clock.watermark(numbers(proto_topic, PROTO), 0)
+        .unionByName(clock.watermark(numbers(text_topic, TEXT), 1), allowMissingColumns=True)
         .groupBy(time_window("received_at"))
         .agg(
             F.count(PROTO).alias("n_proto"),

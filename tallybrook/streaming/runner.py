@@ -91,6 +91,8 @@ class StreamJob:
         """Process what has arrived and stop. Open windows wait in the checkpoint."""
         if self.upstream:
             self.upstream.catch_up()
+        if self.clock:
+            self.clock.restore()
         self._run_available()
 
     def drain(self) -> None:
@@ -104,11 +106,13 @@ class StreamJob:
         if self.clock:
             if self.clock.can_overtake:
                 self._run_available()
-            self.clock.advance()
+            self.clock.close_windows()
         self._run_available()
 
     def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         """Run in the background until the returned queries are stopped."""
+        if self.clock:
+            self.clock.restore()
         feeding = self.upstream.start(every) if self.upstream else []
         return self._start({"processingTime": interval_text(every)}, feeding)
 

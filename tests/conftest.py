@@ -5,10 +5,16 @@ import pytest
 from tallybrook.plans.workspace import Workspace
 from tallybrook.session import build_session, local_settings
 
+# The tests run thousands of tiny jobs, which gain more from quick compilation than from good.
+SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tallybrook-tests", local_settings(8) | {"spark.driver.memory": "4g"})
+    session = build_session("tallybrook-tests", local_settings(4) | SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
