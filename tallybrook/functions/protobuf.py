@@ -29,15 +29,29 @@ def encode_number(column: str) -> Column:
 def decode_number(column: str) -> Column:
     """The number in the named payload column, or null if it is missing or anything is malformed.
 
-    Unknown fields are skipped, and of several numbers the last wins. Numbers up to 127, which
-    is nearly all traffic, are read straight from their second byte.
+    Unknown fields are skipped, and of several numbers the last wins. A payload that holds
+    nothing but its number, which is nearly all traffic, is read without stepping through fields.
     """
-    payload = f"`{column}`"
-    tag = f"{NUMBER_TAG:02X}"
-    return F.expr(f"""
-        IF(length({payload}) = 2 AND {payload} >= X'{tag}00' AND {payload} <= X'{tag}7F',
-           ascii(string(substr({payload}, 2))),
-           {_let("bytes", payload, _number_among_fields())})""")
+    payload, tag = f"`{column}`", f"{NUMBER_TAG:02X}"
+    lone_number = f"^{tag}([89A-F].){{0,{MAX_VARINT_BYTES - 1}}}[0-7].$"
+    low_groups = " | ".join(
+        f"shiftleft(coalesce({_byte_at(payload, i + 1)}, 0L) & 127, {7 * i})" for i in range(5)
+    )
+    return F.expr(f"""CASE
+        WHEN length({payload}) = 2 AND {payload} >= X'{tag}00' AND {payload} <= X'{tag}7F'
+            THEN ascii(string(substr({payload}, 2)))
+        WHEN hex({payload}) RLIKE '{lone_number}' THEN {_int32(low_groups)}
+        ELSE {_let("bytes", payload, _number_among_fields())} END""")
+
+
+def _byte_at(data: str, offset: str | int) -> str:
+    """SQL for the value of one byte; null past the end."""
+    return f"bigint(conv(hex(substr({data}, {offset} + 1, 1)), 16, 10))"
+
+
+def _int32(value: str) -> str:
+    """SQL for the low 32 bits of a 64-bit value, signed."""
+    return f"int(shiftright(shiftleft({value}, 32), 32))"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -47,7 +61,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _varint_at(offset: str) -> str:
     """SQL for the ``(value, size)`` of a varint in ``bytes``; size is null if it never ends."""
-    byte = f"bigint(conv(hex(substr(bytes, int({offset}) + i + 1, 1)), 16, 10))"
+    byte = _byte_at("bytes", f"int({offset}) + i")
     extended = """named_struct(
         'value', so_far.value | shiftleft(octet & 127, 7 * i),
         'size', IF(octet < 128, i + 1, NULL))"""
@@ -72,7 +86,7 @@ def _number_among_fields() -> str:
             WHEN {wire_type} = {GROUP_END} AND get(seen.groups, 0) = {field} THEN 0
             WHEN {wire_type} = {FIXED_32} THEN 4 END,
         'number', IF(tag.value = {NUMBER_TAG} AND size(seen.groups) = 0,
-            int(shiftright(shiftleft(content.value, 32), 32)), seen.number),
+            {_int32("content.value")}, seen.number),
         'groups', CASE {wire_type}
             WHEN {GROUP_START} THEN concat(array({field}), seen.groups)
             WHEN {GROUP_END} THEN slice(seen.groups, 2, size(seen.groups))

@@ -63,10 +63,10 @@ def with_count_line(counts: DataFrame) -> DataFrame:
 
 def read_word_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report as ``(word, n, line)``."""
-    return read_lines(spark, path).select(
-        F.substring_index("line_text", ": ", 1).alias("word"),
-        F.substring_index("line_text", ": ", -1).cast("long").alias("n"),
-        F.col("line_text").alias("line"),
+    return spark.read.text(path).select(
+        F.substring_index("value", ": ", 1).alias("word"),
+        F.substring_index("value", ": ", -1).cast("long").alias("n"),
+        F.col("value").alias("line"),
     )
 
 

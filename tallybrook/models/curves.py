@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -47,7 +48,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 6) -> DataFr
         return KMeans(k=k, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        spark = profiles.sparkSession
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), seed) for seed in range(starts)]
+        best = min((each.result() for each in fits), key=lambda model: model.summary.trainingCost)
 
     dimensions = len(best.clusterCenters()[0])
     members = best.transform(points).select("location_key", "profile", "cluster_id")

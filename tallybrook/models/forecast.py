@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.integers import parse_int
+from tallybrook.functions.times import floor_div
 from tallybrook.operators.cases import clean_reports, in_days_until
-from tallybrook.operators.groups import latest_per_key
 from tallybrook.session import materialize
 
 WEEK = 7
 BASELINE_DAYS = 30
 HISTORY_WEEKS = 26
+TRENDS = ("momentum", "growth", "earlier_growth", "elevation")
 # No change, observed or predicted, is taken to exceed this difference of logarithms.
 MAX_CHANGE = 1.5
 # Larger places weigh more in the fit, as they do in the error, but only up to this daily count.
@@ -33,20 +34,17 @@ def forecast_week(reports: DataFrame, as_of: date) -> DataFrame:
     Covers every location that reported in the last 30 days; ``baseline`` is its mean over them.
     Reports dated after ``as_of`` are never read.
     """
-    days = materialize(_days(reports, as_of))
-    weeks = materialize(_weeks(days))
-    baselines = (
-        days.where(F.col("age") < BASELINE_DAYS)
-        .groupBy("location_key")
-        .agg((F.sum("total") / F.sum("n")).alias("baseline"))
-    )
-    latest = latest_per_key(weeks, ["location_key"], ["week"])
+    weeks = materialize(_with_trends(_weeks(reports, as_of)))
+    latest = F.max(F.when(F.col("level").isNotNull(), F.struct("week", "level", *TRENDS)))
     upcoming = (
-        baselines.join(latest, "location_key", "left")
+        weeks.groupBy("location_key")
+        .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("baseline"), latest.alias("latest"))
+        .where(F.col("baseline").isNotNull())
+        .select("location_key", "baseline", "latest.*")
         .fillna(0)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEK))))
     )
-    predicted = _predict_change(_examples(days, weeks), upcoming)
+    predicted = _predict_change(_examples(weeks), upcoming)
     forecast = F.greatest(F.expm1(F.col("level") + _limited(F.col("prediction"))), F.lit(0.0))
     return predicted.select(
         "location_key",
@@ -68,57 +66,59 @@ def held_out_errors(forecasts: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _days(reports: DataFrame, as_of: date) -> DataFrame:
-    """One row per location and day. Week 0 ends on ``as_of``, and ``ahead`` runs 1 to 7 in each."""
-    count = F.col("count")
+def _weeks(reports: DataFrame, as_of: date) -> DataFrame:
+    """One row per location and week, of which week 0 ends on ``as_of``.
+
+    ``days`` holds the seven logarithms, null where no usable count came. ``n`` and ``total``
+    are the week's part of the baseline.
+    """
+    count, age = F.col("count"), F.col("age")
+    days = ", ".join(f"avg(IF(age % {WEEK} = {ago}, log_count, NULL))" for ago in range(WEEK))
     return (
         in_days_until(reports, as_of, HISTORY_WEEKS * WEEK)
+        .withColumn("age", F.datediff(F.lit(as_of), "report_date"))
         .withColumn("count", parse_int(F.col("new_confirmed")))
-        .groupBy("location_key", F.datediff(F.lit(as_of), "report_date").alias("age"))
+        .withColumn("log_count", F.when(count >= 0, F.log1p(count)))
+        .groupBy("location_key", (-floor_div(age, WEEK)).alias("week"))
         .agg(
-            F.count("*").alias("n"),
-            F.zeroifnull(F.sum(count)).alias("total"),
-            F.avg(F.when(count >= 0, F.log1p(count))).alias("log_count"),
+            F.expr(f"reverse(array({days}))").alias("days"),
+            F.count_if(age < BASELINE_DAYS).alias("n"),
+            F.zeroifnull(F.sum(F.when(age < BASELINE_DAYS, count))).alias("total"),
         )
-        .withColumns({"week": F.expr(f"-(age div {WEEK})"), "ahead": WEEK - F.col("age") % WEEK})
     )
 
 
-def _weeks(days: DataFrame) -> DataFrame:
-    """What was known about a location at the end of each week in which it gave a usable count."""
-    levels = (
-        days.dropna(subset="log_count")
-        .groupBy("location_key", "week")
-        .agg(
-            F.median("log_count").alias("level"),
-            F.median(F.when(F.col("ahead") > WEEK - 3, F.col("log_count"))).alias("closing"),
-        )
-    )
+def _with_trends(weeks: DataFrame) -> DataFrame:
+    """Add what was known at the end of each week, and the days that ``followed`` it."""
     by_week = Window.partitionBy("location_key").orderBy("week")
 
-    def level_before(weeks_ago: int) -> Column:
-        return F.max("level").over(by_week.rangeBetween(-weeks_ago, -weeks_ago))
+    def earlier(column: str, weeks_ago: int) -> Column:
+        is_unbroken = F.lag("week", weeks_ago).over(by_week) == F.col("week") - weeks_ago
+        return F.when(is_unbroken, F.lag(column, weeks_ago).over(by_week))
 
     level = F.col("level")
-    return levels.select(
+    return weeks.withColumn("level", _median(F.col("days"))).select(
         "location_key",
         "week",
+        "n",
+        "total",
         "level",
-        _limited(F.col("closing") - level).alias("momentum"),
-        _limited(level - level_before(1)).alias("growth"),
-        _limited(level_before(1) - level_before(2)).alias("earlier_growth"),
+        _limited(_median(F.slice("days", -3, 3)) - level).alias("momentum"),
+        _limited(level - earlier("level", 1)).alias("growth"),
+        _limited(earlier("level", 1) - earlier("level", 2)).alias("earlier_growth"),
         _limited(level - F.avg("level").over(by_week)).alias("elevation"),
+        earlier("days", -1).alias("followed"),
     )
 
 
-def _examples(days: DataFrame, weeks: DataFrame) -> DataFrame:
+def _examples(weeks: DataFrame) -> DataFrame:
     """Each past day with what was known at the end of the week before it."""
-    known = weeks.withColumn("week", F.col("week") + 1)
-    return (
-        days.dropna(subset="log_count")
-        .join(known, ["location_key", "week"])
-        .withColumn("label", _limited(F.col("log_count") - F.col("level")))
-        .withColumn("weight", F.least(F.exp("level"), F.lit(MAX_WEIGHT)))
+    days = weeks.select("level", *TRENDS, F.posexplode("followed").alias("index", "log_count"))
+    return days.dropna(subset=["level", "log_count"]).select(
+        *TRENDS,
+        (F.col("index") + 1).alias("ahead"),
+        _limited(F.col("log_count") - F.col("level")).alias("label"),
+        F.least(F.exp("level"), F.lit(MAX_WEIGHT)).alias("weight"),
     )
 
 
@@ -126,14 +126,20 @@ def _predict_change(examples: DataFrame, upcoming: DataFrame) -> DataFrame:
     ahead = F.col("ahead")
     # All weeks end on the same weekday, so the distance ahead also tells the weekday.
     weekdays = [(ahead == day).cast("double") for day in range(2, WEEK + 1)]
-    trends = [F.col(name) for name in ("momentum", "growth", "earlier_growth", "elevation")]
+    trends = [F.col(name) for name in TRENDS]
     features = array_to_vector(F.array(*weekdays, *trends, *(trend * ahead for trend in trends)))
-    training = materialize(examples.select("label", "weight", features.alias("features")))
-    if training.isEmpty():
+    training = examples.withColumn("features", features)
+    if examples.isEmpty():
         return upcoming.withColumn("prediction", F.lit(0.0))
     model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(training)
     return model.transform(upcoming.withColumn("features", features))
 
 
+def _median(values: Column) -> Column:
+    known = F.sort_array(F.array_compact(values))
+    lower, upper = F.shiftright(F.size(known) - 1, 1), F.shiftright(F.size(known), 1)
+    return (F.get(known, lower) + F.get(known, upper)) / 2
+
+
 def _limited(change: Column) -> Column:
     return F.least(F.greatest(F.zeroifnull(change), F.lit(-MAX_CHANGE)), F.lit(MAX_CHANGE))

@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import words
-from tallybrook.operators.groups import count_per_key
-from tallybrook.session import materialize
+from tallybrook.session import materialize, shuffle_width
 
 THEME_SCHEMA = "topic_id INT, leading_words ARRAY<STRING>, word_weights ARRAY<DOUBLE>"
 MIX_SCHEMA = "file_path STRING, topic_id INT, weight DOUBLE"
@@ -44,14 +43,15 @@ def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) ->
     A file that has none of the model's words gets equal weights.
     """
     spark = files.sparkSession
-    texts = materialize(files.select("file_path", words("body").alias("words")))
-    n_files = texts.count()
-    vocabulary = _vocabulary(texts, n_files, settings)
+    texts, n_files = files.select("file_path", words("body").alias("words")), files.count()
+    counter = _fit_counter(texts, n_files, settings)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         return Themes(*(spark.createDataFrame([], schema) for schema in (THEME_SCHEMA, MIX_SCHEMA)))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(counter.transform(texts).drop("words").hint("rebalance"))
+    # Fitting takes far more time per byte than reading, so the rows are spread over all cores.
+    vectors = counter.transform(texts).drop("words").repartition(shuffle_width(spark), "file_path")
+    vectors = materialize(vectors)
     model = LDA(
         k=settings.themes,
         maxIter=settings.steps,
@@ -75,12 +75,11 @@ def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) ->
     return Themes(spark.createDataFrame(leading, THEME_SCHEMA), mixes)
 
 
-def _vocabulary(texts: DataFrame, n_files: int, settings: ThemeSettings) -> list[str]:
-    """The most widespread words that link some files but not most; failing those, any words."""
-    spread = count_per_key(texts.select(F.explode(F.array_distinct("words")).alias("word")), "word")
-    telling = spread.where(F.col("n").between(2, settings.max_file_share * n_files))
-    for candidates in (telling, spread):
-        chosen = candidates.orderBy(F.desc("n"), "word").take(settings.vocabulary_size)
-        if chosen:
-            return [row.word for row in chosen]
-    return []
+def _fit_counter(texts: DataFrame, n_files: int, settings: ThemeSettings) -> CountVectorizerModel:
+    """Choose the commonest words that link some files but not most; failing those, any words."""
+    counter = CountVectorizer(
+        vocabSize=settings.vocabulary_size, inputCol="words", outputCol="features"
+    )
+    most_files = max(2, settings.max_file_share * n_files)
+    telling = counter.fit(texts, {counter.minDF: 2, counter.maxDF: most_files})
+    return telling if telling.vocabulary else counter.fit(texts)

@@ -47,11 +47,20 @@ def name_conflicts(reports: DataFrame) -> DataFrame:
 
 
 def missing_days(reports: DataFrame, run_date: date) -> DataFrame:
-    """The stretches of days without a report, from each location's first up to the run date."""
+    """The stretches of days without a report, from each location's first up to the run date.
+
+    The days on which a location reported cross the shuffles as bits, 64 to a row.
+    """
+    day = F.unix_date("report_date")
     days = (
         reports.where(F.col("report_date") <= run_date)
-        .select("location_key", "report_date")
-        .distinct()
+        .withColumns({"block": F.shiftright(day, 6), "bit": day.bitwiseAND(63)})
+        .groupBy("location_key", "block")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("reported"))
+        .repartition("location_key")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("reported", "bit") == 1)
+        .selectExpr("location_key", "date_from_unix_date(block * 64 + bit) AS report_date")
     )
     next_report = F.lead("report_date").over(
         Window.partitionBy("location_key").orderBy("report_date")

@@ -44,7 +44,8 @@ def describe_spread(numbers: DataFrame, key: str) -> DataFrame:
     orders more than 65,536 rows of one group.
     """
     by_value = Window.partitionBy(key, "block").orderBy("number")
-    histogram = _histogram(numbers, key).withColumn("block", F.shiftright("number", 16))
+    histogram = materialize(_histogram(numbers, key))
+    histogram = histogram.withColumn("block", F.shiftright("number", 16))
     middle = histogram.join(_middle_blocks(histogram, key), [key, "block"]).withColumn(
         "rank", F.col("rows_before") + F.sum("weight").over(by_value)
     )

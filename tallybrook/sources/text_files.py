@@ -1,19 +1,40 @@
 """UTF-8 text files as tables of lines, and back.
 
-LF, CR and CRLF each end a line, and a byte-order mark at the start of a file is dropped. Large
-files are split between tasks. As everywhere in Spark, names that start with ``_`` or ``.`` are
+LF, CR and CRLF each end a line, a byte-order mark at the start of a file is dropped, and
+ill-formed bytes become U+FFFD. As everywhere in Spark, names that start with ``_`` or ``.`` are
 skipped and compressed files are recognised by their extension.
+
+Large files go through Spark's line reader, which splits them between tasks. Setting that reader
+up costs several times more than reading a small file, so small ones are read in one piece.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybrook.functions.text import decode_utf8
 from tallybrook.sources.storage import StoragePath
 
+SMALL_FILE_BYTES = 1024 * 1024
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """One ``line_text`` row per line of a file, a glob or a folder with its subfolders."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    small, large = _open(spark, path, small_bytes)
+    lines = small.select("line_text")
+    return lines if large is None else lines.union(large.select("line_text"))
+
+
+def read_numbered_lines(
+    spark: SparkSession,
+    path: str,
+    relative_to: str | None = None,
+    small_bytes: int = SMALL_FILE_BYTES,
+) -> DataFrame:
+    """``(file_path, line_no, line_text)`` for every line, numbered from 1 within its file."""
+    small, large = _open(spark, path, small_bytes, relative_to)
+    return small if large is None else small.union(_number_lines(large))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,33 +43,62 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path, recursiveFileLookup=True).toDF("line_text")
+    lines = reader.text(path, recursiveFileLookup=True)
+    return lines.select(decode_utf8(F.col("value")).alias("line_text"))
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, relative_to: str | None = None
-) -> DataFrame:
-    """``(file_path, line_no, line_text)`` for every line, numbered from 1 within its file.
+def write_lines(rows: DataFrame, folder: str, column: str = "line") -> None:
+    """Write one column as unordered text shards without a header. The folder must be new."""
+    if not folder:
+        raise ValueError("an output path is required")
+    rows.select(column).write.text(folder)
+
 
-    No task sees more than one split of a file: lines are numbered within their split, and a
-    separate count of each split says how many lines come before it.
-    """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
+def _open(
+    spark: SparkSession, path: str, small_bytes: int, relative_to: str | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The numbered lines of the small files, and the lines of the others if there are any."""
+    # Spark applies conditions on ``_metadata`` to the listing, without opening a file.
+    is_small = F.col("_metadata.file_size") <= small_bytes
+    is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    file_path = _file_path(spark, relative_to).alias("file_path")
+
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    body = decode_utf8(F.col("content")).alias("body")
+    small = _split_lines(files.where(is_small).select(file_path, body))
+    if files.where(~is_small).isEmpty():
+        return small, None
+    large = spark.read.text(path, recursiveFileLookup=True).where(~is_small)
+    return small, large.select(
+        file_path,
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        decode_utf8(F.col("value")).alias("line_text"),
     )
-    split = ["uri", "split_start"]
-    up_to_split = Window.partitionBy("uri").orderBy("split_start")
-    offsets = (
-        lines.groupBy(*split)
-        .count()
-        .select(
-            *split,
-            _plain_path(spark, F.col("uri"), relative_to).alias("file_path"),
-            (F.sum("count").over(up_to_split) - F.col("count")).alias("lines_before"),
-        )
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    body = F.col("body")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    pieces = files.select("file_path", F.split(text, "\r\n|\r|\n", -1).alias("pieces"))
+    # There is always a piece. The outer form spares the check that would split each file twice.
+    numbered = pieces.select(
+        "file_path",
+        F.size("pieces").alias("n_pieces"),
+        F.posexplode_outer("pieces").alias("index", "line_text"),
     )
+    return (
+        numbered.withColumn("line_no", F.col("index").cast("long") + 1)
+        .where("line_no < n_pieces OR line_text != ''")
+        .select("file_path", "line_no", "line_text")
+    )
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Number lines within their split, and add the count of the splits before it."""
+    split = ["file_path", "split_start"]
+    up_to_split = Window.partitionBy("file_path").orderBy("split_start")
+    lines_before = F.sum("count").over(up_to_split) - F.col("count")
+    offsets = lines.groupBy(*split).count().select(*split, lines_before.alias("lines_before"))
     within_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
@@ -57,17 +107,10 @@ def read_numbered_lines(
     )
 
 
-def _plain_path(spark: SparkSession, uri: Column, relative_to: str | None) -> Column:
+def _file_path(spark: SparkSession, relative_to: str | None) -> Column:
     # url_decode follows HTML forms, where a plus sign stands for a space.
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if relative_to is None:
         return path
     root = StoragePath(spark, relative_to).absolute() + "/"
     return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-
-
-def write_lines(rows: DataFrame, folder: str, column: str = "line") -> None:
-    """Write one column as unordered text shards without a header. The folder must be new."""
-    if not folder:
-        raise ValueError("an output path is required")
-    rows.select(column).write.text(folder)

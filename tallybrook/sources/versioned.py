@@ -20,6 +20,9 @@ from tallybrook.operators.groups import latest_per_key
 from tallybrook.session import materialize, shuffle_width
 from tallybrook.sources.storage import StoragePath
 
+# A change to more partitions than this first shuffles their rows together, to avoid tiny files.
+MAX_FILES_PER_TASK = 24
+
 
 def hash_buckets(spark: SparkSession, column: str) -> str:
     """A partition expression for tables that have no natural partitions."""
@@ -101,15 +104,13 @@ class VersionedTable:
         """Make ``rows`` the content of ``partitions``, by default of the whole table."""
         current = self.version()
         folder = f"{current.number + 1}-{uuid.uuid4().hex}"
-        (
-            rows.withColumn("part", _partition_name(current))
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *current.sort_by)
-            .write.partitionBy("part")
-            .parquet((self._data / folder).path)
-        )
-        written = {name.removeprefix("part="): folder for name in (self._data / folder).names()}
         replaced = current.folders.keys() if partitions is None else set(partitions)
+        rows = rows.withColumn("part", _partition_name(current))
+        if partitions is None or len(replaced) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "part")
+        ordered = rows.sortWithinPartitions("part", *current.sort_by)
+        ordered.write.partitionBy("part").parquet((self._data / folder).path)
+        written = {name.removeprefix("part="): folder for name in (self._data / folder).names()}
         kept = {name: old for name, old in current.folders.items() if name not in replaced}
         if stray := kept.keys() & written.keys():
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(stray)}")

@@ -25,6 +25,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_PER_KEY = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Without this, every single row of a busy key is shuffled to the task with its session.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -173,11 +175,15 @@ def _start_stage(stage: Stage, checkpoint: str, trigger: dict) -> StreamingQuery
 
 
 def _settings(spark: SparkSession, state: State) -> dict[str, str]:
-    settings = dict(_LOCAL_CHECKPOINTS) if is_local(spark) else {}
+    width = shuffle_width(spark)
+    # Spark looks a batch's files up again before reading them, by default in a task for each.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(width)}
+    if is_local(spark):
+        settings |= _LOCAL_CHECKPOINTS
     if state is State.PER_KEY:
-        settings |= _STATE_PER_KEY | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        settings |= _STATE_PER_KEY | {"spark.sql.shuffle.partitions": str(width)}
     elif state is State.PER_WINDOW:
         # Only one partial result per task and window is shuffled, while every state partition
         # costs a checkpoint file in every batch.
-        settings["spark.sql.shuffle.partitions"] = str(max(2, shuffle_width(spark) // 16))
+        settings["spark.sql.shuffle.partitions"] = str(max(2, width // 16))
     return settings

@@ -20,7 +20,8 @@ def shard_lines(folder):
     return sorted(line for shard in folder.glob("part-*") for line in shard.read_text().splitlines())
 
 
-def test_line_ends_byte_order_marks_and_awkward_names(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [0, 10, 1000])
+def test_line_ends_byte_order_marks_and_awkward_names(spark, tmp_path, small_bytes):
     files = {
         "mixed.txt": "a\r\nb\rc\n\nd\f\x85 e",
         "sub folder/k=v/100% é+x.txt": "﻿﻿mark\n",
@@ -29,12 +30,16 @@ def test_line_ends_byte_order_marks_and_awkward_names(spark, tmp_path):
         "mark and end.txt": "﻿\r",
     }
     folder = write_files(tmp_path / "in box", files)
+    # Corrupted bytes, made up for the test.
+    (tmp_path / "in box" / "broken.txt").write_bytes(b"a\xe2\x82\n\xff")
     assert_rows(
-        read_numbered_lines(spark, folder, relative_to=folder),
+        read_numbered_lines(spark, folder, relative_to=folder, small_bytes=small_bytes),
         [
             *(("mixed.txt", *line) for line in enumerate(["a", "b", "c", "", "d\f\x85 e"], 1)),
             ("sub folder/k=v/100% é+x.txt", 1, "﻿mark"),
             ("mark and end.txt", 1, ""),
+            ("broken.txt", 1, "a\ufffd"),
+            ("broken.txt", 2, "\ufffd"),
         ],
     )
 
@@ -47,7 +52,7 @@ def test_line_numbers_continue_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"x\ny"))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "251"}):
         assert_rows(
-            read_numbered_lines(spark, f"{folder}/*.txt*", relative_to=folder),
+            read_numbered_lines(spark, f"{folder}/*.txt*", relative_to=folder, small_bytes=100),
             [("big.txt", *line) for line in enumerate(["first", *lines], 1)]
             + [("packed.txt.gz", 1, "x"), ("packed.txt.gz", 2, "y")],
         )
