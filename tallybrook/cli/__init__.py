@@ -12,8 +12,9 @@ from tallybrook.cli import batch, streams
 from tallybrook.session import build_session
 from tallybrook.streaming.runner import DEFAULT_TRIGGER, StreamJob, await_all
 
-_EPILOG = """A table is given by its name in the catalog or, if it contains a slash, as a Parquet
-folder. Dates and times are in ISO 8601, UTC unless stated; spans of time are in seconds."""
+_EPILOG = """A table is given by its name in the catalog or, if it contains a slash, as the
+folder of a Parquet table or store. Dates and times are in ISO 8601, UTC unless stated; spans of
+time are in seconds."""
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,14 +5,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.sources.tables import Table
+from tallybrook.sources.versioned import VersionedTable
 
 
 def source_name(spark: SparkSession, table: str) -> str:
     """A name under which the table can be queried."""
     if "/" not in table:
         return table
-    name = f"{_name_for(table)}_source"
-    spark.read.parquet(table).createOrReplaceTempView(name)
+    name, store = f"{_name_for(table)}_source", VersionedTable(spark, table)
+    rows = store.read() if store.exists() else spark.read.parquet(table)
+    rows.createOrReplaceTempView(name)
     return name
 
 

@@ -32,12 +32,12 @@ class CaseStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path).create_if_missing(
-            _SCHEMA, "trunc(report_date, 'week')", sort_by=["country_code", "report_date"]
+            _SCHEMA, "trunc(report_date, 'week')", sort_by=["country_code"], hidden_if="withdrawn"
         )
 
     def read(self) -> DataFrame:
         """The reports in force. ``revision_id`` is null in those that were never revised."""
-        return self._table.read().where("NOT withdrawn").select(*_REPORT_COLUMNS, "revision_id")
+        return self._table.read().drop("issued_at")
 
     def fill_if_new(self, reports: DataFrame) -> None:
         """Store the original reports, unless the store has been written to before."""

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybrook.functions.arrays import median
 from tallybrook.functions.integers import parse_int
 from tallybrook.functions.times import floor_div
 from tallybrook.operators.cases import clean_reports, in_days_until
@@ -97,13 +98,13 @@ def _with_trends(weeks: DataFrame) -> DataFrame:
         return F.when(is_unbroken, F.lag(column, weeks_ago).over(by_week))
 
     level = F.col("level")
-    return weeks.withColumn("level", _median(F.col("days"))).select(
+    return weeks.withColumn("level", median("days")).select(
         "location_key",
         "week",
         "n",
         "total",
         "level",
-        _limited(_median(F.slice("days", -3, 3)) - level).alias("momentum"),
+        _limited(median(F.slice("days", -3, 3)) - level).alias("momentum"),
         _limited(level - earlier("level", 1)).alias("growth"),
         _limited(earlier("level", 1) - earlier("level", 2)).alias("earlier_growth"),
         _limited(level - F.avg("level").over(by_week)).alias("elevation"),
@@ -135,11 +136,5 @@ def _predict_change(examples: DataFrame, upcoming: DataFrame) -> DataFrame:
     return model.transform(upcoming.withColumn("features", features))
 
 
-def _median(values: Column) -> Column:
-    known = F.sort_array(F.array_compact(values))
-    lower, upper = F.shiftright(F.size(known) - 1, 1), F.shiftright(F.size(known), 1)
-    return (F.get(known, lower) + F.get(known, upper)) / 2
-
-
 def _limited(change: Column) -> Column:
     return F.least(F.greatest(F.zeroifnull(change), F.lit(-MAX_CHANGE)), F.lit(MAX_CHANGE))

@@ -84,7 +84,7 @@ def _with_cycle_totals(start: DataFrame, totals: DataFrame, measures: Sequence[s
         .groupBy("cycle")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    corrected = members.join(cycle_totals, "cycle").select("node", *measures)
+    corrected = members.join(materialize(cycle_totals), "cycle").select("node", *measures)
     return totals.join(members, "node", "left_anti").select("node", *measures).union(corrected)
 
 

@@ -38,8 +38,8 @@ def index_words(lines: DataFrame) -> DataFrame:
         word_mentions(lines, "line_text", keep=["file_path", "line_id"])
         .groupBy("word", "file_path")
         .agg(
-            F.count_if(~F.col("is_presence")).alias("n"),
-            F.count_if("is_presence").alias("n_lines"),
+            F.count("*").alias("n"),
+            F.count_if("is_last").alias("n_lines"),
             F.min("line_id").alias("first_line_id"),
         )
     )

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybrook.functions.arrays import with_next
 from tallybrook.functions.times import (
     DAY,
     HOUR,
@@ -85,9 +86,8 @@ def silent_stretches(rows: DataFrame, time: str) -> DataFrame:
         .groupBy(floor_div(F.col("minute"), DAY // MINUTE).alias("day"))
         .agg(F.sort_array(F.collect_set("minute")).alias("minutes"))
     )
-    neighbours = F.arrays_zip("minutes", F.slice("minutes", 2, DAY // MINUTE))
-    within_days = days.select(F.inline(neighbours).alias("before", "after"))
-    edges = days.select("day", F.array_min("minutes").alias("first"), F.array_max("minutes").alias("last"))
+    within_days = days.select(F.inline(with_next("minutes")).alias("before", "after"))
+    edges = days.selectExpr("day", "array_min(minutes) AS first", "array_max(minutes) AS last")
     between_days = edges.select(
         F.col("last").alias("before"), F.lead("first").over(Window.orderBy("day")).alias("after")
     )

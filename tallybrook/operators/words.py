@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.functions.arrays import with_next
 from tallybrook.functions.formats import count_word_line
 from tallybrook.functions.text import fold_case, letter_runs, words
 from tallybrook.operators.groups import count_per_key, with_group_size
@@ -34,30 +35,22 @@ def keep_frequent(counts: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
 
 
 def word_mentions(texts: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-    """Every occurrence of a word, plus one ``is_presence`` row for each text that holds it.
+    """Like :func:`explode_words`, with ``is_last`` set on one occurrence per word and text.
 
-    Counting both kinds gives occurrences and texts per word in one aggregation, without the
-    shuffle of text ids that a distinct count needs.
+    Counting the flags gives the number of texts that hold a word, without the shuffle of text
+    ids that a distinct count needs.
     """
-    worded = texts.select(*keep, words(text).alias("words"))
-    mentions = worded.select(
-        *keep,
-        F.size("words").alias("n_words"),
-        F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word"),
-    )
-    is_presence = F.col("position") >= F.col("n_words")
-    return mentions.select(*keep, "word", is_presence.alias("is_presence"))
+    ordered = texts.select(*keep, F.sort_array(words(text)).alias("words"))
+    mentions = ordered.select(*keep, F.inline(with_next("words")).alias("word", "next_word"))
+    is_last = ~F.col("word").eqNullSafe(F.col("next_word"))
+    return mentions.select(*keep, "word", is_last.alias("is_last"))
 
 
 def count_word_pairs(texts: DataFrame, text: str = "line_text") -> DataFrame:
     """How often each ``first_word`` is directly followed by each ``second_word`` in one text."""
-    tokens = texts.select(letter_runs(text).alias("tokens"))
-    n_pairs = F.greatest(F.size("tokens") - 1, F.lit(0))
-    neighbours = F.arrays_zip(F.slice("tokens", 1, n_pairs), F.slice("tokens", 2, n_pairs))
-    pairs = tokens.select(F.inline(neighbours).alias("first", "second")).select(
-        fold_case("first").alias("first_word"), fold_case("second").alias("second_word")
-    )
-    return count_per_key(pairs, "first_word", "second_word")
+    worded = texts.select(words(text).alias("words"))
+    pairs = worded.select(F.inline(with_next("words")).alias("first_word", "second_word"))
+    return count_per_key(pairs.where("second_word IS NOT NULL"), "first_word", "second_word")
 
 
 def group_by_count(counts: DataFrame, pairs_per_list: int = PAIRS_PER_LIST) -> DataFrame:

@@ -30,6 +30,7 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Lets files of a few megabytes be split over all cores.
         "spark.sql.files.openCostInBytes": str(128 * 1024),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         # Lets streams, which run in copies of the session, share compiled code.
         "spark.sql.artifact.isolation.enabled": "false",

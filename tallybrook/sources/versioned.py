@@ -47,6 +47,7 @@ class Version:
     schema: str
     partition_by: str
     sort_by: list[str]
+    hidden_if: str | None
     folders: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
@@ -60,16 +61,24 @@ class VersionedTable:
         self._versions = self._root / "versions"
         self._data = self._root / "data"
 
+    def exists(self) -> bool:
+        return (self._versions / _file_name(0)).exists()
+
     def create_if_missing(
-        self, schema: str, partition_by: str, sort_by: Sequence[str] = ()
+        self,
+        schema: str,
+        partition_by: str,
+        sort_by: Sequence[str] = (),
+        hidden_if: str | None = None,
     ) -> VersionedTable:
         """Start an empty table. An existing one keeps its rows and its layout.
 
         ``partition_by`` is a SQL expression with a modest number of values that are dates or
         integers, such as a day or a bucket. ``sort_by`` orders each file, for faster lookups.
+        ``hidden_if`` names a flag for rows that record a deletion, which readers do not see.
         """
-        if not self._versions.names():
-            self._record(Version(0, schema, partition_by, list(sort_by)))
+        if not self.exists():
+            self._record(Version(0, schema, partition_by, list(sort_by), hidden_if))
         elif self.version().schema != schema:
             raise ValueError(f"the table in {self._root} does not have the columns {schema}")
         return self
@@ -86,9 +95,8 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows of some partitions, by default all; no other files are listed or opened."""
         version = version or self.version()
-        wanted = version.folders.keys() if partitions is None else set(partitions)
-        paths = [self._path(version, name) for name in version.folders if name in wanted]
-        return self.spark.read.schema(version.schema).parquet(*paths)
+        rows, flag = self._stored(partitions, version), version.hidden_if
+        return rows.where(~F.col(flag)).drop(flag) if flag else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions in which ``rows`` belong."""
@@ -123,7 +131,7 @@ class VersionedTable:
         """Insert rows, in place of the stored rows with the same non-null key."""
         touched = self.partitions_of(rows)
         if touched:
-            kept = self.read(touched).join(rows, list(key), "left_anti")
+            kept = self._stored(touched, self.version()).join(rows, list(key), "left_anti")
             self.replace(kept.unionByName(rows), touched)
 
     def upsert_latest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
@@ -134,7 +142,7 @@ class VersionedTable:
         """
         touched = self.partitions_of(rows)
         if touched:
-            stored = self.read(touched)
+            stored = self._stored(touched, self.version())
             contenders = stored.dropna(subset=list(order)).unionByName(rows)
             # Once stored, the winners are a plain join input, which lets Spark split a hot key.
             winners = materialize(latest_per_key(contenders, key, order))
@@ -153,6 +161,11 @@ class VersionedTable:
         stored = (self._data / f / name for f in settled for name in (self._data / f).names())
         return [folder.path for folder in stored if folder.path not in used]
 
+    def _stored(self, partitions: Iterable[str] | None, version: Version) -> DataFrame:
+        wanted = version.folders.keys() if partitions is None else set(partitions)
+        paths = [self._path(version, name) for name in version.folders if name in wanted]
+        return self.spark.read.schema(version.schema).parquet(*paths)
+
     def _path(self, version: Version, partition: str) -> str:
         return f"{self._data}/{version.folders[partition]}/part={partition}"
 

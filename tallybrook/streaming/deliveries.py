@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,13 +85,15 @@ def late_row_job(topic: Topic, table: Table, checkpoint: str, run_no: int) -> St
     window_end = (period_number("published_at", MINUTE) + 1) * micros(MINUTE)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
-        watermark = _BEFORE_ALL
-        if batch_id.number > 0:
-            watermark = int((watermarks / str(batch_id.number - 1)).read_text())
-            late_rows.append(batch.where(window_end <= watermark), str(batch_id))
-        if not (watermarks / str(batch_id.number)).exists():
-            moved = _latest_time(batch, "published_at", at_least=watermark)
-            watermarks.add_text(str(batch_id.number), str(moved))
+        saved, earlier = (watermarks / str(batch_id.number - back) for back in (0, 1))
+        if saved.exists():
+            return
+        watermark = int(earlier.read_text()) if batch_id.number else _BEFORE_ALL
+        seen, moved = Observation(), _latest("published_at", at_least=watermark).alias("moved")
+        late = batch.observe(seen, moved).where(window_end <= watermark)
+        was_read = late_rows.append(late, str(batch_id)) is not None
+        watermark = seen.get["moved"] if was_read else batch.agg(moved).first()[0]
+        watermarks.add_text(str(batch_id.number), str(watermark))
 
     return StreamJob(checkpoint, [Stage("late_rows", numbers, write)])
 
@@ -119,7 +121,7 @@ def overdue_job(
         before = waiting.version()
         if before.marks.get("batch", -1) >= batch_id.number:
             return
-        now = _latest_time(batch, "tick_at", at_least=before.marks.get("now", _BEFORE_ALL))
+        now = batch.agg(_latest("tick_at", before.marks.get("now", _BEFORE_ALL))).first()[0]
         unmet = _unmet(waiting.read(version=before), batch)
         has_passed = F.unix_micros("deadline") < now
         overdue.append(unmet.where(has_passed), str(batch_id))
@@ -159,5 +161,5 @@ def _unmet(waiting: DataFrame, batch: DataFrame) -> DataFrame:
     return waiting.union(new_receipts).join(delivered, in_time, "left_anti")
 
 
-def _latest_time(batch: DataFrame, time: str, at_least: int) -> int:
-    return batch.agg(F.greatest(F.max(F.unix_micros(time)), F.lit(at_least))).first()[0]
+def _latest(time: str, at_least: int) -> Column:
+    return F.greatest(F.max(F.unix_micros(time)), F.lit(at_least))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -30,12 +31,14 @@ _STATE_PER_KEY = {
     # Without this, every single row of a busy key is shuffled to the task with its session.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk, the default manager starts helper processes for every file that it renames.
-_LOCAL_CHECKPOINTS = {
+_ONE_MACHINE = {
+    # On a local disk, the default manager starts helper processes for every file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STARTING = threading.Lock()
 
 
 class State(Enum):
@@ -119,7 +122,10 @@ class StreamJob:
         return self._start({"processingTime": interval_text(every)}, feeding)
 
     def _run_available(self) -> None:
-        await_all(self._start({"availableNow": True}))
+        spark = self.stages[0].rows.sparkSession
+        # Spark looks a backlog's files up again before reading them, by default in a task each.
+        with overridden(spark, {_LISTING_TASKS: str(shuffle_width(spark))}):
+            await_all(self._start({"availableNow": True}))
 
     def _start(self, trigger: dict, running: Sequence[StreamingQuery] = ()) -> list[StreamingQuery]:
         queries = list(running)
@@ -170,16 +176,13 @@ def _start_stage(stage: Stage, checkpoint: str, trigger: dict) -> StreamingQuery
 
     writer = stage.rows.writeStream.outputMode(stage.output_mode).foreachBatch(write)
     # A query takes a copy of the session's settings when it starts.
-    with overridden(spark, _settings(spark, stage.state)):
+    with _STARTING, overridden(spark, _settings(spark, stage.state)):
         return writer.option("checkpointLocation", folder.path).trigger(**trigger).start()
 
 
 def _settings(spark: SparkSession, state: State) -> dict[str, str]:
     width = shuffle_width(spark)
-    # Spark looks a batch's files up again before reading them, by default in a task for each.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(width)}
-    if is_local(spark):
-        settings |= _LOCAL_CHECKPOINTS
+    settings = dict(_ONE_MACHINE) if is_local(spark) else {}
     if state is State.PER_KEY:
         settings |= _STATE_PER_KEY | {"spark.sql.shuffle.partitions": str(width)}
     elif state is State.PER_WINDOW:

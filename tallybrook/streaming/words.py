@@ -47,10 +47,7 @@ def daily_word_job(files: DataFrame, table: VersionedTable, checkpoint: str) ->
             return
         days = table.partitions_of(batch)
         additions = word_mentions(batch, "body", keep=["file_date"]).select(
-            "file_date",
-            "word",
-            (~F.col("is_presence")).cast("long").alias("n"),
-            F.col("is_presence").cast("long").alias("n_files"),
+            "file_date", "word", F.lit(1).alias("n"), F.col("is_last").cast("long").alias("n_files")
         )
         counts = (
             table.read(days)

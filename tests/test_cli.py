@@ -2,7 +2,7 @@ import pytest
 
 from tallybrook.cli import batch, main, streams
 from tallybrook.sources.text_files import read_lines
-from tests.building import at, frame, report
+from tests.building import at, frame, report, revision
 from tests.comparing import assert_rows
 
 
@@ -30,6 +30,16 @@ def test_regional_report_from_a_folder(spark, work):
     assert_rows(read_lines(spark, output), [("A:(North);3.0",)])
 
 
+def test_regional_report_reads_the_merged_store(spark, work):
+    reports, revisions, store, output = map(work.path, ["reports", "revisions", "store", "out"])
+    corrections = [revision(1, 0, "A", 9, "5"), revision(2, 0, "B", 9, "1", withdrawn=True)]
+    frame(spark, "daily_cases", [report("A", 9, "3"), report("B", 9, "4")]).write.parquet(reports)
+    frame(spark, "case_revisions", corrections).write.parquet(revisions)
+    run("merge-revisions", store=store, reports=reports, revisions=revisions)
+    run("regional-report", table=store, output=output, run_date="2024-01-31")
+    assert_rows(read_lines(spark, output), [("A:(North);5.0",)])
+
+
 def test_publish_then_average(spark, work):
     numbers, topic, table = work.path("numbers"), work.path("topic"), work.path("means")
     frame(spark, "outbound_numbers", [(1, 1, at(0), 10), (2, 1, at(0), 21)]).write.parquet(numbers)
