@@ -19,8 +19,8 @@ from tallybrook.models.forecast import forecast_week, held_out_errors
 from tallybrook.models.themes import ThemeSettings, learn_themes
 from tallybrook.operators.words import FREQUENT_ABOVE
 from tallybrook.plans.catalog import ready_made_queries
+from tallybrook.sources.kafka import open_topic
 from tallybrook.sources.text_files import read_numbered_lines
-from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.sources.warehouse import DEFAULT_COUNTRY, DEFAULT_DAYS
 
@@ -131,7 +131,7 @@ def publish(
     """Publish a table of numbers to a topic."""
     set_aside = beside(spark, topic, "refused", refused)
     rows = source(spark, numbers)
-    publish_numbers(rows, Topic(spark, topic), set_aside, encoding, load_id=load_id)
+    publish_numbers(rows, open_topic(spark, topic), set_aside, encoding, load_id=load_id)
 
 
 def backfill_means(
@@ -154,7 +154,7 @@ def replay_hour(
     spark: SparkSession, *, store: str, hour: datetime, topic: str, load_id: str | None = None
 ) -> None:
     """Publish one hour of an archive to a topic again."""
-    replayed = MessageArchive(spark, store).replay_hour(hour, Topic(spark, topic), load_id)
+    replayed = MessageArchive(spark, store).replay_hour(hour, open_topic(spark, topic), load_id)
     log.info("messages replayed: %s", replayed)
 
 

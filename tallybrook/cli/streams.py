@@ -9,6 +9,7 @@ from tallybrook.cli.tables import beside, destination, source
 from tallybrook.functions.times import MINUTE, cutoff_date
 from tallybrook.operators.words import FREQUENT_ABOVE
 from tallybrook.sources.dataset import SCHEMAS
+from tallybrook.sources.kafka import open_topic
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.sources.warehouse import DEFAULT_DAYS
@@ -28,7 +29,7 @@ def minute_means(
 ) -> StreamJob:
     """Append the mean of each minute in which a topic's binary numbers were received."""
     output, invalid = destination(spark, table), beside(spark, table, "quarantine", quarantine)
-    return means.minute_mean_job(Topic(spark, topic), output, invalid, checkpoint, lateness)
+    return means.minute_mean_job(open_topic(spark, topic), output, invalid, checkpoint, lateness)
 
 
 def live_means(
@@ -36,7 +37,7 @@ def live_means(
 ) -> StreamJob:
     """Append the mean of each wall-clock minute when it ends, even if the topic is silent."""
     output, invalid = destination(spark, table), beside(spark, table, "quarantine", quarantine)
-    return means.live_mean_job(Topic(spark, topic), output, invalid, checkpoint)
+    return means.live_mean_job(open_topic(spark, topic), output, invalid, checkpoint)
 
 
 def window_means(
@@ -53,7 +54,7 @@ def window_means(
 ) -> StreamJob:
     """Append means with their window bounds, for tumbling or sliding windows."""
     return means.window_mean_job(
-        Topic(spark, topic),
+        open_topic(spark, topic),
         destination(spark, table),
         checkpoint,
         time=time,
@@ -66,7 +67,8 @@ def window_means(
 
 def corrected_means(spark: SparkSession, *, topic: str, store: str, checkpoint: str) -> StreamJob:
     """Keep means per minute of publish time that late messages correct."""
-    return means.corrected_mean_job(Topic(spark, topic), VersionedTable(spark, store), checkpoint)
+    table = VersionedTable(spark, store)
+    return means.corrected_mean_job(open_topic(spark, topic), table, checkpoint)
 
 
 def deduplicated_means(
@@ -74,39 +76,42 @@ def deduplicated_means(
 ) -> StreamJob:
     """Append per-minute means in which a redelivered message counts once."""
     output = destination(spark, table)
-    return deliveries.deduplicated_mean_job(Topic(spark, topic), output, checkpoint)
+    return deliveries.deduplicated_mean_job(open_topic(spark, topic), output, checkpoint)
 
 
 def publisher_means(spark: SparkSession, *, topic: str, table: str, checkpoint: str) -> StreamJob:
     """Append each publisher's mean and range per minute."""
-    return monitors.publisher_mean_job(Topic(spark, topic), destination(spark, table), checkpoint)
+    output = destination(spark, table)
+    return monitors.publisher_mean_job(open_topic(spark, topic), output, checkpoint)
 
 
 def sessions(
     spark: SparkSession, *, topic: str, table: str, checkpoint: str, gap: timedelta = MINUTE
 ) -> StreamJob:
     """Append each publisher's sessions of activity."""
-    return monitors.session_job(Topic(spark, topic), destination(spark, table), checkpoint, gap)
+    output = destination(spark, table)
+    return monitors.session_job(open_topic(spark, topic), output, checkpoint, gap)
 
 
 def alerts(
     spark: SparkSession, *, topic: str, table: str, checkpoint: str, max_z: float = 4.0
 ) -> StreamJob:
     """Append an alert for each minute whose mean is unlikely."""
-    return monitors.alert_job(Topic(spark, topic), destination(spark, table), checkpoint, max_z)
+    output = destination(spark, table)
+    return monitors.alert_job(open_topic(spark, topic), output, checkpoint, max_z)
 
 
 def distinct_counts(spark: SparkSession, *, topic: str, table: str, checkpoint: str) -> StreamJob:
     """Append estimates of each minute's distinct messages and publishers."""
     output = destination(spark, table)
-    return monitors.distinct_estimate_job(Topic(spark, topic), output, checkpoint)
+    return monitors.distinct_estimate_job(open_topic(spark, topic), output, checkpoint)
 
 
 def compare_topics(
     spark: SparkSession, *, proto_topic: str, text_topic: str, table: str, checkpoint: str
 ) -> StreamJob:
     """Append the per-minute means of a binary and a text topic side by side."""
-    topics = Topic(spark, proto_topic), Topic(spark, text_topic)
+    topics = open_topic(spark, proto_topic), open_topic(spark, text_topic)
     return monitors.comparison_job(*topics, destination(spark, table), checkpoint)
 
 
@@ -115,7 +120,7 @@ def late_rows(
 ) -> StreamJob:
     """Keep the messages that one-minute windows of publish time drop as late."""
     output = destination(spark, table)
-    return deliveries.late_row_job(Topic(spark, topic), output, checkpoint, run_no)
+    return deliveries.late_row_job(open_topic(spark, topic), output, checkpoint, run_no)
 
 
 def overdue(
@@ -128,7 +133,7 @@ def overdue(
     limit: timedelta = deliveries.DELIVERY_LIMIT,
 ) -> StreamJob:
     """Append the receipts whose message did not arrive in time."""
-    feeds = Topic(spark, receipts, SCHEMAS["publish_receipts"]), Topic(spark, topic)
+    feeds = Topic(spark, receipts, SCHEMAS["publish_receipts"]), open_topic(spark, topic)
     return deliveries.overdue_job(*feeds, destination(spark, table), checkpoint, limit)
 
 
@@ -137,12 +142,12 @@ def ingest_text(
 ) -> StreamJob:
     """Store the deliveries of one subscription, decoded as text."""
     output = destination(spark, table)
-    return transfer.text_ingest_job(Topic(spark, topic), subscription, output, checkpoints)
+    return transfer.text_ingest_job(open_topic(spark, topic), subscription, output, checkpoints)
 
 
 def stamp(spark: SparkSession, *, topic: str, table: str, checkpoint: str) -> StreamJob:
     """Record when each delivery was processed."""
-    return transfer.stamp_job(Topic(spark, topic), destination(spark, table), checkpoint)
+    return transfer.stamp_job(open_topic(spark, topic), destination(spark, table), checkpoint)
 
 
 def publish_stream(
@@ -157,7 +162,7 @@ def publish_stream(
     """Publish the numbers that appear in a Parquet folder to a topic."""
     rows = Topic(spark, numbers, SCHEMAS["outbound_numbers"]).stream()
     set_aside = beside(spark, topic, "refused", refused)
-    return transfer.publish_job(rows, Topic(spark, topic), set_aside, checkpoint, encoding)
+    return transfer.publish_job(rows, open_topic(spark, topic), set_aside, checkpoint, encoding)
 
 
 def relay(
@@ -169,7 +174,7 @@ def relay(
     quarantine: str | None = None,
 ) -> StreamJob:
     """Republish the numbers of a text topic as binary messages."""
-    topics = Topic(spark, text_topic), Topic(spark, proto_topic)
+    topics = open_topic(spark, text_topic), open_topic(spark, proto_topic)
     invalid = beside(spark, proto_topic, "quarantine", quarantine)
     return transfer.relay_job(*topics, invalid, checkpoint)
 

@@ -33,7 +33,10 @@ class MessageArchive:
     def replay_hour(self, time: datetime, topic: Topic, load_id: str | None = None) -> int | None:
         """Publish one hour's messages again, each once and with its original id and times."""
         messages = self.read_hour(time).select(
-            "message_id", *_CONTENT, F.col("first_received_at").alias("received_at")
+            "message_id",
+            *_CONTENT,
+            F.col("first_received_at").alias("received_at"),
+            F.lit(None).cast("string").alias("origin_id"),
         )
         return topic.append(messages, load_id)
 

@@ -146,3 +146,22 @@ def reconcile(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
         .when(n_receipts > 1, "several_receipts")
     )
     return counts.withColumn("finding", finding).where(F.col("finding").isNotNull())
+
+
+def failures_by_publisher(receipts: DataFrame) -> DataFrame:
+    """How many of each publisher's attempts to publish failed, when, and mostly why."""
+    failed = F.col("message_id").isNull()
+    failed_at, cause = F.when(failed, F.col("sent_at")), F.when(failed, F.col("error_text"))
+    causes = receipts.groupBy("publisher_id", cause.alias("cause")).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(failed).alias("failures"),
+        F.max(failed_at).alias("failed_at"),
+    )
+    ranked_cause = F.when(F.col("cause").isNotNull(), F.struct(-F.col("failures"), "cause"))
+    return causes.groupBy("publisher_id").agg(
+        F.sum("attempts").alias("n_attempts"),
+        F.sum("failures").alias("n_failed"),
+        (F.sum("failures") / F.sum("attempts")).alias("failed_share"),
+        F.max("failed_at").alias("last_failed_at"),
+        F.min(ranked_cause)["cause"].alias("main_cause"),
+    )

@@ -167,7 +167,9 @@ def _clip_in_passes(histogram: DataFrame, key: str, kept_range: KeptRange) -> Da
         if unsettled.isEmpty():
             break
         limits = unsettled.select(
-            key, F.greatest(low, "min_number").alias("low"), F.least(high, "max_number").alias("high")
+            key,
+            F.greatest(low, "min_number").alias("low"),
+            F.least(high, "max_number").alias("high"),
         )
         kept = histogram.join(limits, key).where("number BETWEEN low AND high")
     return history.groupBy(key).agg(

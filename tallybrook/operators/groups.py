@@ -75,7 +75,8 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: st
     per range is brought together, to find what precedes each.
     """
     # Range bounds are chosen anew on each evaluation, so both passes must read one stored cut.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged)
     up_to_range = Window.orderBy("range")
     all_ranges = up_to_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

@@ -167,11 +167,21 @@ def regional_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's forecast for the last week. Its held-out error is logged."""
     reports = _reports(spark, data_dir)
     forecasts = materialize(forecast.forecast_week(reports, FORECAST_AS_OF))
-    held_out = cases.in_days_until(reports, RUN_DATE, forecast.WEEK)
-    log.info("held-out errors: %s", forecast.held_out_errors(forecasts, held_out).first().asDict())
+    log.info("held-out errors: %s", _last_week_errors(forecasts, reports).first().asDict())
     return forecasts
 
 
+def regional_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That error as a row, beside the error of the 30-day mean, to be tracked over time."""
+    reports = _reports(spark, data_dir)
+    return _last_week_errors(forecast.forecast_week(reports, FORECAST_AS_OF), reports)
+
+
+def _last_week_errors(forecasts: DataFrame, reports: DataFrame) -> DataFrame:
+    held_out = cases.in_days_until(reports, RUN_DATE, forecast.WEEK)
+    return forecast.held_out_errors(forecasts, held_out)
+
+
 def regional_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations in four clusters, by the shape of their last 13 weeks."""
     return curves.cluster_profiles(curves.weekly_profiles(_reports(spark, data_dir), RUN_DATE))

@@ -90,6 +90,24 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile(receipts, read_table(spark, data_dir, "text_messages"))
 
 
+PUBLISH_FAILURES_SQL = """
+    SELECT * FROM (
+        SELECT publisher_id, count(*) AS n_attempts, count(*) - count(message_id) AS n_failed,
+               n_failed / n_attempts AS failed_share,
+               make_timestamp(epoch_us(max(sent_at) FILTER (message_id IS NULL))) AS last_failed_at
+        FROM publish_receipts GROUP BY publisher_id)
+    LEFT JOIN (
+        SELECT DISTINCT ON (publisher_id) publisher_id, error_text AS main_cause
+        FROM publish_receipts WHERE message_id IS NULL AND error_text IS NOT NULL
+        GROUP BY publisher_id, error_text ORDER BY count(*) DESC, error_text) USING (publisher_id)
+"""
+
+
+def publish_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's failed attempts to publish, which no delivery can reveal."""
+    return deliveries.failures_by_publisher(read_table(spark, data_dir, "publish_receipts"))
+
+
 OVERDUE_SQL = f"""
     SELECT * FROM (SELECT receipt_id, publisher_id, message_id,
                           make_timestamp(epoch_us(sent_at)) + INTERVAL 10 MINUTES AS deadline

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallybrook.jobs.publishing import publish_numbers
 from tallybrook.operators.messages import PROTO, TEXT
-from tallybrook.plans.shared_sql import DELIVERIES, TEXT_DELIVERIES, TEXT_NUMBERS, proto_hex_sql
+from tallybrook.plans.shared_sql import (
+    DECODED,
+    DELIVERIES,
+    TEXT_DELIVERIES,
+    TEXT_NUMBERS,
+    proto_hex_sql,
+)
 from tallybrook.plans.workspace import Workspace
 from tallybrook.sources.dataset import as_topic, read_table
 from tallybrook.sources.topics import Topic
@@ -20,6 +26,12 @@ def _published(topic: Topic) -> DataFrame:
     )
 
 
+def _readable(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr(
+        "message_id", "publisher_id", "hex(payload) AS payload_hex", "published_at", "received_at"
+    )
+
+
 # Message ids are random, so these two statements leave them out.
 PROTO_PAYLOADS_SQL = f"""
     SELECT send_id, {proto_hex_sql("number")} AS payload_hex
@@ -58,9 +70,21 @@ def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "topic_stream_source")
     messages, table = as_topic(spark, data_dir, "number_messages").stream(), work.table("copy")
     StreamJob(work.checkpoint, [transfer.table_stage("copy", messages, table)]).drain()
-    return table.read().selectExpr(
-        "message_id", "publisher_id", "hex(payload) AS payload_hex", "published_at", "received_at"
-    )
+    return _readable(table.read())
+
+
+INVALID_DELIVERIES_SQL = f"""
+    SELECT message_id, publisher_id, hex(payload) AS payload_hex, published_at, received_at
+    FROM {DECODED} WHERE number IS NULL
+"""
+
+
+def invalid_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that the per-minute job sets aside, with their original bytes."""
+    work = Workspace(spark, "invalid_payload_quarantine")
+    topic, table = as_topic(spark, data_dir, "number_messages"), work.table("quarantine")
+    StreamJob(work.checkpoint, [transfer.quarantine_stage(topic, PROTO, table)]).drain()
+    return _readable(table.read())
 
 
 # The hexadecimal digits of one UTF-8 character, or of as much of one as is there.

@@ -1,3 +1,5 @@
+import inspect
+
 import pytest
 
 from tallybrook.cli import batch, main, streams
@@ -53,3 +55,15 @@ def test_ready_made_query_by_name(spark, work, data_dir):
     assert spark.read.parquet(work.path("out")).first().n_lines > 0
     with pytest.raises(SystemExit, match="choose from: .*count_words"):
         run("query", name="unknown", data_dir=data_dir)
+
+
+@pytest.mark.parametrize("command", streams.COMMANDS, ids=lambda command: command.__name__)
+def test_every_streaming_command_builds_its_job(spark, work, command):
+    parameters = inspect.signature(command).parameters.values()
+    required = [p.name for p in parameters if p.kind is p.KEYWORD_ONLY and p.default is p.empty]
+    options = {name: work.topic(name).path for name in required}
+    if "subscription" in options:
+        options["subscription"] = "mine"
+    if "reports" in options:
+        frame(spark, "daily_cases", []).write.parquet(options["reports"], mode="append")
+    assert all(stage.rows.isStreaming for stage in command(spark, **options).stages)

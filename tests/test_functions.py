@@ -23,11 +23,11 @@ def test_words_lengths_and_blanks(spark):
         ("don't re-enter 42x_y", ["don", "t", "re", "enter", "x", "y"], 20, False),
         ("Éçà ÑU", ["éçà", "ñu"], 6, False),
         ("\xa0", [], 1, False),
-        ("　 ", [], 2, False),
+        ("\u3000\u2028", [], 2, False),
         ("a\U0001f600", ["a"], 3, False),
         ("\U00010400", ["\U00010428"], 2, False),
-        ("éx", ["e", "x"], 3, False),
-        ("İX ΟΔΟΣ'Α Σ", ["i̇x", "οδος", "α", "σ"], 11, False),
+        ("e\u0301x", ["e", "x"], 3, False),
+        ("İX ΟΔΟΣ'Α Σ", ["i\u0307x", "οδος", "α", "σ"], 11, False),
     ]
     lines = column(spark, "line STRING", [line for line, *_ in expected])
     measures = text.words("line"), text.utf16_length("line"), text.is_blank("line")
@@ -47,7 +47,7 @@ def test_case_folding_ignores_the_locale_of_the_machine(spark):
         found = evaluate(spark, "word STRING", ["IÉ", "İ"], text.fold_case("word"))
     finally:
         locale.setDefault(usual)
-    assert found == ["ié", "i̇"]
+    assert found == ["ié", "i\u0307"]
 
 
 def test_ill_formed_utf8_is_replaced_as_unicode_recommends(spark):
@@ -78,13 +78,17 @@ def test_means_are_written_with_just_enough_digits(spark):
     assert lines == [f'A:(a;"b);{mean}' for mean in shown]
 
     chance = random.Random(2)
-    means = [chance.getrandbits(chance.randint(1, 32)) / chance.randint(1, 999) for _ in range(9999)]
+    totals = [chance.getrandbits(chance.randint(1, 32)) for _ in range(9999)]
+    means = [total / chance.randint(1, 999) for total in totals]
     lines = evaluate(spark, "mean DOUBLE", means, row)
     assert [Decimal(line.split(";")[-1]) for line in lines] == [Decimal(repr(m)) for m in means]
 
 
 def test_periods_are_utc_in_any_session_and_before_the_epoch(spark):
-    instants = [datetime(2024, 1, 31, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 0, 30, 0, 1, UTC)]
+    instants = [
+        datetime(2024, 1, 31, 23, 59, 59, tzinfo=UTC),
+        datetime(1969, 12, 31, 0, 30, 0, 1, tzinfo=UTC),
+    ]
     with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         periods = column(spark, "time TIMESTAMP", instants).select(
             times.truncate("time", times.HOUR), times.utc_date("time")

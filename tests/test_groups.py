@@ -80,7 +80,8 @@ def test_row_functions_can_be_written_in_python(spark):
     def is_odd(row: pd.DataFrame) -> pd.Series:
         return row["id"] % 2 == 1
 
-    assert_rows(rows.map_rows(table, shout, "id INT, text STRING"), [(1, "A B"), (2, ""), (3, None)])
+    shouted = rows.map_rows(table, shout, "id INT, text STRING")
+    assert_rows(shouted, [(1, "A B"), (2, ""), (3, None)])
     assert_rows(rows.flat_map_rows(table, parts, "part STRING"), [("a",), ("b",)])
     assert_rows(rows.filter_rows(table, is_odd), [(1, "a b"), (3, None)])
     assert_rows(rows.filter_rows(table, lambda row: row["text"] != ""), [(1, "a b")])

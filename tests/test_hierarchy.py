@@ -25,8 +25,8 @@ def ring(first, size):
 SHAPES = {
     "nothing": {},
     "unlisted parents": {1: None, 2: 99, 3: 99, 4: 3},
-    "deep chain with a hot parent": {n: n - 1 for n in range(70)} | dict.fromkeys(range(70, 200), 5),
-    "cycles with tails": ring(0, 1) | ring(10, 2) | ring(20, 8) | ring(30, 37) | {5: 0, 6: 5, 7: 33},
+    "deep, with a hot parent": {n: n - 1 for n in range(70)} | dict.fromkeys(range(70, 200), 5),
+    "cycles, tails": ring(0, 1) | ring(10, 2) | ring(20, 8) | ring(30, 37) | {5: 0, 6: 5, 7: 33},
     "random": {node: random.Random(node).randrange(105) for node in range(100)},
 }
 

@@ -9,11 +9,10 @@ import numpy as np
 import pytest
 
 from tallybrook.models.curves import cluster_profiles, weekly_profiles
-from tallybrook.models.forecast import forecast_week, held_out_errors
+from tallybrook.models.forecast import forecast_week
 from tallybrook.models.themes import ThemeSettings, learn_themes
 from tallybrook.plans import case_analysis
 from tallybrook.plans.shared_sql import REPORTS
-from tallybrook.sources.dataset import read_table
 from tests.building import frame, january, report
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -26,15 +25,22 @@ def test_forecast_beats_the_mean_on_the_held_out_week(spark, data_dir):
               WHERE report_date BETWEEN DATE '2023-12-26' AND DATE '2024-01-24' GROUP BY ALL)"""
     assert_matches_sql(forecasts.drop("forecast"), baselines, data_dir)
     assert all(0 <= row[-1] < math.inf for row in rows_of(forecasts))
-    errors = held_out_errors(forecasts, read_table(spark, data_dir, "daily_cases")).first()
-    assert errors.forecast_error <= 0.9 * errors.baseline_error
+
+    guesses = {(location, day): pair for location, day, *pair in rows_of(forecasts)}
+    outcomes = run_sql(f"SELECT location_key, report_date, confirmed FROM {REPORTS}", data_dir)
+    misses = [np.subtract(guesses[row[:2]], row[2]) for row in outcomes if row[:2] in guesses]
+    baseline_error, forecast_error = np.abs(misses).mean(axis=0).tolist()
+    assert forecast_error <= 0.9 * baseline_error
+    reported = case_analysis.regional_forecast_error(spark, data_dir)
+    assert_rows(reported, [(len(misses), forecast_error, baseline_error)])
 
 
 def test_forecast_ignores_the_future_and_shrugs_off_garbage(spark):
     steady = [report("steady", day, "2147483647" if day == 20 else "50") for day in range(-30, 25)]
     odd = [report("garbage", 20, "n/a"), report("negative", 24, "-9"), report("gone", -40, "5")]
     unseen = [report("steady", 25, "9999"), report("steady", None, "9999"), report("new", 26, "1")]
-    forecasts = rows_of(forecast_week(frame(spark, "daily_cases", steady + odd + unseen), january(24)))
+    reports = frame(spark, "daily_cases", steady + odd + unseen)
+    forecasts = rows_of(forecast_week(reports, january(24)))
     expected = {"steady": 50, "garbage": 0, "negative": 0}
     assert len(forecasts) == 7 * len(expected)
     for location, _, _, forecast in forecasts:
@@ -48,7 +54,8 @@ def test_forecast_without_history_repeats_the_level(spark):
 
 def test_profiles_drop_negative_weeks_and_empty_locations(spark):
     rows = [report("A", 31, "3"), report("A", 24, "-5"), report("A", 11, "1"), report("A", 10, "9")]
-    profiles = weekly_profiles(frame(spark, "daily_cases", [*rows, report("B", 31, "x")]), january(31), 3)
+    reports = frame(spark, "daily_cases", [*rows, report("B", 31, "x")])
+    profiles = weekly_profiles(reports, january(31), 3)
     assert_rows(profiles, [("A", [0.25, 0.0, 0.75])])
 
 
@@ -95,7 +102,8 @@ def test_clusters_of_the_dataset_are_as_tight_as_many_restarts_find(spark, data_
     for location, week, total in run_sql(weeks, data_dir):
         sums[location][week] = total
     profiles = {location: totals / totals.sum() for location, totals in sums.items()}
-    points, labels = checked_labels(case_analysis.regional_curve_clusters(spark, data_dir), profiles)
+    clusters = case_analysis.regional_curve_clusters(spark, data_dir)
+    points, labels = checked_labels(clusters, profiles)
     assert set(labels) == {0, 1, 2, 3}
 
     for seed in range(30):
@@ -115,14 +123,16 @@ def test_planted_themes_are_found(spark):
         for number in range(15)
     ]
     table = frame(spark, "file_path STRING, body STRING", [*files, ("empty/0", "")])
-    themes = learn_themes(table, ThemeSettings(themes=2, leading_words=8, max_file_share=0.6, steps=10))
+    settings = ThemeSettings(themes=2, leading_words=8, max_file_share=0.6, steps=10)
+    themes = learn_themes(table, settings)
     leading = {row.topic_id: sorted(row.leading_words) for row in themes.words.collect()}
     assert sorted(leading.values()) == sorted(planted.values())
     mixes = rows_of(themes.mixes)
     assert len(mixes) == 2 * 31
     for path, topic_id, weight in mixes:
         own = planted.get(path.split("/")[0])
-        assert weight == pytest.approx(0.5 if own is None else float(own == leading[topic_id]), abs=0.1)
+        expected = 0.5 if own is None else float(own == leading[topic_id])
+        assert weight == pytest.approx(expected, abs=0.1)
 
 
 def test_files_without_words_have_no_themes(spark):

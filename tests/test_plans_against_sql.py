@@ -73,6 +73,7 @@ STATEMENTS = {
     case_tables.case_revisions_merge: case_tables.REVISED_REPORTS_SQL,
     case_tables.stream_regional_mean: case_tables.REVISED_MEANS_SQL,
     topics.topic_stream_source: topics.STREAMED_DELIVERIES_SQL,
+    topics.invalid_payload_quarantine: topics.INVALID_DELIVERIES_SQL,
     topics.text_message_ingest: topics.MESSAGE_TEXTS_SQL,
     topics.text_to_proto_relay: topics.RELAYED_PAYLOADS_SQL,
     topics.publish_to_minute_mean: topics.OUTBOUND_MEANS_SQL,
@@ -99,6 +100,7 @@ STATEMENTS = {
     deliveries.subscription_backlog: deliveries.BACKLOG_SQL,
     deliveries.publisher_payload_audit: deliveries.PUBLISHER_AUDIT_SQL,
     deliveries.delivery_reconciliation: deliveries.RECONCILIATION_SQL,
+    deliveries.publish_failures: deliveries.PUBLISH_FAILURES_SQL,
     deliveries.stream_overdue_messages: deliveries.OVERDUE_SQL,
     deliveries.message_archive: deliveries.ARCHIVE_SQL,
 }

@@ -107,7 +107,8 @@ def random_payload(chance, depth=0):
 
 def test_known_payloads(spark):
     expected = [(bytes.fromhex(digits), number) for digits, number in PAYLOADS.items()]
-    assert_rows(decoded(spark, [payload for payload, _ in expected] + [None]), [*expected, (None, None)])
+    expected.append((None, None))
+    assert_rows(decoded(spark, [payload for payload, _ in expected]), expected)
 
 
 def test_random_payloads_decode_as_by_hand(spark):
@@ -119,7 +120,9 @@ def test_random_payloads_decode_as_by_hand(spark):
     assert_rows(decoded(spark, payloads), expected)
 
 
-@pytest.mark.parametrize("filler", [b"\x10\x01" * 50_000, b"\x12" + varint(10**6) + bytes(10**6)], ids=len)
+@pytest.mark.parametrize(
+    "filler", [b"\x10\x01" * 50_000, b"\x12" + varint(10**6) + bytes(10**6)], ids=len
+)
 def test_long_payloads_are_read_to_their_end(spark, filler):
     assert decoded(spark, [proto(1) + filler + proto(2)]).first()[1] == 2
 
@@ -127,7 +130,8 @@ def test_long_payloads_are_read_to_their_end(spark, filler):
 def test_encoding_is_shortest_and_decodes_again(spark):
     edges = [sign * 2**bits + step for bits in range(31) for step in (-1, 0) for sign in (1, -1)]
     numbers = [*edges, 2**31 - 1, -(2**31)]
-    encoded = column(spark, "number INT", [*numbers, None]).withColumn("payload", encode_number("number"))
+    table = column(spark, "number INT", [*numbers, None])
+    encoded = table.withColumn("payload", encode_number("number"))
     assert_rows(
         encoded.withColumn("again", decode_number("payload")),
         [*((number, proto(number), number) for number in numbers), (None, None, None)],

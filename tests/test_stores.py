@@ -43,11 +43,12 @@ def test_revisions_merge_the_same_in_any_order_and_any_number_of_times(spark, wo
         revision(4, 50, "D", 20, None),
     ]
     older = [revision(5, 10, "A", 1, "stale"), revision(6, 10, "B", 9, "stale")]
+    undated = ("C", None, "4", None)
     for feed in (newer, older, newer):
         store.merge(frame(spark, "case_revisions", feed))
         assert_rows(
             store.read().select("location_key", "report_date", "new_confirmed", "revision_id"),
-            [("A", january(1), " 7", 2), ("D", january(20), None, 4), *[("C", None, "4", None)] * 2],
+            [("A", january(1), " 7", 2), ("D", january(20), None, 4), undated, undated],
         )
 
 

@@ -63,7 +63,8 @@ def test_small_batches_give_the_same_sliding_windows(work):
     slowly = replace(topic, files_per_batch=1)
     means.window_mean_job(slowly, table, work.checkpoint, length=2 * MINUTE, every=MINUTE).drain()
     assert_rows(
-        table.read(), [(at(-60), at(60), 2, 1.5), (at(0), at(120), 3, 3.0), (at(60), at(180), 1, 6.0)]
+        table.read(),
+        [(at(-60), at(60), 2, 1.5), (at(0), at(120), 3, 3.0), (at(60), at(180), 1, 6.0)],
     )
 
 
@@ -131,7 +132,8 @@ def test_a_minute_is_compared_only_once_both_topics_have_passed_it(work):
 
     job().drain()
     assert_rows(
-        table.read(), [(at(0), 1, 1.0, 2, 15.0), (at(60), 0, None, 1, 7.0), (at(600), 1, 2.0, 0, None)]
+        table.read(),
+        [(at(0), 1, 1.0, 2, 15.0), (at(60), 0, None, 1, 7.0), (at(600), 1, 2.0, 0, None)],
     )
 
 

@@ -43,8 +43,9 @@ def test_loads_keep_earlier_rows_and_quarantine_incomplete_ones(spark, work):
 
 def test_a_null_in_a_required_field_fails_the_whole_append(spark, work):
     table = work.table("records")
+    appender = table.appender(parse_declaration(DECLARATION))
     with pytest.raises(Exception, match="required field key is null"):
-        table.appender(parse_declaration(DECLARATION)).append(frame(spark, COLUMNS, [("a", 1), (None, 2)]))
+        appender.append(frame(spark, COLUMNS, [("a", 1), (None, 2)]))
     assert_rows(table.read(), [])
 
 
@@ -63,7 +64,8 @@ def test_tables_that_cannot_take_the_rows_are_refused(spark, work):
     schema = parse_declaration(DECLARATION)
     other_columns, other_format = work.table("columns"), work.table("format")
     spark.range(1).write.saveAsTable(other_columns.name, path=other_columns.location)
-    frame(spark, COLUMNS, []).write.saveAsTable(other_format.name, "json", path=other_format.location)
+    as_json = frame(spark, COLUMNS, []).write.format("json")
+    as_json.saveAsTable(other_format.name, path=other_format.location)
     with pytest.raises(ValueError, match="has the columns"):
         other_columns.appender(schema)
     with pytest.raises(ValueError, match="must be Parquet"):

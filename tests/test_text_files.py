@@ -17,17 +17,17 @@ def write_files(folder, files):
 
 
 def shard_lines(folder):
-    return sorted(line for shard in folder.glob("part-*") for line in shard.read_text().splitlines())
+    return sorted("".join(shard.read_text() for shard in folder.glob("part-*")).splitlines())
 
 
 @pytest.mark.parametrize("small_bytes", [0, 10, 1000])
 def test_line_ends_byte_order_marks_and_awkward_names(spark, tmp_path, small_bytes):
     files = {
-        "mixed.txt": "a\r\nb\rc\n\nd\f\x85 e",
-        "sub folder/k=v/100% é+x.txt": "﻿﻿mark\n",
+        "mixed.txt": "a\r\nb\rc\n\nd\f\x85\u2028e",
+        "sub folder/k=v/100% é+x.txt": "\ufeff\ufeffmark\n",
         "empty.txt": "",
-        "only mark.txt": "﻿",
-        "mark and end.txt": "﻿\r",
+        "only mark.txt": "\ufeff",
+        "mark and end.txt": "\ufeff\r",
     }
     folder = write_files(tmp_path / "in box", files)
     # Corrupted bytes, made up for the test.
@@ -35,8 +35,8 @@ def test_line_ends_byte_order_marks_and_awkward_names(spark, tmp_path, small_byt
     assert_rows(
         read_numbered_lines(spark, folder, relative_to=folder, small_bytes=small_bytes),
         [
-            *(("mixed.txt", *line) for line in enumerate(["a", "b", "c", "", "d\f\x85 e"], 1)),
-            ("sub folder/k=v/100% é+x.txt", 1, "﻿mark"),
+            *(("mixed.txt", *line) for line in enumerate(["a", "b", "c", "", "d\f\x85\u2028e"], 1)),
+            ("sub folder/k=v/100% é+x.txt", 1, "\ufeffmark"),
             ("mark and end.txt", 1, ""),
             ("broken.txt", 1, "a\ufffd"),
             ("broken.txt", 2, "\ufffd"),
@@ -46,7 +46,7 @@ def test_line_ends_byte_order_marks_and_awkward_names(spark, tmp_path, small_byt
 
 def test_line_numbers_continue_across_the_splits_of_a_file(spark, tmp_path):
     chance = random.Random(6)
-    lines = [f"﻿{number}" * chance.choice([1, 1, 2, 60]) for number in range(150)]
+    lines = [f"\ufeff{number}" * chance.choice([1, 1, 2, 60]) for number in range(150)]
     text = "first\n" + "".join(line + chance.choice(["\n", "\r", "\r\n"]) for line in lines)
     folder = write_files(tmp_path, {"big.txt": text, "skipped.log": "no"})
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"x\ny"))
@@ -59,7 +59,8 @@ def test_line_numbers_continue_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_frequent_words_from_files_to_shards(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.txt": "a B\n" * 100, "b/c.txt": "\n \t\r\nb\U0001f600!"})
+    files = {"a.txt": "a B\n" * 100, "b/c.txt": "\n \t\r\nb\U0001f600!"}
+    folder = write_files(tmp_path / "in", files)
     metrics = write_frequent_words(spark, folder, str(tmp_path / "out"))
     assert shard_lines(tmp_path / "out") == ["b: 101"]
     assert metrics == LineMetrics(103, 2, 306, 0, 4, 306 / 103)

@@ -67,10 +67,10 @@ def test_subscriptions_keep_their_progress_apart(work):
         return table.read().select("message_text")
 
     deliver(topic, message(b"\xff4", 0))
-    assert_rows(ingest("one"), [("�4",)])
+    assert_rows(ingest("one"), [("\ufffd4",)])
     deliver(topic, message(b"", 1))
-    assert_rows(ingest("one"), [("�4",), ("",)])
-    assert_rows(ingest("two"), [("�4",), ("",)] * 2)
+    assert_rows(ingest("one"), [("\ufffd4",), ("",)])
+    assert_rows(ingest("two"), [("\ufffd4",), ("",)] * 2)
     with pytest.raises(ValueError, match="plain name"):
         ingest("../one")
 

@@ -55,7 +55,11 @@ def test_keywords_count_empty_files_and_break_ties_by_word(spark):
     files = frame(spark, "file_path STRING, body STRING", [("f", "c b a"), ("g", "a"), ("h", "")])
     assert_rows(
         vocabulary.keywords(files, k=2),
-        [("f", 1, "b", 1, math.log(3)), ("f", 2, "c", 1, math.log(3)), ("g", 1, "a", 1, math.log(1.5))],
+        [
+            ("f", 1, "b", 1, math.log(3)),
+            ("f", 2, "c", 1, math.log(3)),
+            ("g", 1, "a", 1, math.log(1.5)),
+        ],
     )
 
 
