@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallybrook.cli.tables import beside, destination, source
 from tallybrook.functions.times import MINUTE, cutoff_date
+from tallybrook.operators.windows import MAX_Z_SCORE
 from tallybrook.operators.words import FREQUENT_ABOVE
 from tallybrook.sources.dataset import SCHEMAS
 from tallybrook.sources.kafka import open_topic
@@ -72,47 +73,84 @@ def corrected_means(spark: SparkSession, *, topic: str, store: str, checkpoint:
 
 
 def deduplicated_means(
-    spark: SparkSession, *, topic: str, table: str, checkpoint: str
+    spark: SparkSession,
+    *,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
 ) -> StreamJob:
     """Append per-minute means in which a redelivered message counts once."""
-    output = destination(spark, table)
-    return deliveries.deduplicated_mean_job(open_topic(spark, topic), output, checkpoint)
+    messages, output = open_topic(spark, topic), destination(spark, table)
+    return deliveries.deduplicated_mean_job(messages, output, checkpoint, lateness)
 
 
-def publisher_means(spark: SparkSession, *, topic: str, table: str, checkpoint: str) -> StreamJob:
+def publisher_means(
+    spark: SparkSession,
+    *,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
+) -> StreamJob:
     """Append each publisher's mean and range per minute."""
-    output = destination(spark, table)
-    return monitors.publisher_mean_job(open_topic(spark, topic), output, checkpoint)
+    messages, output = open_topic(spark, topic), destination(spark, table)
+    return monitors.publisher_mean_job(messages, output, checkpoint, lateness)
 
 
 def sessions(
-    spark: SparkSession, *, topic: str, table: str, checkpoint: str, gap: timedelta = MINUTE
+    spark: SparkSession,
+    *,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
+    gap: timedelta = MINUTE,
 ) -> StreamJob:
     """Append each publisher's sessions of activity."""
-    output = destination(spark, table)
-    return monitors.session_job(open_topic(spark, topic), output, checkpoint, gap)
+    messages, output = open_topic(spark, topic), destination(spark, table)
+    return monitors.session_job(messages, output, checkpoint, lateness, gap)
 
 
 def alerts(
-    spark: SparkSession, *, topic: str, table: str, checkpoint: str, max_z: float = 4.0
+    spark: SparkSession,
+    *,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
+    max_z: float = MAX_Z_SCORE,
 ) -> StreamJob:
     """Append an alert for each minute whose mean is unlikely."""
-    output = destination(spark, table)
-    return monitors.alert_job(open_topic(spark, topic), output, checkpoint, max_z)
+    messages, output = open_topic(spark, topic), destination(spark, table)
+    return monitors.alert_job(messages, output, checkpoint, lateness, max_z)
 
 
-def distinct_counts(spark: SparkSession, *, topic: str, table: str, checkpoint: str) -> StreamJob:
+def distinct_counts(
+    spark: SparkSession,
+    *,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
+) -> StreamJob:
     """Append estimates of each minute's distinct messages and publishers."""
-    output = destination(spark, table)
-    return monitors.distinct_estimate_job(open_topic(spark, topic), output, checkpoint)
+    messages, output = open_topic(spark, topic), destination(spark, table)
+    return monitors.distinct_estimate_job(messages, output, checkpoint, lateness)
 
 
 def compare_topics(
-    spark: SparkSession, *, proto_topic: str, text_topic: str, table: str, checkpoint: str
+    spark: SparkSession,
+    *,
+    proto_topic: str,
+    text_topic: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
 ) -> StreamJob:
     """Append the per-minute means of a binary and a text topic side by side."""
     topics = open_topic(spark, proto_topic), open_topic(spark, text_topic)
-    return monitors.comparison_job(*topics, destination(spark, table), checkpoint)
+    return monitors.comparison_job(*topics, destination(spark, table), checkpoint, lateness)
 
 
 def late_rows(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # An optional sign and ASCII digits. A bare cast would also accept white space around them.
 PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
+# For sums of squares and products, which outgrow 64 bits.
+EXACT_INTEGER = "decimal(38, 0)"
 
 
 def parse_int(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.times import cutoff_date
@@ -44,19 +44,23 @@ def write_country_reports(
     """Write the labelled means of all countries in one pass, as a Parquet folder for each."""
     recent = dated_after(reports, cutoff_date(run_date, days)).where("country_code IS NOT NULL")
     means = labelled_means(_located(recent), ["country_code", "location_key"])
-    # The code also stays in the files, since a folder name cannot hold an empty one. Rebalancing
-    # gives a small country one file and splits a large one between tasks.
-    by_country = means.withColumn("country", F.col("country_code")).hint("rebalance", "country")
-    by_country.write.partitionBy("country").parquet(output_path)
+    by_country = means.withColumn("country", _folder_name(F.col("country_code")))
+    # Rebalancing gives a small country one file and splits a large one between tasks.
+    by_country.hint("rebalance", "country").write.partitionBy("country").parquet(output_path)
 
 
 def read_country_reports(spark: SparkSession, path: str, country: str | None = None) -> DataFrame:
     """What :func:`write_country_reports` wrote: everything, or one country's folder alone."""
     means = spark.read.schema(_COUNTRY_REPORT_SCHEMA).parquet(path)
     if country is not None:
-        means = means.where(F.col("country").eqNullSafe(country or None))
+        means = means.where(F.col("country") == _folder_name(F.lit(country)))
     return means.drop("country")
 
 
+def _folder_name(code: Column) -> Column:
+    """The country code itself, or a digest of one that could not name a folder."""
+    return F.when(code.rlike(r"\A[A-Za-z0-9]{1,16}\z"), code).otherwise(F.sha2(code, 256))
+
+
 def _located(reports: DataFrame) -> DataFrame:
     return reports.withColumn("location_key", required("location_key"))

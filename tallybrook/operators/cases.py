@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.formats import delimited_row, key_label
-from tallybrook.functions.integers import int_or_default
+from tallybrook.functions.integers import EXACT_INTEGER, int_or_default
 from tallybrook.functions.text import or_empty
 from tallybrook.operators.groups import mean_per_key, top_per_key
 
@@ -130,15 +130,25 @@ def weekly_totals(reports: DataFrame) -> DataFrame:
 def fit_trends(reports: DataFrame, run_date: date, days: int) -> DataFrame:
     """The least-squares line through each location's counts; ``intercept`` is at the run date.
 
-    A location that reported on one date only has no trend and gives no row.
+    A location that reported on one date only has no trend and gives no row. The sums are exact,
+    so a huge stray count does not drown the digits of a small slope.
     """
-    points = clean_reports(in_days_until(reports, run_date, days)).withColumn(
-        "day", F.datediff("report_date", F.lit(run_date))
+    x = F.datediff("report_date", F.lit(run_date)).cast("long")
+    y = F.col("confirmed")
+    sums = (
+        clean_reports(in_days_until(reports, run_date, days))
+        .groupBy("location_key")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(x).cast(EXACT_INTEGER).alias("x"),
+            F.sum(y).cast(EXACT_INTEGER).alias("y"),
+            F.sum(x * x).cast(EXACT_INTEGER).alias("xx"),
+            F.sum((x * y).cast(EXACT_INTEGER)).alias("xy"),
+        )
     )
-    fits = points.groupBy("location_key").agg(
-        F.count("*").alias("n"),
-        F.regr_slope("confirmed", "day").alias("slope"),
-        F.regr_intercept("confirmed", "day").alias("intercept"),
-        (F.min("day") < F.max("day")).alias("has_trend"),
+    return sums.where("n * xx > x * x").selectExpr(
+        "location_key",
+        "n",
+        "double(n * xy - x * y) / double(n * xx - x * x) AS slope",
+        "double(xx * y - x * xy) / double(n * xx - x * x) AS intercept",
     )
-    return fits.where("has_trend").drop("has_trend")

@@ -2,7 +2,8 @@
 
 All of them start from a histogram, in which a busy group is no larger than its number of
 different values, and all sums are exact integers. That matters here: a number exactly three
-deviations from the mean is kept, and floating point would decide such ties by chance.
+deviations from the mean is kept, and floating point would decide such ties by chance. Neither
+keys nor numbers may be null.
 """
 
 import math
@@ -13,9 +14,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybrook.functions.integers import EXACT_INTEGER
 from tallybrook.session import materialize
 
-EXACT = "decimal(38, 0)"
 # A group with more different values than this is clipped by the cluster, not inside one task.
 VALUES_PER_TASK = 100_000
 
@@ -27,7 +28,7 @@ def _histogram(numbers: DataFrame, key: str) -> DataFrame:
 
 
 def _moments() -> list[Column]:
-    weighted = F.col("weight").cast(EXACT) * F.col("number")
+    weighted = F.col("weight").cast(EXACT_INTEGER) * F.col("number")
     return [
         F.sum("weight").alias("n"),
         F.sum(weighted).alias("total"),
@@ -89,7 +90,7 @@ def _middle_blocks(histogram: DataFrame, key: str) -> DataFrame:
 
 def _std_dev(n: Column, total: Column, squares: Column) -> Column:
     """Moves the sums to the integer nearest the mean first, so that no digits cancel."""
-    centre = F.rint(total.cast("double") / n).cast(EXACT)
+    centre = F.rint(total.cast("double") / n).cast(EXACT_INTEGER)
     offset = total - centre * n
     centred_squares = squares - centre * (total + offset)
     return F.sqrt(centred_squares.cast("double") / n - F.pow(offset.cast("double") / n, 2))

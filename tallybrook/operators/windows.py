@@ -21,6 +21,8 @@ from tallybrook.operators.groups import mean_per_key
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 # Publishers draw their numbers evenly from 0 to 99.
 EXPECTED_NUMBERS = range(100)
+# Healthy publishers exceed this about once in eleven days of minutes.
+MAX_Z_SCORE = 4.0
 
 
 def time_window(time: str, length: timedelta = MINUTE, every: timedelta | None = None) -> Column:
@@ -46,7 +48,7 @@ def window_means(
 
 
 def unlikely_means(
-    means: DataFrame, max_z: float = 4.0, expected: range = EXPECTED_NUMBERS
+    means: DataFrame, max_z: float = MAX_Z_SCORE, expected: range = EXPECTED_NUMBERS
 ) -> DataFrame:
     """The means more than ``max_z`` standard errors from that of evenly drawn integers."""
     centre = (expected[0] + expected[-1]) / 2
@@ -57,8 +59,9 @@ def unlikely_means(
 
 def roll_up_means(numbers: DataFrame, time: str) -> DataFrame:
     """Means per minute, hour and day. The coarser ones are added up from the minutes' sums."""
+    # Totals are doubles, as inside ``avg``: billions of huge numbers would overflow 64 bits.
     minutes = numbers.groupBy(truncate(time, MINUTE).alias("minute")).agg(
-        F.count("*").alias("n"), F.sum("number").alias("total")
+        F.count("*").alias("n"), F.sum(F.col("number").cast("double")).alias("total")
     )
     periods = [
         F.struct(F.lit(grain).alias("grain"), truncate("minute", length).alias("period_start"))

@@ -23,6 +23,7 @@ class Topic:
     Any number of jobs may append and read; a reader's progress lives in its own checkpoint.
     With another ``schema`` it carries other feeds, such as receipts or corrections.
     ``files_per_batch`` limits how much of a backlog a stream takes at once, oldest files first.
+    It can divide a load, so a windowed job then needs as much ``lateness`` as one load spans.
     """
 
     spark: SparkSession

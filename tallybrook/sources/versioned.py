@@ -60,6 +60,7 @@ class VersionedTable:
         self._root = StoragePath(spark, path)
         self._versions = self._root / "versions"
         self._data = self._root / "data"
+        self._last_seen = -1
 
     def exists(self) -> bool:
         return (self._versions / _file_name(0)).exists()
@@ -85,10 +86,8 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the latest."""
-        names = self._versions.names() if number is None else [_file_name(number)]
-        if not names:
-            raise FileNotFoundError(f"there is no table in {self._root}")
-        return Version(**json.loads((self._versions / names[-1]).read_text()))
+        name = _file_name(self._latest_number() if number is None else number)
+        return Version(**json.loads((self._versions / name).read_text()))
 
     def read(
         self, partitions: Iterable[str] | None = None, version: Version | None = None
@@ -161,6 +160,18 @@ class VersionedTable:
         stored = (self._data / f / name for f in settled for name in (self._data / f).names())
         return [folder.path for folder in stored if folder.path not in used]
 
+    def _latest_number(self) -> int:
+        """Search ahead in doubling steps; a stream leaves too many versions to list each time."""
+        step = 1
+        while step:
+            if (self._versions / _file_name(self._last_seen + step)).exists():
+                self._last_seen, step = self._last_seen + step, 2 * step
+            else:
+                step //= 2
+        if self._last_seen < 0:
+            raise FileNotFoundError(f"there is no table in {self._root}")
+        return self._last_seen
+
     def _stored(self, partitions: Iterable[str] | None, version: Version) -> DataFrame:
         wanted = version.folders.keys() if partitions is None else set(partitions)
         paths = [self._path(version, name) for name in version.folders if name in wanted]

@@ -38,6 +38,7 @@ class DrainClock:
         lateness: timedelta = NO_LATENESS,
     ):
         self._inputs, self._horizon, self._lateness = inputs, horizon, lateness
+        self._n_watermarks = 0
         spark = inputs[0][0].spark
         self._folder = (StoragePath(spark, checkpoint) / "ticks").make_folder()
         self._ticks = spark.readStream.schema("input INT, time BIGINT").csv(self._folder.path)
@@ -55,6 +56,7 @@ class DrainClock:
     def watermark(self, rows: DataFrame, input_no: int = 0) -> DataFrame:
         """Put a watermark on rows of one of the inputs that follows both them and this clock."""
         _, time = self._inputs[input_no]
+        self._n_watermarks += 1
         return _with_ticks(rows, time, self.ticks(input_no), self._lateness)
 
     def close_windows(self) -> None:
@@ -65,7 +67,7 @@ class DrainClock:
 
     def restore(self) -> None:
         """Tell a restarted job how far each input has come; Spark saves only the slowest."""
-        if len(self._inputs) > 1 and not self.can_overtake:
+        if self._n_watermarks > 1 and not self.can_overtake:
             self._add_ticks(self._newest_times())
 
     def _newest_times(self) -> dict[int, int]:

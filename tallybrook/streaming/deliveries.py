@@ -14,18 +14,20 @@ from tallybrook.sources.storage import StoragePath
 from tallybrook.sources.tables import Table
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable, utc_days
-from tallybrook.streaming.clocks import DrainClock
+from tallybrook.streaming.clocks import NO_LATENESS, DrainClock
 from tallybrook.streaming.means import closed_window_job
 from tallybrook.streaming.runner import BatchId, Stage, State, StreamJob
 
 DELIVERY_LIMIT = timedelta(minutes=10)
 OVERDUE_SCHEMA = "receipt_id BIGINT, publisher_id BIGINT, message_id STRING, deadline TIMESTAMP"
-_SUBTOTAL_SCHEMA = "minute TIMESTAMP, n BIGINT, total BIGINT"
+_SUBTOTAL_SCHEMA = "minute TIMESTAMP, n BIGINT, total DOUBLE"
 # A time in microseconds that is earlier than any timestamp.
 _BEFORE_ALL = -(2**63)
 
 
-def deduplicated_mean_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob:
+def deduplicated_mean_job(
+    topic: Topic, table: Table, checkpoint: str, lateness: timedelta = NO_LATENESS
+) -> StreamJob:
     """Append per-minute means in which each message counts once, at its first delivery.
 
     One stage recognises redeliveries however late they come, and so keeps an entry on disk for
@@ -36,8 +38,8 @@ def deduplicated_mean_job(topic: Topic, table: Table, checkpoint: str) -> Stream
 
     def pass_on(firsts: DataFrame, batch_id: BatchId) -> None:
         minutes = firsts.groupBy(truncate("received_at", MINUTE).alias("minute"))
-        sums = minutes.agg(F.count("*").alias("n"), F.sum("number").alias("total"))
-        subtotals.append(sums, str(batch_id))
+        total = F.sum(F.col("number").cast("double"))
+        subtotals.append(minutes.agg(F.count("*").alias("n"), total.alias("total")), str(batch_id))
 
     def add_up(sums: DataFrame) -> DataFrame:
         means = sums.groupBy(time_window("minute")).agg(
@@ -47,7 +49,9 @@ def deduplicated_mean_job(topic: Topic, table: Table, checkpoint: str) -> Stream
 
     firsts = _first_deliveries(with_number(topic.stream())).where(F.col("number").isNotNull())
     recognise = Stage("first_deliveries", firsts, pass_on, State.PER_KEY, "update")
-    job = closed_window_job(subtotals, table, checkpoint, add_up, prepare=None, time="minute")
+    job = closed_window_job(
+        subtotals, table, checkpoint, add_up, prepare=None, time="minute", lateness=lateness
+    )
     return replace(job, upstream=StreamJob(checkpoint, [recognise]))
 
 

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.times import MINUTE, interval_text
 from tallybrook.operators.messages import PROTO, TEXT, valid_numbers
-from tallybrook.operators.windows import time_window, unlikely_means, window_means, with_bounds
+from tallybrook.operators.windows import (
+    MAX_Z_SCORE,
+    time_window,
+    unlikely_means,
+    window_means,
+    with_bounds,
+)
 from tallybrook.sources.tables import Table
 from tallybrook.sources.topics import Topic
-from tallybrook.streaming.clocks import WATERMARK_PRECISION, DrainClock
+from tallybrook.streaming.clocks import NO_LATENESS, WATERMARK_PRECISION, DrainClock
 from tallybrook.streaming.means import closed_window_job
 from tallybrook.streaming.runner import Stage, State, StreamJob, appending
 
@@ -18,16 +24,24 @@ from tallybrook.streaming.runner import Stage, State, StreamJob, appending
 DISTINCT_PRECISION = 12
 
 
-def alert_job(topic: Topic, table: Table, checkpoint: str, max_z: float = 4.0) -> StreamJob:
+def alert_job(
+    topic: Topic,
+    table: Table,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
+    max_z: float = MAX_Z_SCORE,
+) -> StreamJob:
     """Append an alert for each closed minute whose mean healthy publishers would hardly give."""
 
     def summarize(numbers: DataFrame) -> DataFrame:
         return unlikely_means(window_means(numbers, "received_at"), max_z).drop("window_end")
 
-    return closed_window_job(topic, table, checkpoint, summarize)
+    return closed_window_job(topic, table, checkpoint, summarize, lateness=lateness)
 
 
-def publisher_mean_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob:
+def publisher_mean_job(
+    topic: Topic, table: Table, checkpoint: str, lateness: timedelta = NO_LATENESS
+) -> StreamJob:
     """Append each publisher's count, mean and range per minute; unknown senders form one group."""
 
     def summarize(numbers: DataFrame) -> DataFrame:
@@ -41,10 +55,18 @@ def publisher_mean_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob
             "publisher_id", "window_start", "n", "mean", "min_number", "max_number"
         )
 
-    return closed_window_job(topic, table, checkpoint, summarize, state=State.PER_KEY)
+    return closed_window_job(
+        topic, table, checkpoint, summarize, lateness=lateness, state=State.PER_KEY
+    )
 
 
-def session_job(topic: Topic, table: Table, checkpoint: str, gap: timedelta = MINUTE) -> StreamJob:
+def session_job(
+    topic: Topic,
+    table: Table,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
+    gap: timedelta = MINUTE,
+) -> StreamJob:
     """Append each known publisher's sessions, which end at a pause longer than ``gap``."""
 
     def prepare(messages: DataFrame) -> DataFrame:
@@ -69,12 +91,14 @@ def session_job(topic: Topic, table: Table, checkpoint: str, gap: timedelta = MI
         summarize,
         prepare=prepare,
         horizon=gap,
-        lateness=WATERMARK_PRECISION,
+        lateness=lateness + WATERMARK_PRECISION,
         state=State.PER_KEY,
     )
 
 
-def distinct_estimate_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob:
+def distinct_estimate_job(
+    topic: Topic, table: Table, checkpoint: str, lateness: timedelta = NO_LATENESS
+) -> StreamJob:
     """Append each minute's deliveries, with estimates of its distinct messages and publishers."""
 
     def distinct(column: str) -> Column:
@@ -88,19 +112,24 @@ def distinct_estimate_job(topic: Topic, table: Table, checkpoint: str) -> Stream
         )
         return with_bounds(estimates).drop("window_end")
 
-    return closed_window_job(topic, table, checkpoint, summarize, prepare=None)
+    return closed_window_job(topic, table, checkpoint, summarize, prepare=None, lateness=lateness)
 
 
 def comparison_job(
-    proto_topic: Topic, text_topic: Topic, table: Table, checkpoint: str
+    proto_topic: Topic,
+    text_topic: Topic,
+    table: Table,
+    checkpoint: str,
+    lateness: timedelta = NO_LATENESS,
 ) -> StreamJob:
     """Append both topics' count and mean for each minute, once it has closed in both.
 
-    Each topic has its own watermark, and Spark follows the slower. One aggregation over their
+    Each topic has its own watermark, and Spark follows the slower. The minutes in which one was
+    silent therefore appear when it resumes or the job is drained. One aggregation over their
     union does the work of a full outer join with a single row of state per minute.
     """
     inputs = [(proto_topic, "received_at"), (text_topic, "received_at")]
-    clock = DrainClock(checkpoint, inputs, MINUTE)
+    clock = DrainClock(checkpoint, inputs, MINUTE, lateness)
 
     def numbers(topic: Topic, encoding: str) -> DataFrame:
         valid = valid_numbers(topic.stream(), encoding)

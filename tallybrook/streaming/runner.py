@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from tallybrook.sources.tables import Appender
 from tallybrook.sources.topics import Topic
 from tallybrook.streaming.clocks import DrainClock
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TRIGGER = timedelta(seconds=5)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -162,19 +165,21 @@ def _start_stage(stage: Stage, checkpoint: str, trigger: dict) -> StreamingQuery
         return json.loads((folder / "metadata").read_text())["id"]
 
     def write(batch: DataFrame, number: int) -> None:
-        if stage.state is State.NONE:
-            stage.write(batch, BatchId(query_id(), number))
-            return
-        # State is saved while a batch is computed, so it has to be computed in full and only
-        # once, whether the writer then skips it as a replay or reads it several times.
+        stage.write(batch, BatchId(query_id(), number))
+        log.info("stage %s stored batch %d", stage.name, number)
+
+    def save_state_and_write(batch: DataFrame, number: int) -> None:
+        # State is saved while a batch is computed, so it has to be computed in full even when
+        # the writer skips it as a replay. Caching spares the writer a second computation.
         batch.persist()
         try:
             if batch.count():
-                stage.write(batch, BatchId(query_id(), number))
+                write(batch, number)
         finally:
             batch.unpersist()
 
-    writer = stage.rows.writeStream.outputMode(stage.output_mode).foreachBatch(write)
+    sink = write if stage.state is State.NONE else save_state_and_write
+    writer = stage.rows.writeStream.outputMode(stage.output_mode).foreachBatch(sink)
     # A query takes a copy of the session's settings when it starts.
     with _STARTING, overridden(spark, _settings(spark, stage.state)):
         return writer.option("checkpointLocation", folder.path).trigger(**trigger).start()

@@ -10,11 +10,12 @@ SMALL_JOBS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
+TASK_RETRIES = {"spark.master": "local[4,2]"}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tallybrook-tests", local_settings(4) | SMALL_JOBS)
+    session = build_session("tallybrook-tests", local_settings(4) | SMALL_JOBS | TASK_RETRIES)
     session.sparkContext.setLogLevel("OFF")
     return session
 
