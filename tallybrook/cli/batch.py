@@ -49,7 +49,9 @@ def merge_word_counts(spark: SparkSession, *, store: str, files: str, updates: s
     WordCountStore(store, source(spark, files)).merge(source(spark, updates))
 
 
-def themes(spark: SparkSession, *, files: str, output: str, count: int = 8) -> None:
+def themes(
+    spark: SparkSession, *, files: str, output: str, count: int = ThemeSettings.themes
+) -> None:
     """Learn themes from a table of files; write their words and each file's mix."""
     learnt = learn_themes(source(spark, files), ThemeSettings(themes=count))
     learnt.words.write.parquet(f"{output}/words")

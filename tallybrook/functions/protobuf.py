@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Wire types of the protobuf encoding; 6 and 7 do not exist.
 VARINT, FIXED_64, LENGTH_DELIMITED, GROUP_START, GROUP_END, FIXED_32 = range(6)
 NUMBER_TAG = 1 << 3 | VARINT
-MAX_FIELD_NUMBER = 2**29 - 1
 MAX_VARINT_BYTES = 10
 
 
@@ -72,11 +71,15 @@ def _varint_at(offset: str) -> str:
 
 
 def _number_among_fields() -> str:
-    """SQL that steps through the fields of ``bytes``. A null ``seen.size`` marks a fault."""
+    """SQL that steps through the fields of ``bytes``, each a ``tag`` followed by ``content``.
+
+    ``seen`` holds the size of the fields so far, which turns null at the first fault, the
+    latest number outside any group, and the field numbers of the open groups, innermost first.
+    """
     field, wire_type = "shiftrightunsigned(tag.value, 3)", "(tag.value & 7)"
     past_field = f"""named_struct(
         'size', seen.size + tag.size + CASE
-            WHEN {field} = 0 OR {field} > {MAX_FIELD_NUMBER} THEN NULL
+            WHEN {field} = 0 THEN NULL
             WHEN {wire_type} = {VARINT} THEN content.size
             WHEN {wire_type} = {FIXED_64} THEN 8
             WHEN {wire_type} = {LENGTH_DELIMITED}

@@ -56,7 +56,7 @@ class MessageArchive:
         involved = arrivals.unionByName(self._known(arrivals)) if version.folders else arrivals
         hours = self._table.partitions_of(involved)
         merged = _one_row_per_message(self._table.read(hours).unionByName(arrivals))
-        self._table.replace(merged, hours, marks={load_id: version.number + 1})
+        self._table.replace(merged, hours, {load_id: version.number + 1}, base=version)
 
     def _known(self, arrivals: DataFrame) -> DataFrame:
         """The archived messages among the arrivals.

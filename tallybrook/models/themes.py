@@ -27,13 +27,13 @@ class Themes:
 class ThemeSettings:
     """The size of the model, which does not grow with the number of files."""
 
-    themes: int = 8
+    themes: int = 12
     leading_words: int = 10
-    vocabulary_size: int = 20_000
+    vocabulary_size: int = 5_000
     # Words in a greater share of the files say nothing about any theme.
     max_file_share: float = 0.3
-    steps: int = 30
-    files_per_step: int = 2_000
+    steps: int = 20
+    files_per_step: int = 10_000
     seed: int = 7
 
 
@@ -56,7 +56,12 @@ def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) ->
         k=settings.themes,
         maxIter=settings.steps,
         subsamplingRate=min(1.0, settings.files_per_step / n_files),
+        # Steps are few and large, so each may almost replace what the last one found.
         learningOffset=1.0,
+        learningDecay=0.1,
+        # A fixed, even prior keeps one theme from drawing in all short files.
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
         seed=settings.seed,
     ).fit(vectors)
 

@@ -91,7 +91,7 @@ DECODED = f"""(
                 FROM (SELECT *, regexp_extract(rest, '^{_VARINT}') AS tag_digits,
                              regexp_extract(rest, '^{_VARINT}({_VARINT})', 1) AS content_digits
                       FROM walk)))
-        WHERE tag BETWEEN 8 AND 4294967295 AND taken <= length(rest))
+        WHERE tag >= 8 AND taken <= length(rest))
     SELECT deliveries.*, IF(found >= 2147483648, found - 4294967296, found)::INT AS number
     FROM {DELIVERIES} deliveries
     LEFT JOIN (SELECT * FROM walk WHERE rest = '' AND len(open_groups) = 0) USING (payload))"""

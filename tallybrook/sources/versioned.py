@@ -2,16 +2,15 @@
 
 Overwriting partitions in place would lose data if a job died halfway. A change therefore writes
 the partitions it touches to a new folder, and takes effect when a small numbered note records
-where each partition now lies. Readers see all of a change or none of it. A table has one writer
-at a time.
+where each partition now lies. Readers see all of a change or none of it.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,11 @@ MAX_FILES_PER_TASK = 24
 
 
 def hash_buckets(spark: SparkSession, column: str) -> str:
-    """A partition expression for tables that have no natural partitions."""
-    return f"pmod(xxhash64({column}), {shuffle_width(spark)})"
+    """A partition expression for tables that have no natural partitions.
+
+    Several tasks can write one bucket, so there are fewer buckets than shuffle partitions.
+    """
+    return f"pmod(xxhash64({column}), {max(2, shuffle_width(spark) // 8)})"
 
 
 def utc_days(column: str) -> str:
@@ -39,7 +41,7 @@ def epoch_hours(column: str) -> str:
     return f"floor(unix_seconds({column}) / 3600)"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """The table as one change left it. ``marks`` is where jobs note how far they have come."""
 
@@ -48,8 +50,8 @@ class Version:
     partition_by: str
     sort_by: list[str]
     hidden_if: str | None
-    folders: dict[str, str] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, str] = dataclasses.field(default_factory=dict)
+    marks: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
 class VersionedTable:
@@ -107,31 +109,35 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Iterable[str] | None = None,
         marks: Mapping[str, int] | None = None,
+        base: Version | None = None,
     ) -> None:
-        """Make ``rows`` the content of ``partitions``, by default of the whole table."""
-        current = self.version()
-        folder = f"{current.number + 1}-{uuid.uuid4().hex}"
-        replaced = current.folders.keys() if partitions is None else set(partitions)
-        rows = rows.withColumn("part", _partition_name(current))
-        if partitions is None or len(replaced) > MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", "part")
-        ordered = rows.sortWithinPartitions("part", *current.sort_by)
-        ordered.write.partitionBy("part").parquet((self._data / folder).path)
-        written = {name.removeprefix("part="): folder for name in (self._data / folder).names()}
-        kept = {name: old for name, old in current.folders.items() if name not in replaced}
+        """Make ``rows`` the content of ``partitions``, by default of the whole table.
+
+        ``base`` is the version from which the rows were derived. If another writer has changed
+        the table since, this raises ``FileExistsError`` instead of undoing that change.
+        """
+        base = base or self.version()
+        number = base.number + 1
+        replaced = set(base.folders if partitions is None else partitions)
+        is_wide = partitions is None or len(replaced) > MAX_FILES_PER_TASK
+        written = self._write(rows, base, f"{number}-{uuid.uuid4().hex}", rebalance=is_wide)
+        kept = {name: folder for name, folder in base.folders.items() if name not in replaced}
         if stray := kept.keys() & written.keys():
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(stray)}")
-        marks = {**current.marks, **(marks or {})}
-        self._record(
-            replace(current, number=current.number + 1, folders=kept | written, marks=marks)
-        )
+        marks = {**base.marks, **(marks or {})}
+        self._record(dataclasses.replace(base, number=number, folders=kept | written, marks=marks))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, in place of the stored rows with the same non-null key."""
-        touched = self.partitions_of(rows)
-        if touched:
-            kept = self._stored(touched, self.version()).join(rows, list(key), "left_anti")
-            self.replace(kept.unionByName(rows), touched)
+        """Insert rows, in place of the stored rows with the same key.
+
+        The key must not be null, and must decide the partition.
+        """
+        base = self.version()
+        if not base.folders:
+            self.replace(rows, base=base)
+        elif touched := self.partitions_of(rows):
+            kept = self._stored(touched, base).join(rows, list(key), "left_anti")
+            self.replace(kept.unionByName(rows), touched, base=base)
 
     def upsert_latest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
         """Like :meth:`upsert`, but for each key the row that is greatest in ``order`` wins.
@@ -139,13 +145,14 @@ class VersionedTable:
         Stored rows compete too, so repeated and outdated rows change nothing. Stored rows with
         a null in ``order`` always lose. Returns the partitions that were rewritten.
         """
-        touched = self.partitions_of(rows)
+        base, touched = self.version(), self.partitions_of(rows)
         if touched:
-            stored = self._stored(touched, self.version())
+            stored = self._stored(touched, base)
             contenders = stored.dropna(subset=list(order)).unionByName(rows)
             # Once stored, the winners are a plain join input, which lets Spark split a hot key.
             winners = materialize(latest_per_key(contenders, key, order))
-            self.replace(stored.join(winners, list(key), "left_anti").unionByName(winners), touched)
+            kept = stored.join(winners, list(key), "left_anti")
+            self.replace(kept.unionByName(winners), touched, base=base)
         return touched
 
     def superseded_folders(self, keep_versions: int = 10) -> list[str]:
@@ -177,11 +184,23 @@ class VersionedTable:
         paths = [self._path(version, name) for name in version.folders if name in wanted]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
+    def _write(
+        self, rows: DataFrame, base: Version, folder: str, rebalance: bool
+    ) -> dict[str, str]:
+        """Write rows to a new folder, and return it for each partition that they fall in."""
+        rows = rows.withColumn("part", _partition_name(base))
+        if rebalance:
+            rows = rows.hint("rebalance", "part")
+        ordered = rows.sortWithinPartitions("part", *base.sort_by)
+        ordered.write.partitionBy("part").parquet((self._data / folder).path)
+        return {name.removeprefix("part="): folder for name in (self._data / folder).names()}
+
     def _path(self, version: Version, partition: str) -> str:
         return f"{self._data}/{version.folders[partition]}/part={partition}"
 
     def _record(self, version: Version) -> None:
-        self._versions.add_text(_file_name(version.number), json.dumps(asdict(version)))
+        note = json.dumps(dataclasses.asdict(version))
+        self._versions.add_text(_file_name(version.number), note)
 
 
 def _file_name(number: int) -> str:

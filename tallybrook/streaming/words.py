@@ -43,7 +43,8 @@ def daily_word_job(files: DataFrame, table: VersionedTable, checkpoint: str) ->
     table.create_if_missing(DAILY_SCHEMA, "file_date", ["word"])
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
-        if table.version().marks.get(batch_id.writer, -1) >= batch_id.number:
+        base = table.version()
+        if base.marks.get(batch_id.writer, -1) >= batch_id.number:
             return
         days = table.partitions_of(batch)
         additions = word_mentions(batch, "body", keep=["file_date"]).select(
@@ -55,7 +56,7 @@ def daily_word_job(files: DataFrame, table: VersionedTable, checkpoint: str) ->
             .groupBy("file_date", "word")
             .agg(F.sum("n").alias("n"), F.sum("n_files").alias("n_files"))
         )
-        table.replace(counts, days, marks={batch_id.writer: batch_id.number})
+        table.replace(counts, days, marks={batch_id.writer: batch_id.number}, base=base)
 
     dated = files.select(utc_date("modified_at").alias("file_date"), "body")
     return StreamJob(checkpoint, [Stage("counts", dated, write)])

@@ -11,7 +11,7 @@ import pytest
 from tallybrook.models.curves import cluster_profiles, weekly_profiles
 from tallybrook.models.forecast import forecast_week
 from tallybrook.models.themes import ThemeSettings, learn_themes
-from tallybrook.plans import case_analysis
+from tallybrook.plans import case_analysis, words
 from tallybrook.plans.shared_sql import REPORTS
 from tests.building import frame, january, report
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -118,8 +118,8 @@ def test_planted_themes_are_found(spark):
     chance = random.Random(9)
     planted = {theme: [theme + letter for letter in "abcdefgh"] for theme in ("sea", "farm")}
     files = [
-        (f"{theme}/{number}", " ".join(["the", *chance.choices(words, k=40)]))
-        for theme, words in planted.items()
+        (f"{theme}/{number}", " ".join(["the", *chance.choices(own, k=40)]))
+        for theme, own in planted.items()
         for number in range(15)
     ]
     table = frame(spark, "file_path STRING, body STRING", [*files, ("empty/0", "")])
@@ -135,6 +135,12 @@ def test_planted_themes_are_found(spark):
         assert weight == pytest.approx(expected, abs=0.1)
 
 
+def test_every_file_of_the_dataset_gets_a_whole_mix(spark, data_dir):
+    mixes = words.file_topics(spark, data_dir).where("weight >= 0 AND size(leading_words) = 10")
+    totals = mixes.groupBy("file_path").sum("weight").toDF("file_path", "total")
+    assert_matches_sql(totals, "SELECT file_path, 1::DOUBLE AS total FROM text_files", data_dir)
+
+
 def test_files_without_words_have_no_themes(spark):
     themes = learn_themes(frame(spark, "file_path STRING, body STRING", [("digits", "12")]))
     assert themes.words.isEmpty() and themes.mixes.isEmpty()

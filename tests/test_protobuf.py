@@ -18,6 +18,7 @@ PAYLOADS = {
     "0885808080808080808000": 5,
     "880005": 5,
     "08011002": 1,
+    "080180808080800102": 1,
     "08010802": 2,
     "0A0208070803": 3,
     "08031A020807": 3,
@@ -65,7 +66,7 @@ def read_fields(stream, group=None):
     number = None
     while stream or group:
         field, kind = divmod(read_varint(stream), 8)
-        if not 0 < field < 2**29 or kind > 5 or (kind == 4 and field != group):
+        if field == 0 or kind > 5 or (kind == 4 and field != group):
             raise ValueError("bad tag")
         if kind == 4:
             break

@@ -98,3 +98,11 @@ def test_rows_for_a_partition_that_was_not_read_leave_the_table_alone(spark, num
     with pytest.raises(ValueError, match="not replaced"):
         numbers.replace(frame(spark, COLUMNS, [("x", 12)]), ["0"])
     assert numbers.read().count() == 4
+
+
+def test_a_change_from_an_outdated_version_fails_and_undoes_nothing(spark, work, numbers):
+    outdated = numbers.version()
+    work.versioned_table("numbers").upsert(frame(spark, COLUMNS, [("other writer", 11)]), ["n"])
+    with pytest.raises(FileExistsError):
+        numbers.replace(numbers.read(["1"], outdated), ["1"], base=outdated)
+    assert_rows(numbers.read(["1"]), [("other writer", 11)])
