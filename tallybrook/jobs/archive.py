@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.operators.groups import without_keys
+from tallybrook.session import materialize
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable, epoch_hours
 
@@ -52,16 +54,23 @@ class MessageArchive:
             F.col("received_at").alias("last_received_at"),
             F.lit(1).alias("n_deliveries"),
         )
-        # A redelivery need not repeat the publish time, so its message may lie in any hour.
-        involved = arrivals.unionByName(self._known(arrivals)) if version.folders else arrivals
-        hours = self._table.partitions_of(involved)
-        merged = _one_row_per_message(self._table.read(hours).unionByName(arrivals))
-        self._table.replace(merged, hours, {load_id: version.number + 1}, base=version)
+        marks = {load_id: version.number + 1}
+        if not version.folders:
+            hours = self._table.partitions_of(arrivals)
+            self._table.replace(_one_row_per_message(arrivals), hours, marks, base=version)
+            return
+        redelivered = materialize(self._already_archived(arrivals))
+        changed = arrivals.unionByName(redelivered)
+        hours = self._table.partitions_of(changed)
+        unchanged = without_keys(self._table.read(hours), redelivered.select("message_id"))
+        merged = unchanged.unionByName(_one_row_per_message(changed))
+        self._table.replace(merged, hours, marks, base=version)
 
-    def _known(self, arrivals: DataFrame) -> DataFrame:
-        """The archived messages among the arrivals.
+    def _already_archived(self, arrivals: DataFrame) -> DataFrame:
+        """The archived rows of the messages among the arrivals.
 
-        Brokers hand out rising ids, so the range of ids lets Parquet skip most of the archive.
+        A redelivery need not repeat the publish time, so its message may lie in any hour. But
+        brokers hand out rising ids, and the range of ids lets Parquet skip most of the archive.
         """
         least, greatest = arrivals.agg(F.min("message_id"), F.max("message_id")).first()
         candidates = self.read().where(F.col("message_id").between(least, greatest))

@@ -9,12 +9,14 @@ keys nor numbers may be null.
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.integers import EXACT_INTEGER
+from tallybrook.operators.groups import BROADCAST_GROUPS
 from tallybrook.session import materialize
 
 # A group with more different values than this is clipped by the cluster, not inside one task.
@@ -159,20 +161,22 @@ def _clip_in_passes(histogram: DataFrame, key: str, kept_range: KeptRange) -> Da
 
     histogram = materialize(histogram)
     low, high = F.col("kept.low"), F.col("kept.high")
-    kept, history = histogram, None
+    kept, passes = histogram, []
     while True:
         moments = kept.groupBy(key).agg(*_moments())
-        latest = materialize(moments.withColumn("kept", range_of("n", "total", "squares")))
-        history = latest if history is None else materialize(history.union(latest).repartition(key))
-        unsettled = latest.where((F.col("min_number") < low) | (F.col("max_number") > high))
-        if unsettled.isEmpty():
+        passes.append(materialize(moments.withColumn("kept", range_of("n", "total", "squares"))))
+        unsettled = passes[-1].where((F.col("min_number") < low) | (F.col("max_number") > high))
+        if not (n_unsettled := unsettled.count()):
             break
         limits = unsettled.select(
             key,
             F.greatest(low, "min_number").alias("low"),
             F.least(high, "max_number").alias("high"),
         )
+        if n_unsettled <= BROADCAST_GROUPS:
+            limits = F.broadcast(limits)
         kept = histogram.join(limits, key).where("number BETWEEN low AND high")
+    history = reduce(DataFrame.union, passes)
     return history.groupBy(key).agg(
         F.max("n").alias("n"),
         F.min("n").alias("n_kept"),

@@ -10,6 +10,9 @@ from tallybrook.session import materialize
 
 # How many group sizes are broadcast. No other group can hold more than 1/20,000 of the rows.
 BROADCAST_GROUPS = 20_000
+# The most that a set of keys may take up to be broadcast, and what each costs beyond its text.
+BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+KEY_OVERHEAD_BYTES = 64
 
 
 def count_per_key(rows: DataFrame, *key: str) -> DataFrame:
@@ -49,6 +52,17 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of ``keys``, which should be stored or cached.
+
+    The keys are measured. A small set is broadcast, and the rows are not shuffled at all. A
+    large one gets an ordinary join, in which adaptive execution splits a hot key.
+    """
+    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + KEY_OVERHEAD_BYTES
+    is_small = (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= BROADCAST_KEY_BYTES
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
+
+
 def with_group_size(
     rows: DataFrame, key: str, size: str, broadcast_groups: int = BROADCAST_GROUPS
 ) -> DataFrame:

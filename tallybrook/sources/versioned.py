@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.groups import latest_per_key
+from tallybrook.operators.groups import latest_per_key, without_keys
 from tallybrook.session import materialize, shuffle_width
 from tallybrook.sources.storage import StoragePath
 
@@ -149,9 +149,8 @@ class VersionedTable:
         if touched:
             stored = self._stored(touched, base)
             contenders = stored.dropna(subset=list(order)).unionByName(rows)
-            # Once stored, the winners are a plain join input, which lets Spark split a hot key.
             winners = materialize(latest_per_key(contenders, key, order))
-            kept = stored.join(winners, list(key), "left_anti")
+            kept = without_keys(stored, winners.select(*key))
             self.replace(kept.unionByName(winners), touched, base=base)
         return touched
 

@@ -6,10 +6,13 @@ from datetime import UTC, datetime
 from functools import cache
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from tallybrook.sources.dataset import SCHEMAS, table_path
 
+TOLERANCE = 1e-9
+
 
 @cache
 def _connection(data_dir):
@@ -30,7 +33,16 @@ def assert_matches_sql(result, statement, data_dir):
     actual = result.toArrow()
     expected = _connection(data_dir).sql(statement).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    _assert_same_bag(_rows(actual), _rows(expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in expected.column_names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(wanted.type):
+            assert found.is_null().equals(wanted.is_null()), f"the nulls of {name} differ"
+            np.testing.assert_allclose(found, wanted, rtol=TOLERANCE, atol=TOLERANCE, err_msg=name)
+        elif not found.equals(wanted):
+            pairs = zip(found.to_pylist(), wanted.to_pylist())
+            raise AssertionError(f"{name}: {next(pair for pair in pairs if pair[0] != pair[1])}")
 
 
 def assert_rows(result, expected):
@@ -39,7 +51,16 @@ def assert_rows(result, expected):
 
 
 def rows_of(result):
-    return _rows(result.toArrow())
+    return list(zip(*(map(_plain, values.to_pylist()) for values in result.toArrow().columns)))
+
+
+def _in_order(table):
+    """Sorted by the exact columns first, and with times as plain microseconds."""
+    columns = {}
+    for field in sorted(table.schema, key=lambda field: pa.types.is_floating(field.type)):
+        values = table[field.name]
+        columns[field.name] = values.cast("int64") if pa.types.is_timestamp(field.type) else values
+    return duckdb.from_arrow(pa.table(columns)).order("ALL").to_arrow_table()
 
 
 def _columns(table):
@@ -52,10 +73,6 @@ def _type_name(data_type):
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def _rows(table):
-    return list(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
-
-
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -69,7 +86,7 @@ def _order(row):
 
 def _same(actual, expected):
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(actual, expected, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
     return actual == expected
 
 

@@ -40,6 +40,15 @@ def test_group_sizes_do_not_depend_on_how_many_are_broadcast(spark, broadcast_gr
     assert_rows(sized, [(index, key, Counter(keys)[key]) for index, key in enumerate(keys)])
 
 
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_keys_are_broadcast_only_within_the_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", limit)
+    table = frame(spark, "key STRING, day INT", [("a", 1), ("a", 1), ("a", 2), ("a", None)])
+    remaining = groups.without_keys(table, frame(spark, "key STRING, day INT", [("a", 1)]))
+    assert_rows(remaining, [("a", 2), ("a", None)])
+    assert ("broadcast" in remaining._jdf.queryExecution().analyzed().toString()) == (limit > 0)
+
+
 def test_running_total_continues_across_partitions(spark):
     chance = random.Random(4)
     counts = [(f"w{index}", chance.choice([1, 1, 1, 2, 50])) for index in range(500)]
