@@ -112,8 +112,9 @@ OVERDUE_SQL = f"""
     SELECT * FROM (SELECT receipt_id, publisher_id, message_id,
                           make_timestamp(epoch_us(sent_at)) + INTERVAL 10 MINUTES AS deadline
                    FROM publish_receipts WHERE message_id IS NOT NULL) sent
-    ANTI JOIN {TEXT_DELIVERIES} received
-        ON sent.message_id = received.message_id AND received_at <= deadline
+    ANTI JOIN (SELECT message_id, min(received_at) AS first_received_at
+               FROM {TEXT_DELIVERIES} GROUP BY ALL) received
+        ON sent.message_id = received.message_id AND first_received_at <= deadline
 """
 
 

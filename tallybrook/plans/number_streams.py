@@ -145,13 +145,16 @@ def stream_publisher_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSIONS_SQL = f"""
+    WITH instants AS (
+        SELECT publisher_id, received_at, count(*) AS n, sum(number) AS total,
+               received_at - lag(received_at) OVER (PARTITION BY publisher_id ORDER BY received_at)
+                   AS pause
+        FROM {NUMBERS} WHERE publisher_id IS NOT NULL GROUP BY publisher_id, received_at)
     SELECT publisher_id, min(received_at) AS session_start, max(received_at) AS session_end,
-           count(*) AS n, avg(number) AS mean
-    FROM (SELECT *, count(*) FILTER (pause > INTERVAL 60 SECONDS)
+           sum(n)::BIGINT AS n, sum(total) / sum(n) AS mean
+    FROM (SELECT *, sum(IF(pause > INTERVAL 60 SECONDS, 1, 0))
                     OVER (PARTITION BY publisher_id ORDER BY received_at) AS session
-          FROM (SELECT *, received_at - lag(received_at)
-                          OVER (PARTITION BY publisher_id ORDER BY received_at) AS pause
-                FROM {NUMBERS} WHERE publisher_id IS NOT NULL))
+          FROM instants)
     GROUP BY publisher_id, session
 """
 
