@@ -3,5 +3,5 @@
 Every query takes ``(spark, data_dir)`` and returns a DataFrame. Beside it stands a ``*_SQL``
 constant that states the same result in DuckDB's dialect, wherever SQL can state it; the tests
 compare the two. A query that writes does so in a new folder under ``spark.checkpoint.dir`` and
-returns what it reads back from there.
+returns what it reads back from there; tables that it creates get new names in the catalog.
 """

@@ -50,6 +50,7 @@ def test_a_report_without_a_location_fails_the_job(spark, work):
 
 
 def test_parameters_are_values_and_never_sql(spark):
+    # The injection attempt is made up for the test.
     rows = read_recent_reports(spark, named(spark, REPORTS), "UA' OR '1' = '1", run_date=RUN_DATE)
     assert_rows(rows, [])
 

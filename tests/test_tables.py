@@ -5,6 +5,7 @@ import pytest
 from tallybrook.jobs.loads import LoadReport, load_records
 from tallybrook.sources.schemas import parse_declaration
 from tallybrook.sources.storage import StoragePath
+from tallybrook.sources.tables import Table
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.crashing import crash_after
@@ -41,6 +42,16 @@ def test_loads_keep_earlier_rows_and_quarantine_incomplete_ones(spark, work):
     assert_rows(quarantine.read(), [(None, 2, "key")])
 
 
+def test_a_table_can_be_named_in_any_database_and_lie_in_any_folder(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE under_test LOCATION '{tmp_path}/data base'")
+    rows, schema = frame(spark, COLUMNS, [("a", 1)]), parse_declaration(DECLARATION)
+    managed = Table(spark, "under_test.managed")
+    placed = Table(spark, "under_test.placed", f"{tmp_path}/100% mine")
+    for table in (managed, placed):
+        table.appender(schema).append(rows)
+        assert_rows(table.read(), [("a", 1)])
+
+
 def test_a_null_in_a_required_field_fails_the_whole_append(spark, work):
     table = work.table("records")
     appender = table.appender(parse_declaration(DECLARATION))
