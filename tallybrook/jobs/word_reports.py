@@ -72,4 +72,4 @@ def read_word_report(spark: SparkSession, path: str) -> DataFrame:
 
 def write_word_index(lines: DataFrame, output_path: str) -> None:
     """Write the word-to-file index as Parquet, sorted so that a lookup skips most of each file."""
-    index_words(lines).sortWithinPartitions("word", "file_path").write.parquet(output_path)
+    index_words(lines).sortWithinPartitions("word").write.parquet(output_path)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallybrook.session import materialize
 
-# How many group sizes are broadcast. No other group can hold more than 1/20,000 of the rows.
-BROADCAST_GROUPS = 20_000
+# The most groups about which one row each is broadcast.
+BROADCAST_GROUPS = 200_000
 # The most that a set of keys may take up to be broadcast, and what each costs beyond its text.
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 KEY_OVERHEAD_BYTES = 64
@@ -68,12 +68,14 @@ def with_group_size(
 ) -> DataFrame:
     """Add the column ``size``: how many rows share this row's key.
 
-    The sizes of the largest groups are broadcast, so their rows are never brought together.
-    All other groups are necessarily small, and are counted with a window.
+    Fewer than k groups can each hold more than 1/k of the rows, where k is ``broadcast_groups``.
+    Their sizes are broadcast, so their rows are never brought together. All other groups are
+    small, and are counted with a window.
     """
     rows = materialize(rows)
     sizes = rows.groupBy(F.col(key).alias("large_key")).agg(F.count("*").alias(size))
-    largest = F.broadcast(sizes.orderBy(F.desc(size), "large_key").limit(broadcast_groups))
+    n_rows = sizes.agg(F.sum(size)).scalar()
+    largest = F.broadcast(sizes.where(F.col(size) > n_rows / broadcast_groups))
     is_large = F.col(key).eqNullSafe(F.col("large_key"))
     in_large_groups = rows.join(largest, is_large).drop("large_key")
     in_small_groups = rows.join(largest, is_large, "left_anti").withColumn(
@@ -104,7 +106,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: st
         )
     )
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, "range").select(
+    return ranged.join(F.broadcast(offsets), "range").select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(so_far)).alias("position"),
         (F.col("total_before") + F.sum(value).over(so_far)).alias("running_total"),
