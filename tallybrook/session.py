@@ -36,6 +36,7 @@ def local_settings(cores: int) -> dict[str, str]:
         # Lets streams, which run in copies of the session, share compiled code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
 

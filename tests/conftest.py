@@ -8,7 +8,10 @@ from tallybrook.session import build_session, local_settings
 # The tests run thousands of tiny jobs, which gain more from quick compilation than from good.
 SMALL_JOBS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 TASK_RETRIES = {"spark.master": "local[4,2]"}
 
