@@ -45,7 +45,7 @@ def word_index(spark: SparkSession, *, lines: str, output: str) -> None:
 
 
 def merge_word_counts(spark: SparkSession, *, store: str, files: str, updates: str) -> None:
-    """Bring the stored word counts of a table of files up to date with a table of updates."""
+    """Apply a table of file updates to the word counts that are kept in STORE/counts."""
     WordCountStore(store, source(spark, files)).merge(source(spark, updates))
 
 
