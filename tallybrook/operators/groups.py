@@ -58,9 +58,18 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are measured. A small set is broadcast, and the rows are not shuffled at all. A
     large one gets an ordinary join, in which adaptive execution splits a hot key.
     """
+    return rows.join(_broadcast_if_small(keys), keys.columns, "left_anti").select(rows["*"])
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`without_keys` leaves out, found in the same way."""
+    return rows.join(_broadcast_if_small(keys), keys.columns, "left_semi").select(rows["*"])
+
+
+def _broadcast_if_small(keys: DataFrame) -> DataFrame:
     key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + KEY_OVERHEAD_BYTES
     is_small = (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= BROADCAST_KEY_BYTES
-    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_anti")
+    return F.broadcast(keys) if is_small else keys
 
 
 def with_group_size(

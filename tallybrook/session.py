@@ -14,6 +14,7 @@ _DEFAULT_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one lets time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -94,3 +95,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot undo it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for results that are large or read by column.
+
+    The shuffle files that went into the result are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,26 +1,23 @@
 """Comparing Spark results with DuckDB's, and with rows spelled out in a test."""
 
 import math
-import os
 from datetime import UTC, datetime
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tallybrook.sources.dataset import SCHEMAS, table_path
-
 TOLERANCE = 1e-9
 
 
 @cache
 def _connection(data_dir):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.read_parquet(files).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
