@@ -76,13 +76,13 @@ def within_radius(
     entries = distinct.select(own, F.posexplode(masks).alias("table", "mask")).select(
         "table", own.bitwiseAND(F.col("mask")).alias("key"), own
     )
-    sizes = entries.groupBy(bucket).count().where("count > 1")
+    # Spark can split a hot key in a join with a stored table, but not in one with an aggregate.
+    sizes = stored(entries.groupBy(bucket).count().where("count > 1"), "bucket-sizes")
     shared = stored(entries.join(sizes, bucket), "block-tables")
 
     n_chunks = F.ceil(F.col("count") / chunk_size)
-    chunks = shared.groupBy(*bucket, hashed_into(n_chunks, own).alias("chunk")).agg(
-        F.collect_list(own).alias("others")
-    )
+    chunks = shared.groupBy(*bucket, hashed_into(n_chunks, own).alias("chunk"))
+    chunks = stored(chunks.agg(F.collect_list(own).alias("others")), "chunks")
     probes = shared.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
 
     def is_new_neighbour(other: Column) -> Column:

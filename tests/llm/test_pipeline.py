@@ -13,15 +13,15 @@ from tests.llm.texts import prose, reworded, with_clashing_columns
 
 
 def test_each_stage_catches_its_planted_case_and_spares_the_rest(spark, data_dir):
-    original, passage = prose(1, 300), prose(2, 60)
+    original, passage, first, second = prose(1, 300), prose(2, 60), prose(5, 40), prose(6, 40)
     clean = {i: prose(i, 100) for i in range(10, 30)} | {8: None, 9: ""}
     planted = {
         1: f"{prose(3, 50)} you pathetic idiot, you worthless moron {prose(4, 50)}",
         2: original,
         3: original,
         4: reworded(original, 1, 3),
-        5: f"first start {passage} first end",
-        6: f"other opening,{passage};other close",
+        5: f"{first} {passage} the end",
+        6: f"an opening,{passage};{second}",
     }
     rows = [(i, text, None, "s", text and len(text) or 0) for i, text in (clean | planted).items()]
     docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], rows), "kept", "spans", "copies")
@@ -34,7 +34,7 @@ def test_each_stage_catches_its_planted_case_and_spares_the_rest(spark, data_dir
 
     assert dict(after["toxicity"]) == clean | {i: planted[i] for i in (2, 3, 4, 5, 6)}
     assert dict(after["near_dedup"]) == clean | {i: planted[i] for i in (2, 5, 6)}
-    cut = clean | {2: original, 5: "first start  first end", 6: "other opening,;other close"}
+    cut = clean | {2: original, 5: f"{first}  the end", 6: f"an opening,;{second}"}
     assert dict(after["suffix_dedup"]) == dict(after["mixing"]) == cut
     assert len(cut) < len(after["mixing"]) < 2 * len(cut)
     assert docs.where("n_chars != length(text)").isEmpty()
