@@ -37,6 +37,9 @@ class Runs(NamedTuple):
     core: np.ndarray
     context: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Runs":
+        return Runs(*(column[chosen] for column in self))
+
 
 def parse(texts: pa.Array, length: int) -> Runs:
     """Divide all windows of some texts into runs.

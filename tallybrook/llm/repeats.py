@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.llm.batches import owners_of, ranges, run_starts, slices
+from tallybrook.llm.batches import offsets_of, owners_of, ranges, run_starts, slices
 from tallybrook.llm.corpus import hashed_into, text_or_empty
 from tallybrook.llm.prefix_free import TRIGGER_BYTES, Runs, parse, sort_windows
 from tallybrook.session import stored
@@ -92,16 +92,16 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield _compared_locally(part, parse(part["text"], length))
+            yield from _compared_locally(part, parse(part["text"], length))
 
     schema = (
         f"{_WINDOWS_SCHEMA}, head_bytes BIGINT, core BIGINT, context BIGINT, lane BIGINT, "
         "repeats BOOLEAN, in_doubt BOOLEAN"
     )
-    core = Window.partitionBy("core", "lane")
+    core, is_compared = Window.partitionBy("core", "lane"), F.col("lane") == 0
     differ = F.min("context").over(core) != F.max("context").over(core)
-    in_doubt = differ | F.max("in_doubt").over(core)
-    repeats = F.col("repeats") | (~differ & (F.count("*").over(core) > 1))
+    in_doubt = F.col("in_doubt") | is_compared & (differ | F.max("in_doubt").over(core))
+    repeats = F.col("repeats") | is_compared & ~differ & (F.count("*").over(core) > 1)
     return (
         texts.mapInArrow(parsed, schema)
         .withColumns({"repeats": repeats, "in_doubt": in_doubt})
@@ -110,31 +110,42 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _compared_locally(rows: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
+def _compared_locally(rows: pa.RecordBatch, runs: Runs) -> Iterator[pa.RecordBatch]:
     """Compare the runs of one batch with each other, before they are shuffled.
 
     Just one run of each core then has to meet those of other batches, in lane 0. The rest already
     know their outcome and scatter over other lanes, so a common passage overloads no task.
     """
-    order = np.lexsort((runs.context, runs.core))
-    runs = Runs(*(column[order] for column in runs))
+    runs = runs.take(np.lexsort((runs.context, runs.core)))
     is_new_core, is_new_context = run_starts(runs.core), run_starts(runs.core, runs.context)
-    core = np.cumsum(is_new_core) - 1
+    has_copy = ~np.roll(is_new_context, -1)[is_new_context]
+    is_first = is_new_core[is_new_context]
+    has_rival = ~(is_first & np.roll(is_first, -1))
+    yield _run_rows(rows, runs.take(is_new_context), is_first, has_copy, has_rival)
+
+    # Further copies have nothing left to learn or tell, so neighbours among them travel as one.
+    copies = runs.take(~is_new_context)
+    copies = copies.take(np.lexsort((copies.start, copies.text)))
+    before = offsets_of(copies.n_windows)
+    firsts = np.flatnonzero(run_starts(copies.text, copies.start - before[:-1]))
+    joined = copies.take(firsts)._replace(n_windows=np.diff(before[firsts], append=before[-1]))
+    never = np.zeros(len(firsts), bool)
+    yield _run_rows(rows, joined, never, ~never, never)
+
+
+def _run_rows(
+    rows: pa.RecordBatch,
+    runs: Runs,
+    is_compared: np.ndarray,
+    repeats: np.ndarray,
+    in_doubt: np.ndarray,
+) -> pa.RecordBatch:
     owners = rows.select(_ROW).take(runs.text)
-    scattered = (owners["text_hash"].to_numpy() + np.arange(len(order))) % 2**15 + 1
+    scattered = (owners["text_hash"].to_numpy() + np.arange(len(owners))) % 2**15 + 1
     return pa.record_batch(
-        {
-            "row_id": owners["row_id"],
-            "text_hash": owners["text_hash"],
-            "start": runs.start,
-            "n_windows": runs.n_windows,
-            "head_bytes": runs.head_bytes,
-            "core": runs.core,
-            "context": runs.context,
-            "lane": np.where(is_new_core, 0, scattered),
-            "repeats": ~(is_new_context & np.roll(is_new_context, -1)),
-            "in_doubt": is_new_context & (np.bincount(core, is_new_context)[core] > 1),
-        }
+        {name: owners[name] for name in _ROW}
+        | {name: column for name, column in runs._asdict().items() if name != "text"}
+        | {"lane": np.where(is_compared, 0, scattered), "repeats": repeats, "in_doubt": in_doubt}
     )
 
 
@@ -144,7 +155,7 @@ def _repeated_at_edges(
     """The repeated windows among the runs in doubt, from their suffix array."""
     n_blocks = max(1, runs.count() // block_runs)
     n_parts = F.ceil(F.count("*") / block_runs).alias("n_parts")
-    large_cores = runs.groupBy("core").agg(n_parts).where("n_parts > 1")
+    large_cores = stored(runs.groupBy("core").agg(n_parts).where("n_parts > 1"), "large-cores")
     part = hashed_into(F.coalesce("n_parts", F.lit(1)), *_ROW, "start")
     run = F.struct(
         "start",
