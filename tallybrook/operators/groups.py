@@ -13,6 +13,8 @@ BROADCAST_GROUPS = 200_000
 # The most that a set of keys may take up to be broadcast, and what each costs beyond its text.
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 KEY_OVERHEAD_BYTES = 64
+# The 64-bit words of the bitmap that stands in for a larger set.
+FILTER_WORDS = 2**21
 
 
 def count_per_key(rows: DataFrame, *key: str) -> DataFrame:
@@ -58,18 +60,32 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are measured. A small set is broadcast, and the rows are not shuffled at all. A
     large one gets an ordinary join, in which adaptive execution splits a hot key.
     """
-    return rows.join(_broadcast_if_small(keys), keys.columns, "left_anti").select(rows["*"])
+    keys = F.broadcast(keys) if _is_small(keys) else keys
+    return rows.join(keys, keys.columns, "left_anti").select(rows["*"])
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that :func:`without_keys` leaves out, found in the same way."""
-    return rows.join(_broadcast_if_small(keys), keys.columns, "left_semi").select(rows["*"])
+    """The rows that match one of ``keys``, which should be stored or cached.
 
-
-def _broadcast_if_small(keys: DataFrame) -> DataFrame:
+    A small set is broadcast, as in :func:`without_keys`. Of a large one, a bitmap of fixed size
+    is broadcast instead, and only the rows that pass it are shuffled for an exact join.
+    """
+    key = keys.columns
+    if _is_small(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(rows["*"])
+    place = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in key)), 64 * FILTER_WORDS)
+    word = F.shiftright(place, 6).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit)).toDF("set_word", "set_bits"))
+    probes = rows.select(F.struct("*").alias("row"), word, bit.alias("bit"))
+    is_set = F.expr("word = set_word AND bit & set_bits != 0")
+    likely = probes.join(bitmap, is_set, "left_semi").select("row.*")
+    return likely.join(keys, key, "left_semi").select(likely["*"])
+
+
+def _is_small(keys: DataFrame) -> bool:
     key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + KEY_OVERHEAD_BYTES
-    is_small = (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= BROADCAST_KEY_BYTES
-    return F.broadcast(keys) if is_small else keys
+    return (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= BROADCAST_KEY_BYTES
 
 
 def with_group_size(

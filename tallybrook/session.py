@@ -70,6 +70,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory for the length of a block; what an executor loses is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

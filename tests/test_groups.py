@@ -49,6 +49,40 @@ def test_keys_are_broadcast_only_within_the_limit(spark, monkeypatch, limit):
     assert ("broadcast" in remaining._jdf.queryExecution().analyzed().toString()) == (limit > 0)
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_rows_without_a_wanted_key_cross_no_shuffle(spark, work, monkeypatch, limit):
+    monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", limit)
+    texts = [(f"text {n}", n) for n in [None, *range(500)]]
+    frame(spark, "body STRING, key BIGINT", texts).write.parquet(work.path("texts"))
+    table = spark.read.parquet(work.path("texts"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = groups.with_keys(table, frame(spark, "key INT", [(7,), (7,), (999,), (None,)]))
+        assert_rows(found, [("text 7", 7)])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    from_the_scan_up = plan[: plan.index("FileScan")].splitlines()[::-1]
+    first_step = next(step for step in from_the_scan_up if "Join" in step or "Exchange" in step)
+    assert "BroadcastHashJoin" in first_step
+
+
+def test_both_forms_of_a_cogroup_agree_on_a_hot_key(spark):
+    chance = random.Random(3)
+    keys = ["hot", "hot", *"abcd"]
+    sides = {
+        side: [(chance.choice(keys), chance.choice([None, "x", "y"])) for _ in range(size)]
+        for side, size in (("left", 3000), ("right", 9))
+    }
+    sides = {side: frame(spark, "key STRING, value STRING", rows) for side, rows in sides.items()}
+    lists = groups.cogroup("key", {side: (rows, "value") for side, rows in sides.items()})
+    assert_rows(
+        groups.count_by_side(sides),
+        [
+            (key, value, left.count(value), right.count(value))
+            for key, left, right in lists.collect()
+            for value in {*left, *right}
+        ],
+    )
+
+
 def test_running_total_continues_across_partitions(spark):
     chance = random.Random(4)
     counts = [(f"w{index}", chance.choice([1, 1, 1, 2, 50])) for index in range(500)]
