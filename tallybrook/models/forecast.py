@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from tallybrook.functions.arrays import median
 from tallybrook.functions.integers import parse_int
 from tallybrook.functions.times import floor_div
-from tallybrook.operators.cases import clean_reports, in_days_until
+from tallybrook.operators.cases import clean_reports
 from tallybrook.session import materialize
 
 WEEK = 7
 BASELINE_DAYS = 30
-HISTORY_WEEKS = 26
 TRENDS = ("momentum", "growth", "earlier_growth", "elevation")
 # No change, observed or predicted, is taken to exceed this difference of logarithms.
 MAX_CHANGE = 1.5
@@ -76,7 +75,7 @@ def _weeks(reports: DataFrame, as_of: date) -> DataFrame:
     count, age = F.col("count"), F.col("age")
     days = ", ".join(f"avg(IF(age % {WEEK} = {ago}, log_count, NULL))" for ago in range(WEEK))
     return (
-        in_days_until(reports, as_of, HISTORY_WEEKS * WEEK)
+        reports.where(F.col("report_date") <= as_of)
         .withColumn("age", F.datediff(F.lit(as_of), "report_date"))
         .withColumn("count", parse_int(F.col("new_confirmed")))
         .withColumn("log_count", F.when(count >= 0, F.log1p(count)))

@@ -2,61 +2,73 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.functions.text import words
-from tallybrook.session import materialize, shuffle_width
+from tallybrook.operators.groups import top_per_key, with_running_total
+from tallybrook.operators.words import count_words
+from tallybrook.session import materialize, shuffle_width, stored
 
 THEME_SCHEMA = "topic_id INT, leading_words ARRAY<STRING>, word_weights ARRAY<DOUBLE>"
+WEIGHT_SCHEMA = "topic_id INT, word STRING, weight DOUBLE"
 MIX_SCHEMA = "file_path STRING, topic_id INT, weight DOUBLE"
 
 
 @dataclass(frozen=True)
 class Themes:
-    """``words`` has a row per theme; ``mixes`` has a row per file and theme."""
+    """``words`` has a row per theme, ``weights`` per theme and word, ``mixes`` per file and theme."""
 
     words: DataFrame
+    weights: DataFrame
     mixes: DataFrame
 
 
 @dataclass(frozen=True)
 class ThemeSettings:
-    """The size of the model, which does not grow with the number of files."""
+    """The size of the model, which grows neither with the files nor with their vocabulary."""
 
     themes: int = 12
     leading_words: int = 10
-    vocabulary_size: int = 5_000
+    # Beyond this many, words share features, so that none has to be left out.
+    features: int = 2**17
     # Words in a greater share of the files say nothing about any theme.
     max_file_share: float = 0.3
-    steps: int = 20
-    files_per_step: int = 10_000
+    passes: int = 15
     seed: int = 7
 
 
 def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) -> Themes:
     """Learn themes from ``(file_path, body)``, and give every file weights that add up to 1.
 
-    A file that has none of the model's words gets equal weights.
+    Every pass covers all files, and all words that link some files but not most. A file without
+    such a word gets equal weights. If there is no such word at all, there are no themes.
     """
     spark = files.sparkSession
-    texts, n_files = files.select("file_path", words("body").alias("words")), files.count()
-    counter = _fit_counter(texts, n_files, settings)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return Themes(*(spark.createDataFrame([], schema) for schema in (THEME_SCHEMA, MIX_SCHEMA)))
+    counts = stored(count_words(files, "body", by=["file_path"]), "file-words")
+    vocabulary = _vocabulary(counts, files.count(), settings)
+    n_features = min(vocabulary.count(), settings.features)
+    if not n_features:
+        schemas = THEME_SCHEMA, WEIGHT_SCHEMA, MIX_SCHEMA
+        return Themes(*(spark.createDataFrame([], schema) for schema in schemas))
 
     # Fitting takes far more time per byte than reading, so the rows are spread over all cores.
-    vectors = counter.transform(texts).drop("words").repartition(shuffle_width(spark), "file_path")
-    vectors = materialize(vectors)
+    counts = counts.join(vocabulary, "word").repartition(shuffle_width(spark), "file_path")
+    bag = F.collect_list(F.struct("word", "feature", "n")).alias("bag")
+    terms = F.expr("flatten(transform(bag, one -> array_repeat(string(one.feature), int(one.n))))")
+    names = [str(feature) for feature in range(n_features)]
+    counter = CountVectorizerModel.from_vocabulary(names, "terms", "features")
+    vectors = counter.transform(counts.groupBy("file_path").agg(bag).withColumn("terms", terms))
+    vectors = materialize(vectors.drop("terms").sortWithinPartitions("file_path"))
     model = LDA(
         k=settings.themes,
-        maxIter=settings.steps,
-        subsamplingRate=min(1.0, settings.files_per_step / n_files),
-        # Steps are few and large, so each may almost replace what the last one found.
+        maxIter=settings.passes,
+        subsamplingRate=1.0,
+        # Each pass sees all files, so it may almost replace what the last one found.
         learningOffset=1.0,
         learningDecay=0.1,
         # A fixed, even prior keeps one theme from drawing in all short files.
@@ -65,26 +77,56 @@ def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) ->
         seed=settings.seed,
     ).fit(vectors)
 
-    leading = [
-        (topic_id, [vocabulary[index] for index in indices], weights)
-        for topic_id, indices, weights in model.describeTopics(settings.leading_words).collect()
-    ]
-    mix = vector_to_array("topicDistribution")
+    mix = vector_to_array("topicDistribution").alias("mix")
+    fitted = stored(model.transform(vectors).select("file_path", "bag", mix), "mixes")
     even = F.array_repeat(F.lit(1 / settings.themes), settings.themes)
-    weights = F.posexplode(F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even))
     mixes = (
-        model.transform(vectors)
-        .select("file_path", mix.alias("mix"))
-        .select("file_path", weights.alias("topic_id", "weight"))
+        files.select("file_path")
+        .join(fitted, "file_path", "left")
+        .select("file_path", F.posexplode(F.coalesce("mix", even)).alias("topic_id", "weight"))
     )
-    return Themes(spark.createDataFrame(leading, THEME_SCHEMA), mixes)
+    weights = _word_weights(fitted, model)
+    return Themes(_leading_words(weights, settings.leading_words), weights, mixes)
 
 
-def _fit_counter(texts: DataFrame, n_files: int, settings: ThemeSettings) -> CountVectorizerModel:
-    """Choose the commonest words that link some files but not most; failing those, any words."""
-    counter = CountVectorizer(
-        vocabSize=settings.vocabulary_size, inputCol="words", outputCol="features"
-    )
+def _vocabulary(counts: DataFrame, n_files: int, settings: ThemeSettings) -> DataFrame:
+    """``(word, feature)`` for the words that at least two files have, but not too many.
+
+    Features are dealt out in order of frequency, so common words only share theirs with rare ones.
+    """
     most_files = max(2, settings.max_file_share * n_files)
-    telling = counter.fit(texts, {counter.minDF: 2, counter.maxDF: most_files})
-    return telling if telling.vocabulary else counter.fit(texts)
+    telling = counts.groupBy("word").count().where(F.col("count").between(2, most_files))
+    ranked = with_running_total(telling, [F.desc("count"), "word"], "count")
+    feature = (F.col("position") - 1) % settings.features
+    return stored(ranked.select("word", feature.alias("feature")), "vocabulary")
+
+
+def _word_weights(fitted: DataFrame, model: LDAModel) -> DataFrame:
+    """Each word's share of each theme, by dealing every occurrence among its file's themes.
+
+    The files tell apart the words that share a feature.
+    """
+    matrix = model.topicsMatrix().toArray()
+    odds = pa.table({"feature": np.arange(len(matrix)), "odds": list(matrix / matrix.sum(axis=0))})
+    one_row_per_feature = F.broadcast(fitted.sparkSession.createDataFrame(odds))
+    dealt = (
+        fitted.select("mix", F.inline("bag"))
+        .join(one_row_per_feature, "feature")
+        .withColumn("odds", F.zip_with("mix", "odds", lambda a, b: a * b))
+        .withColumn("scale", F.col("n") / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
+        .select("word", "scale", F.posexplode("odds").alias("topic_id", "odds"))
+        .groupBy("topic_id", "word")
+        .agg(F.sum(F.col("scale") * F.col("odds")).alias("n"))
+    )
+    dealt = stored(dealt, "theme-words")
+    one_row_per_theme = F.broadcast(dealt.groupBy("topic_id").agg(F.sum("n").alias("total")))
+    weight = (F.col("n") / F.col("total")).alias("weight")
+    return dealt.join(one_row_per_theme, "topic_id").select("topic_id", "word", weight)
+
+
+def _leading_words(weights: DataFrame, count: int) -> DataFrame:
+    leading = top_per_key(weights, "topic_id", [F.desc("weight"), "word"], count, "rank")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))
+    return leading.groupBy("topic_id").agg(
+        ranked["word"].alias("leading_words"), ranked["weight"].alias("word_weights")
+    )

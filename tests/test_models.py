@@ -2,17 +2,20 @@
 
 import itertools
 import math
+import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from tallybrook.functions import text
 from tallybrook.models.curves import cluster_profiles, weekly_profiles
 from tallybrook.models.forecast import forecast_week
 from tallybrook.models.themes import ThemeSettings, learn_themes
 from tallybrook.plans import case_analysis, words
 from tallybrook.plans.shared_sql import REPORTS
+from tallybrook.sources.dataset import read_table
 from tests.building import frame, january, report
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -47,6 +50,16 @@ def test_forecast_ignores_the_future_and_shrugs_off_garbage(spark):
         assert forecast == pytest.approx(expected[location], rel=0.3, abs=0.5)
 
 
+def test_forecast_learns_from_reports_of_any_age(spark):
+    def forecasts(rows):
+        reports = frame(spark, "daily_cases", [report("A", 24, "100"), *rows])
+        return [row[-1] for row in sorted(rows_of(forecast_week(reports, january(24))))]
+
+    # Forty weeks ago, the weekday that follows the 24th had half the usual count.
+    old = [report("old", day, "50" if day % 7 == 25 % 7 else "100") for day in range(-290, -255)]
+    assert forecasts(old) == pytest.approx([50] + [100] * 6, rel=0.1)
+
+
 def test_forecast_without_history_repeats_the_level(spark):
     forecasts = forecast_week(frame(spark, "daily_cases", [report("A", 24, "6")]), january(24))
     assert_rows(forecasts, [("A", january(day), 6.0, 6.0) for day in range(25, 32)])
@@ -123,7 +136,7 @@ def test_planted_themes_are_found(spark):
         for number in range(15)
     ]
     table = frame(spark, "file_path STRING, body STRING", [*files, ("empty/0", "")])
-    settings = ThemeSettings(themes=2, leading_words=8, max_file_share=0.6, steps=10)
+    settings = ThemeSettings(themes=2, leading_words=8, max_file_share=0.6, passes=10)
     themes = learn_themes(table, settings)
     leading = {row.topic_id: sorted(row.leading_words) for row in themes.words.collect()}
     assert sorted(leading.values()) == sorted(planted.values())
@@ -141,6 +154,38 @@ def test_every_file_of_the_dataset_gets_a_whole_mix(spark, data_dir):
     assert_matches_sql(totals, "SELECT file_path, 1::DOUBLE AS total FROM text_files", data_dir)
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
+    chance = random.Random(2)
+    common = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    rare = [f"rare{word}" for word in common[:300]]
+    files = [(f"common/{n}", " ".join(chance.sample(common, 1500))) for n in range(60)]
+    files += [(f"rare/{n}", " ".join(chance.sample(rare, 200))) for n in range(6)]
+    table = frame(spark, "file_path STRING, body STRING", files)
+    themes = learn_themes(table, ThemeSettings(themes=3, max_file_share=0.6))
+    leading = themes.words.collect()
+    found = [row.topic_id for row in leading if set(row.leading_words) <= set(rare)]
+    shares = themes.mixes.where(themes.mixes.topic_id.isin(found)).groupBy("file_path").sum("weight")
+    assert {path for path, share in rows_of(shares) if share > 0.9} == {p for p, _ in files[60:]}
+
+
+def test_themes_predict_held_out_words_better_than_one_theme_does(spark):
+    # The smaller datasets have too few words for a dozen themes.
+    table = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "text_files")
+    files = rows_of(table.select("file_path", text.words("body")))
+    halves = [(path, " ".join(found[::2])) for path, found in files]
+    themes = learn_themes(frame(spark, "file_path STRING, body STRING", halves))
+    mixes, weights = (defaultdict(lambda: np.zeros(ThemeSettings.themes)) for _ in range(2))
+    for path, topic_id, weight in rows_of(themes.mixes):
+        mixes[path][topic_id] = weight
+    for topic_id, word, weight in rows_of(themes.weights):
+        weights[word][topic_id] = weight
+
+    seen = Counter(word for _, found in files for word in found[::2] if word in weights)
+    held_out = [(path, word) for path, found in files for word in found[1::2] if word in seen]
+    gains = [mixes[path] @ weights[word] * seen.total() / seen[word] for path, word in held_out]
+    assert np.exp(np.log(gains).mean()) > 1.01
+
+
 def test_files_without_words_have_no_themes(spark):
     themes = learn_themes(frame(spark, "file_path STRING, body STRING", [("digits", "12")]))
     assert themes.words.isEmpty() and themes.mixes.isEmpty()
