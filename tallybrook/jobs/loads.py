@@ -4,9 +4,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallybrook.sources.schemas import first_missing_field, parse_declaration
+from tallybrook.sources.schemas import first_missing_field, is_incomplete, parse_declaration
 from tallybrook.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -30,11 +29,12 @@ def load_records(
     """Append the declared columns of ``records`` to a table, creating it if it is missing.
 
     A record with a null in a required field goes to ``quarantine`` instead, with the name of
-    that field. With a ``load_id`` the load can be repeated without doubling anything.
+    that field. An existing table keeps its partitioning and file format. With a ``load_id`` the
+    load can be repeated, also after a crash, without doubling anything.
     """
     schema = parse_declaration(declaration)
     checked = records.select(*schema.names, first_missing_field(schema).alias("missing_field"))
-    is_complete = F.col("missing_field").isNull()
+    is_complete = ~is_incomplete(schema)
     report = LoadReport(
         table.appender(schema).append(checked.where(is_complete), load_id),
         quarantine.appender(checked.schema).append(checked.where(~is_complete), load_id),

@@ -1,6 +1,8 @@
 """Table schemas declared in JSON, as a list of field names, types and modes."""
 
 import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +47,12 @@ def _field(entry: dict[str, str]) -> T.StructField:
     return T.StructField(name, data_type, nullable=mode != "REQUIRED")
 
 
+def is_incomplete(schema: T.StructType) -> Column:
+    """Whether a required field is null, as plain tests that a scan can apply itself."""
+    gaps = (F.isnull(field.name) for field in schema if not field.nullable)
+    return reduce(or_, gaps, F.lit(False))
+
+
 def first_missing_field(schema: T.StructType) -> Column:
     """The name of a row's first required field that is null, or null if the row is complete."""
     required = [field.name for field in schema if not field.nullable]

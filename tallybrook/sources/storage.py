@@ -6,12 +6,21 @@ Spark. Nothing in this module deletes or replaces a file.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# By default a stream ignores a new file that was last modified a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+HIDDEN_PREFIXES = ("_", ".")
+_COMMIT_FOLDER = "committed="
+_PARALLEL_CALLS = 8
+
 
 class StoragePath:
     """A file or folder on a Hadoop-compatible file system."""
@@ -36,6 +45,9 @@ class StoragePath:
     def _file_system(self):
         return self._java.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def parent(self) -> StoragePath:
+        return StoragePath(self.spark, self.path.rpartition("/")[0])
+
     def absolute(self) -> str:
         """The path from the root, with the file system's scheme in front."""
         return self._file_system.makeQualified(self._java).toString()
@@ -52,8 +64,37 @@ class StoragePath:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._java))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = self._paths(self._file_system.listStatus(self._java))
+        names = (path.rpartition("/")[2] for path in paths)
+        return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each of :meth:`names`."""
+        entries = self._file_system.listStatus(self._java) if self.exists() else []
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: n for name, n in sizes.items() if not name.startswith(HIDDEN_PREFIXES)}
+
+    def matches(self) -> list[str]:
+        """The absolute paths that this one matches as a glob, hidden ones too."""
+        return self._paths(self._file_system.globStatus(self._java))
+
+    def descendants(self, depth: int) -> list[str]:
+        """The relative paths of the entries so many levels below this folder."""
+        if depth == 1:
+            return self.names()
+        return [f"{a}/{b}" for a in self.names() for b in (self / a).descendants(depth - 1)]
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one piece."""
+        if not entries:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths)
+        return listing.mkString("\0").split("\0")
+
+    def move_files(self, target: StoragePath) -> None:
+        """Move this folder's files into another, where their names must be free."""
+        in_parallel(lambda name: (self / name).rename(target / name), self.names())
 
     def rename(self, target: StoragePath) -> None:
         """Move to a path that does not exist yet."""
@@ -80,8 +121,22 @@ class StoragePath:
         draft.rename(self / name)
 
 
-def write_load(rows: DataFrame, folder: StoragePath, name: str) -> int | None:
-    """Store rows as the Parquet subfolder ``name``, whole or not at all, and only once.
+def in_parallel(call: Callable, arguments: Iterable) -> list:
+    """The results of many calls to a file system or catalog, which mostly wait for an answer."""
+    arguments = list(arguments)
+    if len(arguments) < 2:
+        return list(map(call, arguments))
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(call, arguments))
+
+
+def write_load(
+    rows: DataFrame, folder: StoragePath, name: str, timed: bool = False, **options
+) -> int | None:
+    """Store rows as the subfolder ``name``, whole or not at all, and only once.
+
+    The files are Parquet, unless the writer's ``options`` say otherwise. If ``timed``, their path
+    tells :func:`commit_time` when they became visible.
 
     Returns the number of rows written, or ``None`` if an earlier attempt had stored the load.
     """
@@ -91,7 +146,17 @@ def write_load(rows: DataFrame, folder: StoragePath, name: str) -> int | None:
     if target.exists():
         return None
     draft = folder / f"_draft-{uuid.uuid4().hex}"
-    written = Observation()
-    rows.observe(written, F.count("*").alias("n")).write.parquet(draft.path)
+    files, written = draft / "rows" if timed else draft, Observation()
+    counted = rows.observe(written, F.count("*").alias("n"))
+    counted.write.save(files.path, **{"format": "parquet", **options})
+    n_rows = written.get["n"]
+    if timed:
+        files.rename(draft / f"{_COMMIT_FOLDER}{time.time_ns() // 1000}")
     draft.rename(target)
-    return written.get["n"]
+    return n_rows
+
+
+def commit_time() -> Column:
+    """When the timed load that holds a row became visible; null for any other file."""
+    behind = F.substring_index("_metadata.file_path", f"/{_COMMIT_FOLDER}", -1)
+    return F.timestamp_micros(F.substring_index(behind, "/", 1).try_cast("long"))

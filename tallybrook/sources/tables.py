@@ -1,28 +1,56 @@
-"""Named Parquet tables that batch jobs and streams append to side by side.
+"""Named tables of files that batch jobs and streams append to side by side.
 
 Spark's own streaming file sink keeps a log that hides every file it did not write, so it cannot
-share a table. Here a load is first stored whole in a hidden folder of the table, and its files
-are then moved in among the others. The table stays plain Parquet for every reader, and a load
-that is repeated after a crash only finishes the move.
+share a table, and its batch appends cannot be retried. Here every load is written out of sight
+first. A table that was made here then takes it as one folder, in one rename.
+
+Spark reads no subfolders of a partition, or of a plain table made elsewhere. Such a table takes
+each new partition as a folder, and other rows as a few large files, moved in side by side. A load
+that is repeated after a crash only finishes these moves.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallybrook.sources.schemas import required
-from tallybrook.sources.storage import StoragePath, write_load
+from tallybrook.sources.storage import StoragePath, in_parallel, write_load
+
+# What Spark calls the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOAD_FOLDER = "load="
+_READS_SUBFOLDERS = "recursiveFileLookup"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where and how a table keeps its files."""
+
+    folder: StoragePath
+    file_format: str
+    options: dict[str, str]
+    partition_by: list[str]
+
+    @property
+    def write_options(self) -> dict:
+        """The arguments of ``DataFrameWriter.save`` that give files of this kind."""
+        return {**self.options, "format": self.file_format, "partitionBy": self.partition_by}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the session's catalog. ``location`` is used only if it has to be created."""
+    """A table in the session's catalog. ``location`` is used only if it has to be created.
+
+    A partition is named by its usual relative path, such as ``day=2024-01-31``.
+    """
 
     spark: SparkSession
     name: str
@@ -38,23 +66,57 @@ class Table:
         found, declared = _column_types(self.read().schema), _column_types(schema)
         if found != declared:
             raise ValueError(f"table {self.name} has the columns {found}, not {declared}")
+        return Appender(self, schema, self.layout())
+
+    def layout(self) -> Layout:
         details = self._details()
-        laid_out = details.get("partition_columns") or details.get("bucket_columns")
-        if details.get("provider", "").lower() != "parquet" or laid_out:
-            raise ValueError(f"table {self.name} must be Parquet, without partitions or buckets")
+        if details.get("bucket_columns") or details.get("provider", "hive").lower() == "hive":
+            raise ValueError(f"table {self.name} must be in a Spark file format, without buckets")
         folder = StoragePath(self.spark, details["location"])
         if (folder / "_spark_metadata").exists():
             raise ValueError(f"table {self.name} belongs to a file sink, which hides other rows")
-        return Appender(self, schema, folder)
+        options = {k: v for k, v in details.get("storage_properties", {}).items() if k != "path"}
+        return Layout(folder, details["provider"], options, details.get("partition_columns", []))
+
+    def partitions(self) -> list[str]:
+        return [name for (name,) in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()]
+
+    def partition_folder(self, partition: str) -> StoragePath:
+        """Where a partition lies now, which need not be under its name."""
+        return StoragePath(self.spark, self._details(_clause(partition))["location"])
+
+    def add_partitions(self, partitions: Sequence[str]) -> None:
+        clauses = " ".join(map(_clause, partitions))
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}")
+
+    def switch_partition(self, partition: str, folder: StoragePath) -> None:
+        """Let another folder stand for a partition, at once for all new readers."""
+        location = _quoted(folder.absolute())
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) {_clause(partition)} SET LOCATION {location}")
 
     def _create(self, schema: StructType) -> None:
+        """Make a new table, or enter the one that already lies at ``location`` in the catalog."""
         columns = StructType([StructField(f.name, f.dataType, f.nullable) for f in schema])
-        folder = self.location and StoragePath(self.spark, self.location).make_folder().absolute()
-        self.spark.catalog.createTable(self.name, folder, "parquet", columns)
-
-    def _details(self) -> dict:
-        statement = "DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON"
-        return json.loads(self.spark.sql(statement, args={"name": self.name}).first()[0])
+        folder = self.location and StoragePath(self.spark, self.location).make_folder()
+        is_own = not folder or all(name.startswith(_LOAD_FOLDER) for name in folder.names())
+        partition_by = [] if is_own else _partition_columns(folder)
+        clauses = [f"CREATE TABLE IDENTIFIER(:name) ({columns.toDDL()}) USING parquet"]
+        if is_own:
+            clauses.append(f"OPTIONS ({_READS_SUBFOLDERS} 'true')")
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(f'`{name}`' for name in partition_by)})")
+        if folder:
+            clauses.append(f"LOCATION {_quoted(folder.absolute())}")
+        self._sql(" ".join(clauses))
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _details(self, partition_clause: str = "") -> dict:
+        statement = f"DESCRIBE EXTENDED IDENTIFIER(:name) {partition_clause} AS JSON"
+        return json.loads(self._sql(statement).collect()[0][0])
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, args={"name": self.name})
 
 
 @dataclass(frozen=True)
@@ -63,28 +125,79 @@ class Appender:
 
     table: Table
     schema: StructType
-    folder: StoragePath
+    layout: Layout
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int | None:
         """Add rows and return how many there were; a null in a required field fails the load.
 
         Repeating a ``load_id`` adds no row twice and returns ``None``.
         """
-        load = f"load-{load_id or uuid.uuid4().hex}"
-        loads = self.folder / "_loads"
-        written = write_load(rows.select(*map(_conformed, self.schema)), loads, load)
-        if written != 0:
-            for name in (loads / load).names():
-                (loads / load / name).rename(self.folder / name)
-            self.table.spark.catalog.refreshTable(self.table.name)
+        layout, load_id = self.layout, load_id or uuid.uuid4().hex
+        rows = rows.select(*(_conformed(self._field(name)) for name in self.table.read().columns))
+        if layout.options.get(_READS_SUBFOLDERS) == "true":
+            name = f"{_LOAD_FOLDER}{load_id}"
+            written = write_load(rows, layout.folder, name, **layout.write_options)
+        else:
+            loads, name = layout.folder / "_loads", f"load-{load_id}"
+            in_large_files = rows.hint("rebalance", *layout.partition_by)
+            written = write_load(in_large_files, loads, name, **layout.write_options)
+            if layout.partition_by:
+                self._move_partitions(loads / name)
+            elif written != 0:
+                (loads / name).move_files(layout.folder)
+        self.table.spark.catalog.refreshTable(self.table.name)
         return written
 
+    def _field(self, name: str) -> StructField:
+        return next(field for field in self.schema if field.name.lower() == name.lower())
+
+    def _move_partitions(self, load: StoragePath) -> None:
+        # The list outlives the moves, so that a retry still enters all of them in the catalog.
+        if not (load / "_partitions").exists():
+            found = load.descendants(len(self.layout.partition_by))
+            load.add_text("_partitions", json.dumps([name for name in found if "=" in name]))
+        partitions = json.loads((load / "_partitions").read_text())
+        known = set(self.table.partitions())
+
+        def move(name: str) -> None:
+            is_known = name in known
+            target = self.table.partition_folder(name) if is_known else self.layout.folder / name
+            if target.exists():
+                (load / name).move_files(target)
+            else:
+                target.parent().make_folder()
+                (load / name).rename(target)
+
+        in_parallel(move, partitions)
+        if new := [name for name in partitions if name not in known]:
+            self.table.add_partitions(new)
+
+
+def partition_values(partition: str) -> dict[str, str]:
+    """The columns and values in the name of a partition."""
+    return dict(map(unquote, level.split("=", 1)) for level in partition.split("/"))
+
+
+def _partition_columns(folder: StoragePath) -> list[str]:
+    """The columns after which a table's subfolders are named."""
+    first = next((name for name in folder.names() if "=" in name), None)
+    return [*partition_values(first), *_partition_columns(folder / first)] if first else []
+
+
+def _clause(partition: str) -> str:
+    values = partition_values(partition).items()
+    return f"PARTITION ({', '.join(f'`{name}` = {_quoted(value)}' for name, value in values)})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
 def _conformed(field: StructField) -> Column:
-    # Parquet tables accept NOT NULL in their definition but do not enforce it.
+    # Tables of files accept NOT NULL in their definition but do not enforce it.
     value = F.col(field.name) if field.nullable else required(field.name)
     return value.cast(field.dataType).alias(field.name)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import decode_utf8
+from tallybrook.jobs.loads import load_records
 from tallybrook.operators.messages import (
     PROTO,
     TEXT,
@@ -14,7 +15,7 @@ from tallybrook.operators.messages import (
 )
 from tallybrook.sources.tables import Table
 from tallybrook.sources.topics import Topic
-from tallybrook.streaming.runner import Stage, StreamJob, appending
+from tallybrook.streaming.runner import BatchId, Stage, StreamJob, appending
 
 
 def table_stage(name: str, rows: DataFrame, table: Table) -> Stage:
@@ -27,6 +28,17 @@ def quarantine_stage(topic: Topic, encoding: str, quarantine: Table) -> Stage:
     return table_stage("quarantine", invalid_messages(topic.stream(), encoding), quarantine)
 
 
+def load_job(
+    records: DataFrame, declaration: str, table: Table, quarantine: Table, checkpoint: str
+) -> StreamJob:
+    """Apply :func:`load_records` to each batch of a stream, exactly once."""
+
+    def write(batch: DataFrame, batch_id: BatchId) -> None:
+        load_records(batch, declaration, table, quarantine, str(batch_id))
+
+    return StreamJob(checkpoint, [Stage("records", records, write)])
+
+
 def text_ingest_job(topic: Topic, subscription: str, table: Table, checkpoints: str) -> StreamJob:
     """Store every delivery of a topic, with its payload decoded as text.
 

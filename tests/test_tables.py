@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from tallybrook.jobs.loads import LoadReport, load_records
-from tallybrook.sources.schemas import parse_declaration
+from tallybrook.sources import versioned
+from tallybrook.sources.schemas import is_incomplete, parse_declaration
 from tallybrook.sources.storage import StoragePath
 from tallybrook.sources.tables import Table
 from tests.building import frame
@@ -62,6 +63,8 @@ def test_a_null_in_a_required_field_fails_the_whole_append(spark, work):
 
 def test_an_append_that_died_between_two_files_is_completed(spark, work):
     table, rows = work.table("records"), [(str(n), n) for n in range(9)]
+    empty = frame(spark, COLUMNS, []).write.option("maxRecordsPerFile", 3)
+    empty.saveAsTable(table.name, path=table.location)
     appender = table.appender(parse_declaration(DECLARATION))
     load = frame(spark, COLUMNS, rows).repartition(3)
     with crash_after(StoragePath, "rename", when=lambda path, _: path.path.endswith(".parquet")):
@@ -71,16 +74,33 @@ def test_an_append_that_died_between_two_files_is_completed(spark, work):
     assert_rows(spark.read.parquet(table.location), rows)
 
 
+def test_a_table_made_here_takes_a_load_in_one_rename(spark, work):
+    table, rows = work.table("records"), [(str(n), n) for n in range(9)]
+    appender = table.appender(parse_declaration(DECLARATION))
+    with crash_after(StoragePath, "rename"):
+        appender.append(frame(spark, COLUMNS, rows).repartition(3))
+    spark.catalog.refreshTable(table.name)
+    assert_rows(table.read(), rows)
+    assert_rows(spark.read.parquet(table.location).drop("load"), rows)
+
+
+def test_the_search_for_incomplete_records_reaches_the_scan(spark, work, capsys):
+    frame(spark, COLUMNS, [("a", 1)]).write.parquet(work.path("records"))
+    incomplete = is_incomplete(parse_declaration(DECLARATION))
+    spark.read.parquet(work.path("records")).where(incomplete).explain()
+    assert "PushedFilters: [IsNull(key)]" in capsys.readouterr().out
+
+
 def test_tables_that_cannot_take_the_rows_are_refused(spark, work):
     schema = parse_declaration(DECLARATION)
-    other_columns, other_format = work.table("columns"), work.table("format")
+    other_columns, bucketed = work.table("columns"), work.table("bucketed")
     spark.range(1).write.saveAsTable(other_columns.name, path=other_columns.location)
-    as_json = frame(spark, COLUMNS, []).write.format("json")
-    as_json.saveAsTable(other_format.name, path=other_format.location)
+    in_buckets = frame(spark, COLUMNS, []).write.bucketBy(2, "key")
+    in_buckets.saveAsTable(bucketed.name, path=bucketed.location)
     with pytest.raises(ValueError, match="has the columns"):
         other_columns.appender(schema)
-    with pytest.raises(ValueError, match="must be Parquet"):
-        other_format.appender(schema)
+    with pytest.raises(ValueError, match="without buckets"):
+        bucketed.appender(schema)
 
 
 @pytest.fixture
@@ -100,6 +120,20 @@ def test_a_change_rewrites_only_the_partitions_it_touches(spark, numbers):
     assert [Path(path).name for path in numbers.superseded_folders(keep_versions=1)] == ["part=0"]
 
 
+def test_patches_write_only_their_rows_until_they_are_folded_in(spark, numbers, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
+    before = set(numbers.read().inputFiles())
+    for rows in ([("z", 2), ("y", 25)], [("x", 2)]):
+        numbers.patch(frame(spark, COLUMNS, rows), ["n"])
+    assert_rows(numbers.read(["0", "2"]), [("a", 1), ("x", 2), ("y", 25)])
+    assert spark.read.parquet(*set(numbers.read().inputFiles()) - before).count() == 3
+    assert numbers.superseded_folders(keep_versions=1) == []
+
+    numbers.patch(frame(spark, COLUMNS, [("w", 25)]), ["n"])
+    assert numbers.version().patches == []
+    assert_rows(numbers.read(), [("a", 1), ("x", 2), ("c", 11), ("w", 25), ("d", None)])
+
+
 def test_a_partition_can_be_emptied(spark, numbers):
     numbers.replace(frame(spark, COLUMNS, []), ["0", "none"])
     assert_rows(numbers.read(), [("c", 11)])
