@@ -35,17 +35,17 @@ def to_messages(
 ) -> DataFrame:
     """One message with a new id for each row that has a ``number``.
 
-    ``origin`` is the column that identifies the source row. The publish time defaults to now.
+    ``origin`` is the column that identifies the source row. The publish time defaults to now. The
+    time of receipt is left to the topic, since publishing may take longer than a window is open.
     """
     _check(encoding)
     payload = encode_number("number") if encoding == PROTO else decimal_bytes(F.col("number"))
-    now = F.current_timestamp()
     return numbers.where(F.col("number").isNotNull()).select(
         F.expr("uuid()").alias("message_id"),
         "publisher_id",
         payload.alias("payload"),
-        (now if published_at is None else published_at).alias("published_at"),
-        now.alias("received_at"),
+        (F.current_timestamp() if published_at is None else published_at).alias("published_at"),
+        F.lit(None).cast("timestamp").alias("received_at"),
         F.col(origin).cast("string").alias("origin_id"),
     )
 

@@ -41,4 +41,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def as_topic(spark: SparkSession, data_dir: str, name: str) -> Topic:
     """One table as the backlog of a topic, to be streamed where it lies."""
-    return Topic(spark, table_path(data_dir, name), SCHEMAS[name])
+    return Topic(spark, table_path(data_dir, name), SCHEMAS[name], stamps_receipt=False)

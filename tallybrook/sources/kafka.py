@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,17 @@ from tallybrook.sources.topics import Topic
 SCHEME = "kafka://"
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in a folder."""
-    return KafkaTopic(spark, address) if address.startswith(SCHEME) else Topic(spark, address)
+def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or in a folder.
+
+    ``batch_limit`` is the most that a stream takes at once: records of a broker, files of a folder.
+    """
+    if address.startswith(SCHEME):
+        return KafkaTopic(spark, address, records_per_batch=batch_limit)
+    return Topic(spark, address, files_per_batch=batch_limit)
 
 
+@dataclass(frozen=True)
 class KafkaTopic(Topic):
     """A message topic that every job can use in place of a folder.
 
@@ -25,6 +32,12 @@ class KafkaTopic(Topic):
     are not in step with each other, so give windowed jobs some ``lateness``.
     """
 
+    records_per_batch: int | None = None
+
+    @property
+    def is_limited(self) -> bool:
+        return bool(self.records_per_batch)
+
     def create(self) -> KafkaTopic:
         """Topics are created on the broker, so there is nothing to do."""
         return self
@@ -33,7 +46,10 @@ class KafkaTopic(Topic):
         return from_records(self.spark.read.load(format="kafka", **self._reader_options()))
 
     def stream(self) -> DataFrame:
-        return from_records(self.spark.readStream.load(format="kafka", **self._reader_options()))
+        reader = self.spark.readStream
+        if self.records_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
+        return from_records(reader.load(format="kafka", **self._reader_options()))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         to_records(rows).write.save(format="kafka", topic=self._name(), **self._servers())

@@ -6,8 +6,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybrook.sources.storage import StoragePath, write_load
+from tallybrook.sources.storage import ANY_FILE_AGE, StoragePath, commit_time, write_load
 
 # ``origin_id`` names the row or message that a published message was made from.
 MESSAGE_SCHEMA = (
@@ -22,19 +23,28 @@ class Topic:
 
     Any number of jobs may append and read; a reader's progress lives in its own checkpoint.
     With another ``schema`` it carries other feeds, such as receipts or corrections.
-    ``files_per_batch`` limits how much of a backlog a stream takes at once, oldest files first.
-    It can divide a load, so a windowed job then needs as much ``lateness`` as one load spans.
+    ``files_per_batch`` limits how much of a backlog a stream takes at once.
+
+    A message without ``received_at`` counts as received when its load became visible, so a slow
+    publisher is not late. Turn ``stamps_receipt`` off if all messages have their own time:
+    filters on that time can then skip files.
     """
 
     spark: SparkSession
     path: str
     schema: str = MESSAGE_SCHEMA
     files_per_batch: int | None = None
+    stamps_receipt: bool = True
 
     def __post_init__(self):
         if not self.path:
             raise ValueError("a topic is required")
 
+    @property
+    def is_limited(self) -> bool:
+        """Whether a batch may leave part of the backlog unread."""
+        return bool(self.files_per_batch)
+
     def create(self) -> Topic:
         """Make the folder if it is missing, so that readers can start before any writer."""
         StoragePath(self.spark, self.path).make_folder()
@@ -42,14 +52,15 @@ class Topic:
 
     def read(self) -> DataFrame:
         """Everything the topic holds now."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return self._received(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:
         """Everything the topic holds and will hold."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return self._received(reader.parquet(self.path, recursiveFileLookup=True))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int | None:
         """Add rows, which become visible together, and return how many there were.
@@ -57,4 +68,9 @@ class Topic:
         Repeating a ``load_id`` adds nothing and returns ``None``, which makes retries safe.
         """
         name = f"load={load_id or uuid.uuid4().hex}"
-        return write_load(rows, StoragePath(self.spark, self.path), name)
+        return write_load(rows, StoragePath(self.spark, self.path), name, timed=True)
+
+    def _received(self, rows: DataFrame) -> DataFrame:
+        if not self.stamps_receipt or "received_at" not in rows.columns:
+            return rows
+        return rows.withColumn("received_at", F.coalesce("received_at", commit_time()))

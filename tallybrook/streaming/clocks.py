@@ -5,29 +5,37 @@ open for ever. Both remedies here mix ticks into the stream: rows that carry onl
 the watermark, and are dropped before anything counts them.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook.functions.times import interval_text, micros
 from tallybrook.operators.messages import with_processing_time
-from tallybrook.sources.storage import StoragePath
+from tallybrook.sources.storage import ANY_FILE_AGE, StoragePath
 from tallybrook.sources.topics import Topic
 
 NO_LATENESS = timedelta(0)
 # Spark keeps watermarks in whole milliseconds.
 WATERMARK_PRECISION = timedelta(milliseconds=1)
+# So long a delay that no row can move a watermark; ticks are set forward by as much.
+_HOLD = timedelta(days=365_000)
 
 
 class DrainClock:
-    """Ticks on request, just far enough past the newest row to close every open window.
+    """Ticks on request: up to the newest row that a job has read, or past all of its windows.
 
     ``inputs`` pairs each topic of a job with its time column. ``horizon`` is the longest that a
     row can keep a window open, and ``lateness`` is how long a window waits after its end. Ticks
     are kept in the job's checkpoint, so other readers of the topics never see them.
+
+    If a topic is read in limited steps, its unread part may hold rows for any window. The clock
+    is then held: rows do not move the watermark, and a tick does so once the backlog is read. The
+    result is that of reading the backlog in one step.
     """
 
     def __init__(
@@ -39,38 +47,78 @@ class DrainClock:
     ):
         self._inputs, self._horizon, self._lateness = inputs, horizon, lateness
         self._n_watermarks = 0
+        self.is_held = any(topic.is_limited for topic, _ in inputs)
         spark = inputs[0][0].spark
+        self._notes = StoragePath(spark, checkpoint) / "newest"
         self._folder = (StoragePath(spark, checkpoint) / "ticks").make_folder()
-        self._ticks = spark.readStream.schema("input INT, time BIGINT").csv(self._folder.path)
+        reader = spark.readStream.schema("input INT, time BIGINT").options(**ANY_FILE_AGE)
+        self._ticks = reader.csv(self._folder.path)
 
     @property
-    def can_overtake(self) -> bool:
-        """Whether a tick could be read before rows that are already waiting."""
-        return any(topic.files_per_batch for topic, _ in self._inputs)
+    def has_progress(self) -> bool:
+        """Whether an earlier run has saved how far it came."""
+        return bool(self._notes.names())
 
-    def ticks(self, input_no: int = 0) -> DataFrame:
+    def ticks(self, input_no: int = 0, ahead: timedelta = NO_LATENESS) -> DataFrame:
         """The stream of ``tick_at`` times for one of the inputs."""
         own = self._ticks.where(F.col("input") == input_no)
-        return own.select(F.timestamp_micros("time").alias("tick_at"))
+        return own.select(F.timestamp_micros(F.col("time") + micros(ahead)).alias("tick_at"))
+
+    def watch(self, rows: DataFrame, input_no: int = 0) -> DataFrame:
+        """Have each batch report the newest time among these rows of one of the inputs."""
+        _, time = self._inputs[input_no]
+        return rows.observe(f"newest_{input_no}", F.max(F.unix_micros(time)).alias("time"))
 
     def watermark(self, rows: DataFrame, input_no: int = 0) -> DataFrame:
         """Put a watermark on rows of one of the inputs that follows both them and this clock."""
         _, time = self._inputs[input_no]
         self._n_watermarks += 1
-        return _with_ticks(rows, time, self.ticks(input_no), self._lateness)
+        hold = _HOLD if self.is_held else NO_LATENESS
+        ticks = self.ticks(input_no, hold)
+        return _with_ticks(self.watch(rows, input_no), time, ticks, self._lateness + hold)
+
+    def save_progress(self, query: StreamingQuery, last_batch: int) -> bool:
+        """Note each input's newest time up to a batch, from the reports of a stopped query.
+
+        If an earlier run ended without doing so, the times are read from the topics instead. They
+        may then be those of unread rows, and the result is false.
+        """
+        saved_batch, newest = self._saved()
+        if last_batch <= saved_batch:
+            return True
+        reports = {r.batchId: r for r in query.recentProgress if "addBatch" in r.durationMs}
+        is_complete = all(batch in reports for batch in range(saved_batch + 1, last_batch + 1))
+        for report in reports.values():
+            for name, metrics in report.observedMetrics.items():
+                if name.startswith("newest_") and (time := metrics[0]) is not None:
+                    input_no = int(name.removeprefix("newest_"))
+                    newest[input_no] = max(time, newest.get(input_no, time))
+        newest = newest if is_complete else self._read_newest()
+        self._notes.add_text(f"{last_batch:012d}", json.dumps(list(newest.items())))
+        return is_complete
+
+    def advance(self) -> None:
+        """Move every input up to the newest row that has been read from it."""
+        if newest := self._saved()[1]:
+            self._add_ticks(newest)
 
     def close_windows(self) -> None:
-        """Move every input past all windows that the rows so far have opened."""
-        if newest := self._newest_times():
+        """Move every input past the windows of all rows that were read or, at first, are waiting."""
+        if newest := self._saved()[1] if self.has_progress else self._read_newest():
             reach = micros(self._horizon + self._lateness + WATERMARK_PRECISION)
             self._add_ticks(dict.fromkeys(range(len(self._inputs)), max(newest.values()) + reach))
 
     def restore(self) -> None:
         """Tell a restarted job how far each input has come; Spark saves only the slowest."""
-        if self._n_watermarks > 1 and not self.can_overtake:
-            self._add_ticks(self._newest_times())
+        if self._n_watermarks > 1 and not self.is_held:
+            self.advance()
+
+    def _saved(self) -> tuple[int, dict[int, int]]:
+        if not (batches := self._notes.names()):
+            return -1, {}
+        return int(batches[-1]), dict(json.loads((self._notes / batches[-1]).read_text()))
 
-    def _newest_times(self) -> dict[int, int]:
+    def _read_newest(self) -> dict[int, int]:
         newest = (topic.read().agg(F.unix_micros(F.max(time))) for topic, time in self._inputs)
         found = enumerate(maximum.first()[0] for maximum in newest)
         return {input_no: time for input_no, time in found if time is not None}

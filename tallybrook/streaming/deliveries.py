@@ -1,6 +1,5 @@
 """Jobs for a broker's lapses: messages that come twice, late or never."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -52,7 +51,7 @@ def deduplicated_mean_job(
     job = closed_window_job(
         subtotals, table, checkpoint, add_up, prepare=None, time="minute", lateness=lateness
     )
-    return replace(job, upstream=StreamJob(checkpoint, [recognise]))
+    return job.fed_by(recognise, topic)
 
 
 def _first_deliveries(numbers: DataFrame) -> DataFrame:
@@ -81,6 +80,8 @@ def late_row_job(topic: Topic, table: Table, checkpoint: str, run_no: int) -> St
     latest publish time of all earlier batches, saved beside the checkpoint after each one.
     ``run_no`` labels the rows that are stored by this run.
     """
+    if topic.is_limited:
+        raise ValueError("lateness is judged load by load, so the topic must have no batch limit")
     numbers = valid_numbers(topic.stream()).select(
         "message_id", "published_at", "number", F.lit(run_no).alias("run_no")
     )
@@ -125,13 +126,15 @@ def overdue_job(
         before = waiting.version()
         if before.marks.get("batch", -1) >= batch_id.number:
             return
-        now = batch.agg(_latest("tick_at", before.marks.get("now", _BEFORE_ALL))).first()[0]
+        ticks = batch.where(F.col("message_id").isNull()) if clock.is_held else batch
+        now = ticks.agg(_latest("tick_at", before.marks.get("now", _BEFORE_ALL))).first()[0]
         unmet = _unmet(waiting.read(version=before), batch)
         has_passed = F.unix_micros("deadline") < now
         overdue.append(unmet.where(has_passed), str(batch_id))
         waiting.replace(unmet.where(~has_passed), marks={"batch": batch_id.number, "now": now})
 
-    events = _receipts_and_lookups(receipts.stream(), deliveries.stream(), limit)
+    delivered, sent = clock.watch(deliveries.stream(), 0), clock.watch(receipts.stream(), 1)
+    events = _receipts_and_lookups(sent, delivered, limit)
     events = events.unionByName(clock.ticks(), allowMissingColumns=True)
     return StreamJob(checkpoint, [Stage("overdue", events, write, State.PER_KEY, "update")], clock)
 

@@ -1,26 +1,30 @@
 """Means of a topic's numbers, minute by minute."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybrook.functions.times import EPOCH, MINUTE
+from tallybrook.functions.times import EPOCH, MINUTE, period_number
 from tallybrook.jobs.minute_means import open_minute_table
-from tallybrook.operators.messages import PROTO, valid_numbers
-from tallybrook.operators.windows import window_means, with_bounds
+from tallybrook.operators.messages import PROTO, valid_numbers, with_number
+from tallybrook.operators.windows import time_window, window_means, with_bounds
+from tallybrook.session import cached
 from tallybrook.sources.schemas import parse_declaration
 from tallybrook.sources.tables import Table
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.streaming.clocks import NO_LATENESS, DrainClock, on_wall_clock
-from tallybrook.streaming.runner import Stage, State, StreamJob, appending, stop_all
+from tallybrook.streaming.runner import BatchId, Stage, State, StreamJob, appending, stop_all
 from tallybrook.streaming.transfer import quarantine_stage
 
 # The destination of the per-minute job: one required mean, and no time column.
 MEAN_DECLARATION = '{"fields": [{"name": "mean", "type": "FLOAT64", "mode": "REQUIRED"}]}'
+# What one batch adds to a minute; ``received_at`` is the latest time among its rows.
+_SUBTOTAL_SCHEMA = "received_at TIMESTAMP, n BIGINT, total DOUBLE"
 
 
 def minute_mean_job(
@@ -34,11 +38,44 @@ def minute_mean_job(
 
     A minute closes when a message arrives that was received ``lateness`` after its end, or when
     the job is drained. Messages with invalid payloads go to ``quarantine``.
+
+    One stage reads and decodes each message once, and passes on a subtotal per batch and minute.
+    A second adds these up, but only after the first has worked off the backlog, so the size of
+    the steps has no effect on the result.
     """
-    clock = DrainClock(checkpoint, [(topic, "received_at")], MINUTE, lateness)
-    numbers = clock.watermark(valid_numbers(topic.stream()))
-    stages = _mean_stages(topic, window_means(numbers, "received_at"), table, quarantine)
-    return StreamJob(checkpoint, stages, clock)
+    messages = topic.stream()
+    subtotals = Topic(topic.spark, f"{checkpoint}/subtotals", _SUBTOTAL_SCHEMA).create()
+    invalid = quarantine.appender(messages.schema)
+
+    def divide(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(_tallies(batch)) as tallies:
+            subtotals.append(tallies.where("refused IS NULL").drop("refused"), str(batch_id))
+            copies = tallies.where("refused IS NOT NULL").selectExpr("*", "explode(sequence(1, n))")
+            invalid.append(copies.select("refused.*"), str(batch_id))
+
+    clock = DrainClock(checkpoint, [(subtotals, "received_at")], MINUTE, lateness)
+    minutes = clock.watermark(subtotals.stream()).groupBy(time_window("received_at"))
+    means = minutes.agg((F.sum("total") / F.sum("n")).alias("mean")).select("mean")
+    destination = appending(table.appender(parse_declaration(MEAN_DECLARATION)))
+    job = StreamJob(checkpoint, [Stage("minutes", means, destination, State.PER_WINDOW)], clock)
+    return job.fed_by(Stage("decoding", messages, divide), topic)
+
+
+def _tallies(messages: DataFrame) -> DataFrame:
+    """A subtotal for each minute, and a row with the count ``n`` of each ``refused`` message."""
+    refused = F.when(F.col("number").isNull(), F.struct(*messages.columns)).alias("refused")
+    # Copies of a refused message are counted per task, so that no one task has to spell out all.
+    task = F.when(F.col("number").isNull(), F.spark_partition_id()).alias("task")
+    return (
+        with_number(messages)
+        .groupBy(period_number("received_at", MINUTE).alias("minute"), refused, task)
+        .agg(
+            F.max("received_at").alias("received_at"),
+            F.count("*").alias("n"),
+            F.sum(F.col("number").cast("double")).alias("total"),
+        )
+        .drop("minute", "task")
+    )
 
 
 def live_mean_job(
@@ -50,15 +87,12 @@ def live_mean_job(
     ``start``, at an interval well below ``length``: all rows of a batch share one time.
     """
     means = window_means(on_wall_clock(valid_numbers(topic.stream())), "processed_at", length)
-    return StreamJob(checkpoint, _mean_stages(topic, means, table, quarantine))
-
-
-def _mean_stages(topic: Topic, means: DataFrame, table: Table, quarantine: Table) -> list[Stage]:
-    destination = table.appender(parse_declaration(MEAN_DECLARATION))
-    return [
-        Stage("means", means.select("mean"), appending(destination), State.PER_WINDOW),
+    destination = appending(table.appender(parse_declaration(MEAN_DECLARATION)))
+    stages = [
+        Stage("means", means.select("mean"), destination, State.PER_WINDOW),
         quarantine_stage(topic, PROTO, quarantine),
     ]
+    return StreamJob(checkpoint, stages)
 
 
 def stop_after_open_window(queries: Sequence[StreamingQuery], length: timedelta = MINUTE) -> None:
@@ -141,6 +175,22 @@ def window_mean_job(
     )
 
 
+def backlog_job(topic: Topic, table: Table, checkpoint: str) -> StreamJob:
+    """Work off an unordered backlog in steps of the topic's limit, and append each minute's mean.
+
+    Progress is saved after every step, and no minute is appended while rows are waiting. Rows are
+    ``(window_start, n, mean, steps_done)``; the last counts the job's batches before the append.
+    """
+    columns = ["window_start", "n", "mean", F.lit(0).alias("steps_done")]
+    job = window_mean_job(topic, table, checkpoint, columns=columns)
+    (stage,) = job.stages
+
+    def write(closed: DataFrame, batch_id: BatchId) -> None:
+        stage.write(closed.withColumn("steps_done", F.lit(batch_id.number)), batch_id)
+
+    return replace(job, stages=[replace(stage, write=write)])
+
+
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The windows that a :func:`window_mean_job` still holds in its checkpoint, unwritten."""
     state = spark.read.format("statestore").load(f"{checkpoint}/windows")

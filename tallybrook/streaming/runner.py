@@ -1,18 +1,22 @@
-"""The handle that every streaming job returns, and the three ways to run it."""
+"""The handle that every streaming job returns, and the ways to run it."""
 
 from __future__ import annotations
 
 import json
 import logging
 import threading
+import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum, auto
 from functools import cache
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallybrook.functions.times import interval_text
 from tallybrook.session import is_local, overridden, shuffle_width
@@ -40,8 +44,13 @@ _ONE_MACHINE = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# Without this, a writer that caches a small aggregate makes a file per shuffle partition.
+_SMALL_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STARTING = threading.Lock()
+# Enough reports to cover all batches of a long backlog.
+_KEEP_REPORTS = {"spark.sql.streaming.numRecentProgressUpdates": "5000"}
+_ENOUGH_STEPS = "the requested steps are done"
 
 
 class State(Enum):
@@ -80,6 +89,7 @@ class Stage:
     write: BatchWriter
     state: State = State.NONE
     output_mode: str = "append"
+    max_batches: int | None = None
 
 
 @dataclass(frozen=True)
@@ -87,48 +97,100 @@ class StreamJob:
     """Stages that run side by side and keep their progress under one checkpoint folder.
 
     A job built again with the same checkpoint resumes where the last one stopped. ``upstream``
-    is a job that feeds this one and is run along with it.
+    is a job that feeds this one and is run along with it; ``is_limited`` says that it reads its
+    backlog in steps.
     """
 
     checkpoint: str
     stages: Sequence[Stage]
     clock: DrainClock | None = None
     upstream: StreamJob | None = None
+    is_limited: bool = False
 
-    def catch_up(self) -> None:
-        """Process what has arrived and stop. Open windows wait in the checkpoint."""
+    def fed_by(self, stage: Stage, topic: Topic) -> StreamJob:
+        """This job behind a stage that reads ``topic`` and writes this job's input."""
+        upstream = StreamJob(self.checkpoint, [stage])
+        return replace(self, upstream=upstream, is_limited=topic.is_limited)
+
+    def catch_up(self) -> int:
+        """Process what has arrived and stop. Open windows wait in the checkpoint.
+
+        Returns how many rows the watermark dropped as late, which is also logged. Spark counts
+        them after adding up each task's rows, so one may stand for many messages.
+        """
         if self.upstream:
             self.upstream.catch_up()
         if self.clock:
             self.clock.restore()
-        self._run_available()
+        n_late = self._run_available()
+        if self.clock and self.clock.is_held:
+            self.clock.advance()
+            n_late += self._run_available()
+        return n_late
 
-    def drain(self) -> None:
-        """Process what has arrived, close every open window and stop.
+    def drain(self) -> int:
+        """Like :meth:`catch_up`, but also close every open window.
 
         Meant for when the publishers have stopped. The job can be resumed afterwards, but rows
         for the windows that were closed are then late.
         """
+        n_late = 0
         if self.upstream:
             self.upstream.catch_up()
         if self.clock:
-            if self.clock.can_overtake:
-                self._run_available()
+            if self.clock.is_held or self.clock.has_progress:
+                n_late = self._run_available()
             self.clock.close_windows()
-        self._run_available()
+        return n_late + self._run_available()
+
+    def take_steps(self, steps: int) -> None:
+        """Process at most so many batches of the backlog and stop, leaving the rest for later."""
+        if self.upstream:
+            return self.upstream.take_steps(steps)
+        stages = [replace(stage, max_batches=steps) for stage in self.stages]
+        try:
+            replace(self, stages=stages)._run_available()
+        except StreamingQueryException as error:
+            if _ENOUGH_STEPS not in str(error):
+                raise
 
     def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         """Run in the background until the returned queries are stopped."""
+        if self._needs_pauses():
+            raise ValueError("windows over a topic with a batch limit need run(), not start()")
         if self.clock:
             self.clock.restore()
         feeding = self.upstream.start(every) if self.upstream else []
         return self._start({"processingTime": interval_text(every)}, feeding)
 
-    def _run_available(self) -> None:
+    def run(self, every: timedelta = DEFAULT_TRIGGER) -> None:
+        """Run until the job fails or is interrupted."""
+        while self._needs_pauses():
+            self.catch_up()
+            time.sleep(every.total_seconds())
+        await_all(self.start(every))
+
+    def _needs_pauses(self) -> bool:
+        """Whether windows may close only between runs, when no backlog is left."""
+        return self.is_limited or bool(self.clock and self.clock.is_held)
+
+    def _run_available(self) -> int:
         spark = self.stages[0].rows.sparkSession
         # Spark looks a backlog's files up again before reading them, by default in a task each.
-        with overridden(spark, {_LISTING_TASKS: str(shuffle_width(spark))}):
-            await_all(self._start({"availableNow": True}))
+        with overridden(spark, {_LISTING_TASKS: str(shuffle_width(spark))} | _KEEP_REPORTS):
+            queries = self._start({"availableNow": True})
+            try:
+                n_late = await_all(queries)
+            finally:
+                is_noted = self._save_progress(queries[0])
+        return n_late if is_noted else n_late + self._run_available()
+
+    def _save_progress(self, query: StreamingQuery) -> bool:
+        if not self.clock:
+            return True
+        stage = self.stages[0]
+        commits = StoragePath(stage.rows.sparkSession, self.checkpoint) / stage.name / "commits"
+        return self.clock.save_progress(query, max(map(int, commits.names()), default=-1))
 
     def _start(self, trigger: dict, running: Sequence[StreamingQuery] = ()) -> list[StreamingQuery]:
         queries = list(running)
@@ -141,14 +203,33 @@ class StreamJob:
         return queries
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def await_all(queries: Sequence[StreamingQuery]) -> int:
+    """Wait until all queries have ended, and return how many rows they dropped as late.
+
+    If one fails, stop the others and raise its error.
+    """
+    running, reported, n_late = list(queries), dict.fromkeys(queries, -1), 0
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            for query in queries:
+                for report in _reports_after(query, reported[query]):
+                    reported[query] = report.batchId
+                    if n := sum(state.numRowsDroppedByWatermark for state in report.stateOperators):
+                        log.warning("batch %d dropped %d rows as late", report.batchId, n)
+                        n_late += n
     finally:
         stop_all(running)
+    return n_late
+
+
+def _reports_after(query: StreamingQuery, batch: int) -> list[StreamingQueryProgress]:
+    """The reports on later batches; an idle query also reports, on a batch that has not run."""
+    latest = query.lastProgress
+    if not latest or not latest.stateOperators:
+        return []
+    reports = [latest] if latest.batchId <= batch + 1 else query.recentProgress
+    return [r for r in reports if r.batchId > batch and "addBatch" in r.durationMs]
 
 
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
@@ -158,7 +239,7 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
 
 def _start_stage(stage: Stage, checkpoint: str, trigger: dict) -> StreamingQuery:
     spark = stage.rows.sparkSession
-    folder = StoragePath(spark, checkpoint) / stage.name
+    folder, batches_done = StoragePath(spark, checkpoint) / stage.name, count()
 
     @cache
     def query_id() -> str:
@@ -178,7 +259,12 @@ def _start_stage(stage: Stage, checkpoint: str, trigger: dict) -> StreamingQuery
         finally:
             batch.unpersist()
 
-    sink = write if stage.state is State.NONE else save_state_and_write
+    def sink(batch: DataFrame, number: int) -> None:
+        # Failing the next batch is the only way to stop a query exactly between two.
+        if next(batches_done) == stage.max_batches:
+            raise InterruptedError(_ENOUGH_STEPS)
+        (write if stage.state is State.NONE else save_state_and_write)(batch, number)
+
     writer = stage.rows.writeStream.outputMode(stage.output_mode).foreachBatch(sink)
     # A query takes a copy of the session's settings when it starts.
     with _STARTING, overridden(spark, _settings(spark, stage.state)):
@@ -187,7 +273,7 @@ def _start_stage(stage: Stage, checkpoint: str, trigger: dict) -> StreamingQuery
 
 def _settings(spark: SparkSession, state: State) -> dict[str, str]:
     width = shuffle_width(spark)
-    settings = dict(_ONE_MACHINE) if is_local(spark) else {}
+    settings = _SMALL_CACHES | (_ONE_MACHINE if is_local(spark) else {})
     if state is State.PER_KEY:
         settings |= _STATE_PER_KEY | {"spark.sql.shuffle.partitions": str(width)}
     elif state is State.PER_WINDOW:

@@ -1,7 +1,10 @@
 """Small inputs for tests. All rows, payloads and corrupted bytes here are made up."""
 
 import itertools
+import os
+import time
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,8 +57,12 @@ def messages(spark, rows):
     return frame(spark, MESSAGE_SCHEMA, rows)
 
 
-def deliver(topic, *rows):
-    topic.append(frame(topic.spark, topic.schema, rows).coalesce(1))
+def deliver(topic, *rows, days_old=0):
+    """Append rows as one file, which may seem to have been modified some days ago."""
+    load_id = f"delivery-{next(_ids)}"
+    topic.append(frame(topic.spark, topic.schema, rows).coalesce(1), load_id)
+    for path in Path(topic.path.removeprefix("file:"), f"load={load_id}").rglob("*.parquet"):
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
 
 def report(location, day, count, name="North", country="UA"):

@@ -3,12 +3,18 @@
 import time
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybrook.functions.times import MINUTE
+from tallybrook.jobs.publishing import publish_numbers
 from tallybrook.sources.tables import Appender
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.streaming import means, monitors
-from tests.building import at, column, deliver, message
+from tallybrook.streaming.clocks import DrainClock
+from tests.building import at, column, deliver, frame, message
 from tests.comparing import assert_rows
 from tests.crashing import crash_after
 
@@ -68,6 +74,110 @@ def test_small_batches_give_the_same_sliding_windows(work):
     )
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_steps_and_restarts_lose_nothing_of_an_unordered_backlog(work, files_per_batch):
+    topic = replace(work.topic("numbers"), files_per_batch=files_per_batch)
+    plain, bounded = work.table("plain"), work.table("bounded")
+
+    def jobs():
+        yield means.minute_mean_job(topic, plain, work.table("invalid"), work.path("one"))
+        yield means.backlog_job(topic, bounded, work.path("other"))
+
+    for minute in range(4):
+        deliver(topic, message(minute, 60 * minute), message(10, 30), days_old=10 * minute)
+    for job in jobs():
+        job.take_steps(1)
+    assert plain.read().isEmpty() and bounded.read().isEmpty()
+    for method, expected in (("catch_up", [8.0, 1.0, 2.0]), ("drain", [8.0, 1.0, 2.0, 3.0])):
+        assert [getattr(job, method)() for job in jobs()] == [0, 0]
+        assert_rows(plain.read(), zip(expected))
+        assert_rows(bounded.read().where("steps_done > 0").select("mean"), zip(expected))
+
+
+def test_a_resumed_drain_opens_no_file_that_it_has_consumed(work):
+    topic, plain, bounded = work.topic("numbers"), work.table("plain"), work.table("bounded")
+
+    def jobs():
+        yield means.minute_mean_job(topic, plain, work.table("invalid"), work.path("one"))
+        yield means.window_mean_job(topic, bounded, work.path("other"), columns=["mean"])
+
+    deliver(topic, message(1, 0), message(2, 600))
+    for job in jobs():
+        job.catch_up()
+    for path in Path(topic.path.removeprefix("file:")).rglob("*.parquet"):
+        path.write_bytes(b"corrupted for the test")
+    for job in jobs():
+        job.drain()
+    assert_rows(plain.read().union(bounded.read()), [(1.0,), (2.0,)] * 2)
+
+
+def test_a_drain_closes_the_windows_of_a_run_that_left_no_note(work, monkeypatch):
+    topic, table = work.topic("numbers"), work.table("means")
+
+    def job():
+        return means.window_mean_job(topic, table, work.checkpoint, columns=["mean"])
+
+    deliver(topic, message(1, 0))
+    job().catch_up()
+    deliver(topic, message(2, 600))
+    with monkeypatch.context() as killed:
+        killed.setattr(DrainClock, "save_progress", lambda *_: True)
+        job().catch_up()
+    job().drain()
+    assert_rows(table.read(), [(1.0,), (2.0,)])
+
+
+def test_a_slow_publisher_is_not_late(spark, work, monkeypatch):
+    topic, table, refused = work.topic("numbers"), work.table("means"), work.table("refused")
+    save = DataFrameWriter.save
+
+    def publish(count):
+        publish_numbers(frame(spark, "outbound_numbers", [(1, 1, at(0), 5)] * count), topic, refused)
+
+    def job():
+        return means.window_mean_job(topic, table, work.checkpoint, length=MINUTE / 6000)
+
+    def save_while_another_overtakes(*arguments, **options):
+        save(*arguments, **options)
+        monkeypatch.undo()
+        publish(1)
+        job().catch_up()
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_while_another_overtakes)
+    publish(1000)
+    assert job().drain() == 0
+    assert_rows(table.read().select("n"), [(1,), (1000,)])
+
+
+def test_dropped_rows_are_reported(work, caplog):
+    topic, table, reported = work.topic("numbers"), work.table("means"), []
+    for second in (600, 0):
+        deliver(topic, message(1, second))
+        reported.append(means.window_mean_job(topic, table, work.checkpoint).catch_up())
+    assert reported == [0, 1]
+    assert "dropped 1 rows as late" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (
+            monitors.publisher_mean_job,
+            [(1, at(0), 1, 1.0, 1, 1), (1, at(60), 2, 3.0, 2, 4), (None, at(60), 1, 9.0, 9, 9)],
+        ),
+        (monitors.distinct_estimate_job, [(at(0), 1, 1, 1), (at(60), 3, 2, 1)]),
+    ],
+)
+def test_a_monitor_resumes_in_the_middle_of_a_minute(work, job, expected):
+    topic, table = work.topic("numbers"), work.table("minutes")
+    deliver(topic, message(1, 0), message(2, 60, key="twice"))
+    with crash_after(Appender, "append"):
+        job(topic, table, work.checkpoint).catch_up()
+    deliver(topic, message(4, 61, key="twice"), message(9, 62, publisher=None))
+    job(topic, table, work.checkpoint).drain()
+    assert_rows(table.read(), expected)
+
+
 def test_allowed_lateness_keeps_a_window_open(work):
     topic, table = work.topic("numbers"), work.table("means")
     for load in ([message(1, 0), message(1, 119)], [message(3, 121, 30), message(1, 122, 120)]):

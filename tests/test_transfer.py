@@ -75,6 +75,14 @@ def test_subscriptions_keep_their_progress_apart(work):
         ingest("../one")
 
 
+def test_a_back_dated_file_is_ingested_once(work):
+    topic, table = work.topic("texts"), work.table("stored")
+    for payload in (b"new", b"old", b"older"):
+        deliver(topic, message(payload, 0), days_old=0 if payload == b"new" else 9)
+        transfer.text_ingest_job(topic, "one", table, work.checkpoint).catch_up()
+    assert_rows(table.read().select("message_text"), [("new",), ("old",), ("older",)])
+
+
 def test_stamps_come_from_the_wall_clock_and_survive_a_restart(work):
     def now():
         return datetime.now(UTC).replace(tzinfo=None)
