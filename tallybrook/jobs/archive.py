@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.groups import without_keys
-from tallybrook.session import materialize
+from tallybrook.operators.groups import with_keys, without_keys
+from tallybrook.session import materialize, stored
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable, epoch_hours
 
@@ -69,12 +69,13 @@ class MessageArchive:
     def _already_archived(self, arrivals: DataFrame) -> DataFrame:
         """The archived rows of the messages among the arrivals.
 
-        A redelivery need not repeat the publish time, so its message may lie in any hour. But
-        brokers hand out rising ids, and the range of ids lets Parquet skip most of the archive.
+        A redelivery need not repeat the publish time, so its message may lie in any hour. Only
+        ids and publish times are searched; payloads are read from the hours that have a hit.
         """
-        least, greatest = arrivals.agg(F.min("message_id"), F.max("message_id")).first()
-        candidates = self.read().where(F.col("message_id").between(least, greatest))
-        return candidates.join(arrivals.select("message_id").distinct(), "message_id", "left_semi")
+        ids = stored(arrivals.select("message_id").distinct(), "arrived-ids")
+        hits = stored(with_keys(self.read().select("message_id", "published_at"), ids), "hits")
+        hours = self._table.read(self._table.partitions_of(hits))
+        return with_keys(hours, hits.select("message_id"))
 
 
 def _one_row_per_message(records: DataFrame) -> DataFrame:

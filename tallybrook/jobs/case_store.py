@@ -8,7 +8,7 @@ from tallybrook.sources.versioned import VersionedTable
 REPORT_KEY = ("location_key", "report_date")
 # Of several revisions of a report, the one that is greatest in these columns wins.
 REVISION_ORDER = ("issued_at", "revision_id")
-_REPORT_COLUMNS = (*REPORT_KEY, "country_code", "subregion1_name", "new_confirmed")
+REPORT_COLUMNS = (*REPORT_KEY, "country_code", "subregion1_name", "new_confirmed")
 _SCHEMA = (
     "location_key STRING, report_date DATE, country_code STRING, subregion1_name STRING, "
     "new_confirmed STRING, withdrawn BOOLEAN, issued_at TIMESTAMP, revision_id BIGINT"
@@ -42,7 +42,7 @@ class CaseStore:
     def fill_if_new(self, reports: DataFrame) -> None:
         """Store the original reports, unless the store has been written to before."""
         if self._table.version().number == 0:
-            original = reports.select(*_REPORT_COLUMNS, F.lit(False).alias("withdrawn"))
+            original = reports.select(*REPORT_COLUMNS, F.lit(False).alias("withdrawn"))
             self._table.replace(unrevised(original))
 
     def merge(self, revisions: DataFrame) -> None:
@@ -50,5 +50,5 @@ class CaseStore:
 
         The order in which revisions are merged, and how often, makes no difference.
         """
-        revised = revisions.select(*_REPORT_COLUMNS, "withdrawn", *REVISION_ORDER)
+        revised = revisions.select(*REPORT_COLUMNS, "withdrawn", *REVISION_ORDER)
         self._table.upsert_latest(revised, REPORT_KEY, REVISION_ORDER)

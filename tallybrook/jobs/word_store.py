@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.operators.groups import with_keys
 from tallybrook.operators.words import count_words, explode_words
+from tallybrook.session import cached
 from tallybrook.sources.versioned import VersionedTable, hash_buckets
 
+_COUNT_SCHEMA = "word STRING, n BIGINT, is_gone BOOLEAN"
 _UPDATE_SCHEMA = "update_id BIGINT, file_path STRING, changed_at TIMESTAMP, body STRING"
 
 
@@ -21,7 +24,7 @@ class WordCountStore:
         spark = original_files.sparkSession
         self._original_files = original_files.select("file_path", "body")
         self._counts = VersionedTable(spark, f"{path}/counts").create_if_missing(
-            "word STRING, n BIGINT", hash_buckets(spark, "word"), ["word"]
+            _COUNT_SCHEMA, hash_buckets(spark, "word"), ["word"], hidden_if="is_gone"
         )
         self._updates = VersionedTable(spark, f"{path}/updates").create_if_missing(
             _UPDATE_SCHEMA, hash_buckets(spark, "file_path")
@@ -34,35 +37,49 @@ class WordCountStore:
     def fill_if_new(self) -> None:
         """Count the original files, unless that has been done."""
         if self._counts.version().number == 0:
-            self._counts.replace(count_words(self._original_files, "body"), marks={"updates": 0})
+            counts = _flagged(count_words(self._original_files, "body"))
+            self._counts.replace(counts, marks={"updates": 0})
 
     def merge(self, updates: DataFrame) -> None:
         """Apply ``(update_id, file_path, changed_at, body)`` rows; a null body deletes the file.
 
         Only each file's latest update matters, in whatever order and however often updates are
         merged. The counts record which version of the updates they reflect, so a merge that
-        stops halfway is completed by the next.
+        stops halfway is completed by the next. The text of an untouched file crosses no shuffle,
+        and only the counts that change are written.
         """
         self.fill_if_new()
         updates = updates.select("update_id", "file_path", "changed_at", "body")
-        self._updates.upsert_latest(updates, ["file_path"], ["changed_at", "update_id"])
+        self._updates.patch_latest(updates, ["file_path"], ["changed_at", "update_id"])
         counted = self._updates.version(self._counts.version().marks["updates"])
         latest = self._updates.version()
-        if latest.number > counted.number:
-            changes = self._word_changes(
-                self._updates.read(version=counted), self._updates.read(version=latest)
-            )
-            counts = self.read().unionByName(changes).groupBy("word").agg(F.sum("n").alias("n"))
-            self._counts.replace(counts.where(F.col("n") > 0), marks={"updates": latest.number})
-
-    def _word_changes(self, counted: DataFrame, latest: DataFrame) -> DataFrame:
-        """Plus one for each word of a changed file's new text, minus one for each of its old."""
-        fresh = latest.join(counted, ["file_path", "update_id"], "left_anti")
-        first_changed = fresh.join(counted, "file_path", "left_anti")
-        outdated = (
-            counted.select("file_path", "body")
-            .join(fresh, "file_path", "left_semi")
-            .unionByName(self._original_files.join(first_changed, "file_path", "left_semi"))
+        if latest.number == counted.number:
+            return
+        before, after = self._updates.read(version=counted), self._updates.read(version=latest)
+        paths = (
+            after.select("file_path", "update_id")
+            .join(before.select("file_path", F.col("update_id").alias("was")), "file_path", "left")
+            .where("NOT update_id <=> was")
         )
-        signed = fresh.select("body", F.lit(1).alias("n")).union(outdated.select("body", F.lit(-1)))
-        return explode_words(signed, "body", keep=["n"])
+        with cached(paths), cached(self._word_changes(paths, before, after)) as changes:
+            earlier = with_keys(self.read(), changes.select("word"))
+            counts = _flagged(_added_up(earlier.unionByName(changes)))
+            self._counts.patch(counts, ["word"], marks={"updates": latest.number})
+
+    def _word_changes(self, paths: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Each word's count in the new texts of the changed files, less that in their old ones."""
+        changed, first_changed = paths.select("file_path"), paths.where("was IS NULL")
+        outdated = with_keys(before.select("file_path", "body"), changed).unionByName(
+            with_keys(self._original_files, first_changed.select("file_path"))
+        )
+        fresh = with_keys(after, changed).select("body", F.lit(1).alias("n"))
+        signed = fresh.union(outdated.select("body", F.lit(-1)))
+        return _added_up(explode_words(signed, "body", keep=["n"])).where("n != 0")
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _flagged(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("is_gone", F.col("n") == 0)

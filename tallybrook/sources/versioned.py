@@ -3,6 +3,9 @@
 Overwriting partitions in place would lose data if a job died halfway. A change therefore writes
 the partitions it touches to a new folder, and takes effect when a small numbered note records
 where each partition now lies. Readers see all of a change or none of it.
+
+A few keys that are scattered over all partitions are better written as a patch, which readers lay
+over the partitions. Patches are folded in when there are too many.
 """
 
 from __future__ import annotations
@@ -11,16 +14,18 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.groups import latest_per_key, without_keys
-from tallybrook.session import materialize, shuffle_width
+from tallybrook.operators.groups import latest_per_key, with_keys, without_keys
+from tallybrook.session import cached, shuffle_width
 from tallybrook.sources.storage import StoragePath
 
 # A change to more partitions than this first shuffles their rows together, to avoid tiny files.
 MAX_FILES_PER_TASK = 24
+MAX_PATCHES = 16
 
 
 def hash_buckets(spark: SparkSession, column: str) -> str:
@@ -52,6 +57,11 @@ class Version:
     hidden_if: str | None
     folders: dict[str, str] = dataclasses.field(default_factory=dict)
     marks: dict[str, int] = dataclasses.field(default_factory=dict)
+    patches: list[dict[str, str]] = dataclasses.field(default_factory=list)
+    patch_key: list[str] = dataclasses.field(default_factory=list)
+
+    def partitions(self) -> set[str]:
+        return set(self.folders).union(*self.patches)
 
 
 class VersionedTable:
@@ -96,9 +106,28 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows of some partitions, by default all; no other files are listed or opened."""
         version = version or self.version()
-        rows, flag = self._stored(partitions, version), version.hidden_if
+        rows, flag = self.read_all(partitions, version), version.hidden_if
         return rows.where(~F.col(flag)).drop(flag) if flag else rows
 
+    def read_all(
+        self, partitions: Iterable[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, with the hidden rows and their flag."""
+        version = version or self.version()
+        wanted = version.partitions() if partitions is None else set(partitions)
+
+        def layer(folders: Mapping[str, str]) -> DataFrame:
+            paths = [self._path(folders, name) for name in folders if name in wanted]
+            return self.spark.read.schema(version.schema).parquet(*paths)
+
+        rows, key = layer(version.folders), version.patch_key
+        if not version.patches:
+            return rows
+        patches = (layer(one).withColumn("patch", F.lit(i)) for i, one in enumerate(version.patches))
+        patches = reduce(DataFrame.union, patches)
+        kept = rows.join(patches.select(key), key, "left_anti").select(rows.columns)
+        return kept.union(latest_per_key(patches, key, ["patch"]).drop("patch"))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions in which ``rows`` belong."""
         names = rows.select(_partition_name(self.version())).distinct()
@@ -118,14 +147,47 @@ class VersionedTable:
         """
         base = base or self.version()
         number = base.number + 1
-        replaced = set(base.folders if partitions is None else partitions)
+        replaced = base.partitions() if partitions is None else set(partitions)
         is_wide = partitions is None or len(replaced) > MAX_FILES_PER_TASK
         written = self._write(rows, base, f"{number}-{uuid.uuid4().hex}", rebalance=is_wide)
-        kept = {name: folder for name, folder in base.folders.items() if name not in replaced}
-        if stray := kept.keys() & written.keys():
+        kept = _without(base.folders, replaced)
+        if stray := (base.partitions() - replaced) & written.keys():
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(stray)}")
         marks = {**base.marks, **(marks or {})}
-        self._record(dataclasses.replace(base, number=number, folders=kept | written, marks=marks))
+        patches = [rest for patch in base.patches if (rest := _without(patch, replaced))]
+        changes = {"folders": kept | written, "patches": patches, "marks": marks}
+        self._record(dataclasses.replace(base, number=number, **changes))
+
+    def patch(
+        self, rows: DataFrame, key: Sequence[str], marks: Mapping[str, int] | None = None
+    ) -> None:
+        """Like :meth:`upsert`, but only ``rows`` are written. All patches must use the same key."""
+        base = self.version()
+        if not base.partitions():
+            self.replace(rows, marks=marks, base=base)
+            return
+        number, marks = base.number + 1, {**base.marks, **(marks or {})}
+        written = self._write(rows, base, f"{number}-{uuid.uuid4().hex}", rebalance=True)
+        patches = [patch for patch in (*base.patches, written) if patch]
+        changes = {"patches": patches, "patch_key": list(key), "marks": marks}
+        self._record(patched := dataclasses.replace(base, number=number, **changes))
+        if len(patches) > MAX_PATCHES:
+            touched = set().union(*patches)
+            self.replace(self.read_all(touched, patched), touched, base=patched)
+
+    def patch_latest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Like :meth:`upsert_latest`, as a patch of the rows that win.
+
+        The contest is held on ``key`` and ``order`` alone, so no other stored column is read.
+        """
+        ranks = [*key, *order]
+        with cached(latest_per_key(rows.select(ranks), key, order)) as best:
+            held = with_keys(self.read_all().select(ranks), best.select(*key))
+            # Between equals the stored row wins, so repeating a load writes nothing.
+            contenders = held.withColumn("is_stored", F.lit(True)).unionByName(best, True)
+            winners = latest_per_key(contenders, key, order).where("is_stored IS NULL")
+            with cached(winners.select(ranks)) as winners:
+                self.patch(with_keys(rows, winners).dropDuplicates(list(key)), key)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, in place of the stored rows with the same key.
@@ -133,10 +195,10 @@ class VersionedTable:
         The key must not be null, and must decide the partition.
         """
         base = self.version()
-        if not base.folders:
+        if not base.partitions():
             self.replace(rows, base=base)
         elif touched := self.partitions_of(rows):
-            kept = self._stored(touched, base).join(rows, list(key), "left_anti")
+            kept = self.read_all(touched, base).join(rows, list(key), "left_anti")
             self.replace(kept.unionByName(rows), touched, base=base)
 
     def upsert_latest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
@@ -147,11 +209,11 @@ class VersionedTable:
         """
         base, touched = self.version(), self.partitions_of(rows)
         if touched:
-            stored = self._stored(touched, base)
+            stored = self.read_all(touched, base)
             contenders = stored.dropna(subset=list(order)).unionByName(rows)
-            winners = materialize(latest_per_key(contenders, key, order))
-            kept = without_keys(stored, winners.select(*key))
-            self.replace(kept.unionByName(winners), touched, base=base)
+            with cached(latest_per_key(contenders, key, order)) as winners:
+                kept = without_keys(stored, winners.select(*key))
+                self.replace(kept.unionByName(winners), touched, base=base)
         return touched
 
     def superseded_folders(self, keep_versions: int = 10) -> list[str]:
@@ -161,7 +223,8 @@ class VersionedTable:
         """
         latest = self.version().number
         recent = [self.version(n) for n in range(max(0, latest - keep_versions + 1), latest + 1)]
-        used = {self._path(version, name) for version in recent for name in version.folders}
+        layers = [layer for version in recent for layer in (version.folders, *version.patches)]
+        used = {self._path(layer, name) for layer in layers for name in layer}
         settled = [name for name in self._data.names() if int(name.split("-")[0]) <= latest]
         stored = (self._data / f / name for f in settled for name in (self._data / f).names())
         return [folder.path for folder in stored if folder.path not in used]
@@ -178,11 +241,6 @@ class VersionedTable:
             raise FileNotFoundError(f"there is no table in {self._root}")
         return self._last_seen
 
-    def _stored(self, partitions: Iterable[str] | None, version: Version) -> DataFrame:
-        wanted = version.folders.keys() if partitions is None else set(partitions)
-        paths = [self._path(version, name) for name in version.folders if name in wanted]
-        return self.spark.read.schema(version.schema).parquet(*paths)
-
     def _write(
         self, rows: DataFrame, base: Version, folder: str, rebalance: bool
     ) -> dict[str, str]:
@@ -194,14 +252,18 @@ class VersionedTable:
         ordered.write.partitionBy("part").parquet((self._data / folder).path)
         return {name.removeprefix("part="): folder for name in (self._data / folder).names()}
 
-    def _path(self, version: Version, partition: str) -> str:
-        return f"{self._data}/{version.folders[partition]}/part={partition}"
+    def _path(self, folders: Mapping[str, str], partition: str) -> str:
+        return f"{self._data}/{folders[partition]}/part={partition}"
 
     def _record(self, version: Version) -> None:
         note = json.dumps(dataclasses.asdict(version))
         self._versions.add_text(_file_name(version.number), note)
 
 
+def _without(folders: Mapping[str, str], partitions: set[str]) -> dict[str, str]:
+    return {name: folder for name, folder in folders.items() if name not in partitions}
+
+
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tallybrook.functions.integers import int_or_default
 from tallybrook.jobs.case_store import REPORT_KEY, REVISION_ORDER, unrevised
 from tallybrook.operators.cases import dated_after, subtotals
+from tallybrook.operators.groups import with_keys
+from tallybrook.session import cached
 from tallybrook.sources.versioned import VersionedTable, hash_buckets
 from tallybrook.streaming.runner import Stage, StreamJob
 
-MEAN_SCHEMA = "location_key STRING, n BIGINT, mean DOUBLE"
+MEAN_SCHEMA = "location_key STRING, n BIGINT, mean DOUBLE, is_gone BOOLEAN"
 _DAY_SCHEMA = (
     "location_key STRING, report_date DATE, n BIGINT, total BIGINT, "
     "issued_at TIMESTAMP, revision_id BIGINT"
@@ -25,10 +27,11 @@ def revised_mean_job(
 
     The reports are read once, into a count and a total per location and day. A revision
     replaces such a day unless a later one already has, and means are then put together again
-    for the buckets of locations that changed. A restart may move the cutoff forward.
+    for its location. A batch writes only those days and means. A restart may move the cutoff
+    forward.
     """
     spark = table.spark
-    table.create_if_missing(MEAN_SCHEMA, hash_buckets(spark, "location_key"))
+    table.create_if_missing(MEAN_SCHEMA, hash_buckets(spark, "location_key"), hidden_if="is_gone")
     days = VersionedTable(spark, f"{checkpoint}/days")
     days.create_if_missing(_DAY_SCHEMA, table.version().partition_by)
 
@@ -36,19 +39,16 @@ def revised_mean_job(
     if cutoff.toordinal() < in_force:
         raise ValueError(f"the cutoff cannot move back from {date.fromordinal(in_force)}")
 
-    def refresh_means(buckets: list[str] | None) -> None:
-        means = _means(dated_after(days.read(buckets), cutoff))
-        table.replace(means, buckets, marks={"cutoff": cutoff.toordinal()})
-
     is_new = days.version().number == 0
     if is_new:
         days.replace(unrevised(subtotals(dated_after(reports, cutoff), *REPORT_KEY)))
     if is_new or cutoff.toordinal() > in_force:
-        refresh_means(None)
+        table.replace(_means(days.read(), cutoff), marks={"cutoff": cutoff.toordinal()})
 
     def write(batch: DataFrame, _) -> None:
-        if changed := days.upsert_latest(batch, REPORT_KEY, REVISION_ORDER):
-            refresh_means(changed)
+        days.patch_latest(batch, REPORT_KEY, REVISION_ORDER)
+        with cached(batch.select("location_key").distinct()) as locations:
+            table.patch(_means(with_keys(days.read(), locations), cutoff), ["location_key"])
 
     n = (~F.col("withdrawn")).cast("long")
     total = n * int_or_default(F.col("new_confirmed"))
@@ -58,9 +58,8 @@ def revised_mean_job(
     return StreamJob(checkpoint, [Stage("revisions", revised_days, write)])
 
 
-def _means(days: DataFrame) -> DataFrame:
-    return (
-        days.where(F.col("n") > 0)
-        .groupBy("location_key")
-        .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
-    )
+def _means(days: DataFrame, cutoff: date) -> DataFrame:
+    n = F.sum("n")
+    mean = F.try_divide(F.sum("total"), n)
+    locations = dated_after(days, cutoff).groupBy("location_key")
+    return locations.agg(n.alias("n"), mean.alias("mean"), (n == 0).alias("is_gone"))

@@ -29,7 +29,7 @@ def frequent_word_job(
     frequent = keep_frequent(count_words(stream_lines(spark, folder, files_per_batch)), above)
 
     def write(changed: DataFrame, _) -> None:
-        table.upsert(changed, ["word"])
+        table.patch(changed, ["word"])
 
     return StreamJob(checkpoint, [Stage("counts", frequent, write, State.PER_KEY, "update")])
 

@@ -1,8 +1,12 @@
 """Tables that are maintained load by load."""
 
+import pytest
+
 from tallybrook.jobs.archive import MessageArchive
+from tallybrook.jobs.case_history import CaseHistory
 from tallybrook.jobs.case_store import CaseStore
 from tallybrook.jobs.minute_means import backfill_minute_means
+from tallybrook.jobs.quarantine import RecoverableMeans
 from tallybrook.jobs.word_store import WordCountStore
 from tallybrook.sources.versioned import VersionedTable
 from tests.building import at, frame, january, message, messages, proto, report, revision
@@ -20,7 +24,7 @@ def test_word_counts_follow_updates_through_repeats_and_a_crash(spark, work):
         (4, "unknown", at(5), None),
         (5, "added", at(5), "new"),
     ]
-    with crash_after(VersionedTable, "upsert_latest"):
+    with crash_after(VersionedTable, "patch_latest"):
         store.merge(frame(spark, "file_updates", first))
     assert_rows(store.read(), [("same", 2), ("old", 1), ("gone", 1)])
     for _ in range(2):
@@ -52,6 +56,44 @@ def test_revisions_merge_the_same_in_any_order_and_any_number_of_times(spark, wo
         )
 
 
+def test_a_history_places_late_revisions_between_its_versions(spark, work):
+    history = CaseHistory(spark, work.path("history"))
+    history.fill_if_new(frame(spark, "daily_cases", [report("A", 1, "0")] * 2 + [report("B", None, "9")]))
+    newer = [revision(5, 30, "A", 1, None, withdrawn=True), revision(6, 40, "A", 1, "loser")]
+    older = [revision(1, 10, "A", 1, "1")] * 2 + [revision(7, 40, "A", 1, "4")]
+    for load in (newer, [], [*older, revision(2, 20, "C", 9, "new")], newer):
+        history.merge(frame(spark, "case_revisions", load))
+    assert_rows(
+        history.read().select("new_confirmed", "revision_id", "valid_from", "valid_to"),
+        [
+            *[("0", None, None, at(10))] * 2,
+            ("1", 1, at(10), at(30)),
+            ("4", 7, at(40), None),
+            ("9", None, None, None),
+            ("new", 2, at(20), None),
+        ],
+    )
+    for second, counts in {9: ["0", "0", "9"], 10: ["1", "9"], 30: ["9", "new"]}.items():
+        assert_rows(history.in_force(at(second)).select("new_confirmed"), zip(counts))
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_a_replay_counts_each_recovered_message_once(spark, work, crashes):
+    store = RecoverableMeans(spark, work.path("store"))
+    # Payloads that are not protobuf, made up for the test.
+    hopeless = [message(payload, 5) for payload in (b"", b" 7", b"2147483648")]
+    first = [message(10, 0), message(5, 90_000), *[message(b"+040", 1)] * 2, *hopeless]
+    store.add(messages(spark, first), "first")
+    if crashes:
+        with crash_after(VersionedTable, "replace"):
+            store.replay()
+    for load_id, rows in (("second", [message(b"-3", 60)]), ("first", first)):
+        store.add(messages(spark, rows), load_id)
+        store.replay()
+    assert_rows(store.means(), [(at(0), 3, 2, 30.0), (at(60), 1, 1, -3.0), (at(90_000), 1, 0, 5.0)])
+    assert_rows(store.quarantined(), hopeless)
+
+
 def test_a_backfill_replaces_its_minutes_and_keeps_the_others(spark, work):
     table = work.versioned_table("means")
     backfill_minute_means(messages(spark, [message(1, 0), message(2, 60), message(3, -1)]), table)

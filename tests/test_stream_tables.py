@@ -1,6 +1,7 @@
 """Streams that keep a table of word counts or location means current."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -25,7 +26,7 @@ def test_a_word_can_become_frequent_through_a_file_of_any_age(work, tmp_path):
 
     (tmp_path / "ancient.txt").write_text("B\nc")
     os.utime(tmp_path / "ancient.txt", (10**6, 10**6))
-    with crash_after(VersionedTable, "upsert"):
+    with crash_after(VersionedTable, "patch"):
         job().catch_up()
     job().catch_up()
     assert_rows(table.read(), [("a", 3), ("b", 3)])
@@ -44,6 +45,25 @@ def test_a_late_file_corrects_its_own_day_once(work):
     )
 
 
+def test_a_small_batch_of_revisions_writes_few_rows_and_no_checkpoint(spark, work):
+    rows = [report(f"place {n}", day, "1") for n in range(50) for day in range(2, 20)]
+    feed, table = work.topic("feed", SCHEMAS["case_revisions"]), work.versioned_table("means")
+    reports = frame(spark, "daily_cases", rows)
+    job = revised_mean_job(reports, feed.stream(), table, work.checkpoint, january(1))
+    deliver(feed, revision(1, 0, "place 7", 2, "19"))
+
+    def files():
+        folders = work.path(""), spark.sparkContext.getCheckpointDir()
+        return {str(p) for one in folders for p in Path(one.removeprefix("file:")).rglob("part-*")}
+
+    before = files()
+    job.catch_up()
+    written = files() - before
+    assert all(path.endswith(".parquet") for path in written)
+    assert spark.read.parquet(*written).count() == 2
+    assert_rows(table.read().where("mean != 1"), [("place 7", 18, 2.0)])
+
+
 def test_means_follow_revisions_in_any_order_and_a_moving_cutoff(spark, work):
     rows = [report("A", 2, "1"), report("A", 2, "1"), report("A", 9, "7"), report("B", 5, "3")]
     reports = frame(spark, "daily_cases", [*rows, report("A", 1, "999")])
@@ -57,7 +77,7 @@ def test_means_follow_revisions_in_any_order_and_a_moving_cutoff(spark, work):
 
     withdrawal = revision(2, 50, "B", 5, None, withdrawn=True)
     deliver(feed, revision(1, 50, "A", 2, "5"), withdrawal, revision(3, 50, "C", 70, "x"))
-    with crash_after(VersionedTable, "upsert_latest"):
+    with crash_after(VersionedTable, "patch_latest"):
         job().catch_up()
     deliver(feed, revision(4, 10, "A", 2, "100"), revision(5, 10, "B", 5, "100"))
     job().catch_up()
