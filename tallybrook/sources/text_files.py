@@ -1,21 +1,27 @@
 """UTF-8 text files as tables of lines, and back.
 
 LF, CR and CRLF each end a line, a byte-order mark at the start of a file is dropped, and
-ill-formed bytes become U+FFFD. As everywhere in Spark, names that start with ``_`` or ``.`` are
-skipped and compressed files are recognised by their extension.
+ill-formed bytes become U+FFFD. Compressed files are recognised by their extension.
+
+Spark cannot read names that start with ``_`` or ``.``. Input that has such a name is refused
+rather than left out, unless the name is that of a checksum or a job's marker.
 
 Large files go through Spark's line reader, which splits them between tasks. Setting that reader
 up costs several times more than reading a small file, so small ones are read in one piece.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import decode_utf8
-from tallybrook.sources.storage import StoragePath
+from tallybrook.sources.storage import ANY_FILE_AGE, HIDDEN_PREFIXES, StoragePath
 
 SMALL_FILE_BYTES = 1024 * 1024
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
+# What Hadoop and Spark leave beside the files that they write.
+_BY_PRODUCT = re.compile(r"/(\.[^/]*\.crc|_SUCCESS|_temporary|_spark_metadata)(/|$)")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -38,9 +44,12 @@ def read_numbered_lines(
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of a folder's files as they appear. Files must be moved in when complete."""
-    # By default Spark ignores a new file that was last modified a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """The lines of a folder's files as they appear.
+
+    Files must be moved in when complete; a name that starts with ``_`` or ``.`` marks one that is
+    not complete yet.
+    """
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.text(path, recursiveFileLookup=True)
@@ -58,6 +67,7 @@ def _open(
     spark: SparkSession, path: str, small_bytes: int, relative_to: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The numbered lines of the small files, and the lines of the others if there are any."""
+    _refuse_hidden_names(StoragePath(spark, path))
     # Spark applies conditions on ``_metadata`` to the listing, without opening a file.
     is_small = F.col("_metadata.file_size") <= small_bytes
     is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)
@@ -76,6 +86,14 @@ def _open(
     )
 
 
+def _refuse_hidden_names(pattern: StoragePath) -> None:
+    while found := pattern.matches():
+        for path in found:
+            if path.rpartition("/")[2].startswith(HIDDEN_PREFIXES) and not _BY_PRODUCT.search(path):
+                raise ValueError(f"Spark cannot read {path}; rename it, or leave it out by a glob")
+        pattern /= "*"
+
+
 def _split_lines(files: DataFrame) -> DataFrame:
     body = F.col("body")
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)

@@ -5,7 +5,7 @@ import pytest
 
 from tallybrook.jobs.word_reports import LineMetrics, write_frequent_words
 from tallybrook.session import overridden
-from tallybrook.sources.text_files import read_numbered_lines
+from tallybrook.sources.text_files import read_lines, read_numbered_lines
 from tests.comparing import assert_rows
 
 
@@ -58,6 +58,18 @@ def test_line_numbers_continue_across_the_splits_of_a_file(spark, tmp_path):
         )
 
 
+@pytest.mark.parametrize("name", ["_notes.txt", "deep/er/.notes.txt", "_drafts/notes.txt"])
+def test_names_that_spark_would_skip_are_refused(spark, tmp_path, name):
+    by_products = {"_SUCCESS": "", ".old.txt.crc": "", "_temporary/_half.txt": "no"}
+    folder = write_files(tmp_path, {"a.txt": "seen"} | by_products)
+    assert_rows(read_lines(spark, folder), [("seen",)])
+    write_files(tmp_path, {name: "unseen"})
+    for path in (folder, f"{folder}/*", f"{folder}/{name.removesuffix('/notes.txt')}"):
+        with pytest.raises(ValueError, match="cannot read"):
+            read_lines(spark, path)
+    assert_rows(read_lines(spark, f"{folder}/a*"), [("seen",)])
+
+
 def test_frequent_words_from_files_to_shards(spark, tmp_path):
     files = {"a.txt": "a B\n" * 100, "b/c.txt": "\n \t\r\nb\U0001f600!"}
     folder = write_files(tmp_path / "in", files)
