@@ -10,11 +10,11 @@ from typing import Literal, get_args, get_origin
 
 from tallybrook.cli import batch, streams
 from tallybrook.session import build_session
-from tallybrook.streaming.runner import DEFAULT_TRIGGER, StreamJob, await_all
+from tallybrook.streaming.runner import DEFAULT_TRIGGER, StreamJob
 
 _EPILOG = """A table is given by its name in the catalog or, if it contains a slash, as the
 folder of a Parquet table or store. Dates and times are in ISO 8601, UTC unless stated; spans of
-time are in seconds."""
+time are in seconds. A batch limit counts the files of a folder, or the records of a broker."""
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = command(build_session(f"tallybrook {_dashed(command.__name__)}"), **options)
     if mode == "run":
-        await_all(job.start(interval))
+        job.run(interval)
     elif mode == "catch-up":
         job.catch_up()
     elif mode == "drain":

@@ -7,12 +7,15 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from tallybrook.cli.tables import beside, destination, source, source_name
+from tallybrook.cli.tables import beside, deliveries, destination, source, source_name
 from tallybrook.jobs import loads, regional_reports, word_reports
 from tallybrook.jobs.archive import MessageArchive
+from tallybrook.jobs.case_history import CaseHistory
 from tallybrook.jobs.case_store import CaseStore
+from tallybrook.jobs.compaction import TARGET_BYTES, compact_table
 from tallybrook.jobs.minute_means import backfill_minute_means
 from tallybrook.jobs.publishing import publish_numbers
+from tallybrook.jobs.quarantine import RecoverableMeans
 from tallybrook.jobs.word_store import WordCountStore
 from tallybrook.models.curves import cluster_profiles, weekly_profiles
 from tallybrook.models.forecast import forecast_week, held_out_errors
@@ -20,6 +23,7 @@ from tallybrook.models.themes import ThemeSettings, learn_themes
 from tallybrook.operators.words import FREQUENT_ABOVE
 from tallybrook.plans.catalog import ready_made_queries
 from tallybrook.sources.kafka import open_topic
+from tallybrook.sources.tables import Table
 from tallybrook.sources.text_files import read_numbered_lines
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.sources.warehouse import DEFAULT_COUNTRY, DEFAULT_DAYS
@@ -91,6 +95,18 @@ def merge_revisions(spark: SparkSession, *, store: str, reports: str, revisions:
     cases.merge(source(spark, revisions))
 
 
+def merge_history(spark: SparkSession, *, store: str, reports: str, revisions: str) -> None:
+    """Merge corrections into a history that keeps every version of each case report."""
+    history = CaseHistory(spark, store)
+    history.fill_if_new(source(spark, reports))
+    history.merge(source(spark, revisions))
+
+
+def reports_as_of(spark: SparkSession, *, store: str, time: datetime, output: str) -> None:
+    """Write the case reports of a history that were in force at a time."""
+    CaseHistory(spark, store).in_force(time).write.parquet(output)
+
+
 def forecast(spark: SparkSession, *, table: str, output: str, as_of: date) -> None:
     """Forecast the week after a date, and report the error on any days already known."""
     reports = source(spark, table)
@@ -121,6 +137,12 @@ def load_records(
     loads.load_records(rows, declaration, destination(spark, table), refused, load_id)
 
 
+def compact(spark: SparkSession, *, name: str, target_bytes: int = TARGET_BYTES) -> None:
+    """Merge the small files of a partitioned table in the catalog; list the folders it leaves."""
+    for folder in compact_table(Table(spark, name), target_bytes):
+        print(folder)
+
+
 def publish(
     spark: SparkSession,
     *,
@@ -144,12 +166,22 @@ def backfill_means(
     time: Literal["received_at", "published_at"] = "received_at",
 ) -> None:
     """Recompute the per-minute means of stored messages, replacing the minutes they cover."""
-    backfill_minute_means(source(spark, messages), VersionedTable(spark, store), time)
+    backfill_minute_means(deliveries(spark, messages), VersionedTable(spark, store), time)
+
+
+def store_means(spark: SparkSession, *, messages: str, store: str, load_id: str) -> None:
+    """Add a load of deliveries to the means in STORE/means, and its invalid ones to a quarantine."""
+    RecoverableMeans(spark, store).add(deliveries(spark, messages), load_id)
+
+
+def replay_quarantine(spark: SparkSession, *, store: str) -> None:
+    """Correct such means with the quarantined deliveries whose number was sent as text."""
+    RecoverableMeans(spark, store).replay()
 
 
 def archive(spark: SparkSession, *, messages: str, store: str, load_id: str) -> None:
     """Merge one load of deliveries into an archive with one row per message."""
-    MessageArchive(spark, store).merge(source(spark, messages), load_id)
+    MessageArchive(spark, store).merge(deliveries(spark, messages), load_id)
 
 
 def replay_hour(
@@ -187,11 +219,16 @@ COMMANDS = (
     regional_report,
     country_reports,
     merge_revisions,
+    merge_history,
+    reports_as_of,
     forecast,
     cluster_curves,
     load_records,
+    compact,
     publish,
     backfill_means,
+    store_means,
+    replay_quarantine,
     archive,
     replay_hour,
     superseded,

@@ -1,6 +1,7 @@
 """Commands that build a streaming job. ``--mode`` says how it is then run."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from tallybrook.operators.windows import MAX_Z_SCORE
 from tallybrook.operators.words import FREQUENT_ABOVE
 from tallybrook.sources.dataset import SCHEMAS
 from tallybrook.sources.kafka import open_topic
+from tallybrook.sources.schemas import parse_declaration
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.sources.warehouse import DEFAULT_DAYS
@@ -27,10 +29,11 @@ def minute_means(
     checkpoint: str,
     quarantine: str | None = None,
     lateness: timedelta = NO_LATENESS,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append the mean of each minute in which a topic's binary numbers were received."""
     output, invalid = destination(spark, table), beside(spark, table, "quarantine", quarantine)
-    return means.minute_mean_job(open_topic(spark, topic), output, invalid, checkpoint, lateness)
+    return means.minute_mean_job(open_topic(spark, topic, batch_limit), output, invalid, checkpoint, lateness)
 
 
 def live_means(
@@ -52,10 +55,11 @@ def window_means(
     every: timedelta | None = None,
     lateness: timedelta = NO_LATENESS,
     since: datetime | None = None,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append means with their window bounds, for tumbling or sliding windows."""
     return means.window_mean_job(
-        open_topic(spark, topic),
+        open_topic(spark, topic, batch_limit),
         destination(spark, table),
         checkpoint,
         time=time,
@@ -66,10 +70,20 @@ def window_means(
     )
 
 
-def corrected_means(spark: SparkSession, *, topic: str, store: str, checkpoint: str) -> StreamJob:
+def backlog_means(
+    spark: SparkSession, *, topic: str, table: str, checkpoint: str, batch_limit: int = 100
+) -> StreamJob:
+    """Work off an unordered backlog in limited steps, and append the mean of each minute."""
+    messages = open_topic(spark, topic, batch_limit)
+    return means.backlog_job(messages, destination(spark, table), checkpoint)
+
+
+def corrected_means(
+    spark: SparkSession, *, topic: str, store: str, checkpoint: str, batch_limit: int | None = None
+) -> StreamJob:
     """Keep means per minute of publish time that late messages correct."""
     table = VersionedTable(spark, store)
-    return means.corrected_mean_job(open_topic(spark, topic), table, checkpoint)
+    return means.corrected_mean_job(open_topic(spark, topic, batch_limit), table, checkpoint)
 
 
 def deduplicated_means(
@@ -79,9 +93,10 @@ def deduplicated_means(
     table: str,
     checkpoint: str,
     lateness: timedelta = NO_LATENESS,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append per-minute means in which a redelivered message counts once."""
-    messages, output = open_topic(spark, topic), destination(spark, table)
+    messages, output = open_topic(spark, topic, batch_limit), destination(spark, table)
     return deliveries.deduplicated_mean_job(messages, output, checkpoint, lateness)
 
 
@@ -92,9 +107,10 @@ def publisher_means(
     table: str,
     checkpoint: str,
     lateness: timedelta = NO_LATENESS,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append each publisher's mean and range per minute."""
-    messages, output = open_topic(spark, topic), destination(spark, table)
+    messages, output = open_topic(spark, topic, batch_limit), destination(spark, table)
     return monitors.publisher_mean_job(messages, output, checkpoint, lateness)
 
 
@@ -106,9 +122,10 @@ def sessions(
     checkpoint: str,
     lateness: timedelta = NO_LATENESS,
     gap: timedelta = MINUTE,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append each publisher's sessions of activity."""
-    messages, output = open_topic(spark, topic), destination(spark, table)
+    messages, output = open_topic(spark, topic, batch_limit), destination(spark, table)
     return monitors.session_job(messages, output, checkpoint, lateness, gap)
 
 
@@ -120,9 +137,10 @@ def alerts(
     checkpoint: str,
     lateness: timedelta = NO_LATENESS,
     max_z: float = MAX_Z_SCORE,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append an alert for each minute whose mean is unlikely."""
-    messages, output = open_topic(spark, topic), destination(spark, table)
+    messages, output = open_topic(spark, topic, batch_limit), destination(spark, table)
     return monitors.alert_job(messages, output, checkpoint, lateness, max_z)
 
 
@@ -133,9 +151,10 @@ def distinct_counts(
     table: str,
     checkpoint: str,
     lateness: timedelta = NO_LATENESS,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append estimates of each minute's distinct messages and publishers."""
-    messages, output = open_topic(spark, topic), destination(spark, table)
+    messages, output = open_topic(spark, topic, batch_limit), destination(spark, table)
     return monitors.distinct_estimate_job(messages, output, checkpoint, lateness)
 
 
@@ -147,9 +166,10 @@ def compare_topics(
     table: str,
     checkpoint: str,
     lateness: timedelta = NO_LATENESS,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append the per-minute means of a binary and a text topic side by side."""
-    topics = open_topic(spark, proto_topic), open_topic(spark, text_topic)
+    topics = open_topic(spark, proto_topic, batch_limit), open_topic(spark, text_topic, batch_limit)
     return monitors.comparison_job(*topics, destination(spark, table), checkpoint, lateness)
 
 
@@ -169,23 +189,51 @@ def overdue(
     table: str,
     checkpoint: str,
     limit: timedelta = deliveries.DELIVERY_LIMIT,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Append the receipts whose message did not arrive in time."""
-    feeds = Topic(spark, receipts, SCHEMAS["publish_receipts"]), open_topic(spark, topic)
+    sent = Topic(spark, receipts, SCHEMAS["publish_receipts"], batch_limit)
+    feeds = sent, open_topic(spark, topic, batch_limit)
     return deliveries.overdue_job(*feeds, destination(spark, table), checkpoint, limit)
 
 
 def ingest_text(
-    spark: SparkSession, *, topic: str, subscription: str, table: str, checkpoints: str
+    spark: SparkSession,
+    *,
+    topic: str,
+    subscription: str,
+    table: str,
+    checkpoints: str,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Store the deliveries of one subscription, decoded as text."""
-    output = destination(spark, table)
-    return transfer.text_ingest_job(open_topic(spark, topic), subscription, output, checkpoints)
+    messages, output = open_topic(spark, topic, batch_limit), destination(spark, table)
+    return transfer.text_ingest_job(messages, subscription, output, checkpoints)
 
 
-def stamp(spark: SparkSession, *, topic: str, table: str, checkpoint: str) -> StreamJob:
+def load_stream(
+    spark: SparkSession,
+    *,
+    records: str,
+    schema_file: Path,
+    table: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    batch_limit: int | None = None,
+) -> StreamJob:
+    """Append the records that appear in a Parquet folder to a table with a declared schema."""
+    declaration = schema_file.read_text()
+    rows = Topic(spark, records, parse_declaration(declaration).toDDL(), batch_limit).stream()
+    output, refused = destination(spark, table), beside(spark, table, "quarantine", quarantine)
+    return transfer.load_job(rows, declaration, output, refused, checkpoint)
+
+
+def stamp(
+    spark: SparkSession, *, topic: str, table: str, checkpoint: str, batch_limit: int | None = None
+) -> StreamJob:
     """Record when each delivery was processed."""
-    return transfer.stamp_job(open_topic(spark, topic), destination(spark, table), checkpoint)
+    messages = open_topic(spark, topic, batch_limit)
+    return transfer.stamp_job(messages, destination(spark, table), checkpoint)
 
 
 def publish_stream(
@@ -196,11 +244,12 @@ def publish_stream(
     checkpoint: str,
     encoding: Literal["proto", "text"] = "text",
     refused: str | None = None,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Publish the numbers that appear in a Parquet folder to a topic."""
-    rows = Topic(spark, numbers, SCHEMAS["outbound_numbers"]).stream()
+    rows = Topic(spark, numbers, SCHEMAS["outbound_numbers"], batch_limit).stream()
     set_aside = beside(spark, topic, "refused", refused)
-    return transfer.publish_job(rows, open_topic(spark, topic), set_aside, checkpoint, encoding)
+    return transfer.publish_job(rows, open_topic(spark, topic, batch_limit), set_aside, checkpoint, encoding)
 
 
 def relay(
@@ -210,9 +259,10 @@ def relay(
     proto_topic: str,
     checkpoint: str,
     quarantine: str | None = None,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Republish the numbers of a text topic as binary messages."""
-    topics = open_topic(spark, text_topic), open_topic(spark, proto_topic)
+    topics = open_topic(spark, text_topic, batch_limit), open_topic(spark, proto_topic, batch_limit)
     invalid = beside(spark, proto_topic, "quarantine", quarantine)
     return transfer.relay_job(*topics, invalid, checkpoint)
 
@@ -224,16 +274,18 @@ def watch_words(
     store: str,
     checkpoint: str,
     above: int = FREQUENT_ABOVE,
-    files_per_batch: int | None = None,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Keep the frequent words of a folder of text files current as files appear."""
     table = VersionedTable(spark, store)
-    return words.frequent_word_job(folder, table, checkpoint, above, files_per_batch)
+    return words.frequent_word_job(folder, table, checkpoint, above, batch_limit)
 
 
-def daily_words(spark: SparkSession, *, files: str, store: str, checkpoint: str) -> StreamJob:
+def daily_words(
+    spark: SparkSession, *, files: str, store: str, checkpoint: str, batch_limit: int | None = None
+) -> StreamJob:
     """Count words per day of modification, from a Parquet folder with one row per file."""
-    rows = Topic(spark, files, SCHEMAS["text_files"]).stream()
+    rows = Topic(spark, files, SCHEMAS["text_files"], batch_limit).stream()
     return words.daily_word_job(rows, VersionedTable(spark, store), checkpoint)
 
 
@@ -246,9 +298,10 @@ def revised_means(
     checkpoint: str,
     days: int = DEFAULT_DAYS,
     run_date: date | None = None,
+    batch_limit: int | None = None,
 ) -> StreamJob:
     """Keep each location's mean daily cases current as corrections appear in a Parquet folder."""
-    feed = Topic(spark, revisions, SCHEMAS["case_revisions"]).stream()
+    feed = Topic(spark, revisions, SCHEMAS["case_revisions"], batch_limit).stream()
     table, cutoff = VersionedTable(spark, store), cutoff_date(run_date, days)
     return cases.revised_mean_job(source(spark, reports), feed, table, checkpoint, cutoff)
 
@@ -257,6 +310,7 @@ COMMANDS = (
     minute_means,
     live_means,
     window_means,
+    backlog_means,
     corrected_means,
     deduplicated_means,
     publisher_means,
@@ -267,6 +321,7 @@ COMMANDS = (
     late_rows,
     overdue,
     ingest_text,
+    load_stream,
     stamp,
     publish_stream,
     relay,

@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybrook.sources.kafka import open_topic
 from tallybrook.sources.tables import Table
 from tallybrook.sources.versioned import VersionedTable
 
@@ -22,6 +23,11 @@ def source(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(source_name(spark, table))
 
 
+def deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """Messages from a named table, or all that a topic holds."""
+    return open_topic(spark, table).read() if "/" in table else spark.table(table)
+
+
 def destination(spark: SparkSession, table: str) -> Table:
     return Table(spark, _name_for(table), table) if "/" in table else Table(spark, table)
 

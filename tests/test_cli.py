@@ -46,8 +46,12 @@ def test_publish_then_average(spark, work):
     numbers, topic, table = work.path("numbers"), work.path("topic"), work.path("means")
     frame(spark, "outbound_numbers", [(1, 1, at(0), 10), (2, 1, at(0), 21)]).write.parquet(numbers)
     run("publish", numbers=numbers, topic=topic)
-    run("minute-means", topic=topic, table=table, checkpoint=work.checkpoint, mode="drain")
-    assert_rows(spark.read.parquet(table), [(15.5,)])
+    options = {"checkpoint": work.checkpoint, "mode": "drain", "batch_limit": 1}
+    run("minute-means", topic=topic, table=table, **options)
+    run("store-means", messages=topic, store=work.path("store"), load_id="all")
+    run("replay-quarantine", store=work.path("store"))
+    assert_rows(work.versioned_table("store/means").read().select("mean"), [(15.5,)])
+    assert_rows(spark.read.parquet(table).drop("load"), [(15.5,)])
 
 
 def test_ready_made_query_by_name(spark, work, data_dir):
@@ -58,12 +62,15 @@ def test_ready_made_query_by_name(spark, work, data_dir):
 
 
 @pytest.mark.parametrize("command", streams.COMMANDS, ids=lambda command: command.__name__)
-def test_every_streaming_command_builds_its_job(spark, work, command):
+def test_every_streaming_command_builds_its_job(spark, work, command, tmp_path):
     parameters = inspect.signature(command).parameters.values()
     required = [p.name for p in parameters if p.kind is p.KEYWORD_ONLY and p.default is p.empty]
     options = {name: work.topic(name).path for name in required}
     if "subscription" in options:
         options["subscription"] = "mine"
+    if "schema_file" in options:
+        options["schema_file"] = tmp_path / "schema.json"
+        options["schema_file"].write_text('{"fields": [{"name": "n", "type": "INT64"}]}')
     if "reports" in options:
         frame(spark, "daily_cases", []).write.parquet(options["reports"], mode="append")
     assert all(stage.rows.isStreaming for stage in command(spark, **options).stages)
