@@ -1,17 +1,23 @@
 """Queries that load ``daily_cases`` into tables and apply ``case_revisions`` to them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybrook.jobs.case_history import CaseHistory
 from tallybrook.jobs.case_store import CaseStore
 from tallybrook.jobs.loads import load_records
-from tallybrook.operators.groups import cogroup
+from tallybrook.operators.groups import cogroup, count_by_side
 from tallybrook.plans.regional import CUTOFF
 from tallybrook.plans.shared_sql import integer_sql
 from tallybrook.plans.workspace import Workspace
 from tallybrook.sources.dataset import as_topic, read_table
 from tallybrook.streaming.cases import revised_mean_job
 
+# Revisions issued before this time are merged into the history last, as if they had come late.
+LATE_BEFORE = datetime(2024, 2, 6, tzinfo=UTC)
+
 RECORD_DECLARATION = """{"fields": [
     {"name": "report_date", "type": "DATE", "mode": "REQUIRED"},
     {"name": "new_confirmed", "type": "STRING", "mode": "NULLABLE"},
@@ -60,6 +66,55 @@ def cogroup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup("location_key", sides)
 
 
+VALUE_COUNTS_BY_SIDE_SQL = """
+    SELECT location_key, new_confirmed, count(*) FILTER (NOT is_revised) AS n_reported,
+           count(*) FILTER (is_revised) AS n_revised
+    FROM (SELECT location_key, new_confirmed, false AS is_revised FROM daily_cases
+          UNION ALL SELECT location_key, new_confirmed, true FROM case_revisions)
+    GROUP BY ALL
+"""
+
+
+def cogroup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as rows, which a location of any size fits: how often each side has each count."""
+    tables = {"n_reported": "daily_cases", "n_revised": "case_revisions"}
+    return count_by_side(
+        {
+            side: read_table(spark, data_dir, name).select("location_key", "new_confirmed")
+            for side, name in tables.items()
+        }
+    )
+
+
+REPORT_VERSIONS_SQL = """
+    WITH counted AS (
+        SELECT *, make_timestamp(epoch_us(issued_at)) AS valid_from FROM case_revisions
+        QUALIFY row_number() OVER (PARTITION BY location_key, report_date, issued_at
+                                   ORDER BY revision_id DESC) = 1)
+    SELECT location_key, report_date, country_code, subregion1_name, new_confirmed, revision_id,
+           valid_from, lead(valid_from) OVER (PARTITION BY location_key, report_date
+                                              ORDER BY valid_from) AS valid_to
+    FROM counted QUALIFY NOT withdrawn
+    UNION ALL
+    SELECT location_key, report_date, country_code, subregion1_name, new_confirmed, NULL, NULL,
+           first_revised
+    FROM daily_cases
+    LEFT JOIN (SELECT location_key, report_date, min(valid_from) AS first_revised
+               FROM counted GROUP BY ALL) USING (location_key, report_date)
+"""
+
+
+def case_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each report, after the newer and then the older revisions were merged."""
+    history = CaseHistory(spark, Workspace(spark, "case_report_versions").path("history"))
+    history.fill_if_new(_reports(spark, data_dir))
+    revisions = read_table(spark, data_dir, "case_revisions")
+    is_late = F.col("issued_at") < LATE_BEFORE
+    for load in (~is_late, is_late):
+        history.merge(revisions.where(load))
+    return history.read()
+
+
 REVISED_REPORTS_SQL = """
     SELECT location_key, report_date, country_code, subregion1_name, new_confirmed,
            NULL::BIGINT AS revision_id

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.jobs.publishing import publish_numbers
+from tallybrook.jobs.quarantine import RecoverableMeans
 from tallybrook.operators.messages import PROTO, TEXT
 from tallybrook.plans.shared_sql import (
     DECODED,
     DELIVERIES,
     TEXT_DELIVERIES,
     TEXT_NUMBERS,
+    integer_sql,
     proto_hex_sql,
 )
 from tallybrook.plans.workspace import Workspace
@@ -87,6 +89,22 @@ def invalid_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readable(table.read())
 
 
+RECOVERED_MEANS_SQL = f"""
+    SELECT date_trunc('minute', received_at) AS window_start, count(*) AS n,
+           count(*) - count(number) AS n_recovered, avg(found) AS mean
+    FROM (SELECT *, coalesce(number, {integer_sql("payload::VARCHAR")}) AS found FROM {DECODED})
+    WHERE found IS NOT NULL GROUP BY ALL
+"""
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored per-minute means, corrected by the quarantined numbers that came as text."""
+    store = RecoverableMeans(spark, Workspace(spark, "quarantine_replay").path("store"))
+    store.add(read_table(spark, data_dir, "number_messages"), "all")
+    store.replay()
+    return store.means()
+
+
 # The hexadecimal digits of one UTF-8 character, or of as much of one as is there.
 _UTF8_SEQUENCE = (
     "(?:C[2-9A-F]|D.)[89AB].|(?:E0[AB].|ED[89].|E[1-9ABCEF][89AB].)(?:[89AB].)?"

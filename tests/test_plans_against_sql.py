@@ -70,10 +70,13 @@ STATEMENTS = {
     case_analysis.reporting_gaps: case_analysis.REPORTING_GAPS_SQL,
     case_tables.table_create_if_needed: case_tables.COMPLETE_RECORDS_SQL,
     case_tables.cogroup_by_key: case_tables.REPORTED_AND_REVISED_SQL,
+    case_tables.cogroup_counts: case_tables.VALUE_COUNTS_BY_SIDE_SQL,
+    case_tables.case_report_versions: case_tables.REPORT_VERSIONS_SQL,
     case_tables.case_revisions_merge: case_tables.REVISED_REPORTS_SQL,
     case_tables.stream_regional_mean: case_tables.REVISED_MEANS_SQL,
     topics.topic_stream_source: topics.STREAMED_DELIVERIES_SQL,
     topics.invalid_payload_quarantine: topics.INVALID_DELIVERIES_SQL,
+    topics.quarantine_replay: topics.RECOVERED_MEANS_SQL,
     topics.text_message_ingest: topics.MESSAGE_TEXTS_SQL,
     topics.text_to_proto_relay: topics.RELAYED_PAYLOADS_SQL,
     topics.publish_to_minute_mean: topics.OUTBOUND_MEANS_SQL,
