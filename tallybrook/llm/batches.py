@@ -7,9 +7,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take dozens of bytes for each byte of text, so tasks take this much at a time.
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -20,10 +22,20 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts a slice at a time, unless the session has chosen a batch size.
+
+    The default of 64 MiB is buffered several times over, outside the executor's heap. The setting
+    is read when a job runs, so it has to stay in place.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with about ``SLICE_BYTES`` of non-null ``text``."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(run_starts(part)), len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.batches import scramble, slices
+from tallybrook.llm.batches import prefer_small_batches, scramble, slices
 from tallybrook.llm.components import find_roots
 from tallybrook.llm.corpus import hashed_into, text_or_empty
 from tallybrook.llm.minhash import (
@@ -68,6 +68,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     or wordless text has no shingles and no links. Rows with the same id are one node, with the
     links of all their texts. A row with a null id is linked with nothing, and kept.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketches = stored(_sketches(texts, likeness), "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

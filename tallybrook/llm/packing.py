@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.llm.batches import offsets_of, owners_of, slices, split_bytes
+from tallybrook.llm.batches import offsets_of, owners_of, prefer_small_batches, slices, split_bytes
 from tallybrook.llm.corpus import hashed_into, text_or_empty
 from tallybrook.llm.tokens import ID_TYPE, Encoder
 
@@ -35,6 +35,7 @@ def cut_pieces(
     """
     if max_tokens < 1 or max_tokens.bit_count() != 1:
         raise ValueError("the longest sequence must be a power of two")
+    prefer_small_batches(docs.sparkSession)
     # A worker keeps its copy of a broadcast value, so its tasks share what the encoder remembers.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 

@@ -24,7 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.llm.batches import offsets_of, owners_of, ranges, run_starts, slices
+from tallybrook.llm.batches import (
+    offsets_of,
+    owners_of,
+    prefer_small_batches,
+    ranges,
+    run_starts,
+    slices,
+)
 from tallybrook.llm.corpus import hashed_into, text_or_empty
 from tallybrook.llm.prefix_free import TRIGGER_BYTES, Runs, parse, sort_windows
 from tallybrook.session import stored
@@ -47,6 +54,7 @@ def find_repeats(
     """
     if min_bytes < 2 * TRIGGER_BYTES:
         raise ValueError(f"repeats must be at least {2 * TRIGGER_BYTES} bytes long")
+    prefer_small_batches(docs.sparkSession)
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("row_id")
     text_hash = F.hash(text_or_empty()).alias("text_hash")
     texts = docs.select(row_id, text_hash, text_or_empty().cast("binary").alias("text"))
@@ -70,6 +78,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     is_cut = F.size("spans") > 0
     cut_text = F.when(is_cut, F.col("doc.text").cast("binary"))
+    # The mark only keeps Spark from cutting each text a second time for the filter.
     remainder = F.arrow_udf(_whole_characters, "string").asNondeterministic()(cut_text, "spans")
     text = F.when(is_cut, F.col("remainder")).otherwise(F.col("doc.text"))
     return (

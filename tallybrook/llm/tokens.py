@@ -32,9 +32,11 @@ class Encoder:
     tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, memory: dict[bytes, bytes] | None = None):
+    def __init__(self, definition: str, memory: dict[str, pa.Array] | None = None):
         self._definition = definition
         self._memory = {} if memory is None else memory
+        for column in ("words", "ids"):
+            self._memory.setdefault(column, pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
@@ -70,24 +72,29 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as bytes."""
-        spellings = pieces.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._memory.get, spellings)), object)
-        new = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            ids[some] = self._encode_each(spellings[some])
-        # The first words to be seen include all common ones, so nothing is ever evicted.
-        new = new[pc.binary_length(pieces).to_numpy()[new] <= _LONGEST_REMEMBERED]
-        new = new[: REMEMBERED_WORDS - len(self._memory)]
-        self._memory.update(zip(spellings[new], ids[new]))
-        return pa.array(ids, pa.binary())
+        words, ids = self._memory["words"], self._memory["ids"]
+        known = pc.index_in(words, pieces).fill_null(-1).to_numpy()
+        place = np.full(len(pieces), -1)
+        place[known[known >= 0]] = np.flatnonzero(known >= 0)
+        new = pieces.filter(place < 0)
+        place[place < 0] = len(ids) + np.arange(len(new))
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        all_ids = pa.concat_arrays([ids, *map(self._encode_each, calls)])
 
-    def _encode_each(self, spellings: np.ndarray) -> np.ndarray:
-        words = [spelling.decode(errors="replace") for spelling in spellings]
+        # The first words to be seen include all common ones, so nothing is ever evicted.
+        is_short = pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED
+        if len(learnt := np.flatnonzero(is_short)[: REMEMBERED_WORDS - len(words)]):
+            self._memory.update(
+                words=pa.concat_arrays([words, new.take(learnt)]),
+                ids=pa.concat_arrays([ids, all_ids.take(len(ids) + learnt)]),
+            )
+        return all_ids.take(place)
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        words = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids = split_bytes(np.array(encoding.ids, ID_TYPE), offsets_of(counts) * ID_TYPE.itemsize)
-        return ids.to_numpy(zero_copy_only=False)
+        return split_bytes(np.array(encoding.ids, ID_TYPE), offsets_of(counts) * ID_TYPE.itemsize)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

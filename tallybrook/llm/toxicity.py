@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallybrook.llm.batches import (
     offsets_of,
     owners_of,
+    prefer_small_batches,
     ranges,
     run_starts,
     scramble,
@@ -93,6 +94,7 @@ def train_toxicity(
     of its labels says so. The bounded sample is fitted in a task, and only the model is collected.
     Without any toxic example, the model calls every text clean.
     """
+    prefer_small_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     chosen = (
         labels.where(F.col("toxic").isin(0, 1))
@@ -114,6 +116,7 @@ def train_toxicity(
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
     """The probability that ``text`` is toxic. Null and wordless texts get the model's baseline."""
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
