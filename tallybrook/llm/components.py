@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.session import stored
+from tallybrook.session import materialize, stored
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     component is as well spread as many small ones. Long paths take logarithmically many passes.
     """
     while True:
-        smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
+        smallest = materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")))
         above = smallest.toDF("parent", "grandparent")
         is_smallest = F.col("parent") == F.col("smallest")
         halved = F.coalesce("grandparent", "parent")

@@ -10,6 +10,7 @@ shingle sets and reports only the links that join two groups. That takes two pas
    link. The few documents that may yet be linked are verified in turn.
 
 So the result is as if every candidate pair had been verified, however large a bucket is.
+Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
 
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ from tallybrook.llm.minhash import (
     super_minhash,
 )
 from tallybrook.operators.groups import with_keys, without_keys
-from tallybrook.session import stored
+from tallybrook.session import materialize, stored
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``(bucket, doc_id, smallest)`` for the band keys that several documents have."""
     entries = sketches.select(F.explode("bands").alias("bucket"), "doc_id")
     ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
-    return entries.join(ends.where("n > 1").drop("n"), "bucket")
+    return entries.join(stored(ends.where("n > 1").drop("n"), "shared-keys"), "bucket")
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -151,7 +152,7 @@ def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     def block(deal: int) -> Column:
         return F.xxhash64("anchor", hashed_into(F.col("n_blocks"), "doc_id", F.lit(deal)))
 
-    return anchors.join(sizes, "anchor").select(
+    return anchors.join(materialize(sizes), "anchor").select(
         "doc_id", block(0).alias("block"), block(1).alias("other_block")
     )
 
@@ -242,7 +243,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     is_main, n_outer, n_main = F.expr("component_id = main"), F.col("n_outer"), F.col("n_main")
     own = F.when(is_main, n_outer + hashed_into(n_main, "doc_id"))
     n_met = F.when(is_main, n_outer).otherwise(n_outer + n_main)
-    met = members.join(unsettled, "bucket").select(
+    met = members.join(materialize(unsettled), "bucket").select(
         "bucket",
         "doc_id",
         own.otherwise(hashed_into(n_outer, "doc_id")).alias("own"),
