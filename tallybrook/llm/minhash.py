@@ -1,6 +1,6 @@
 """Shingle sets and their sketches, computed for a batch of texts at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,7 +22,8 @@ from tallybrook.llm.batches import (
 
 _UNSET = np.iinfo(np.uint64).max
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LEAST_PARITY_BITS = 512
+_LEAST_PARITY_BITS = 1024
+_WORDS_AT_ONCE = 2**18
 
 
 class Sets(NamedTuple):
@@ -116,22 +117,25 @@ def reaches(difference: np.ndarray, total_size: np.ndarray, similarity: Fraction
     return similarity.denominator * twice_shared >= similarity.numerator * twice_union
 
 
-def possible_partners(
-    sizes: np.ndarray, bitmaps: Sequence[bytes], similarity: Fraction
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For sets in order of size: each index, with the later ones that its bitmap leaves possible.
+def possible_links(sizes: np.ndarray, bitmaps: Sequence[bytes], similarity: Fraction) -> np.ndarray:
+    """For sets in order of size, a matrix of the later ones that each one's bitmap leaves possible.
 
     No pair that reaches the similarity is left out.
     """
+    is_possible = np.zeros((len(sizes), len(sizes)), bool)
     words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
     widths = np.array([len(bitmap) for bitmap in words])
     ends = np.searchsorted(sizes, sizes * similarity.denominator // similarity.numerator, "right")
     for first, last in pairwise([*np.flatnonzero(run_starts(widths)), len(sizes)]):
+        own, in_reach = slice(first, last), slice(first, ends[last - 1])
         # Folding a wider bitmap gives the one that its set would have at this width.
-        in_reach = (bitmap.reshape(-1, widths[first]) for bitmap in words[first : ends[last - 1]])
-        folded = np.array([np.bitwise_xor.reduce(bitmap) for bitmap in in_reach])
-        for index in range(first, last):
-            later = np.arange(index + 1, ends[index])
-            flips = np.bitwise_count(folded[later - first] ^ folded[index - first])
-            difference = flips.sum(axis=1, dtype=np.int64)
-            yield index, later[reaches(difference, sizes[index] + sizes[later], similarity)]
+        rows = (bitmap.reshape(-1, widths[first]) for bitmap in words[in_reach])
+        folded = np.stack([np.bitwise_xor.reduce(bitmap) for bitmap in rows], axis=1)
+        difference = np.zeros(is_possible[own, in_reach].shape, np.uint32)
+        step = max(1, _WORDS_AT_ONCE // difference.size)
+        for some in np.split(folded, range(step, len(folded), step)):
+            flips = np.bitwise_count(some[:, : last - first, None] ^ some[:, None])
+            difference += flips.sum(axis=0, dtype=np.uint32)
+        total_size = sizes[own, None] + sizes[in_reach]
+        is_possible[own, in_reach] = reaches(difference, total_size, similarity)
+    return np.triu(is_possible, 1)

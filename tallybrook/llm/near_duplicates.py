@@ -29,7 +29,7 @@ from tallybrook.llm.corpus import hashed_into, text_or_empty
 from tallybrook.llm.minhash import (
     band_keys,
     parity_bitmaps,
-    possible_partners,
+    possible_links,
     reaches,
     shingle_sets,
     super_minhash,
@@ -138,15 +138,19 @@ def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``(bucket, doc_id, smallest)`` for the band keys that several documents have."""
-    entries = sketches.select(F.explode("bands").alias("bucket"), "doc_id")
-    ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
-    return entries.join(stored(ends.where("n > 1").drop("n"), "shared-keys"), "bucket")
+    """``(bucket, doc_id)`` for the band keys that several documents have.
+
+    A bucket is named by its smallest id. That merges the many in which near copies meet again.
+    """
+    entries = sketches.select(F.explode("bands").alias("key"), "doc_id")
+    keys = entries.groupBy("key").agg(F.min("doc_id").alias("bucket"), F.count("*").alias("n"))
+    shared = stored(keys.where("n > 1").drop("n"), "shared-keys")
+    return entries.join(shared, "key").select("bucket", "doc_id").distinct()
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Deal the documents of each anchor into blocks twice, so that large groups hang together."""
-    anchors = members.groupBy("doc_id").agg(F.min("smallest").alias("anchor"))
+    anchors = members.groupBy("doc_id").agg(F.min("bucket").alias("anchor"))
     sizes = anchors.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
 
     def block(deal: int) -> Column:
@@ -177,8 +181,8 @@ def _verified(batches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
 
         before = batch["component_id"].to_numpy()[order]
         roots = before.copy()
-        for one, partners in possible_partners(sizes, bitmaps, ratio):
-            for other in partners[roots[partners] != roots[one]]:
+        for one, is_partner in enumerate(possible_links(sizes, bitmaps, ratio)):
+            for other in np.flatnonzero(is_partner & (roots != roots[one])):
                 low, high = sorted((roots[one], roots[other]))
                 if low != high and _is_linked(sets[one], sets[other], ratio):
                     roots[roots == high] = low
@@ -204,11 +208,9 @@ def _doubtful(members: DataFrame, candidates: DataFrame, likeness: Likeness) ->
         tile = tile.sort_by("n_shingles")
         sizes, bitmaps = tile["n_shingles"].to_numpy(), tile["bitmap"].to_pylist()
         components, blocks = tile["component_id"].to_numpy(), tile["block"].to_numpy()
-        is_open = np.zeros((len(tile), len(tile)), bool)
-        for one, partners in possible_partners(sizes, bitmaps, likeness.ratio):
-            is_open[one, partners] = is_open[partners, one] = True
+        is_open = possible_links(sizes, bitmaps, likeness.ratio)
         is_open &= (components != components[:, None]) & (blocks != blocks[:, None])
-        one, other = np.nonzero(is_open)
+        one, other = np.nonzero(is_open | is_open.T)
         codes = scramble(blocks.view(np.uint64)).view(np.int64)
         found = tile.select(["doc_id", "component_id"]).take(one)
         found = found.add_column(0, "batch", pa.array(codes[one] ^ codes[other]))

@@ -9,7 +9,7 @@ import pytest
 from tallybrook.llm import queries
 from tallybrook.llm.batches import scramble
 from tallybrook.llm.components import find_roots
-from tallybrook.llm.minhash import Sets, parity_bitmaps, possible_partners, super_minhash
+from tallybrook.llm.minhash import Sets, parity_bitmaps, possible_links, super_minhash
 from tallybrook.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_rows
@@ -80,8 +80,8 @@ def test_bitmaps_never_rule_out_a_link_but_most_other_pairs():
     pool, draw = random_elements(0, 700), random.Random(0)
     lists = sorted((pool[draw.randrange(60) : draw.randrange(220, 700)] for _ in range(90)), key=len)
     sets = as_sets(lists)
-    found = possible_partners(sets.sizes, parity_bitmaps(sets).to_pylist(), Fraction(4, 5))
-    possible = {(one, other) for one, partners in found for other in partners}
+    found = possible_links(sets.sizes, parity_bitmaps(sets).to_pylist(), Fraction(4, 5))
+    possible = set(zip(*np.nonzero(found)))
     pairs = combinations(enumerate(map(set, lists)), 2)
     linked = {(i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)}
     assert linked <= possible
