@@ -34,6 +34,7 @@ from tallybrook.llm.batches import (
 )
 from tallybrook.llm.corpus import hashed_into, text_or_empty
 from tallybrook.llm.prefix_free import TRIGGER_BYTES, Runs, parse, sort_windows
+from tallybrook.operators.groups import with_keys
 from tallybrook.session import stored
 
 MIN_BYTES = 200
@@ -174,11 +175,12 @@ def _repeated_at_edges(
         F.col("n_parts").isNotNull().alias("is_spread"),
     )
     wanted = runs.join(large_cores, "core", "left").groupBy(_ROW)
-    wanted = wanted.agg(F.collect_set(run).alias("runs"))
+    wanted = stored(wanted.agg(F.collect_set(run).alias("runs")), "wanted-runs")
 
     schema = f"{_WINDOWS_SCHEMA}, block BIGINT, is_spread BOOLEAN, head BINARY, tail BINARY"
     found = (
-        texts.join(wanted, _ROW)
+        with_keys(texts, wanted.select("row_id"))
+        .join(wanted, _ROW)
         .mapInArrow(lambda batches: (_contexts(part, length) for part in slices(batches)), schema)
         .groupBy("block")
         .applyInArrow(lambda block: _sorted_block(block, length), f"{_WINDOWS_SCHEMA}, tag BINARY")
