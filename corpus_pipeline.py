@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from tallybrook.llm.queries import standard_mix, toxicity_model
 from tallybrook.llm.repeats import remove_repeats
 from tallybrook.llm.tokens import read_tokenizer
 from tallybrook.llm.toxicity import drop_toxic
-from tallybrook.session import stored
+from tallybrook.session import build_session, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets a subfolder per sequence length")
+    options = parser.parse_args()
+    sequences = run(build_session("corpus pipeline"), options.corpus)
+    sequences.write.partitionBy("length").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
