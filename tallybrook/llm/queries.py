@@ -55,7 +55,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
-    """The copies of each document when sources weigh 3, 1, 2 in turn and share 150% of all words."""
+    """Each document's copies when sources weigh 3, 1, 2 in turn and share 150% of all words."""
     sizes = mixing.measure(docs)
     weights = mixing.cycled_weights(sizes, SOURCE_WEIGHTS)
     return mixing.plan_copies(sizes, mixing.source_targets(sizes, weights, MIX_SHARE, MAX_EPOCHS))

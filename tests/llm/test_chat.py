@@ -63,7 +63,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark, segment_
 
 
 def test_template_and_loss_mask(spark):
-    turns = frame(spark, SCHEMAS["conversations"], [(1, 0, "user", "😀"), (1, 1, "assistant", "<text>")])
+    rows = [(1, 0, "user", "😀"), (1, 1, "assistant", "<text>")]
+    turns = frame(spark, SCHEMAS["conversations"], rows)
     [segment] = format_chats(as_events(turns)).collect()
     assert segment.formatted == "<turn>user<text>😀</turn>\n<turn>assistant<text><\\text></turn>\n"
     assert [segment.formatted[start:end] for start, end in segment.loss_spans] == ["<\\text>"]
@@ -86,8 +87,8 @@ def test_odd_rows_are_read_back(spark):
 
 
 def test_a_streamed_log_gives_the_same_transcripts_as_finished_turns(spark, data_dir):
-    turns = read_corpus(spark, data_dir, "conversations").dropna().dropDuplicates(["conv_id", "turn"])
-    rows, events = rows_of(turns), []
+    turns = read_corpus(spark, data_dir, "conversations").dropna()
+    rows, events = rows_of(turns.dropDuplicates(["conv_id", "turn"])), []
     for conv_id, turn, role, text in rows:
         steps = [("message", "a draft"), ("regenerate" if role == "assistant" else "edit", "")]
         steps += [("delta", text[start : start + 40]) for start in range(0, len(text), 40)]

@@ -41,7 +41,8 @@ def test_distance_grows_with_the_edit(spark):
     prints = dict(rows_of(simhash(documents(spark, texts))))
     assert distance(prints[0], prints[1]) <= 3 < distance(prints[0], prints[2]) < 23
     assert distance(prints[0], prints[3]) > 23
-    assert spark.range(1).select(likeness(F.lit(-1).cast("long"), F.lit(2**48 - 1))).first()[0] == 0.75
+    three_quarters = likeness(F.lit(-1).cast("long"), F.lit(2**48 - 1))
+    assert_rows(spark.range(1).select(three_quarters), [(0.75,)])
 
 
 @pytest.mark.parametrize("radius, chunk_size", [(0, 256), (3, 256), (3, 4), (5, 16)])

@@ -78,7 +78,8 @@ def test_signatures_are_unbiased_and_vary_less_than_minhash():
 
 def test_bitmaps_never_rule_out_a_link_but_most_other_pairs():
     pool, draw = random_elements(0, 700), random.Random(0)
-    lists = sorted((pool[draw.randrange(60) : draw.randrange(220, 700)] for _ in range(90)), key=len)
+    lists = [pool[draw.randrange(60) : draw.randrange(220, 700)] for _ in range(90)]
+    lists.sort(key=len)
     sets = as_sets(lists)
     found = possible_links(sets.sizes, parity_bitmaps(sets).to_pylist(), Fraction(4, 5))
     possible = set(zip(*np.nonzero(found)))

@@ -15,7 +15,7 @@ from tallybrook.llm.tokens import Encoder, read_tokenizer
 from tests.comparing import assert_rows, rows_of
 from tests.llm.texts import documents, prose, with_clashing_columns
 
-SPACES = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", " ", " ", "　"]
+SPACES = "  \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
 FRAGMENTS = [*SPACES, "a", "The", "'s", "'", ".", ",", "12", "é", "日本", "😀", "\0", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 

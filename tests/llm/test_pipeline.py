@@ -24,7 +24,8 @@ def test_each_stage_catches_its_planted_case_and_spares_the_rest(spark, data_dir
         6: f"an opening,{passage};{second}",
     }
     rows = [(i, text, None, "s", text and len(text) or 0) for i, text in (clean | planted).items()]
-    docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], rows), "kept", "spans", "copies")
+    docs = frame(spark, SCHEMAS["documents"], rows)
+    docs = with_clashing_columns(docs, "kept", "spans", "copies")
 
     types, after = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

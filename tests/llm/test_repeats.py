@@ -94,7 +94,8 @@ def test_removal_keeps_columns_and_whole_characters(spark):
     docs = with_clashing_columns(documents(spark, rows), "spans", "doc", "row_id", "remainder")
     cut = remove_repeats(docs)
     assert cut.dtypes == docs.dtypes
-    assert_rows(cut.select("doc_id", "text"), [(1, "one !"), (1, "two_?"), (None, " end"), *rows[5:]])
+    expected = [(1, "one !"), (1, "two_?"), (None, " end"), *rows[5:]]
+    assert_rows(cut.select("doc_id", "text"), expected)
 
 
 def test_empty_table(spark):
