@@ -170,7 +170,7 @@ def backfill_means(
 
 
 def store_means(spark: SparkSession, *, messages: str, store: str, load_id: str) -> None:
-    """Add a load of deliveries to the means in STORE/means, and its invalid ones to a quarantine."""
+    """Add a load of deliveries to the means in STORE/means, and quarantine the invalid ones."""
     RecoverableMeans(spark, store).add(deliveries(spark, messages), load_id)
 
 

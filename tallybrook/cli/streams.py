@@ -33,7 +33,8 @@ def minute_means(
 ) -> StreamJob:
     """Append the mean of each minute in which a topic's binary numbers were received."""
     output, invalid = destination(spark, table), beside(spark, table, "quarantine", quarantine)
-    return means.minute_mean_job(open_topic(spark, topic, batch_limit), output, invalid, checkpoint, lateness)
+    messages = open_topic(spark, topic, batch_limit)
+    return means.minute_mean_job(messages, output, invalid, checkpoint, lateness)
 
 
 def live_means(
@@ -249,7 +250,7 @@ def publish_stream(
     """Publish the numbers that appear in a Parquet folder to a topic."""
     rows = Topic(spark, numbers, SCHEMAS["outbound_numbers"], batch_limit).stream()
     set_aside = beside(spark, topic, "refused", refused)
-    return transfer.publish_job(rows, open_topic(spark, topic, batch_limit), set_aside, checkpoint, encoding)
+    return transfer.publish_job(rows, open_topic(spark, topic), set_aside, checkpoint, encoding)
 
 
 def relay(
@@ -262,7 +263,7 @@ def relay(
     batch_limit: int | None = None,
 ) -> StreamJob:
     """Republish the numbers of a text topic as binary messages."""
-    topics = open_topic(spark, text_topic, batch_limit), open_topic(spark, proto_topic, batch_limit)
+    topics = open_topic(spark, text_topic, batch_limit), open_topic(spark, proto_topic)
     invalid = beside(spark, proto_topic, "quarantine", quarantine)
     return transfer.relay_job(*topics, invalid, checkpoint)
 

@@ -58,13 +58,12 @@ def _compact(table: Table, partitions: list[str], target_bytes: int) -> list[str
 
 
 def _one_task_per_file(rows: DataFrame, n_files: dict[str, int]) -> DataFrame:
-    """The rows of the given partitions, each dealt evenly to as many tasks as it is to have files."""
+    """The rows of the given partitions, each dealt evenly to one task per file it is to have."""
     types, plan, n_tasks = dict(rows.dtypes), [], 0
     for name, count in n_files.items():
-        values = partition_values(name)
-        plan.append((*(None if v == NULL_PARTITION else v for v in values.values()), n_tasks, count))
+        columns, values = zip(*partition_values(name).items())
+        plan.append((*(None if v == NULL_PARTITION else v for v in values), n_tasks, count))
         n_tasks += count
-    columns = list(values)
     for place, column in enumerate(columns):
         wanted = [F.lit(value).cast(types[column]) for value in {entry[place] for entry in plan}]
         rows = rows.where(F.col(column).isin(wanted) | F.col(column).isNull())

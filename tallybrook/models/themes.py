@@ -21,7 +21,7 @@ MIX_SCHEMA = "file_path STRING, topic_id INT, weight DOUBLE"
 
 @dataclass(frozen=True)
 class Themes:
-    """``words`` has a row per theme, ``weights`` per theme and word, ``mixes`` per file and theme."""
+    """Each theme's leading ``words``, the ``weights`` of all its words, and the files' ``mixes``."""
 
     words: DataFrame
     weights: DataFrame

@@ -14,7 +14,7 @@ BROADCAST_GROUPS = 200_000
 BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 KEY_OVERHEAD_BYTES = 64
 # The 64-bit words of the bitmap that stands in for a larger set.
-FILTER_WORDS = 2**21
+FILTER_WORDS = 2**20
 
 
 def count_per_key(rows: DataFrame, *key: str) -> DataFrame:

@@ -123,9 +123,9 @@ class VersionedTable:
         rows, key = layer(version.folders), version.patch_key
         if not version.patches:
             return rows
-        patches = (layer(one).withColumn("patch", F.lit(i)) for i, one in enumerate(version.patches))
-        patches = reduce(DataFrame.union, patches)
-        kept = rows.join(patches.select(key), key, "left_anti").select(rows.columns)
+        layers = (layer(one).withColumn("patch", F.lit(i)) for i, one in enumerate(version.patches))
+        patches = reduce(DataFrame.union, layers)
+        kept = without_keys(rows, patches.select(key))
         return kept.union(latest_per_key(patches, key, ["patch"]).drop("patch"))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -103,7 +103,7 @@ class DrainClock:
             self._add_ticks(newest)
 
     def close_windows(self) -> None:
-        """Move every input past the windows of all rows that were read or, at first, are waiting."""
+        """Move every input past the windows of the rows read or, before any run, waiting."""
         if newest := self._saved()[1] if self.has_progress else self._read_newest():
             reach = micros(self._horizon + self._lateness + WATERMARK_PRECISION)
             self._add_ticks(dict.fromkeys(range(len(self._inputs)), max(newest.values()) + reach))

@@ -164,7 +164,8 @@ def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
     themes = learn_themes(table, ThemeSettings(themes=3, max_file_share=0.6))
     leading = themes.words.collect()
     found = [row.topic_id for row in leading if set(row.leading_words) <= set(rare)]
-    shares = themes.mixes.where(themes.mixes.topic_id.isin(found)).groupBy("file_path").sum("weight")
+    in_rare_themes = themes.mixes.where(themes.mixes.topic_id.isin(found))
+    shares = in_rare_themes.groupBy("file_path").sum("weight")
     assert {path for path, share in rows_of(shares) if share > 0.9} == {p for p, _ in files[60:]}
 
 

@@ -1,6 +1,6 @@
 """Appending to partitioned tables that were made elsewhere, and compacting them."""
 
-from pathlib import Path
+import os
 
 import pytest
 
@@ -86,7 +86,7 @@ def test_a_large_partition_is_compacted_to_files_near_the_target(spark, work):
     table = existing(work, rows, "part")
 
     def sizes():
-        return [Path(path.removeprefix("file:")).stat().st_size for path in table.read().inputFiles()]
+        return [os.path.getsize(path.removeprefix("file:")) for path in table.read().inputFiles()]
 
     target = sum(sizes()) // 5 + 1
     compact_table(table, target)

@@ -58,7 +58,8 @@ def test_revisions_merge_the_same_in_any_order_and_any_number_of_times(spark, wo
 
 def test_a_history_places_late_revisions_between_its_versions(spark, work):
     history = CaseHistory(spark, work.path("history"))
-    history.fill_if_new(frame(spark, "daily_cases", [report("A", 1, "0")] * 2 + [report("B", None, "9")]))
+    originals = [report("A", 1, "0"), report("A", 1, "0"), report("B", None, "9")]
+    history.fill_if_new(frame(spark, "daily_cases", originals))
     newer = [revision(5, 30, "A", 1, None, withdrawn=True), revision(6, 40, "A", 1, "loser")]
     older = [revision(1, 10, "A", 1, "1")] * 2 + [revision(7, 40, "A", 1, "4")]
     for load in (newer, [], [*older, revision(2, 20, "C", 9, "new")], newer):
