@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallybrook.llm.corpus import text_or_empty
+from tallybrook.llm.corpus import readable
 
 KINDS = ("message", "delta", "edit", "regenerate")
 TRAINED_ROLE = "assistant"
@@ -65,8 +65,8 @@ def format_chats(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataF
         *(F.col(name).cast("long") for name in ("conv_id", "turn", "seq")),
         F.expr(f"turn DIV {segment_turns:d}").alias("segment"),
         "kind",
-        F.coalesce("role", F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
+        readable("role").alias("role"),
+        readable().alias("text"),
     )
     order = [
         F.col("kind") != "rewind",

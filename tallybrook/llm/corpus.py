@@ -28,6 +28,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def readable(column: str = "text") -> Column:
+    """A string column as Python can decode it: never null, and with U+FFFD for ill-formed bytes."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+
+
 def word_count() -> Column:
     """The number of words in ``text``."""
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")

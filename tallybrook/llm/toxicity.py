@@ -28,7 +28,7 @@ from tallybrook.llm.batches import (
     slices,
     split_words,
 )
-from tallybrook.llm.corpus import text_or_empty
+from tallybrook.llm.corpus import readable
 
 THRESHOLD = 0.5
 # Shorter n-grams of an insult turn up in too many harmless words.
@@ -104,7 +104,7 @@ def train_toxicity(
         .limit(training.max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = texts.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text"))
+    sample = texts.groupBy("doc_id", "toxic").agg(F.max(readable()).alias("text"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"arrays": [pickle.dumps(vars(_fit(batches, training)))]})
@@ -125,7 +125,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
         parts = slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([local.score(part["text"]) for part in parts]))
 
-    return score(text_or_empty())
+    return score(readable())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
