@@ -142,8 +142,9 @@ def write_load(
     """
     if "/" in name or ":" in name:
         raise ValueError(f"a load id must be usable as a file name: {name!r}")
-    target = folder / name
-    if target.exists():
+    # An empty load is kept under a hidden name, where no reader has to open it.
+    target, hidden = folder / name, folder / f"_{name}"
+    if target.exists() or hidden.exists():
         return None
     draft = folder / f"_draft-{uuid.uuid4().hex}"
     files, written = draft / "rows" if timed else draft, Observation()
@@ -152,7 +153,7 @@ def write_load(
     n_rows = written.get["n"]
     if timed:
         files.rename(draft / f"{_COMMIT_FOLDER}{time.time_ns() // 1000}")
-    draft.rename(target)
+    draft.rename(target if n_rows else hidden)
     return n_rows
 
 

@@ -66,7 +66,9 @@ class Table:
         found, declared = _column_types(self.read().schema), _column_types(schema)
         if found != declared:
             raise ValueError(f"table {self.name} has the columns {found}, not {declared}")
-        return Appender(self, schema, self.layout())
+        # Some formats know a column by its position only.
+        fields = {field.name.lower(): field for field in schema}
+        return Appender(self, StructType([fields[name] for name in found]), self.layout())
 
     def layout(self) -> Layout:
         details = self._details()
@@ -133,7 +135,7 @@ class Appender:
         Repeating a ``load_id`` adds no row twice and returns ``None``.
         """
         layout, load_id = self.layout, load_id or uuid.uuid4().hex
-        rows = rows.select(*(_conformed(self._field(name)) for name in self.table.read().columns))
+        rows = rows.select(*map(_conformed, self.schema))
         if layout.options.get(_READS_SUBFOLDERS) == "true":
             name = f"{_LOAD_FOLDER}{load_id}"
             written = write_load(rows, layout.folder, name, **layout.write_options)
@@ -143,14 +145,11 @@ class Appender:
             written = write_load(in_large_files, loads, name, **layout.write_options)
             if layout.partition_by:
                 self._move_partitions(loads / name)
-            elif written != 0:
+            else:
                 (loads / name).move_files(layout.folder)
         self.table.spark.catalog.refreshTable(self.table.name)
         return written
 
-    def _field(self, name: str) -> StructField:
-        return next(field for field in self.schema if field.name.lower() == name.lower())
-
     def _move_partitions(self, load: StoragePath) -> None:
         # The list outlives the moves, so that a retry still enters all of them in the catalog.
         if not (load / "_partitions").exists():

@@ -98,9 +98,11 @@ class DrainClock:
         return is_complete
 
     def advance(self) -> None:
-        """Move every input up to the newest row that has been read from it."""
-        if newest := self._saved()[1]:
-            self._add_ticks(newest)
+        """Move every input up to the newest row that has been read from it, if it is not there."""
+        newest = self._saved()[1]
+        name = "-".join(f"{input_no}at{time}" for input_no, time in sorted(newest.items()))
+        if newest and not (self._folder / f"{name}.csv").exists():
+            self._add_ticks(newest, name)
 
     def close_windows(self) -> None:
         """Move every input past the windows of the rows read or, before any run, waiting."""
@@ -111,7 +113,7 @@ class DrainClock:
     def restore(self) -> None:
         """Tell a restarted job how far each input has come; Spark saves only the slowest."""
         if self._n_watermarks > 1 and not self.is_held:
-            self.advance()
+            self._add_ticks(self._saved()[1])
 
     def _saved(self) -> tuple[int, dict[int, int]]:
         if not (batches := self._notes.names()):
@@ -123,9 +125,9 @@ class DrainClock:
         found = enumerate(maximum.first()[0] for maximum in newest)
         return {input_no: time for input_no, time in found if time is not None}
 
-    def _add_ticks(self, times: dict[int, int]) -> None:
+    def _add_ticks(self, times: dict[int, int], name: str | None = None) -> None:
         lines = "".join(f"{input_no},{time}\n" for input_no, time in times.items())
-        self._folder.add_text(f"{uuid.uuid4().hex}.csv", lines)
+        self._folder.add_text(f"{name or uuid.uuid4().hex}.csv", lines)
 
 
 def on_wall_clock(rows: DataFrame) -> DataFrame:
