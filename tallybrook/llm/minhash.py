@@ -71,22 +71,30 @@ def super_minhash(sets: Sets, length: int) -> np.ndarray:
     stops as soon as each slot has a bid, since later bids can only be higher.
     """
     signatures = np.full((len(sets.sizes), length), _UNSET, np.uint64)
-    shuffled = np.tile(np.arange(length, dtype=np.uint8), len(sets.elements))
     state, owners = sets.elements, owners_of(sets.sizes)
-    own_shuffle = np.arange(len(state)) * length
+    shuffled = own_shuffle = None
     for rank in range(length):
         state = state + _STEP
         draw = scramble(state)
-        swapped = own_shuffle + rank + ((draw >> 40) * (length - rank) >> 24).astype(np.int64)
-        slots = shuffled[swapped]
-        shuffled[swapped] = shuffled[own_shuffle + rank]
+        slots = rank + ((draw >> 40) * (length - rank) >> 24).astype(np.int64)
+        if rank:
+            swapped = own_shuffle + slots
+            slots = shuffled[swapped]
+            shuffled[swapped] = shuffled[own_shuffle + rank]
         bids = (draw & (2**40 - 1)) | (rank << 40)
         np.minimum.at(signatures.reshape(-1), owners * length + slots, bids)
 
         goes_on = (signatures == _UNSET).any(axis=1)[owners]
-        state, owners, own_shuffle = state[goes_on], owners[goes_on], own_shuffle[goes_on]
+        state, owners = state[goes_on], owners[goes_on]
         if not len(state):
             break
+        if rank:
+            own_shuffle = own_shuffle[goes_on]
+        else:
+            # Large sets are done by now, so only small ones need room for their shuffles.
+            shuffled = np.tile(np.arange(length, dtype=np.uint8), len(state))
+            own_shuffle = np.arange(len(state)) * length
+            shuffled[own_shuffle + slots[goes_on]] = 0
     return signatures
 
 

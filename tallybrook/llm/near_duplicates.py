@@ -37,6 +37,9 @@ from tallybrook.llm.minhash import (
 from tallybrook.operators.groups import with_keys, without_keys
 from tallybrook.session import materialize, stored
 
+# In a block, a document takes up one place for every so many of its shingles.
+_SHINGLES_PER_PLACE = 8192
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -92,8 +95,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Rows with a null id all stay.
     """
-    verdicts = find_near_duplicates(docs, likeness).groupBy("doc_id", "kept").count()
-    special = stored(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"), "dropped")
+    outcomes = find_near_duplicates(docs, likeness).groupBy("doc_id", "kept").count()
+    special = stored(outcomes.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"), "dropped")
     plain = without_keys(docs, special.select("doc_id"))
     repeated = special.where("kept").select("doc_id")
     if repeated.isEmpty():
@@ -123,10 +126,9 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``(node, parent)`` links that connect just what all verified candidate pairs would."""
     members = stored(_shared_buckets(sketches), "buckets")
-    candidates = _in_blocks(members, likeness.block_size).join(
-        sketches.select("doc_id", "n_shingles", "bitmap"), "doc_id"
-    )
-    candidates = stored(candidates, "candidates")
+    anchors = members.groupBy("doc_id").agg(F.min("bucket").alias("anchor"))
+    anchored = anchors.join(sketches.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    candidates = stored(_in_blocks(materialize(anchored), likeness.block_size), "candidates")
     texts = stored(with_keys(texts, candidates.select("doc_id")).distinct(), "candidate-texts")
 
     blocks = F.explode(F.array_distinct(F.array("block", "other_block"))).alias("batch")
@@ -148,16 +150,16 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return entries.join(shared, "key").select("bucket", "doc_id").distinct()
 
 
-def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+def _in_blocks(anchored: DataFrame, block_size: int) -> DataFrame:
     """Deal the documents of each anchor into blocks twice, so that large groups hang together."""
-    anchors = members.groupBy("doc_id").agg(F.min("bucket").alias("anchor"))
-    sizes = anchors.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
+    sizes = anchored.groupBy("anchor").agg(F.ceil(places / block_size).alias("n_blocks"))
 
     def block(deal: int) -> Column:
         return F.xxhash64("anchor", hashed_into(F.col("n_blocks"), "doc_id", F.lit(deal)))
 
-    return anchors.join(materialize(sizes), "anchor").select(
-        "doc_id", block(0).alias("block"), block(1).alias("other_block")
+    return anchored.join(materialize(sizes), "anchor").select(
+        "doc_id", "n_shingles", "bitmap", block(0).alias("block"), block(1).alias("other_block")
     )
 
 

@@ -20,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.llm.batches import (
+    SLICE_BYTES,
     offsets_of,
     owners_of,
     prefer_small_batches,
@@ -102,7 +104,11 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield from _compared_locally(part, parse(part["text"], length))
+            # A long text is parsed in stretches, which overlap so that each window lies in one.
+            for offset in range(0, pc.max(pc.binary_length(part["text"])).as_py(), SLICE_BYTES):
+                stretches = pc.binary_slice(part["text"], offset, offset + SLICE_BYTES + length - 1)
+                runs = parse(stretches, length)
+                yield from _compared_locally(part, runs._replace(start=runs.start + offset))
 
     schema = (
         f"{_WINDOWS_SCHEMA}, head_bytes BIGINT, core BIGINT, context BIGINT, lane BIGINT, "

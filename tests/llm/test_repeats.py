@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallybrook.llm import queries
+from tallybrook.llm.batches import SLICE_BYTES
 from tallybrook.llm.corpus import read_corpus
 from tallybrook.llm.prefix_free import parse, sort_windows
 from tallybrook.llm.repeats import find_repeats, remove_repeats
@@ -84,7 +85,9 @@ def test_edges_of_the_definition(spark):
 
 def test_a_text_longer_than_a_slice(spark):
     long = prose(6, 340_000)
-    assert_spans_are_exact(spark, [long + long[1000:1300], long[-700_000:-690_000]], 200)
+    across_the_cut = long.encode()[SLICE_BYTES - 110 : SLICE_BYTES + 110].decode(errors="ignore")
+    texts = [long + long[1000:1300], long[-700_000:-690_000], across_the_cut]
+    assert_spans_are_exact(spark, texts, 200)
 
 
 def test_removal_keeps_columns_and_whole_characters(spark):
