@@ -38,6 +38,9 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(run_starts(part)), len(batch)]):
             yield batch.slice(start, end - start)
+        # Both allocators would otherwise keep their peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
