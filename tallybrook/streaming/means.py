@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook.functions.times import EPOCH, MINUTE, period_number
 from tallybrook.jobs.minute_means import open_minute_table
-from tallybrook.operators.messages import PROTO, valid_numbers, with_number
+from tallybrook.operators.messages import valid_numbers, with_number
 from tallybrook.operators.windows import time_window, window_means, with_bounds
 from tallybrook.session import cached
 from tallybrook.sources.schemas import parse_declaration
@@ -19,7 +19,6 @@ from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.streaming.clocks import NO_LATENESS, DrainClock, on_wall_clock
 from tallybrook.streaming.runner import BatchId, Stage, State, StreamJob, appending, stop_all
-from tallybrook.streaming.transfer import quarantine_stage
 
 # The destination of the per-minute job: one required mean, and no time column.
 MEAN_DECLARATION = '{"fields": [{"name": "mean", "type": "FLOAT64", "mode": "REQUIRED"}]}'
@@ -43,6 +42,16 @@ def minute_mean_job(
     A second adds these up, but only after the first has worked off the backlog, so the size of
     the steps has no effect on the result.
     """
+    decoding, subtotals = _decoding(topic, quarantine, checkpoint)
+    clock = DrainClock(checkpoint, [(subtotals, "received_at")], MINUTE, lateness)
+    means = _means_of(clock.watermark(subtotals.stream()), time_window("received_at"))
+    destination = appending(table.appender(parse_declaration(MEAN_DECLARATION)))
+    job = StreamJob(checkpoint, [Stage("minutes", means, destination, State.PER_WINDOW)], clock)
+    return job.fed_by(decoding, topic)
+
+
+def _decoding(topic: Topic, quarantine: Table, checkpoint: str) -> tuple[Stage, Topic]:
+    """A stage that sets invalid messages aside, and the topic of its subtotals of the others."""
     messages = topic.stream()
     subtotals = Topic(topic.spark, f"{checkpoint}/subtotals", _SUBTOTAL_SCHEMA).create()
     invalid = quarantine.appender(messages.schema)
@@ -53,12 +62,11 @@ def minute_mean_job(
             copies = tallies.where("refused IS NOT NULL").selectExpr("*", "explode(sequence(1, n))")
             invalid.append(copies.select("refused.*"), str(batch_id))
 
-    clock = DrainClock(checkpoint, [(subtotals, "received_at")], MINUTE, lateness)
-    minutes = clock.watermark(subtotals.stream()).groupBy(time_window("received_at"))
-    means = minutes.agg((F.sum("total") / F.sum("n")).alias("mean")).select("mean")
-    destination = appending(table.appender(parse_declaration(MEAN_DECLARATION)))
-    job = StreamJob(checkpoint, [Stage("minutes", means, destination, State.PER_WINDOW)], clock)
-    return job.fed_by(Stage("decoding", messages, divide), topic)
+    return Stage("decoding", messages, divide), subtotals
+
+
+def _means_of(subtotals: DataFrame, window: Column) -> DataFrame:
+    return subtotals.groupBy(window).agg((F.sum("total") / F.sum("n")).alias("mean")).select("mean")
 
 
 def _tallies(messages: DataFrame) -> DataFrame:
@@ -84,22 +92,22 @@ def live_mean_job(
     """Like :func:`minute_mean_job`, but by the wall clock at which messages are processed.
 
     Each mean is appended when its minute ends, even if the topic has fallen silent. Run it with
-    ``start``, at an interval well below ``length``: all rows of a batch share one time.
+    ``start``, at an interval well below ``length``: all rows of a batch share one time, which is
+    taken after they have been decoded.
     """
-    means = window_means(on_wall_clock(valid_numbers(topic.stream())), "processed_at", length)
+    decoding, subtotals = _decoding(topic, quarantine, checkpoint)
+    means = _means_of(on_wall_clock(subtotals.stream()), time_window("processed_at", length))
     destination = appending(table.appender(parse_declaration(MEAN_DECLARATION)))
-    stages = [
-        Stage("means", means.select("mean"), destination, State.PER_WINDOW),
-        quarantine_stage(topic, PROTO, quarantine),
-    ]
-    return StreamJob(checkpoint, stages)
+    stage = Stage("means", means, destination, State.PER_WINDOW)
+    return StreamJob(checkpoint, [stage], upstream=StreamJob(checkpoint, [decoding]))
 
 
 def stop_after_open_window(queries: Sequence[StreamingQuery], length: timedelta = MINUTE) -> None:
     """Stop a started :func:`live_mean_job` once all that has arrived so far is in its table."""
-    means, quarantine = queries
-    asked_at, closes_at = datetime.now(UTC), None
+    decoding, means = queries
     try:
+        decoding.processAllAvailable()
+        asked_at, closes_at = datetime.now(UTC), None
         while not means.awaitTermination(0.2):
             progress = means.lastProgress
             if not progress or "watermark" not in progress.eventTime:
@@ -110,7 +118,6 @@ def stop_after_open_window(queries: Sequence[StreamingQuery], length: timedelta
                 closes_at = started_at + length - (started_at - EPOCH) % length
             if closes_at and datetime.fromisoformat(progress.eventTime["watermark"]) >= closes_at:
                 break
-        quarantine.processAllAvailable()
     finally:
         stop_all(queries)
 

@@ -10,9 +10,10 @@ from tallybrook.operators.messages import (
     TEXT,
     invalid_messages,
     to_messages,
-    valid_numbers,
+    with_number,
     with_processing_time,
 )
+from tallybrook.session import cached
 from tallybrook.sources.tables import Table
 from tallybrook.sources.topics import Topic
 from tallybrook.streaming.runner import BatchId, Stage, StreamJob, appending
@@ -78,10 +79,17 @@ def publish_job(
 
 
 def relay_job(source: Topic, target: Topic, quarantine: Table, checkpoint: str) -> StreamJob:
-    """Republish the numbers of a text topic as binary messages, and set the rest aside."""
-    messages = to_messages(valid_numbers(source.stream(), TEXT), PROTO, origin="message_id")
-    stages = [
-        Stage("messages", messages, appending(target.create())),
-        quarantine_stage(source, TEXT, quarantine),
-    ]
-    return StreamJob(checkpoint, stages)
+    """Republish the numbers of a text topic as binary messages, and set the rest aside.
+
+    Each message is read and parsed once, for both destinations.
+    """
+    deliveries = source.stream()
+    publish = appending(target.create())
+    set_aside = appending(quarantine.appender(deliveries.schema))
+
+    def divide(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(batch) as parsed:
+            publish(to_messages(parsed, PROTO, origin="message_id"), batch_id)
+            set_aside(parsed.where("number IS NULL"), batch_id)
+
+    return StreamJob(checkpoint, [Stage("messages", with_number(deliveries, TEXT), divide)])

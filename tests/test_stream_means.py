@@ -189,12 +189,16 @@ def test_allowed_lateness_keeps_a_window_open(work):
 
 def test_the_live_job_closes_a_window_while_the_topic_is_silent(work):
     topic, table, length = work.topic("numbers"), work.table("means"), timedelta(seconds=2)
-    job = means.live_mean_job(topic, table, work.table("invalid"), work.checkpoint, length)
+    quarantine, invalid = work.table("invalid"), [message(b"", 0)] * 2
+    job = means.live_mean_job(topic, table, quarantine, work.checkpoint, length)
     queries = job.start(every=timedelta(seconds=0.5))
     time.sleep(1)
-    deliver(topic, message(10, 0), message(20, 9999))
+    deliver(topic, message(10, 0), message(15, 1), message(20, 9999), *invalid)
     means.stop_after_open_window(queries, length)
     assert_rows(table.read(), [(15.0,)])
+    assert_rows(quarantine.read(), invalid)
+    sources = [source.description for query in queries for source in query.lastProgress.sources]
+    assert sum(topic.path in source for source in sources) == 1
     assert not any(query.isActive for query in queries)
 
 

@@ -104,11 +104,12 @@ def test_every_delivery_of_the_dataset_is_stamped(spark, data_dir):
     assert_matches_sql(stamped.drop("processed_at"), deliveries, data_dir)
 
 
-def test_relay_accounts_for_every_message_after_a_crash(work):
+@pytest.mark.parametrize("destination", [Topic, Appender])
+def test_relay_accounts_for_every_message_after_a_crash(work, destination):
     source, target, quarantine = work.topic("texts"), work.topic("protos"), work.table("invalid")
     invalid = [message(payload, 0) for payload in (b"", b"7\n", b"\xff7", b"2147483648")]
     deliver(source, message(b"+007", 0, key="a"), *invalid)
-    with crash_after(Topic, "append"):
+    with crash_after(destination, "append"):
         transfer.relay_job(source, target, quarantine, work.checkpoint).catch_up()
     transfer.relay_job(source, target, quarantine, work.checkpoint).catch_up()
     assert_rows(target.read().select("origin_id", "payload"), [("a", b"\x08\x07")])
