@@ -111,8 +111,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     The shuffle files that went into the result are released as soon as it is written.
     """
+    return stored_in(rows, scratch_folder(rows.sparkSession, label))
+
+
+def stored_in(rows: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`stored`, in a new folder of the caller's choice."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
     with overridden(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
