@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--progress FOLDER]
 """
 
 import argparse
@@ -19,7 +19,8 @@ from tallybrook.llm.queries import standard_mix, toxicity_model
 from tallybrook.llm.repeats import remove_repeats
 from tallybrook.llm.tokens import read_tokenizer
 from tallybrook.llm.toxicity import drop_toxic
-from tallybrook.session import build_session, stored
+from tallybrook.session import build_session, scratch_folder, stored_in
+from tallybrook.sources.storage import StoragePath
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,20 +58,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet.
+
+    The folder ``progress`` gets a note of where each complete result lies. A later run that is
+    given the same folder goes on after the last of them, so the corpus must not change meanwhile.
+    """
+    notes = _notes_on(sf_dir, StoragePath(spark, progress or scratch_folder(spark, "progress")))
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if (notes / name).exists():
+            docs = spark.read.parquet((notes / name).read_text())
+        else:
+            folder = scratch_folder(spark, name)
+            docs = stored_in(stage(spark, docs, sf_dir), folder)
+            notes.add_text(name, folder)
     return docs
 
 
+def _notes_on(corpus: str, notes: StoragePath) -> StoragePath:
+    """Tie a progress folder to one corpus, so that no run takes over another's results."""
+    if not (notes / "corpus").exists():
+        notes.add_text("corpus", str(corpus))
+    if (owner := (notes / "corpus").read_text()) != str(corpus):
+        raise ValueError(f"{notes} holds the progress of {owner}, not of {corpus}")
+    return notes
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder, which gets a subfolder per sequence length")
+    parser.add_argument("--progress", help="a folder from which a failed run can be resumed")
     options = parser.parse_args()
-    sequences = run(build_session("corpus pipeline"), options.corpus)
+    sequences = run(build_session("corpus pipeline"), options.corpus, options.progress)
     sequences.write.partitionBy("length").parquet(options.output)
 
 

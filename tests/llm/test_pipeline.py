@@ -1,6 +1,7 @@
 """The planted documents here, insults included, are made up for the tests."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -8,8 +9,8 @@ from tallybrook.llm.corpus import SCHEMAS, read_corpus
 from tallybrook.llm.tokens import read_tokenizer
 from tallybrook.session import stored
 from tests.building import frame
-from tests.comparing import rows_of
-from tests.llm.texts import prose, reworded, with_clashing_columns
+from tests.comparing import assert_rows, rows_of
+from tests.llm.texts import documents, prose, reworded, with_clashing_columns
 
 
 def test_each_stage_catches_its_planted_case_and_spares_the_rest(spark, data_dir):
@@ -55,6 +56,30 @@ def test_whole_run_gives_sequences_without_padding(spark, data_dir):
     assert 0.5 * n_docs < sequences.select("doc_id").distinct().count() < 0.9 * n_docs
 
 
+def test_a_failed_run_resumes_after_its_last_complete_stage(spark, work, monkeypatch):
+    corpus, progress, calls = work.path("corpus"), work.path("progress"), []
+    documents(spark, ["a", "b", "c", "d"]).write.parquet(f"{corpus}/documents.parquet")
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def run(second_condition):
+        stages = [keeping("first", "doc_id > 0"), keeping("second", second_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus, progress)
+
+    with pytest.raises(Exception, match="crash for the test"):
+        run("assert_true(doc_id < 3, 'crash for the test') IS NULL")
+    assert_rows(run("doc_id < 3").select("doc_id", "text"), [(1, "b"), (2, "c")])
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the progress of"):
+        corpus_pipeline.run(spark, work.path("another"), progress)
+
+
 def test_empty_corpus(spark, work):
     for name in ("documents", "labels"):
         frame(spark, SCHEMAS[name], []).write.parquet(work.path(f"corpus/{name}.parquet"))
