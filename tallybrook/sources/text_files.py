@@ -10,6 +10,7 @@ Large files go through Spark's line reader, which splits them between tasks. Set
 up costs several times more than reading a small file, so small ones are read in one piece.
 """
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tallybrook.functions.text import decode_utf8
 from tallybrook.sources.storage import ANY_FILE_AGE, HIDDEN_PREFIXES, StoragePath
 
+log = logging.getLogger(__name__)
+
 SMALL_FILE_BYTES = 1024 * 1024
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
 # What Hadoop and Spark leave beside the files that they write.
@@ -47,8 +50,10 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     """The lines of a folder's files as they appear.
 
     Files must be moved in when complete; a name that starts with ``_`` or ``.`` marks one that is
-    not complete yet.
+    not complete yet. If there is one at the start, a warning says so.
     """
+    if hidden := _first_hidden(StoragePath(spark, path)):
+        log.warning("hidden names such as %s are not read until they are renamed", hidden)
     reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -67,7 +72,8 @@ def _open(
     spark: SparkSession, path: str, small_bytes: int, relative_to: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The numbered lines of the small files, and the lines of the others if there are any."""
-    _refuse_hidden_names(StoragePath(spark, path))
+    if hidden := _first_hidden(StoragePath(spark, path)):
+        raise ValueError(f"Spark cannot read {hidden}; rename it, or leave it out by a glob")
     # Spark applies conditions on ``_metadata`` to the listing, without opening a file.
     is_small = F.col("_metadata.file_size") <= small_bytes
     is_small &= ~F.col("_metadata.file_name").rlike(_COMPRESSED)
@@ -86,12 +92,14 @@ def _open(
     )
 
 
-def _refuse_hidden_names(pattern: StoragePath) -> None:
+def _first_hidden(pattern: StoragePath) -> str | None:
+    """A path at or below ``pattern`` that Spark would skip, though it may hold input."""
     while found := pattern.matches():
         for path in found:
             if path.rpartition("/")[2].startswith(HIDDEN_PREFIXES) and not _BY_PRODUCT.search(path):
-                raise ValueError(f"Spark cannot read {path}; rename it, or leave it out by a glob")
+                return path
         pattern /= "*"
+    return None
 
 
 def _split_lines(files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from tallybrook.jobs.word_reports import LineMetrics, write_frequent_words
 from tallybrook.session import overridden
-from tallybrook.sources.text_files import read_lines, read_numbered_lines
+from tallybrook.sources.text_files import read_lines, read_numbered_lines, stream_lines
 from tests.comparing import assert_rows
 
 
@@ -70,6 +70,13 @@ def test_names_that_spark_would_skip_are_refused(spark, tmp_path, name):
     assert_rows(read_lines(spark, f"{folder}/a*"), [("seen",)])
 
 
+def test_a_watched_folder_warns_of_names_that_it_skips(spark, tmp_path, caplog):
+    stream_lines(spark, write_files(tmp_path, {"a.txt": "seen", "_SUCCESS": ""}))
+    assert "not read" not in caplog.text
+    stream_lines(spark, write_files(tmp_path, {"deep/_notes.txt": "unseen"}))
+    assert "deep/_notes.txt are not read" in caplog.text
+
+
 def test_frequent_words_from_files_to_shards(spark, tmp_path):
     files = {"a.txt": "a B\n" * 100, "b/c.txt": "\n \t\r\nb\U0001f600!"}
     folder = write_files(tmp_path / "in", files)
