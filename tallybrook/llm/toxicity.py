@@ -37,6 +37,9 @@ GRAM_BUCKETS = 2**21
 WINDOW_WORDS = 256
 # Shorter windows are padded with zero vectors, or every word of a short text would look decisive.
 LEAST_WORDS = 128
+# A word's weight in a window stops growing at this many uses. Otherwise a harmless word that shares
+# a few n-grams with an insult would add up to one in a text that is about that word.
+MAX_WORD_WEIGHT = 2
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]"
 # An n-gram counts as seen this often more, at the usual mix of labels, when its evidence is judged.
 _PRIOR_MENTIONS = 10
@@ -162,8 +165,7 @@ class _Bags:
         place[buckets] = np.arange(len(buckets))
         gram = place[self.gram]
         gram, gram_word = gram[gram >= 0], self.gram_word[gram >= 0]
-        counts = (np.bincount(gram_word, minlength=self.n_words) > 0)[self.token_word]
-        tokens = self.token_word[counts], self.token_window[counts]
+        tokens = self._weighted_tokens(np.bincount(gram_word, minlength=self.n_words) > 0)
         return _Bags(
             self.n_words, gram, gram_word, *tokens, self.window_size, self.windows_per_text
         )
@@ -190,6 +192,15 @@ class _Bags:
         per_word = np.bincount(pairs[run_starts(pairs)] % self.n_words, minlength=self.n_words)
         return np.bincount(self.gram, per_word[self.gram_word], GRAM_BUCKETS)
 
+    def _weighted_tokens(self, is_embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the window of each use that adds weight to an embedded word."""
+        counts = is_embedded[self.token_word]
+        uses = np.sort(self.token_window[counts] * self.n_words + self.token_word[counts])
+        adds_weight = np.ones(len(uses), bool)
+        adds_weight[MAX_WORD_WEIGHT:] = uses[MAX_WORD_WEIGHT:] != uses[:-MAX_WORD_WEIGHT]
+        window, word = np.divmod(uses[adds_weight], self.n_words)
+        return word.astype(np.int32), window
+
 
 def _character_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash bucket and the word of each n-gram of each ``<word>``."""
