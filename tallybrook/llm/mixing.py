@@ -14,17 +14,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.corpus import hashed_into, word_count
+from tallybrook.llm.corpus import hashed_into, text_or_empty, word_count
 from tallybrook.operators.groups import with_running_total
 from tallybrook.session import materialize, stored
 
 FAN_IN = 64
+_IDENTITY = ["source", "doc_id", "text_hash"]
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``(source, doc_id, size)`` for every row, stored; a null text has no words."""
-    doc_id = F.col("doc_id").cast("long")
-    return stored(docs.select("source", doc_id, word_count().alias("size")), "sizes")
+    """``(source, doc_id, text_hash, size)`` for every row, stored; a null text has no words."""
+    return stored(_identified(docs, word_count().alias("size")), "sizes")
 
 
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -68,28 +68,28 @@ def source_targets(
 def plan_copies(
     sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """``(source, doc_id, size, source_size, target, copies)`` for every document.
+    """Add ``source_size``, ``target`` and ``copies`` to every row of ``sizes``.
 
-    ``copies`` is the source's target over its size, rounded up or down. Rows with the same source
-    and id, null or not, are one document with the sum of their sizes. The result depends on the
-    seed, but not on the order or partitioning of the rows.
+    ``copies`` is the source's target over its size, rounded up or down. Ids may be null or shared.
+    Repeated rows cannot be told apart, so they are rounded together, like one long document. The
+    result depends on the seed, but not on the order or partitioning of the rows.
     """
     if fan_in < 2:
         raise ValueError("the tree needs a fan-in of 2 or more")
-    docs = sizes.groupBy("source", "doc_id").agg(F.sum("size").alias("size"))
+    drawn = sizes.withColumn("draw", F.xxhash64(*sizes.columns, F.lit(seed)))
+    docs = drawn.groupBy("source", "draw").agg(F.sum("size").alias("size"))
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     fraction, is_wordless = rate - F.floor(rate), F.col("size") == 0
     # A document without words has no mass to trade, so it tosses its own coin.
-    lucky = (is_wordless & (_uniform(F.col("doc_id"), F.lit(seed)) < fraction)).cast("int")
+    lucky = (is_wordless & (_uniform(F.col("draw")) < fraction)).cast("int")
     entry = F.struct(
-        F.xxhash64("doc_id", F.lit(seed), F.lit("order")).alias("draw"),
-        *("doc_id", "size", "source_size", "target"),
+        *("draw", "size", "source_size", "target"),
         (F.floor(rate).cast("int") + lucky).alias("copies"),
         (fraction * F.col("size")).alias("mass"),
     )
     n_leaves = F.ceil(F.col("n_docs") / fan_in)
     rising = _join_null_safe(docs, targets, ["source"]).select(
-        "source", hashed_into(n_leaves, "doc_id", F.lit(seed)).alias("node"), entry.alias("entry")
+        "source", hashed_into(n_leaves, "draw").alias("node"), entry.alias("entry")
     )
 
     n_nodes, settled = targets.agg(F.max(n_leaves)).first()[0] or 1, []
@@ -104,18 +104,24 @@ def plan_copies(
 
     last = _rounded(F.col("entry"), F.expr("2 * entry.mass > entry.size"))
     rounded = reduce(DataFrame.union, settled, rising.select("source", last.alias("entry")))
-    return rounded.select("source", "entry.*").drop("draw", "mass")
+    outcomes = rounded.select("source", "entry.*").drop("size", "mass")
+    return _join_null_safe(drawn, outcomes, ["source", "draw"]).drop("draw")
 
 
 def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row, with all its columns, as many times as :func:`plan_copies` says."""
-    keyed = docs.select("source", "doc_id", F.struct("*").alias("doc"))
-    taken = plan.where("copies > 0").select("source", "doc_id", "copies")
+    taken = plan.where("copies > 0").groupBy(_IDENTITY).agg(F.max("copies").alias("copies"))
     repeated = F.explode(F.sequence(F.lit(1), "copies"))
-    joined = _join_null_safe(keyed, taken, ["source", "doc_id"])
+    joined = _join_null_safe(_identified(docs, F.struct("*").alias("doc")), taken, _IDENTITY)
     return joined.select("doc", repeated).select("doc.*")
 
 
+def _identified(docs: DataFrame, value: Column) -> DataFrame:
+    """What tells each row from the others, and one value of it."""
+    text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
+    return docs.select("source", F.col("doc_id").cast("long"), text_hash, value)
+
+
 def _reduced(entries: DataFrame) -> DataFrame:
     """Fold each node's entries into one ``residual`` and a list of ``settled`` ones."""
     ordered = F.sort_array(F.collect_list("entry")).alias("entries")

@@ -92,6 +92,17 @@ def test_odd_rows_are_copied_with_their_columns(spark):
     assert copies == {1: 4, None: 2, 2: 2}
 
 
+def test_texts_with_a_null_or_shared_id_are_rounded_one_by_one(spark):
+    rows = [(None if i % 2 else 7, "a", f"text number {i}") for i in range(200)]
+    docs = frame(spark, DOCS, rows + rows[:2])
+    plan = queries.standard_mix(docs)
+    planned = rows_of(plan.select("size", "target", "copies"))
+    assert [row[:2] for row in planned] == [(3, 909.0)] * 202
+    copies = Counter(text for (text,) in rows_of(take_copies(docs, plan).select("text")))
+    assert len(copies) == 200 and copies.total() == sum(row[2] for row in planned)
+    assert abs(3 * copies.total() - 909) <= 3
+
+
 def test_empty_table(spark):
     docs = frame(spark, DOCS, [])
     assert take_copies(docs, queries.standard_mix(docs)).isEmpty()
