@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,18 +27,18 @@ _LANES = 1024
 class SlotMap:
     """``owners`` names the shard of each slot.
 
-    Equal texts share a slot, and so a shard. The exception is a slot that alone would overfill a
-    shard: it is listed in ``scattered``, and its records are spread over all slots by their ids.
+    Equal texts share a slot, and so a shard. The exception is a text whose copies would make their
+    slot overfill a shard: its hash is in ``scattered_texts``, and they are spread by their ids.
     """
 
     version: int
     n_shards: int
     owners: list[int]
-    scattered: list[int]
+    scattered_texts: list[int]
 
     def shard(self, doc_id: Column, text_hash: Column) -> Column:
         """The shard of a record."""
-        slot = _slot(doc_id, text_hash, len(self.owners), self.scattered)
+        slot = _slot(doc_id, text_hash, len(self.owners), self.scattered_texts)
         return constant(self.owners, "ARRAY<INT>")[slot.cast("int")]
 
 
@@ -86,8 +86,7 @@ def balance(
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"there can be 1 to {n_slots} shards")
     sizes = _slot_bytes(records, n_slots, [])
-    share = sum(sizes) / n_shards
-    scattered = sorted({*last.scattered, *(s for s in range(n_slots) if sizes[s] > share)})
+    scattered = sorted({*last.scattered_texts, *_oversized_texts(records, sizes, n_shards)})
     if scattered:
         sizes = _slot_bytes(records, n_slots, scattered)
     slot_map = SlotMap(last.version + 1, n_shards, _evened(last.owners, sizes, n_shards), scattered)
@@ -126,7 +125,7 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
 def _slot(doc_id: Column, text_hash: Column, n_slots: int, scattered: Sequence[int]) -> Column:
     home = F.pmod(text_hash, F.lit(n_slots))
     elsewhere = hashed_into(n_slots, doc_id.cast("long"), text_hash)
-    return F.when(home.isin(list(scattered)), elsewhere).otherwise(home)
+    return F.when(text_hash.isin(list(scattered)), elsewhere).otherwise(home)
 
 
 def _slot_bytes(records: DataFrame, n_slots: int, scattered: Sequence[int]) -> list[int]:
@@ -135,6 +134,22 @@ def _slot_bytes(records: DataFrame, n_slots: int, scattered: Sequence[int]) -> l
     return [sizes.get(slot, 0) for slot in range(n_slots)]
 
 
+def _oversized_texts(records: DataFrame, sizes: Sequence[int], n_shards: int) -> Iterator[int]:
+    """The hashes of each slot's heaviest texts, as many as must go for the rest to fit a shard."""
+    n_slots, share = len(sizes), sum(sizes) / n_shards
+    excess = {slot: size - share for slot, size in enumerate(sizes) if size > share}
+    if not excess:
+        return
+    crowded = records.where(F.pmod("text_hash", F.lit(n_slots)).isin(list(excess)))
+    texts = crowded.groupBy("text_hash").agg(F.sum("size").alias("size"))
+    # Fewer texts than there are slots can each outweigh the average slot.
+    heavy = texts.where(F.col("size") > sum(sizes) / n_slots).select("size", "text_hash")
+    for size, text_hash in sorted(heavy.collect(), reverse=True):
+        if excess[text_hash % n_slots] > 0:
+            excess[text_hash % n_slots] -= size
+            yield text_hash
+
+
 def _evened(owners: Sequence[int], sizes: Sequence[int], n_shards: int) -> list[int]:
     """Give homeless slots, largest first, to the lightest shard; then move slots while it helps."""
     owners, loads = list(owners), [0] * n_shards

@@ -6,12 +6,14 @@ import pytest
 from tallybrook.llm import queries
 from tallybrook.llm.corpus import read_corpus
 from tallybrook.llm.sharding import (
+    SLOTS,
     SlotMapStore,
     balance,
     describe_records,
     place_records,
     write_shards,
 )
+from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.texts import documents, prose, with_clashing_columns
 
@@ -62,6 +64,18 @@ def test_copies_stay_together_unless_they_would_overfill_a_shard(spark, store):
     assert len({row.shard for row in placed if row.doc_id < 5}) == 1
 
 
+def test_copies_that_share_a_slot_with_a_hot_text_stay_together(spark, store):
+    hot, bystander = -5, SLOTS - 5
+    hashes = [bystander] * 20 + [hot] * 1000 + list(range(1980))
+    rows = [(doc_id, 10, text_hash) for doc_id, text_hash in enumerate(hashes)]
+    records = frame(spark, "doc_id BIGINT, size BIGINT, text_hash BIGINT", rows)
+    slot_map = balance(records, store, 12)
+    assert slot_map.scattered_texts == [hot]
+    placed = place_records(records, slot_map).collect()
+    assert_even_and_gapless(placed, 12)
+    assert len({row.shard for row in placed if row.text_hash == bystander}) == 1
+
+
 def test_odd_rows_are_written_where_they_are_placed(spark, store, work):
     rows = [(1, None), (2, ""), (None, "é"), (3, "twice"), (3, "twice"), (4, "long " * 10**6)]
     docs = with_clashing_columns(documents(spark, rows), "size", "shard", "lane", "position")
