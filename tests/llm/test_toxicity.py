@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallybrook.llm import queries
 from tallybrook.llm.corpus import read_corpus
+from tallybrook.llm.model_files import load_model, save_model
 from tallybrook.llm.toxicity import Training, drop_toxic, toxicity_score, train_toxicity
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
-from tests.llm.texts import documents, prose, with_clashing_columns
+from tests.llm.texts import DOCS, documents, prose, with_clashing_columns
 
 LABELS = "doc_id BIGINT, toxic INT"
 INSULTS = ["blockhead", "nincompoop", "scoundrel"]
@@ -56,6 +57,16 @@ def test_odd_rows_are_judged_by_their_text(spark, model):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_saved_model_filters_a_stream(spark, model, work):
+    save_model(spark, model, work.path("model.json"))
+    documents(spark, [TEXTS[0], TEXTS[1], None]).write.parquet(work.path("arriving"))
+    arriving = spark.readStream.schema(DOCS).parquet(work.path("arriving"))
+    kept = drop_toxic(arriving, load_model(spark, work.path("model.json")))
+    writer = kept.writeStream.trigger(availableNow=True)
+    writer.start(work.path("kept"), checkpointLocation=work.path("progress")).awaitTermination()
+    assert_rows(spark.read.parquet(work.path("kept")), [(1, TEXTS[1]), (2, None)])
+
+
 def test_training_does_not_depend_on_partitions_and_keeps_its_bounds(examples):
     docs, labels = examples
     bounded = Training(max_examples=200, max_bytes=100_000, embedded_grams=500)
