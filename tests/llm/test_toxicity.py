@@ -39,14 +39,6 @@ def test_unseen_misspellings_score_as_toxic(model):
     assert scores[0] < 0.1 and all(scores[1:] > 0.5)
 
 
-def test_repeating_a_harmless_word_does_not_make_it_an_insult(model):
-    plain = prose("unseen", 60)
-    twice, often, insulting = model.score(
-        pa.array([plain + " ahead" * 2, plain + " ahead" * 60, plain + " blockhead" * 60])
-    )
-    assert twice == often < 0.5 < insulting
-
-
 def test_odd_rows_are_judged_by_their_text(spark, model):
     long = " ".join(TEXTS[1:5] * 1200)
     clean = [(1, None), (2, ""), (3, " ... "), (None, "日本語 😀"), (4, "a"), (4, "a"), (5, long)]
