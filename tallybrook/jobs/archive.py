@@ -57,14 +57,14 @@ class MessageArchive:
         marks = {load_id: version.number + 1}
         if not version.folders:
             hours = self._table.partitions_of(arrivals)
-            self._table.replace(_one_row_per_message(arrivals), hours, marks, base=version)
+            self._table.replace(_one_row_per_message(arrivals), hours, marks, version, bulky=True)
             return
         redelivered = materialize(self._already_archived(arrivals))
         changed = arrivals.unionByName(redelivered)
         hours = self._table.partitions_of(changed)
         unchanged = without_keys(self._table.read(hours), redelivered.select("message_id"))
         merged = unchanged.unionByName(_one_row_per_message(changed))
-        self._table.replace(merged, hours, marks, base=version)
+        self._table.replace(merged, hours, marks, version, bulky=True)
 
     def _already_archived(self, arrivals: DataFrame) -> DataFrame:
         """The archived rows of the messages among the arrivals.

@@ -48,8 +48,8 @@ class CaseHistory:
     def merge(self, revisions: DataFrame) -> None:
         """Place revisions among the stored versions by ``issued_at``, whenever they arrive.
 
-        Of several with the same time, the greatest ``revision_id`` counts. Only the reports that
-        are revised are shuffled, and merging a load again changes no row.
+        Of several with the same time, the greatest ``revision_id`` counts. Only the weeks that
+        are revised are rewritten, and merging a load again changes no row.
         """
         base, key = self._table.version(), list(REPORT_KEY)
         weeks = self._table.partitions_of(revisions)

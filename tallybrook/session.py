@@ -15,6 +15,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The compressed input of a task that holds all its rows; in memory they can be 100 times larger.
+TASK_BYTES = 16 * 1024 * 1024
 
 
 def build_session(
@@ -70,6 +72,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def at_most(spark: SparkSession, key: str, n_bytes: int) -> dict[str, str]:
+    """A setting for :func:`overridden` that lowers a size to ``n_bytes``, but never raises it."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return {key: str(min(n_bytes, sizes.byteStringAsBytes(spark.conf.get(key))))}
+
+
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """A setting that cuts files into pieces whose rows a task can sort or group in memory."""
+    return at_most(spark, "spark.sql.files.maxPartitionBytes", TASK_BYTES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory for the length of a block; what an executor loses is recomputed."""

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.operators.groups import latest_per_key, with_keys, without_keys
-from tallybrook.session import cached, shuffle_width
+from tallybrook.session import TASK_BYTES, at_most, cached, overridden, shuffle_width, small_splits
 from tallybrook.sources.storage import StoragePath
 
-# A change to more partitions than this first shuffles their rows together, to avoid tiny files.
+# A change to more partitions than this shuffles even bulky rows together, to avoid tiny files.
 MAX_FILES_PER_TASK = 24
 MAX_PATCHES = 16
 
@@ -139,17 +139,22 @@ class VersionedTable:
         partitions: Iterable[str] | None = None,
         marks: Mapping[str, int] | None = None,
         base: Version | None = None,
+        bulky: bool = False,
     ) -> None:
         """Make ``rows`` the content of ``partitions``, by default of the whole table.
 
         ``base`` is the version from which the rows were derived. If another writer has changed
         the table since, this raises ``FileExistsError`` instead of undoing that change.
+
+        Rows are shuffled into even shares before they are sorted and written, because a small
+        file can hold very many. ``bulky`` spares the shuffle for rows that hardly compress.
         """
         base = base or self.version()
         number = base.number + 1
         replaced = base.partitions() if partitions is None else set(partitions)
         is_wide = partitions is None or len(replaced) > MAX_FILES_PER_TASK
-        written = self._write(rows, base, f"{number}-{uuid.uuid4().hex}", rebalance=is_wide)
+        folder = f"{number}-{uuid.uuid4().hex}"
+        written = self._write(rows, base, folder, rebalance=is_wide or not bulky)
         kept = _without(base.folders, replaced)
         if stray := (base.partitions() - replaced) & written.keys():
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(stray)}")
@@ -249,7 +254,11 @@ class VersionedTable:
         if rebalance:
             rows = rows.hint("rebalance", "part")
         ordered = rows.sortWithinPartitions("part", *base.sort_by)
-        ordered.write.partitionBy("part").parquet((self._data / folder).path)
+        # In a stream, the session that writes may be a copy of the one that reads the table.
+        writing = rows.sparkSession
+        shares = at_most(writing, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+        with overridden(self.spark, small_splits(self.spark)), overridden(writing, shares):
+            ordered.write.partitionBy("part").parquet((self._data / folder).path)
         return {name.removeprefix("part="): folder for name in (self._data / folder).names()}
 
     def _path(self, folders: Mapping[str, str], partition: str) -> str:

@@ -8,6 +8,7 @@ from tallybrook.jobs.case_store import CaseStore
 from tallybrook.jobs.minute_means import backfill_minute_means
 from tallybrook.jobs.quarantine import RecoverableMeans
 from tallybrook.jobs.word_store import WordCountStore
+from tallybrook.session import overridden
 from tallybrook.sources.versioned import VersionedTable
 from tests.building import at, frame, january, message, messages, proto, report, revision
 from tests.comparing import assert_rows
@@ -78,6 +79,25 @@ def test_a_history_places_late_revisions_between_its_versions(spark, work):
         assert_rows(history.in_force(at(second)).select("new_confirmed"), zip(counts))
 
 
+def test_a_merge_shares_out_the_reports_that_one_task_reads(spark, work):
+    history = CaseHistory(spark, work.path("history"))
+    originals = [report(f"L{n}", day, str(n)) for n in range(2000) for day in range(1, 57, 7)]
+    history.fill_if_new(frame(spark, "daily_cases", originals))
+    weekly = [revision(day, 10, "L0", day, "revised") for day in range(1, 57, 7)]
+    one_reader_and_small_shares = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with overridden(spark, one_reader_and_small_shares):
+        history.merge(frame(spark, "case_revisions", weekly))
+    writers = history.read().selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') task")
+    shares = [row["count"] for row in writers.groupBy("task").count().collect()]
+    assert sum(shares) == len(originals) + len(weekly)
+    assert max(shares) < len(originals) / 3
+
+
 @pytest.mark.parametrize("crashes", [False, True])
 def test_a_replay_counts_each_recovered_message_once(spark, work, crashes):
     store = RecoverableMeans(spark, work.path("store"))
