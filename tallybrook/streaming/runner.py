@@ -7,6 +7,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum, auto
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallybrook.functions.times import interval_text
-from tallybrook.session import is_local, overridden, shuffle_width
+from tallybrook.session import is_local, overridden, shuffle_width, small_splits
 from tallybrook.sources.storage import StoragePath
 from tallybrook.sources.tables import Appender
 from tallybrook.sources.topics import Topic
@@ -155,7 +156,10 @@ class StreamJob:
                 raise
 
     def start(self, every: timedelta = DEFAULT_TRIGGER) -> list[StreamingQuery]:
-        """Run in the background until the returned queries are stopped."""
+        """Run in the background until the returned queries are stopped.
+
+        Unlike the other ways to run, this leaves the size of input splits to the session.
+        """
         if self._needs_pauses():
             raise ValueError("windows over a topic with a batch limit need run(), not start()")
         if self.clock:
@@ -168,16 +172,25 @@ class StreamJob:
         while self._needs_pauses():
             self.catch_up()
             time.sleep(every.total_seconds())
-        await_all(self.start(every))
+        with self._reading():
+            await_all(self.start(every))
 
     def _needs_pauses(self) -> bool:
         """Whether windows may close only between runs, when no backlog is left."""
         return self.is_limited or bool(self.clock and self.clock.is_held)
 
-    def _run_available(self) -> int:
+    def _reading(self) -> AbstractContextManager:
+        """Settings for a whole run: sources take them from the session, not from a query's copy."""
         spark = self.stages[0].rows.sparkSession
         # Spark looks a backlog's files up again before reading them, by default in a task each.
-        with overridden(spark, {_LISTING_TASKS: str(shuffle_width(spark))} | _KEEP_REPORTS):
+        settings = {_LISTING_TASKS: str(shuffle_width(spark))}
+        if any(stage.state is State.PER_KEY for stage in self.stages):
+            # A task groups all it reads before the shuffle; for sessions that is a group per row.
+            settings |= small_splits(spark)
+        return overridden(spark, settings)
+
+    def _run_available(self) -> int:
+        with self._reading(), overridden(self.stages[0].rows.sparkSession, _KEEP_REPORTS):
             queries = self._start({"availableNow": True})
             try:
                 n_late = await_all(queries)

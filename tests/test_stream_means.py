@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallybrook.functions.times import MINUTE
 from tallybrook.jobs.publishing import publish_numbers
+from tallybrook.session import overridden
 from tallybrook.sources.tables import Appender
+from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.streaming import means, monitors
 from tallybrook.streaming.clocks import DrainClock
@@ -229,6 +232,24 @@ def test_a_restart_at_exactly_the_gap_splits_no_session(work):
     )
 
 
+def test_sessions_are_merged_from_small_pieces_of_a_backlog(spark, work, monkeypatch):
+    topic, table, stream = work.topic("numbers"), work.table("sessions"), Topic.stream
+    for second in range(6):
+        deliver(topic, message(1, second))
+    # Each task poses as a publisher, so the size of a session is what one task has read.
+    task = F.spark_partition_id().cast("long")
+    monkeypatch.setattr(Topic, "stream", lambda self: stream(self).withColumn("publisher_id", task))
+    large_files_on_one_core = {
+        "spark.sql.files.openCostInBytes": "10m",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with overridden(spark, large_files_on_one_core):
+        monitors.session_job(topic, table, work.checkpoint).drain()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    assert_rows(table.read().select("n"), [(2,)] * 3)
+
+
 def test_a_minute_is_compared_only_once_both_topics_have_passed_it(work):
     protos, texts, table = work.topic("protos"), work.topic("texts"), work.table("minutes")
 
