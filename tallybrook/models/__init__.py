@@ -1 +1 @@
-"""Models fitted with Spark ML: case forecasts, curve clusters and file themes."""
+"""Models fitted on Spark: case forecasts, curve clusters and file themes."""

@@ -1,18 +1,17 @@
 """Themes of a collection of files, learnt by latent Dirichlet allocation."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.models import lda
 from tallybrook.operators.groups import top_per_key, with_running_total
 from tallybrook.operators.words import count_words
-from tallybrook.session import materialize, shuffle_width, stored
+from tallybrook.session import materialize, overridden, shuffle_width, small_splits, stored
 
 THEME_SCHEMA = "topic_id INT, leading_words ARRAY<STRING>, word_weights ARRAY<DOUBLE>"
 WEIGHT_SCHEMA = "topic_id INT, word STRING, weight DOUBLE"
@@ -45,11 +44,12 @@ class ThemeSettings:
 def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) -> Themes:
     """Learn themes from ``(file_path, body)``, and give every file weights that add up to 1.
 
-    Every pass covers all files, and all words that link some files but not most. A file without
+    Every pass draws on all files, and all words that link some files but not most. A file without
     such a word gets equal weights. If there is no such word at all, there are no themes.
     """
     spark = files.sparkSession
-    counts = stored(count_words(files, "body", by=["file_path"]), "file-words")
+    with overridden(spark, small_splits(spark)):
+        counts = stored(count_words(files, "body", by=["file_path"]), "file-words")
     vocabulary = _vocabulary(counts, files.count(), settings)
     n_features = min(vocabulary.count(), settings.features)
     if not n_features:
@@ -59,26 +59,14 @@ def learn_themes(files: DataFrame, settings: ThemeSettings = ThemeSettings()) ->
     # Fitting takes far more time per byte than reading, so the rows are spread over all cores.
     counts = counts.join(vocabulary, "word").repartition(shuffle_width(spark), "file_path")
     bag = F.collect_list(F.struct("word", "feature", "n")).alias("bag")
-    terms = F.expr("flatten(transform(bag, one -> array_repeat(string(one.feature), int(one.n))))")
-    names = [str(feature) for feature in range(n_features)]
-    counter = CountVectorizerModel.from_vocabulary(names, "terms", "features")
-    vectors = counter.transform(counts.groupBy("file_path").agg(bag).withColumn("terms", terms))
-    vectors = materialize(vectors.drop("terms").sortWithinPartitions("file_path"))
-    model = LDA(
-        k=settings.themes,
-        maxIter=settings.passes,
-        subsamplingRate=1.0,
-        # Each pass sees all files, so it may almost replace what the last one found.
-        learningOffset=1.0,
-        learningDecay=0.1,
-        # A fixed, even prior keeps one theme from drawing in all short files.
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        seed=settings.seed,
-    ).fit(vectors)
-
-    mix = vector_to_array("topicDistribution").alias("mix")
-    fitted = stored(model.transform(vectors).select("file_path", "bag", mix), "mixes")
+    bags = materialize(counts.groupBy("file_path").agg(bag).sortWithinPartitions("file_path"))
+    lists = {"features": F.col("bag.feature"), "counts": F.col("bag.n")}
+    lists = {name: values.cast("array<int>") for name, values in lists.items()}
+    model = lda.fit(
+        bags.withColumns(lists), n_features, settings.themes, settings.passes, settings.seed
+    )
+
+    fitted = stored(bags.withColumn("mix", lda.mix(spark, model, **lists)), "mixes")
     even = F.array_repeat(F.lit(1 / settings.themes), settings.themes)
     mixes = (
         files.select("file_path")
@@ -101,22 +89,22 @@ def _vocabulary(counts: DataFrame, n_files: int, settings: ThemeSettings) -> Dat
     return stored(ranked.select("word", feature.alias("feature")), "vocabulary")
 
 
-def _word_weights(fitted: DataFrame, model: LDAModel) -> DataFrame:
+def _word_weights(fitted: DataFrame, model: np.ndarray) -> DataFrame:
     """Each word's share of each theme, by dealing every occurrence among its file's themes.
 
-    The files tell apart the words that share a feature.
+    The files tell apart the words that share a feature. The themes stay columns until the
+    occurrences are added up, so only the vocabulary is multiplied by their number.
     """
-    matrix = model.topicsMatrix().toArray()
-    odds = pa.table({"feature": np.arange(len(matrix)), "odds": list(matrix / matrix.sum(axis=0))})
+    odds = pa.table({"feature": np.arange(len(model)), "odds": list(model / model.sum(axis=0))})
     one_row_per_feature = F.broadcast(fitted.sparkSession.createDataFrame(odds))
+    chances = [F.col("mix")[theme] * F.col("odds")[theme] for theme in range(model.shape[1])]
     dealt = (
         fitted.select("mix", F.inline("bag"))
         .join(one_row_per_feature, "feature")
-        .withColumn("odds", F.zip_with("mix", "odds", lambda a, b: a * b))
-        .withColumn("scale", F.col("n") / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-        .select("word", "scale", F.posexplode("odds").alias("topic_id", "odds"))
-        .groupBy("topic_id", "word")
-        .agg(F.sum(F.col("scale") * F.col("odds")).alias("n"))
+        .withColumn("scale", F.col("n") / _total(chances))
+        .groupBy("word")
+        .agg(F.array(*(F.sum(F.col("scale") * chance) for chance in chances)).alias("shares"))
+        .select("word", F.posexplode("shares").alias("topic_id", "n"))
     )
     dealt = stored(dealt, "theme-words")
     one_row_per_theme = F.broadcast(dealt.groupBy("topic_id").agg(F.sum("n").alias("total")))
@@ -124,6 +112,12 @@ def _word_weights(fitted: DataFrame, model: LDAModel) -> DataFrame:
     return dealt.join(one_row_per_theme, "topic_id").select("topic_id", "word", weight)
 
 
+def _total(terms: Sequence[Column]) -> Column:
+    """Add by halves, which keeps the expression shallow when there are hundreds of themes."""
+    half = len(terms) // 2
+    return _total(terms[:half]) + _total(terms[half:]) if half else terms[0]
+
+
 def _leading_words(weights: DataFrame, count: int) -> DataFrame:
     leading = top_per_key(weights, "topic_id", [F.desc("weight"), "word"], count, "rank")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "weight")))

@@ -8,13 +8,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tallybrook.functions import text
+from tallybrook.models import lda
 from tallybrook.models.curves import cluster_profiles, weekly_profiles
 from tallybrook.models.forecast import forecast_week
 from tallybrook.models.themes import ThemeSettings, learn_themes
 from tallybrook.plans import case_analysis, words
 from tallybrook.plans.shared_sql import REPORTS
+from tallybrook.session import materialize
 from tallybrook.sources.dataset import read_table
 from tests.building import frame, january, report
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -187,6 +192,42 @@ def test_themes_predict_held_out_words_better_than_one_theme_does(spark):
     assert np.exp(np.log(gains).mean()) > 1.01
 
 
+@pytest.mark.parametrize("n_files", [1, 80])
+def test_a_fit_in_blocks_gives_the_model_and_mixes_of_spark_ml(spark, n_files):
+    chance = np.random.default_rng(4)
+    dense = [chance.poisson(chance.uniform(0.2, 3), 40) for _ in range(n_files)]
+    files = [(n, row, np.flatnonzero(row), row[row > 0]) for n, row in enumerate(dense)]
+    table = frame(spark, "n INT, dense ARRAY<INT>, features ARRAY<INT>, counts ARRAY<INT>", files)
+    bags = materialize(table.repartition(9, "n").sortWithinPartitions("n"))
+    model = lda.fit(bags, n_features=40, themes=3, passes=5, seed=7)
+
+    vectors = bags.withColumn("vector", array_to_vector("dense"))
+    rival = LDA(featuresCol="vector", k=3, maxIter=5, seed=7, subsamplingRate=1.0)
+    rival.setLearningOffset(1.0).setLearningDecay(0.1)
+    expected = rival.setDocConcentration([1.0]).setOptimizeDocConcentration(False).fit(vectors)
+    np.testing.assert_allclose(model, expected.topicsMatrix().toArray(), rtol=1e-9)
+    mixes = expected.transform(vectors).select(
+        lda.mix(spark, model, "features", "counts"), vector_to_array("topicDistribution")
+    )
+    np.testing.assert_allclose(*zip(*rows_of(mixes)), rtol=1e-9)
+
+
+def test_a_pass_takes_far_fewer_tasks_than_there_are_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tallybrook.models.themes.shuffle_width", lambda _: 40)
+    files = [(str(n), "sea ship" if n % 2 else "farm cow") for n in range(200)]
+    table, context = frame(spark, "file_path STRING, body STRING", files), spark.sparkContext
+
+    def tasks_so_far():
+        return context.range(1, numSlices=1).map(lambda _: TaskContext.get().taskAttemptId()).sum()
+
+    def tasks(passes):
+        before = tasks_so_far()
+        learn_themes(table, ThemeSettings(themes=2, max_file_share=0.6, passes=passes))
+        return tasks_so_far() - before
+
+    assert tasks(passes=2) - tasks(passes=1) < 20
+
+
 def test_files_without_words_have_no_themes(spark):
     themes = learn_themes(frame(spark, "file_path STRING, body STRING", [("digits", "12")]))
     assert themes.words.isEmpty() and themes.mixes.isEmpty()
