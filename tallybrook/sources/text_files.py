@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.text import decode_utf8
-from tallybrook.sources.storage import ANY_FILE_AGE, HIDDEN_PREFIXES, StoragePath
+from tallybrook.sources.storage import ANY_FILE_AGE, HIDDEN_PREFIXES, StoragePath, in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,9 @@ SMALL_FILE_BYTES = 1024 * 1024
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
 # What Hadoop and Spark leave beside the files that they write.
 _BY_PRODUCT = re.compile(r"/(\.[^/]*\.crc|_SUCCESS|_temporary|_spark_metadata)(/|$)")
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+# Below a level with at most so many entries, each is searched by itself, and several at a time.
+_MAX_BRANCHES = 256
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -94,11 +97,14 @@ def _open(
 
 def _first_hidden(pattern: StoragePath) -> str | None:
     """A path at or below ``pattern`` that Spark would skip, though it may hold input."""
-    while found := pattern.matches():
+    level = [pattern]
+    while found := [path for paths in in_parallel(StoragePath.matches, level) for path in paths]:
         for path in found:
             if path.rpartition("/")[2].startswith(HIDDEN_PREFIXES) and not _BY_PRODUCT.search(path):
                 return path
-        pattern /= "*"
+        if len(found) <= _MAX_BRANCHES and not any(map(_GLOB_SIGN.search, found)):
+            level = [StoragePath(pattern.spark, path) for path in found]
+        level = [branch / "*" for branch in level]
     return None
 
 

@@ -251,13 +251,15 @@ class VersionedTable:
     ) -> dict[str, str]:
         """Write rows to a new folder, and return it for each partition that they fall in."""
         rows = rows.withColumn("part", _partition_name(base))
-        if rebalance:
-            rows = rows.hint("rebalance", "part")
-        ordered = rows.sortWithinPartitions("part", *base.sort_by)
         # In a stream, the session that writes may be a copy of the one that reads the table.
         writing = rows.sparkSession
         shares = at_most(writing, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+        # A stream with state turns this off, and every task would write a file to every partition.
+        shares["spark.sql.adaptive.enabled"] = "true"
         with overridden(self.spark, small_splits(self.spark)), overridden(writing, shares):
+            if rebalance:
+                rows = rows.hint("rebalance", "part")
+            ordered = rows.sortWithinPartitions("part", *base.sort_by)
             ordered.write.partitionBy("part").parquet((self._data / folder).path)
         return {name.removeprefix("part="): folder for name in (self._data / folder).names()}
 

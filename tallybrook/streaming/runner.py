@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallybrook.functions.times import interval_text
-from tallybrook.session import is_local, overridden, shuffle_width, small_splits
+from tallybrook.session import at_most, is_local, overridden, shuffle_width, small_splits
 from tallybrook.sources.storage import StoragePath
 from tallybrook.sources.tables import Appender
 from tallybrook.sources.topics import Topic
@@ -99,7 +99,8 @@ class StreamJob:
 
     A job built again with the same checkpoint resumes where the last one stopped. ``upstream``
     is a job that feeds this one and is run along with it; ``is_limited`` says that it reads its
-    backlog in steps.
+    backlog in steps. ``file_cost`` is what opening a file counts for, in bytes, when files are
+    dealt to tasks; by Spark's default a task takes at most 32, however small they are.
     """
 
     checkpoint: str
@@ -107,6 +108,7 @@ class StreamJob:
     clock: DrainClock | None = None
     upstream: StreamJob | None = None
     is_limited: bool = False
+    file_cost: int | None = None
 
     def fed_by(self, stage: Stage, topic: Topic) -> StreamJob:
         """This job behind a stage that reads ``topic`` and writes this job's input."""
@@ -187,6 +189,8 @@ class StreamJob:
         if any(stage.state is State.PER_KEY for stage in self.stages):
             # A task groups all it reads before the shuffle; for sessions that is a group per row.
             settings |= small_splits(spark)
+        if self.file_cost:
+            settings |= at_most(spark, "spark.sql.files.openCostInBytes", self.file_cost)
         return overridden(spark, settings)
 
     def _run_available(self) -> int:

@@ -10,6 +10,8 @@ from tallybrook.sources.versioned import VersionedTable, hash_buckets
 from tallybrook.streaming.runner import BatchId, Stage, State, StreamJob
 
 DAILY_SCHEMA = "file_date DATE, word STRING, n BIGINT, n_files BIGINT"
+# Opening a file takes about as long as counting the words in so many bytes.
+FILE_COST_BYTES = 4096
 
 
 def frequent_word_job(
@@ -31,7 +33,8 @@ def frequent_word_job(
     def write(changed: DataFrame, _) -> None:
         table.patch(changed, ["word"])
 
-    return StreamJob(checkpoint, [Stage("counts", frequent, write, State.PER_KEY, "update")])
+    stage = Stage("counts", frequent, write, State.PER_KEY, "update")
+    return StreamJob(checkpoint, [stage], file_cost=FILE_COST_BYTES)
 
 
 def daily_word_job(files: DataFrame, table: VersionedTable, checkpoint: str) -> StreamJob:

@@ -4,8 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallybrook.session import overridden
 from tallybrook.sources.dataset import SCHEMAS
+from tallybrook.sources.text_files import stream_lines
 from tallybrook.sources.versioned import VersionedTable
 from tallybrook.streaming.cases import revised_mean_job
 from tallybrook.streaming.words import daily_word_job, frequent_word_job
@@ -32,6 +35,29 @@ def test_a_word_can_become_frequent_through_a_file_of_any_age(work, tmp_path):
     assert_rows(table.read(), [("a", 3), ("b", 3)])
 
 
+def test_one_task_reads_many_small_files(spark, work, tmp_path, monkeypatch):
+    for number in range(100):
+        (tmp_path / f"{number}.txt").write_text("line")
+    # Each task turns its lines into a word of its own, whose count is that of the task's files.
+    own_word = F.repeat(F.lit("a"), F.spark_partition_id() + 1).alias("line_text")
+    monkeypatch.setattr(
+        "tallybrook.streaming.words.stream_lines", lambda *a: stream_lines(*a).select(own_word)
+    )
+    table = work.versioned_table("words")
+    one_core = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}
+    with overridden(spark, one_core):
+        frequent_word_job(str(tmp_path), table, work.checkpoint, above=0).catch_up()
+    assert_rows(table.read(), [("a", 100)])
+
+
+def test_a_batch_of_frequent_words_is_one_file_per_bucket(work, tmp_path):
+    (tmp_path / "words.txt").write_text(" ".join("a" * length for length in range(1, 101)))
+    table = work.versioned_table("words")
+    frequent_word_job(str(tmp_path), table, work.checkpoint, above=0).catch_up()
+    assert table.read().count() == 100
+    assert len(table.read().inputFiles()) == len(table.version().partitions())
+
+
 def test_a_late_file_corrects_its_own_day_once(work):
     files, table = work.topic("files", SCHEMAS["text_files"]), work.versioned_table("counts")
     deliver(files, ("f", "c", at(86_399), "a A"), ("g", "c", at(86_400), "a"))

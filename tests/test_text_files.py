@@ -70,6 +70,13 @@ def test_names_that_spark_would_skip_are_refused(spark, tmp_path, name):
     assert_rows(read_lines(spark, f"{folder}/a*"), [("seen",)])
 
 
+@pytest.mark.parametrize("branch", ["last", "a b%20+", "[x]", "{a,b}"])
+def test_a_hidden_name_is_found_in_any_of_many_subfolders(spark, tmp_path, branch):
+    files = {f"{number}/a.txt": "seen" for number in range(10)} | {f"{branch}/in/_b.txt": "unseen"}
+    with pytest.raises(ValueError, match="in/_b.txt"):
+        read_lines(spark, write_files(tmp_path, files))
+
+
 def test_a_watched_folder_warns_of_names_that_it_skips(spark, tmp_path, caplog):
     stream_lines(spark, write_files(tmp_path, {"a.txt": "seen", "_SUCCESS": ""}))
     assert "not read" not in caplog.text
