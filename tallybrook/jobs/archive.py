@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.groups import with_keys, without_keys
+from tallybrook.operators.groups import FILTER_WORDS, with_keys, without_keys
 from tallybrook.session import materialize, stored
 from tallybrook.sources.topics import Topic
 from tallybrook.sources.versioned import VersionedTable, epoch_hours
@@ -15,6 +15,9 @@ _SCHEMA = (
     "first_received_at TIMESTAMP, last_received_at TIMESTAMP, n_deliveries BIGINT"
 )
 _CONTENT = ("publisher_id", "published_at", "payload")
+# So many ids set at most a quarter of the bitmap of ``with_keys``. With more, too many archived
+# rows pass it for them to take their payloads through the shuffle.
+SELECTIVE_IDS = 64 * FILTER_WORDS // 4
 
 
 class MessageArchive:
@@ -59,23 +62,44 @@ class MessageArchive:
             hours = self._table.partitions_of(arrivals)
             self._table.replace(_one_row_per_message(arrivals), hours, marks, version, bulky=True)
             return
-        redelivered = materialize(self._already_archived(arrivals))
+        archived, hours = self._already_archived(arrivals)
+        redelivered = materialize(archived)
         changed = arrivals.unionByName(redelivered)
-        hours = self._table.partitions_of(changed)
         unchanged = without_keys(self._table.read(hours), redelivered.select("message_id"))
         merged = unchanged.unionByName(_one_row_per_message(changed))
         self._table.replace(merged, hours, marks, version, bulky=True)
 
-    def _already_archived(self, arrivals: DataFrame) -> DataFrame:
-        """The archived rows of the messages among the arrivals.
+    def _already_archived(self, arrivals: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The archived rows of the messages among the arrivals, and the hours of both.
 
-        A redelivery need not repeat the publish time, so its message may lie in any hour. Only
-        ids and publish times are searched; payloads are read from the hours that have a hit.
+        A redelivery usually repeats the publish time, so the search takes whole rows from the
+        arrivals' own hours. But it need not, so the ids of all other hours are searched too; their
+        payloads are read only where there is a hit.
         """
-        ids = stored(arrivals.select("message_id").distinct(), "arrived-ids")
-        hits = stored(with_keys(self.read().select("message_id", "published_at"), ids), "hits")
-        hours = self._table.read(self._table.partitions_of(hits))
-        return with_keys(hours, hits.select("message_id"))
+        ids, n_ids, hours = self._ids_and_hours(arrivals)
+        likely = hours if n_ids <= SELECTIVE_IDS else set()
+        elsewhere = self._table.read(self._table.version().partitions() - likely)
+        searched = self._table.read(likely).unionByName(
+            elsewhere.select("message_id", "published_at"), allowMissingColumns=True
+        )
+        hits = stored(with_keys(searched, ids, n_ids), "hits")
+        hit_hours = set(self._table.partitions_of(hits))
+        is_whole = F.col("n_deliveries").isNotNull()
+        archived = hits.where(is_whole)
+        if unread := hit_hours - likely:
+            missing = hits.where(~is_whole).select("message_id")
+            archived = archived.unionByName(with_keys(self._table.read(unread), missing))
+        return archived, hours | hit_hours
+
+    def _ids_and_hours(self, arrivals: DataFrame) -> tuple[DataFrame, int, set[str]]:
+        """The arrivals' distinct ids, the number of those, and their hours, from a single scan."""
+        read, written = Observation(), Observation()
+        hours = F.collect_set(self._table.partition_name()).alias("hours")
+        rows = arrivals.select("message_id", "published_at").observe(read, hours)
+        distinct = rows.select("message_id").distinct().observe(written, F.count("*").alias("n"))
+        ids, n_ids = stored(distinct, "arrived-ids"), written.get["n"]
+        # Spark drops a stage that gave no rows from the plan, along with what was observed in it.
+        return ids, n_ids, set(read.get["hours"] if n_ids else ())
 
 
 def _one_row_per_message(records: DataFrame) -> DataFrame:

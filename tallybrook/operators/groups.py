@@ -64,14 +64,15 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").select(rows["*"])
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, n_keys: int = 0) -> DataFrame:
     """The rows that match one of ``keys``, which should be stored or cached.
 
     A small set is broadcast, as in :func:`without_keys`. Of a large one, a bitmap of fixed size
     is broadcast instead, and only the rows that pass it are shuffled for an exact join.
+    Giving ``n_keys``, where it is known, saves measuring keys that are too many to broadcast.
     """
     key = keys.columns
-    if _is_small(keys):
+    if n_keys * KEY_OVERHEAD_BYTES <= BROADCAST_KEY_BYTES and _is_small(keys):
         return rows.join(F.broadcast(keys), key, "left_semi").select(rows["*"])
     place = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in key)), 64 * FILTER_WORDS)
     word = F.shiftright(place, 6).alias("word")

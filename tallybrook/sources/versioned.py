@@ -128,6 +128,10 @@ class VersionedTable:
         kept = without_keys(rows, patches.select(key))
         return kept.union(latest_per_key(patches, key, ["patch"]).drop("patch"))
 
+    def partition_name(self) -> Column:
+        """The name of the partition in which a row belongs."""
+        return _partition_name(self.version())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions in which ``rows`` belong."""
         names = rows.select(_partition_name(self.version())).distinct()

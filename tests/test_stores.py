@@ -8,11 +8,13 @@ from tallybrook.jobs.case_store import CaseStore
 from tallybrook.jobs.minute_means import backfill_minute_means
 from tallybrook.jobs.quarantine import RecoverableMeans
 from tallybrook.jobs.word_store import WordCountStore
-from tallybrook.session import overridden
+from tallybrook.operators import groups
+from tallybrook.session import overridden, stored
 from tallybrook.sources.versioned import VersionedTable
 from tests.building import at, frame, january, message, messages, proto, report, revision
 from tests.comparing import assert_rows
 from tests.crashing import crash_after
+from tests.measuring import counted_rows
 
 
 def test_word_counts_follow_updates_through_repeats_and_a_crash(spark, work):
@@ -139,3 +141,45 @@ def test_archive_merges_each_load_once_and_replays_an_hour(spark, work):
     topic = work.topic("again")
     assert archive.replay_hour(at(0), topic) == 1
     assert_rows(topic.read(), first[:1])
+
+
+@pytest.mark.parametrize("n_archived, n_arriving", [(2000, 20), (20, 2000)])
+def test_a_merge_reads_its_load_its_ids_and_the_archive_twice_at_most(
+    spark, work, monkeypatch, n_archived, n_arriving
+):
+    monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", 1000)
+    archive = MessageArchive(spark, work.path("archive"))
+    first = [message(n, 10) for n in range(n_archived)] + [message(0, -7200)]
+    archive.merge(messages(spark, first), "first")
+    second = [message(n, 20) for n in range(n_arriving)] + first[:1]
+    load = stored(messages(spark, second), "load")
+    with counted_rows(spark) as rows:
+        archive.merge(load, "second")
+    assert n_archived + n_arriving < rows["read"] < 2 * n_archived + 4 * n_arriving + 20
+    totals = archive.read().selectExpr("count(*)", "sum(n_deliveries)")
+    assert_rows(totals, [(len(first) + n_arriving, len(first) + n_arriving + 1)])
+
+
+@pytest.mark.parametrize("key_bytes, selective_ids", [(10**6, 100), (0, 100), (0, 0)])
+def test_archive_finds_redeliveries_in_any_hour_and_keeps_rows_with_nulls(
+    spark, work, monkeypatch, key_bytes, selective_ids
+):
+    monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", key_bytes)
+    monkeypatch.setattr("tallybrook.jobs.archive.SELECTIVE_IDS", selective_ids)
+    archive = MessageArchive(spark, work.path("archive"))
+    odd = [(None, 1, b"", at(5), at(6), None), ("blank", None, None, None, None, None)]
+    first = [message(1, 10, key="near"), message(2, 7200, key="far"), message(3, 7201, key="idle")]
+    second = [*[message(8, 20, 10, key="near")] * 2, message(9, 9000, 30, key="far")]
+    archive.merge(messages(spark, first + odd), "first")
+    archive.merge(stored(messages(spark, first), "load").where("publisher_id = 0"), "none")
+    archive.merge(messages(spark, second + odd), "second")
+    assert_rows(
+        archive.read(),
+        [
+            ("near", 1, at(10), proto(1), at(10), at(20), 3),
+            ("far", 1, at(7200), proto(2), at(7200), at(9000), 2),
+            ("idle", 1, at(7201), proto(3), at(7201), at(7201), 1),
+            ("blank", None, None, None, None, None, 2),
+            *[(None, 1, at(5), b"", at(6), at(6), 1)] * 2,
+        ],
+    )
