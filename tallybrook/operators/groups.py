case_revisions_merge: keep unrevised reports out of the shuffle

Symptom: A merge shuffled and sorted every stored report of the weeks it touched, although nearly all of them stay as they are.
Evidence: For 153,000 revisions (10 times sf0.1) the rewrite shuffled 2,384,216 rows, 51 of the query's 106 MB; another 49 MB lay the table out by week when it is first filled.
Fix: Copy unrevised reports file by file and leave them out of the search for winners; revised keys are broadcast only within the measured limit, and beyond it a bitmap of fixed size picks the rows that need the exact join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 651 s, shuffle 2.36 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2186 -> 2076 s, shuffle 14.11 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.02 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 617 -> 654 s, shuffle 2.34 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -74,14 +74,31 @@ def with_keys(rows: DataFrame, keys: DataFrame, n_keys: int = 0) -> DataFrame:
     key = keys.columns
     if n_keys * KEY_OVERHEAD_BYTES <= BROADCAST_KEY_BYTES and _is_small(keys):
         return rows.join(F.broadcast(keys), key, "left_semi").select(rows["*"])
+    likely = _join_bitmap(rows, keys, "left_semi")
+    return likely.join(keys, key, "left_semi").select(likely["*"])
+
+
+def split_without_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`without_keys` in two parts: those found without a shuffle, and the rest.
+
+    Only a large set of keys leaves a rest: the rows that its bitmap cannot rule out.
+    """
+    if _is_small(keys):
+        return without_keys(rows, keys), rows.limit(0)
+    likely = _join_bitmap(rows, keys, "left_semi")
+    return _join_bitmap(rows, keys, "left_anti"), without_keys(likely, keys)
+
+
+def _join_bitmap(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a bitmap of ``keys``, which matches some other keys too."""
+    key = keys.columns
     place = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in key)), 64 * FILTER_WORDS)
     word = F.shiftright(place, 6).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit)).toDF("set_word", "set_bits"))
     probes = rows.select(F.struct("*").alias("row"), word, bit.alias("bit"))
     is_set = F.expr("word = set_word AND bit & set_bits != 0")
-    likely = probes.join(bitmap, is_set, "left_semi").select("row.*")
-    return likely.join(keys, key, "left_semi").select(likely["*"])
+    return probes.join(bitmap, is_set, how).select("row.*")
 
 
 def _is_small(keys: DataFrame) -> bool:

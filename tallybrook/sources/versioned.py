@@ -15,11 +15,12 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybrook.operators.groups import latest_per_key, with_keys, without_keys
+from tallybrook.operators.groups import latest_per_key, split_without_keys, with_keys, without_keys
 from tallybrook.session import TASK_BYTES, at_most, cached, overridden, shuffle_width, small_splits
 from tallybrook.sources.storage import StoragePath
 
@@ -144,6 +145,7 @@ class VersionedTable:
         marks: Mapping[str, int] | None = None,
         base: Version | None = None,
         bulky: bool = False,
+        carried: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the content of ``partitions``, by default of the whole table.
 
@@ -152,6 +154,8 @@ class VersionedTable:
 
         Rows are shuffled into even shares before they are sorted and written, because a small
         file can hold very many. ``bulky`` spares the shuffle for rows that hardly compress.
+        ``carried`` are further rows, filtered from the files of ``partitions``. They are in sorted
+        shares already, and are copied file by file.
         """
         base = base or self.version()
         number = base.number + 1
@@ -159,6 +163,8 @@ class VersionedTable:
         is_wide = partitions is None or len(replaced) > MAX_FILES_PER_TASK
         folder = f"{number}-{uuid.uuid4().hex}"
         written = self._write(rows, base, folder, rebalance=is_wide or not bulky)
+        if carried is not None:
+            written |= self._carry_over(carried, base, folder)
         kept = _without(base.folders, replaced)
         if stray := (base.partitions() - replaced) & written.keys():
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(stray)}")
@@ -219,10 +225,15 @@ class VersionedTable:
         base, touched = self.version(), self.partitions_of(rows)
         if touched:
             stored = self.read_all(touched, base)
-            contenders = stored.dropna(subset=list(order)).unionByName(rows)
+            # Unlike dropna, this filter lets the scan skip the files that hold no contender.
+            ranked = stored.where(reduce(and_, (F.col(name).isNotNull() for name in order)))
+            contenders = ranked.dropna(subset=list(order)).unionByName(rows)
             with cached(latest_per_key(contenders, key, order)) as winners:
-                kept = without_keys(stored, winners.select(*key))
-                self.replace(kept.unionByName(winners), touched, base=base)
+                if base.patches:
+                    carried, kept = None, without_keys(stored, winners.select(*key))
+                else:
+                    carried, kept = split_without_keys(stored, winners.select(*key))
+                self.replace(kept.unionByName(winners), touched, base=base, carried=carried)
         return touched
 
     def superseded_folders(self, keep_versions: int = 10) -> list[str]:
@@ -265,6 +276,23 @@ class VersionedTable:
                 rows = rows.hint("rebalance", "part")
             ordered = rows.sortWithinPartitions("part", *base.sort_by)
             ordered.write.partitionBy("part").parquet((self._data / folder).path)
+        return self._partitions_in(folder)
+
+    def _carry_over(self, rows: DataFrame, base: Version, folder: str) -> dict[str, str]:
+        """Add rows from the table's own files to a new folder, without a shuffle or a sort."""
+        file_by_file = {
+            **small_splits(self.spark),
+            # A task gets a single file, so its rows are in order and of one partition.
+            "spark.sql.files.openCostInBytes": str(TASK_BYTES),
+            # Otherwise Spark sorts each task's rows by partition all the same.
+            "spark.sql.maxConcurrentOutputFileWriters": str(MAX_FILES_PER_TASK),
+        }
+        with overridden(self.spark, file_by_file):
+            writer = rows.withColumn("part", _partition_name(base)).write.mode("append")
+            writer.partitionBy("part").parquet((self._data / folder).path)
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
         return {name.removeprefix("part="): folder for name in (self._data / folder).names()}
 
     def _path(self, folders: Mapping[str, str], partition: str) -> str:

@@ -1,5 +1,6 @@
 """Tables that are maintained load by load."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybrook.jobs.archive import MessageArchive
@@ -59,6 +60,68 @@ def test_revisions_merge_the_same_in_any_order_and_any_number_of_times(spark, wo
         )
 
 
+@pytest.mark.parametrize("key_bytes", [0, 10**6])
+def test_unrevised_reports_cross_no_shuffle_and_stay_sorted(spark, work, monkeypatch, key_bytes):
+    monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", key_bytes)
+    store = CaseStore(spark, work.path("store"))
+    originals = [report(f"L{n}", 1 + n % 14, "0", country=f"C{n % 9}") for n in range(3000)]
+    store.fill_if_new(frame(spark, "daily_cases", originals))
+    one_reader_and_no_broadcast = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, one_reader_and_no_broadcast), counted_rows(spark) as rows:
+        for numbers in ((0, 7), (1, 8)):
+            feed = [revision(n, 10, f"L{n}", 1 + n, "1") for n in numbers]
+            store.merge(frame(spark, "case_revisions", feed).replace("UA", "C4"))
+    assert 0 < rows["shuffled"] < 100
+    assert rows["read"] < 5 * len(originals)
+    assert_rows(store.read().groupBy("new_confirmed").count(), [("0", 2996), ("1", 4)])
+    for path in store.read().inputFiles():
+        countries = pq.read_table(path)["country_code"].to_pylist()
+        assert countries == sorted(countries)
+
+
+@pytest.mark.parametrize("key_bytes, filter_words", [(10**6, 1), (0, 1), (0, 2**20)])
+def test_a_merge_keeps_repeated_and_undated_reports_whatever_the_bitmap_mistakes(
+    spark, work, monkeypatch, key_bytes, filter_words
+):
+    monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", key_bytes)
+    monkeypatch.setattr(groups, "FILTER_WORDS", filter_words)
+    store = CaseStore(spark, work.path("store"))
+    odd = [report("L0", None, "undated"), report(None, 1, "nowhere")]
+    originals = [report(f"L{n}", 1, "old") for n in range(100)] + odd
+    store.fill_if_new(frame(spark, "daily_cases", originals * 2))
+    feed = [revision(n, 10, f"L{n}", 1, "new") for n in range(40)] + [
+        revision(40, 10, None, 1, "no place"),
+        (41, at(10), "L0", None, False, None, None, "no date"),
+    ]
+    for load in ([], feed * 2):
+        store.merge(frame(spark, "case_revisions", load))
+    counts = {"old": 120, "new": 40, "undated": 2, "nowhere": 2, "no place": 1, "no date": 1}
+    assert_rows(store.read().groupBy("new_confirmed").count(), counts.items())
+
+
+def test_a_merge_that_stops_between_its_writes_changes_nothing(spark, work):
+    store = CaseStore(spark, work.path("store"))
+    store.fill_if_new(frame(spark, "daily_cases", [report("A", 1, "old"), report("B", 1, "kept")]))
+    feed = frame(spark, "case_revisions", [revision(1, 10, "A", 1, "new")])
+    with crash_after(VersionedTable, "_write"):
+        store.merge(feed)
+    assert_rows(store.read().select("new_confirmed"), [("old",), ("kept",)])
+    store.merge(feed)
+    assert_rows(store.read().select("new_confirmed"), [("new",), ("kept",)])
+
+
+def test_small_files_do_not_pile_up_over_many_merges(spark, work):
+    store = CaseStore(spark, work.path("store"))
+    store.fill_if_new(frame(spark, "daily_cases", [report(f"L{n}", 1, "0") for n in range(4)]))
+    for n in range(3):
+        store.merge(frame(spark, "case_revisions", [revision(n, 10, f"L{n}", 1, "1")]))
+        assert len(store.read().inputFiles()) <= 2
+    assert_rows(store.read().select("revision_id"), zip([0, 1, 2, None]))
+
+
 def test_a_history_places_late_revisions_between_its_versions(spark, work):
     history = CaseHistory(spark, work.path("history"))
     originals = [report("A", 1, "0"), report("A", 1, "0"), report("B", None, "9")]

@@ -134,6 +134,13 @@ def test_patches_write_only_their_rows_until_they_are_folded_in(spark, numbers,
     assert_rows(numbers.read(), [("a", 1), ("x", 2), ("c", 11), ("w", 25), ("d", None)])
 
 
+def test_patched_rows_compete_for_the_latest(spark, numbers):
+    numbers.patch(frame(spark, COLUMNS, [("z", 2)]), ["n"])
+    numbers.upsert_latest(frame(spark, COLUMNS, [("m", 1), ("m", 2)]), ["n"], ["key"])
+    assert_rows(numbers.read(), [("m", 1), ("z", 2), ("c", 11), ("d", None)])
+    assert len(numbers.read(["0"]).inputFiles()) == 1
+
+
 def test_a_partition_can_be_emptied(spark, numbers):
     numbers.replace(frame(spark, COLUMNS, []), ["0", "none"])
     assert_rows(numbers.read(), [("c", 11)])
