file_keywords: shuffle whole files instead of their word counts

Symptom: Every pair of file and word crossed a shuffle, which scattered each file over all tasks, and each task then sent on its own five best words per file.
Evidence: For 13 MB of files (10 times sf0.1) counting shuffled 2,551,752 rows in 45 MB, and ranking another 603,125 rows in 20 MB.
Fix: Partition the files by path before counting, with three tasks per input split, so that one task counts a file and cuts its common words down to five.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 607 -> 454 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2356 -> 1594 s, shuffle 9.32 -> 2.28 GB, spill 1.58 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 579 -> 470 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -11,6 +11,10 @@ from tallybrook.operators.groups import (
 )
 from tallybrook.operators.words import count_words, explode_words, word_mentions
 
+# A task that counts whole files holds their partial and their final counts at once, so it gets
+# well under half of an input split.
+TASKS_PER_SPLIT = 3
+
 
 def top_words(lines: DataFrame, by: str, k: int = 20) -> DataFrame:
     """The ``k`` commonest words of each group, with their share of its text."""
@@ -47,8 +51,14 @@ def index_words(lines: DataFrame) -> DataFrame:
 
 
 def keywords(files: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` words with the highest tf-idf ``score`` in each file's ``body``."""
-    counts = with_group_size(count_words(files, "body", by=["file_path"]), "word", "n_files")
+    """The ``k`` words with the highest tf-idf ``score`` in each file's ``body``.
+
+    Files are shuffled whole, by path. One task then counts a file's words and discards most of
+    them, so they need not cross a shuffle one by one.
+    """
+    n_tasks = TASKS_PER_SPLIT * max(1, files.rdd.getNumPartitions())
+    bodies = files.select("file_path", "body").repartition(n_tasks, "file_path")
+    counts = with_group_size(count_words(bodies, "body", by=["file_path"]), "word", "n_files")
     scored = counts.withColumn("score", F.col("n") * F.log(files.count() / F.col("n_files")))
     # Scores that differ only by floating-point noise are ties.
     order = [F.round("score", 9).desc(), "word"]

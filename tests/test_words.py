@@ -1,10 +1,12 @@
 import math
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from tallybrook.operators import lines, vocabulary, words
 from tests.building import column, frame
 from tests.comparing import assert_rows
+from tests.measuring import counted_rows
 
 
 def test_threshold_is_exclusive(spark):
@@ -63,6 +65,32 @@ def test_keywords_count_empty_files_and_break_ties_by_word(spark):
     )
 
 
+def test_keywords_add_up_the_rows_of_a_repeated_or_null_path(spark):
+    texts = [("f", "a b"), (None, "b"), ("g", None), ("f", "A"), (None, "b c")]
+    files = frame(spark, "file_path STRING, body STRING", texts).repartition(5)
+    assert_rows(
+        vocabulary.keywords(files),
+        [
+            ("f", 1, "a", 2, 2 * math.log(5)),
+            ("f", 2, "b", 1, math.log(2.5)),
+            (None, 1, "b", 2, 2 * math.log(2.5)),
+            (None, 2, "c", 1, math.log(5)),
+        ],
+    )
+    assert_rows(vocabulary.keywords(files.limit(0)), [])
+
+
+def test_keywords_shuffle_files_rather_than_their_common_words(spark):
+    common = ["".join(letters) for letters in product("abcdefghij", repeat=2)]
+    texts = [(f"file {n}", " ".join(common)) for n in range(300)]
+    with counted_rows(spark) as rows:
+        assert_rows(
+            vocabulary.keywords(frame(spark, "file_path STRING, body STRING", texts), k=1),
+            [(path, 1, "aa", 1, 0.0) for path, _ in texts],
+        )
+    assert 0 < rows["shuffled"] < len(texts) * len(common) / 10
+
+
 def test_comparison_with_an_empty_side_has_no_ratios(spark):
     compared = vocabulary.compare_vocabularies(
         column(spark, "body STRING", [""]), column(spark, "line_text STRING", ["old old"])
