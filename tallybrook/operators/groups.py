file_keywords: add up each word's number of files only once

Symptom: The shuffled sizes of the word groups were read and added up three times: for their total, and for two broadcasts of the same groups.
Evidence: For 13 MB of files (10 times sf0.1) three stages each read the same 4.3 MB, so the query read 44 MB of shuffle where it wrote 36 MB.
Fix: with_group_size counts the rows while it stores them, and large and small groups share one broadcast, still of fewer than 200,000 groups.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 607 -> 454 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2356 -> 1594 s, shuffle 9.32 -> 2.28 GB, spill 1.58 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 579 -> 470 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallybrook.session import materialize
@@ -115,13 +115,14 @@ def with_group_size(
     Their sizes are broadcast, so their rows are never brought together. All other groups are
     small, and are counted with a window.
     """
-    rows = materialize(rows)
+    total = Observation()
+    rows = materialize(rows.observe(total, F.count("*").alias("n")))
     sizes = rows.groupBy(F.col(key).alias("large_key")).agg(F.count("*").alias(size))
-    n_rows = sizes.agg(F.sum(size)).scalar()
-    largest = F.broadcast(sizes.where(F.col(size) > n_rows / broadcast_groups))
-    is_large = F.col(key).eqNullSafe(F.col("large_key"))
-    in_large_groups = rows.join(largest, is_large).drop("large_key")
-    in_small_groups = rows.join(largest, is_large, "left_anti").withColumn(
+    largest = F.broadcast(sizes.where(F.col(size) > total.get["n"] / broadcast_groups))
+    # Both kinds of group come from the same join, so that they share one broadcast.
+    sized = rows.join(largest, F.col(key).eqNullSafe(F.col("large_key")), "left").drop("large_key")
+    in_large_groups = sized.where(F.col(size).isNotNull())
+    in_small_groups = sized.where(F.col(size).isNull()).withColumn(
         size, F.count("*").over(Window.partitionBy(key))
     )
     return in_large_groups.unionByName(in_small_groups)

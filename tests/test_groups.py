@@ -40,6 +40,20 @@ def test_group_sizes_do_not_depend_on_how_many_are_broadcast(spark, broadcast_gr
     assert_rows(sized, [(index, key, Counter(keys)[key]) for index, key in enumerate(keys)])
 
 
+def test_group_sizes_are_added_up_and_broadcast_once(spark):
+    keys = frame(spark, "id INT, key STRING", enumerate(["hot"] * 8 + ["a", None]))
+    sized = groups.with_group_size(keys, "key", "size", broadcast_groups=2)
+    assert sorted(row["size"] for row in sized.collect()) == [1] * 2 + [8] * 8
+    plan = sized._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    assert plan.count("functions=[count(1)]") == plan.count("+- BroadcastExchange") == 1
+
+
+def test_group_sizes_of_nothing(spark):
+    counts = groups.count_per_key(spark.range(9).where("id > 9"), "id")
+    for nothing in (counts, counts.limit(0)):
+        assert_rows(groups.with_group_size(nothing, "n", "size"), [])
+
+
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_keys_are_broadcast_only_within_the_limit(spark, monkeypatch, limit):
     monkeypatch.setattr(groups, "BROADCAST_KEY_BYTES", limit)
